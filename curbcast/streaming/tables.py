@@ -1,0 +1,94 @@
+"""Parquet tables that a stream writes batch by batch.
+
+Each batch has a folder of its own, which counts once it is marked. A batch that Spark replays after a stop
+overwrites that folder and nothing else, which is what makes these sinks exactly-once.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from curbcast.runtime import local_frame
+from curbcast.sources.files import Folder
+
+_MARKER = "_COMPLETE"
+_BATCH_FOLDER = re.compile(r"batch=(\d+)")
+
+
+class BatchTable:
+    """A table that grows by the rows of each batch."""
+
+    def __init__(self, folder: Folder, schema: StructType | str):
+        self._folder = folder
+        self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch, in place of any that an earlier attempt at it stored."""
+        target = self._folder / f"batch={batch_id}"
+        rows.to(self._schema).write.mode("overwrite").parquet(target.path)
+        target.create_text(_MARKER)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch, which is what a replay of that batch must see."""
+        return self._scan(list(self._newest_batches(before))).drop("batch")
+
+    def _newest_batches(self, before: int | None) -> Iterator[int]:
+        matches = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
+        for batch_id in sorted((int(match[1]) for match in matches if match), reverse=True):
+            if (before is None or batch_id < before) and self._folder.has(f"batch={batch_id}/{_MARKER}"):
+                yield batch_id
+
+    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
+        spark, root = self._folder.spark, self._folder.path
+        schema = StructType(list(self._schema)).add("batch", "long")
+        if not batch_ids:
+            return local_frame(spark, [], schema)
+        reader = spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/batch={batch_id}" for batch_id in batch_ids))
+
+
+class UpsertTable(BatchTable):
+    """A table with one current row per key.
+
+    A batch writes only the rows that it changes, so its cost does not grow with the table; readers take each
+    key's newest row. Every ``snapshot_every``-th batch writes the whole table instead, and readers never look
+    further back than that. Keep this number for the life of the table.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 32):
+        super().__init__(folder, schema)
+        self._keys = keys
+        self._snapshot_every = snapshot_every
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows, of which no two have the same key."""
+        if batch_id and self._is_snapshot(batch_id):
+            changes = rows.to(self._schema).withColumn("batch", F.lit(batch_id))
+            rows = self._newest_rows(self._scan(self._live_batches(batch_id)).unionByName(changes))
+        super().write(rows, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Each key's current row. Filters on key columns reach the files."""
+        batch_ids = self._live_batches(before)
+        versions = self._scan(batch_ids)
+        return self._newest_rows(versions) if len(batch_ids) > 1 else versions.drop("batch")
+
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id % self._snapshot_every == 0
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        batch_ids = []
+        for batch_id in self._newest_batches(before):
+            batch_ids.append(batch_id)
+            if self._is_snapshot(batch_id):
+                break
+        return batch_ids
+
+    def _newest_rows(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch"))
+        return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age", "batch")
