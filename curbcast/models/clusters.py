@@ -30,14 +30,15 @@ def cluster_zones(
 ) -> DataFrame:
     """Give each zone with enough pickup events a ``cluster`` and its ``distance`` to that cluster's mean.
 
-    Clusters are numbered from 0 by their smallest zone.
+    Clusters are numbered from 0 by their smallest zone. There are fewer only if fewer profiles differ.
     """
     profiles = materialize(daily_rhythms(events, ["zone_id"]).where(F.col("pickups") >= min_pickups))
-    if profiles.isEmpty():
+    possible = profiles.select("profile").distinct().limit(clusters).count()
+    if possible < 2:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = _best_k_means(vectors, clusters, attempts).transform(vectors)
+        assigned = _best_k_means(vectors, possible, attempts).transform(vectors)
 
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
     centres = (

@@ -10,10 +10,9 @@ from curbcast.plans.etl import build_fact
 from curbcast.runtime import scratch_folder
 from curbcast.sources import schemas
 from curbcast.sources.dataset import raw_tables, scratch_lake, table_path
-from curbcast.sources.results import COMPARED_MODELS, predictions_table
 from curbcast.streaming.job import arriving_files
 from curbcast.streaming.live import LiveForecastStream
-from curbcast.streaming.predictions import ComparisonStream, ErrorStream, tag_models
+from curbcast.streaming.predictions import ComparisonStream, ErrorStream, arriving_predictions
 from curbcast.streaming.scoring import ScoringStream
 from curbcast.streaming.trips import DemandStream, IngestStream, LateReportStream, NextHourFeatureStream
 
@@ -22,11 +21,6 @@ def _arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return arriving_files(spark, table_path(data_dir, "trips"), schemas.TRIPS)
 
 
-def _arriving_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = {model: table_path(data_dir, predictions_table(model)) for model in COMPARED_MODELS}
-    return tag_models({model: arriving_files(spark, path, schemas.PREDICTIONS) for model, path in paths.items()})
-
-
 def _new_folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 
@@ -79,9 +73,9 @@ def stream_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's daily error, as kept while its predictions arrived."""
-    return ErrorStream(_arriving_predictions(spark, data_dir), _new_folder(spark)).drain()
+    return ErrorStream(arriving_predictions(spark, data_dir), _new_folder(spark)).drain()
 
 
 def stream_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forest and linear forecasts side by side, as kept while the models delivered them."""
-    return ComparisonStream(_arriving_predictions(spark, data_dir), _new_folder(spark)).drain()
+    return ComparisonStream(arriving_predictions(spark, data_dir), _new_folder(spark)).drain()

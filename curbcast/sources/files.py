@@ -24,6 +24,11 @@ class Folder:
         """Whether anything is at this path."""
         return self._fs.exists(self._hadoop_path)
 
+    def create(self) -> None:
+        """Make the folder, unless something is at this path already."""
+        if not self.exists():
+            self._fs.mkdirs(self._hadoop_path)
+
     def is_file(self) -> bool:
         """Whether the path is a single file instead of a folder."""
         return self._fs.isFile(self._hadoop_path)

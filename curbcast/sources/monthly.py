@@ -129,3 +129,13 @@ class MonthlyFiles(MonthlyData):
     def _layout(self, name: str, month: str) -> Layout:
         rows = self._folder.spark.read.parquet(f"{self._folder.path}/{name}").drop("month")
         return Layout(name, (month,), rows.select(F.lit(month).alias("month"), "*"))
+
+
+def open_raw(spark: SparkSession, paths: Sequence[str]) -> MonthlyData:
+    """Raw trips from one folder of monthly files, or else from Parquet tables with a ``month`` column."""
+    for path in paths:
+        if not Folder(spark, path).names():
+            raise MissingMonthError(f"there are no trips at {path}")
+    if len(paths) == 1 and not Folder(spark, paths[0]).is_file() and (files := MonthlyFiles(spark, paths[0])).months():
+        return files
+    return LabelledTables({path: spark.read.parquet(path) for path in paths})

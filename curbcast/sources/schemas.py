@@ -11,9 +11,10 @@ LATE_TRIPS = """
     pickup_zone_id bigint, trip_distance double, fare_amount double
 """
 
+# The month comes last, where Spark puts a partition column, so that a stream can start on an empty table.
 PREDICTIONS = """
-    zone_id bigint, ts_hour timestamp_ntz, y double, y_hat double, month string, split_q double,
-    model string, run_id string, run_ts timestamp_ntz
+    zone_id bigint, ts_hour timestamp_ntz, y double, y_hat double, split_q double, model string,
+    run_id string, run_ts timestamp_ntz, month string
 """
 
 METRICS = """

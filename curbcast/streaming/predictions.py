@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,13 +13,23 @@ from curbcast.operators.accuracy import with_error
 from curbcast.operators.demand import FACT_KEY
 from curbcast.operators.forecasts import RUN_AGE, of_model
 from curbcast.operators.relational import union_all
-from curbcast.streaming.job import StreamJob
+from curbcast.sources import schemas
+from curbcast.sources.dataset import table_path
+from curbcast.sources.results import COMPARED_MODELS, predictions_table
+from curbcast.streaming.job import StreamJob, arriving_files
 from curbcast.streaming.tables import UpsertTable
 
 
-def tag_models(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """One stream of predictions from one for each model, which is named by its key."""
-    return union_all(rows.withColumn("model", F.lit(model)) for model, rows in streams.items())
+def arriving_predictions(spark: SparkSession, store_folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """One stream of what the forest and the linear model append to a Parquet result store."""
+
+    def arriving(model: str) -> DataFrame:
+        path = table_path(store_folder, predictions_table(model))
+        # One model may deliver long before the other has stored anything.
+        Folder(spark, path).create()
+        return arriving_files(spark, path, schemas.PREDICTIONS, files_per_batch).withColumn("model", F.lit(model))
+
+    return union_all(arriving(model) for model in COMPARED_MODELS)
 
 
 class _AggregateStream(StreamJob):

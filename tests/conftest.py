@@ -46,6 +46,12 @@ def empty_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request):
+    """The awkward and the sample tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

@@ -77,7 +77,7 @@ def run_sql(sql, data_dir):
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql, data_dir):

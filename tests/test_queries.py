@@ -19,11 +19,6 @@ SQL = {
 }
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
