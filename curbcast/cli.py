@@ -21,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
-        subparser.add_argument("--output", metavar="FOLDER", help="save the returned tables here instead of showing them")
+        subparser.add_argument("--output", metavar="FOLDER", help="save the tables here instead of showing them")
     return parser
 
 

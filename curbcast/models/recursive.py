@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import HOURS_PER_DAY, add_hours, calendar_columns
 from curbcast.functions.least_squares import predict
-from curbcast.functions.months import hour_of_month, hours_in_month
 from curbcast.models.linear import fit_linear
-from curbcast.operators.demand import SERIES_KEY, fill_empty_hours
+from curbcast.operators.demand import SERIES_KEY, as_month_arrays, by_series, fill_empty_hours
 from curbcast.operators.features import FEATURES, MODEL_WARM_UP, feature_table, history_from_recent, model_rows
 from curbcast.runtime import broadcast_if_small, materialize
 
@@ -20,25 +19,19 @@ def forecast_past_month_end(fact: DataFrame, horizon: int = HOURS_PER_DAY) -> Da
     A series carries only its last week, as an array, and is extended within its own row, so the number of
     jobs does not depend on the horizon.
     """
-    hours = fill_empty_hours(materialize(fact))
-    models = fit_linear(model_rows(feature_table(hours)), FEATURES).select("month", "weights")
-
-    time, last_hour = F.col("ts_hour"), F.col("last_hour")
-    newest_first = F.sort_array(F.collect_list(F.struct("ts_hour", "pickups")), asc=False)["pickups"]
-    last_weeks = (
-        hours.where(hours_in_month(time) - hour_of_month(time) <= MODEL_WARM_UP)
-        .groupBy(*SERIES_KEY)
-        .agg(F.max(time).alias("last_hour"), newest_first.cast("array<double>").alias("recent"))
-    )
+    series = by_series(materialize(fact))
+    models = fit_linear(model_rows(feature_table(fill_empty_hours(series))), FEATURES).select("month", "weights")
+    last_hour, last_week = F.col("last_hour"), F.slice(F.reverse("counts"), 1, MODEL_WARM_UP)
 
     def extend(recent: Column, step: Column) -> Column:
         features = calendar_columns(add_hours(last_hour, step)) | history_from_recent(recent)
         return F.array_prepend(recent, predict(F.col("weights"), [features[name] for name in FEATURES]))
 
-    extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("recent"), extend)
+    extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), last_week, extend)
     step = F.col("place") + 1
     return (
-        last_weeks.join(broadcast_if_small(models), "month")
+        as_month_arrays(series)
+        .join(broadcast_if_small(models), "month")
         .select("*", F.posexplode(F.reverse(F.slice(extended, 1, horizon))).alias("place", "y_hat"))
         .select(*SERIES_KEY, step.alias("horizon"), add_hours(last_hour, step).alias("ts_hour"), "y_hat")
     )

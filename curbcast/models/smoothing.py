@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import HOURS_PER_DAY
 from curbcast.functions.numbers import array_mean, rank_at
-from curbcast.operators.demand import SERIES_KEY, fill_empty_hours
+from curbcast.operators.demand import SERIES_KEY, as_month_arrays
 from curbcast.operators.splits import DEFAULT_SPLIT, check_split
 
 
@@ -42,10 +42,9 @@ def smoothing_errors(
     start = state(first_level, first_seasons, F.lit(HOURS_PER_DAY), F.lit(0.0), F.lit(0.0))
     test_hours = F.size(counts) - train_hours
     return (
-        fill_empty_hours(fact)
-        .groupBy(*SERIES_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("ts_hour", "pickups")))["pickups"].alias("counts"))
-        .withColumns({"first_level": array_mean(first_day), "train_hours": rank_at(check_split(split_q), F.size(counts))})
+        as_month_arrays(fact)
+        .withColumn("first_level", array_mean(first_day))
+        .withColumn("train_hours", rank_at(check_split(split_q), F.size(counts)))
         .withColumn("end", F.aggregate(later_hours, start, observe))
         .select(
             *SERIES_KEY,

@@ -66,6 +66,7 @@ class ForestSettings:
                 featureSubsetStrategy=self.features_per_split,
                 seed=self.seed + grove * _SEED_SPACING,
                 cacheNodeIds=True,
+                checkpointInterval=-1,
             )
             for grove in range(self.groves)
         ]

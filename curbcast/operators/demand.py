@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbcast.errors import require_columns
@@ -16,6 +16,7 @@ from curbcast.functions.clock import add_hours, floor_hour
 from curbcast.functions.months import hour_of_month, hours_in_month, in_labelled_month
 from curbcast.operators.layouts import pickup_events, wall_clock
 from curbcast.operators.relational import union_all
+from curbcast.runtime import spread_by
 
 SERIES_KEY = ("month", "zone_id")
 FACT_KEY = (*SERIES_KEY, "ts_hour")
@@ -27,6 +28,11 @@ def series_order(keys: Sequence[str] = SERIES_KEY) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.col("ts_hour").asc_nulls_first())
 
 
+def by_series(rows: DataFrame) -> DataFrame:
+    """Bring each series together, in one shuffle that all later windows and groupings of it can use."""
+    return spread_by(rows, *SERIES_KEY)
+
+
 def with_pickup_hour(events: DataFrame) -> DataFrame:
     """Replace ``pickup_ts`` by ``ts_hour``, the start of its hour."""
     return events.withColumn("ts_hour", floor_hour(F.col("pickup_ts"))).drop("pickup_ts")
@@ -52,7 +58,9 @@ def event_fact(events: DataFrame, time_column: str, key_column: str, period: str
 
 def placed_hours(fact: DataFrame) -> DataFrame:
     """The fact rows that have a zone and lie in the calendar month of their label."""
-    return fact.where(F.col("zone_id").isNotNull() & in_labelled_month(F.col("month"), F.col("ts_hour")))
+    # Tied to the count, the calendar test runs once per hour. Alone, Spark would push it down to every trip.
+    placed_pickups = F.when(in_labelled_month(F.col("month"), F.col("ts_hour")), F.col("pickups"))
+    return fact.where(F.col("zone_id").isNotNull() & placed_pickups.isNotNull())
 
 
 def fill_empty_hours(fact: DataFrame) -> DataFrame:
@@ -75,3 +83,22 @@ def fill_empty_hours(fact: DataFrame) -> DataFrame:
             F.when(F.col("step") == 0, F.col("pickups")).otherwise(0).alias("pickups"),
         )
     )
+
+
+def as_month_arrays(fact: DataFrame) -> DataFrame:
+    """The series of ``fill_empty_hours`` as one row each: their ``last_hour`` and at most 744 ``counts``."""
+    time, observed = F.col("ts_hour"), F.col("observed")
+
+    def with_zeros_before(entry: Column, number: Column) -> Column:
+        previous_place = F.coalesce(F.get(observed, number - 1)["place"], F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(0.0), entry["place"] - previous_place - 1), entry["pickups"])
+
+    hour = F.struct(hour_of_month(time).alias("place"), F.col("pickups").cast("double").alias("pickups"))
+    hours_left = hours_in_month(time) - hour_of_month(time) - 1
+    counts = F.concat(F.flatten(F.transform(observed, with_zeros_before)), F.array_repeat(F.lit(0.0), hours_left))
+    return (
+        placed_hours(fact)
+        .groupBy(*SERIES_KEY)
+        .agg(F.max(time).alias("ts_hour"), F.sort_array(F.collect_list(hour)).alias("observed"))
+        .select(*SERIES_KEY, add_hours(time, hours_left).alias("last_hour"), counts.alias("counts"))
+    )

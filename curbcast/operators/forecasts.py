@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.numbers import all_finite, nan_to_null, report_rounding
-from curbcast.operators.demand import FACT_KEY, SERIES_KEY, series_order
+from curbcast.operators.demand import FACT_KEY, SERIES_KEY, by_series, series_order
 from curbcast.operators.relational import union_all
-from curbcast.runtime import collect_small
+from curbcast.runtime import labels_in
 
 RUN_AGE = ("run_ts", "run_id")
 RUN_PRIORITY = ("split_q", *RUN_AGE)
@@ -27,17 +27,15 @@ def _winning_runs(predictions: DataFrame, keys: Sequence[str], priority: Sequenc
     Reruns and retried writes first collapse to one candidate per hour, in an aggregation that combines
     before the shuffle. The window then sees at most a row per hour, however often a zone was stored.
     """
-    run = F.struct(*priority)
-    return (
+    candidates = (
         predictions.groupBy(*keys, "ts_hour")
         .agg(F.max(F.struct(*priority, "y", "y_hat")).alias("candidate"))
         .select(*keys, "ts_hour", "candidate.*")
-        # Leaving the model out of the partitioning lets later steps pair the models without a shuffle.
-        .repartition(*SERIES_KEY)
-        .withColumn("wins", run == F.max(run).over(Window.partitionBy(*keys)))
-        .where("wins")
-        .drop("wins")
     )
+    run = F.struct(*priority)
+    wins = run == F.max(run).over(Window.partitionBy(*keys))
+    # Both models of a series share a partition, which lets later steps pair them without another shuffle.
+    return by_series(candidates).withColumn("wins", wins).where("wins").drop("wins")
 
 
 def current_forecasts(predictions: DataFrame) -> DataFrame:
@@ -105,9 +103,8 @@ def value_ranges(comparison: DataFrame) -> DataFrame:
 
 def coverage(predictions: DataFrame, zones: DataFrame) -> DataFrame:
     """For every stored month and every listed or forecast zone: how many hours each model covers."""
-    months = [row.month for row in collect_small(predictions.select("month").distinct())]
     expected = zones.select(
-        F.explode(F.lit(months).cast("array<string>")).alias("month"),
+        F.explode(F.lit(labels_in(predictions)).cast("array<string>")).alias("month"),
         F.col("location_id").alias("zone_id"),
         F.lit(True).alias("in_lookup"),
     )

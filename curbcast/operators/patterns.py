@@ -12,7 +12,7 @@ from curbcast.functions.numbers import array_total, sum_if
 from curbcast.operators.demand import SERIES_KEY, fill_empty_hours, series_order
 from curbcast.operators.features import trailing_sum_and_count, with_calendar, with_earlier_totals
 from curbcast.operators.zones import with_zone_details
-from curbcast.runtime import broadcast_if_small, collect_small, local_frame, materialize
+from curbcast.runtime import broadcast_if_small, labels_in, local_frame, materialize, spread_by
 
 
 def gap_report(fact: DataFrame, lags: Sequence[int] = (HOURS_PER_DAY, HOURS_PER_WEEK)) -> DataFrame:
@@ -39,7 +39,7 @@ def weekly_profile(fact: DataFrame) -> DataFrame:
     """Each zone's typical demand in all 168 hours of the week, with empty hours counted as zero."""
     # One shuffle by zone serves both the filling and the grouping. A median sees five values per month.
     return (
-        with_calendar(fill_empty_hours(fact.repartition("zone_id")))
+        with_calendar(fill_empty_hours(spread_by(fact, "zone_id")))
         .groupBy("zone_id", "dow", "hour")
         .agg(
             F.count("*").alias("hours"),
@@ -136,7 +136,7 @@ def daily_rhythms(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def monthly_drift(events: DataFrame) -> DataFrame:
     """How each zone's volume and daily rhythm differ from the month loaded before, from pickup events."""
     rhythms = materialize(daily_rhythms(events, SERIES_KEY))
-    labels = sorted(row.month for row in collect_small(rhythms.select("month").distinct()))
+    labels = labels_in(rhythms)
     neighbours = local_frame(events.sparkSession, zip(labels, labels[1:]), "previous_month string, month string")
     neighbours = broadcast_if_small(neighbours)
     previous = rhythms.withColumnsRenamed({name: f"previous_{name}" for name in ("month", "pickups", "profile")})

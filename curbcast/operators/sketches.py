@@ -56,8 +56,9 @@ def panel_size(events: DataFrame) -> DataFrame:
         "zone_count": F.when(zone.isNotNull(), F.xxhash64(zone)),
         "zone_hours": F.when(zone.isNotNull() & hour.isNotNull(), F.xxhash64(zone, hour)),
     }
-    sketches = (F.theta_sketch_agg(value, _DISTINCT_SKETCH_BITS).alias(name) for name, value in identities.items())
-    merged = (F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name) for name in identities)
+    bits = _DISTINCT_SKETCH_BITS
+    sketches = (F.theta_sketch_agg(value, bits).alias(name) for name, value in identities.items())
+    merged = (F.theta_sketch_estimate(F.theta_union_agg(name, bits)).alias(name) for name in identities)
     return (
         with_pickup_hour(events)
         .groupBy("month")

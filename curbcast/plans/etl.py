@@ -17,7 +17,7 @@ from curbcast.errors import RowCountError, require_columns
 from curbcast.functions.months import month_label_column
 from curbcast.functions.numbers import sum_if
 from curbcast.operators.cleaning import CLEAN, clean_trips, judge_trips, quarantined_trips, verdict_counts
-from curbcast.operators.demand import hourly_fact
+from curbcast.operators.demand import by_series, hourly_fact
 from curbcast.operators.features import calendar_table, feature_table
 from curbcast.operators.layouts import combine_layouts, pickup_columns, pickup_events
 from curbcast.operators.relational import union_all
@@ -123,7 +123,8 @@ def reconcile(raw: MonthlyData, lake: Lake, months: MonthChoice = None) -> DataF
     """Compare each month's raw row count with what silver really holds. A mismatch is reported, not raised."""
     labels = raw.resolve(months)
     stored = [month for month in lake.silver.months() if month in labels]
-    counts = _per_month(raw, labels, raw_count=F.count("*")) + _per_month(lake.silver, stored, silver_count=F.count("*"))
+    counts = _per_month(raw, labels, raw_count=F.count("*"))
+    counts += _per_month(lake.silver, stored, silver_count=F.count("*"))
     both = _add_up(lake, labels, counts, ["raw_count", "silver_count"])
     return both.withColumn("same", F.col("raw_count") == F.col("silver_count"))
 
@@ -168,7 +169,7 @@ def build_gold(lake: Lake, months: MonthChoice = None) -> list[str]:
 def build_gold_lag(lake: Lake, months: MonthChoice = None) -> list[str]:
     """Write the fact with calendar, lag and trailing-mean features to the gold_lag layer."""
     labels = lake.fact.resolve(months)
-    lake.gold_lag.replace(feature_table(lake.fact.read(labels)), labels)
+    lake.gold_lag.replace(feature_table(by_series(lake.fact.read(labels))), labels)
     return labels
 
 
@@ -200,11 +201,11 @@ def layer_accounts(lake: Lake, months: MonthChoice = None) -> DataFrame:
     """What each layer really holds per month. Pickups should equal silver's rows, and the later layers' rows agree."""
     labels = lake.silver.resolve(months)
     rows = F.count("*")
-    untimed, weekend = F.col("ts_hour").isNull(), F.col("is_weekend") == 1
+    untimed, weekend = sum_if(F.col("ts_hour").isNull(), "pickups"), sum_if(F.col("is_weekend") == 1, "pickups")
     parts = [
         *_per_month(lake.silver, labels, silver_rows=rows),
-        *_per_month(lake.fact, labels, fact_rows=rows, pickups=F.sum("pickups"), untimed_pickups=sum_if(untimed, "pickups")),
-        *_per_month(lake.gold, labels, gold_rows=rows, weekend_pickups=sum_if(weekend, "pickups")),
+        *_per_month(lake.fact, labels, fact_rows=rows, pickups=F.sum("pickups"), untimed_pickups=untimed),
+        *_per_month(lake.gold, labels, gold_rows=rows, weekend_pickups=weekend),
         *_per_month(lake.gold_lag, labels, gold_lag_rows=rows, warm_rows=F.count("lag168")),
     ]
     row_counts = ["silver_rows", "fact_rows", "gold_rows", "gold_lag_rows"]

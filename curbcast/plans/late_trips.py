@@ -15,7 +15,7 @@ from curbcast.operators.demand import FACT_COLUMNS, FACT_KEY, SERIES_KEY, hourly
 from curbcast.operators.features import feature_table
 from curbcast.operators.late import changed_features, merge_reports, report_hours
 from curbcast.operators.relational import join_null_safe, union_all
-from curbcast.runtime import collect_small, local_frame, materialize
+from curbcast.runtime import collect_small, labels_in, local_frame, materialize
 from curbcast.sources.layers import Lake, Layer
 from curbcast.sources.monthly import MonthChoice, MonthlyData, chosen_labels
 
@@ -23,7 +23,7 @@ from curbcast.sources.monthly import MonthChoice, MonthlyData, chosen_labels
 def _enter_reports(lake: Lake, deliveries: DataFrame) -> tuple[list[str], DataFrame]:
     """Add new reports to the ledger. Returns the months that the deliveries name, and the whole ledger."""
     reports = materialize(report_hours(deliveries))
-    months = sorted(row.month for row in collect_small(reports.select("month").distinct()))
+    months = labels_in(reports)
     return months, lake.late_reports.add(reports, months)
 
 

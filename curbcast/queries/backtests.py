@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from curbcast.models.linear import coefficients
 from curbcast.models.trees import fit_forests
-from curbcast.operators.demand import FACT_KEY
+from curbcast.operators.demand import FACT_KEY, by_series, hourly_fact
+from curbcast.operators.features import feature_table
+from curbcast.operators.relational import union_all
 from curbcast.plans.backtests import export_linear_models, record_baselines, run_backtest, run_baseline
 from curbcast.plans.full_run import run_everything
-from curbcast.queries.inputs import trip_fact, trip_features, trip_split
+from curbcast.queries.inputs import trip_split
 from curbcast.sources.dataset import raw_tables, scratch_lake, scratch_store
-from curbcast.sources.monthly import LabelledTables
+from curbcast.sources.monthly import DerivedMonths
 
 _PREDICTION_COLUMNS = (*FACT_KEY, "y", "y_hat", "split_q", "model")
 
 
-def _fact(spark: SparkSession, data_dir: str) -> LabelledTables:
-    return LabelledTables({"fact": trip_fact(spark, data_dir)})
+def _fact(spark: SparkSession, data_dir: str) -> DerivedMonths:
+    return DerivedMonths(raw_tables(spark, data_dir, "trips"), lambda trips: by_series(hourly_fact(trips)))
 
 
-def _features(spark: SparkSession, data_dir: str) -> LabelledTables:
-    return LabelledTables({"features": trip_features(spark, data_dir)})
+def _features(spark: SparkSession, data_dir: str) -> DerivedMonths:
+    return DerivedMonths(_fact(spark, data_dir), lambda facts: feature_table(union_all(facts)))
 
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

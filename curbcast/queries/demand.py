@@ -8,12 +8,12 @@ from curbcast.models.clusters import cluster_zones
 from curbcast.operators import patterns, sketches
 from curbcast.operators.demand import count_hourly
 from curbcast.operators.features import MODEL_WARM_UP, after_warm_up
-from curbcast.queries.inputs import trip_events, trip_fact, zone_lookup
+from curbcast.queries.inputs import trip_events, trip_fact, trip_series, zone_lookup
 
 
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How gappy each zone's series is, and how often its row lags miss yesterday's or last week's hour."""
-    return patterns.gap_report(trip_fact(spark, data_dir))
+    return patterns.gap_report(trip_series(spark, data_dir))
 
 
 def zone_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def borough_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of consecutive hours in which a zone has over three times its trailing weekly mean."""
-    return patterns.spike_episodes(trip_fact(spark, data_dir))
+    return patterns.spike_episodes(trip_series(spark, data_dir))
 
 
 def monthly_demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_split_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's 80% cut from a quantile sketch, with the exact size of both sides."""
-    return sketches.approximate_cuts(after_warm_up(trip_fact(spark, data_dir), MODEL_WARM_UP))
+    return sketches.approximate_cuts(after_warm_up(trip_series(spark, data_dir), MODEL_WARM_UP))
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from curbcast.models.naive import SEASON
 from curbcast.operators.demand import FACT_KEY, fill_empty_hours, hourly_fact
 from curbcast.operators.features import MODEL_WARM_UP, feature_array, feature_statistics, with_history
 from curbcast.operators.splits import cuts_by_warm_up
-from curbcast.queries.inputs import trip_fact, trip_features, trip_split
+from curbcast.queries.inputs import trip_features, trip_series, trip_split
+from curbcast.runtime import spread_by
 from curbcast.sources.dataset import read_table
 
 
@@ -22,17 +23,18 @@ def model_input_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where common splits fall and how many rows they leave, after the baseline's and the models' warm-up."""
-    return cuts_by_warm_up(trip_fact(spark, data_dir), (SEASON, MODEL_WARM_UP), (0.5, 0.7, 0.8, 0.9))
+    return cuts_by_warm_up(trip_series(spark, data_dir), (SEASON, MODEL_WARM_UP), (0.5, 0.7, 0.8, 0.9))
 
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and means in true clock hours, on series whose empty hours are filled with zero."""
-    return with_history(fill_empty_hours(trip_fact(spark, data_dir)))
+    return with_history(fill_empty_hours(trip_series(spark, data_dir)))
 
 
 def cross_month_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and means whose history runs on across the monthly files, so that only the first has a warm-up."""
-    return with_history(hourly_fact(read_table(spark, data_dir, "trips"), keys=["zone_id"]), keys=["zone_id"])
+    zone_hours = hourly_fact(read_table(spark, data_dir, "trips"), keys=["zone_id"])
+    return with_history(spread_by(zone_hours, "zone_id"), keys=["zone_id"])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

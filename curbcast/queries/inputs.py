@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.operators.demand import hourly_fact
+from curbcast.operators.demand import by_series, hourly_fact
 from curbcast.operators.features import feature_table
 from curbcast.operators.forecasts import current_forecasts
 from curbcast.operators.late import distinct_reports
@@ -33,9 +33,14 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_fact(read_table(spark, data_dir, "trips"))
 
 
+def trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trip_fact`` laid out for work on whole series."""
+    return by_series(trip_fact(spark, data_dir))
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of ``trips``."""
-    return feature_table(trip_fact(spark, data_dir))
+    return feature_table(trip_series(spark, data_dir))
 
 
 def trip_split(spark: SparkSession, data_dir: str) -> Split:

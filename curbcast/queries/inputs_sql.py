@@ -54,7 +54,7 @@ def least_squares(training: str, ridge: int = 0) -> str:
     """
     return f"""
     normal AS MATERIALIZED (
-        SELECT model, i, j, fsum(x[i] * list_append(x, y)[j]) + CASE WHEN i = j AND i > 1 THEN {ridge} ELSE 0 END AS cell
+        SELECT model, i, j, fsum(x[i] * list_append(x, y)[j]) + if(i = j AND i > 1, {ridge}, 0) AS cell
         FROM ({training}), range(1, 10) AS a(i), range(1, 11) AS b(j) GROUP BY model, i, j),
     fitted AS MATERIALIZED (
         WITH RECURSIVE eliminated AS (

@@ -10,9 +10,9 @@ from curbcast.models.poisson import poisson_forecasts
 from curbcast.models.recursive import forecast_past_month_end
 from curbcast.models.smoothing import smoothing_errors
 from curbcast.models.trees import boosted_forecasts, tune_forest_depth
-from curbcast.operators.demand import hourly_fact
+from curbcast.operators.demand import by_series, hourly_fact
 from curbcast.operators.features import feature_table
-from curbcast.queries.inputs import trip_fact, trip_features, trip_split
+from curbcast.queries.inputs import trip_fact, trip_features, trip_series, trip_split
 from curbcast.sources.dataset import read_table
 
 
@@ -39,7 +39,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each month's linear model carries over to every later month."""
     fact = hourly_fact(read_table(spark, data_dir, name) for name in ("trips", "trips_text"))
-    return evaluation.errors_across_months(feature_table(fact))
+    return evaluation.errors_across_months(feature_table(by_series(fact)))
 
 
 def per_zone_linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_smoothing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's error under exponential smoothing with a daily season, a stronger baseline."""
-    return smoothing_errors(trip_fact(spark, data_dir))
+    return smoothing_errors(trip_series(spark, data_dir))
 
 
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys ahead of work that is heavy for the size of its input.
+
+    Hourly counts compress to a few bytes a row, so Spark, which merges shuffle partitions by their bytes,
+    would leave cores idle. Merging is therefore only allowed where there are more partitions than cores.
+    """
+    spark = frame.sparkSession
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > spark.sparkContext.defaultParallelism:
+        return frame.repartition(*keys)
+    return frame.repartition(partitions, *keys)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Compute a table of narrow rows and mark it for broadcast, if it has at most ``max_rows``.
 
@@ -85,6 +99,11 @@ def collect_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Ro
     return rows
 
 
+def labels_in(frame: DataFrame) -> list[str]:
+    """The sorted month labels that occur in a frame."""
+    return sorted(row.month for row in collect_small(frame.select("month").distinct()))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table that lives in the plan itself, so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed once a session has started. Jobs build the same expressions again for every model, step and batch.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     # Only matters for inputs with zoned timestamps, which are read as wall-clock times of this zone.
     "spark.sql.session.timeZone": "UTC",
@@ -22,8 +28,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str = "curbcast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own configuration win over our defaults."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. ``settings`` and the cluster's own configuration win over the SQL defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

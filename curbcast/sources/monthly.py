@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -106,6 +106,22 @@ class LabelledTables(MonthlyData):
         return [layout for layout in found if layout.months] or found
 
 
+class DerivedMonths(MonthlyData):
+    """Another source's months, transformed as they are read: for example trips seen as features, unstored."""
+
+    def __init__(self, source: MonthlyData, transform: Callable[[list[DataFrame]], DataFrame]):
+        self.name = source.name
+        self._source = source
+        self._transform = transform
+
+    def months(self) -> list[str]:
+        return self._source.months()
+
+    def layouts(self, months: Sequence[str]) -> list[Layout]:
+        rows = self._transform([layout.rows for layout in self._source.required_layouts(months)])
+        return [Layout(self.name, tuple(months), rows)]
+
+
 class MonthlyFiles(MonthlyData):
     """A folder of published Parquet files, labelled by the month that ends their name.
 

@@ -1,13 +1,14 @@
 """Next-hour forecasts that are issued as hours close and are never revised.
 
-An hour closes once trips from more than ``grace_hours`` later hours have arrived. Spark's own watermark would
+An hour closes once a trip has arrived from ``grace_hours`` or more after its end. Spark's own watermark would
 do the same, but it discards late rows unseen, and one meter with its clock years ahead would close every hour
 for good. So this job keeps its own clock, which only plausible trips can move, and keeps what it turns away.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from curbcast.functions.numbers import array_mean
 from curbcast.operators.demand import hourly_fact
 from curbcast.operators.features import LAGS
 from curbcast.operators.layouts import pickup_time_and_zone
+from curbcast.runtime import cached, spread_by
 from curbcast.streaming.job import StreamJob
 from curbcast.streaming.tables import BatchTable, UpsertTable
 
 
-@dataclass(frozen=True)
-class _Clock:
+class _Clock(NamedTuple):
     """In hours since 1970: where the stream's history begins, and the first hour that is still open."""
 
     first_hour: int
@@ -43,6 +44,7 @@ class LiveForecastStream(StreamJob):
     def __init__(self, trips: DataFrame, folder: str, grace_hours: int = 1):
         super().__init__(trips, folder)
         self._grace_hours = grace_hours
+        self._clocks = self.folder / "clock"
         self.counts = UpsertTable(
             self.folder / "counts", "zone_id bigint, ts_hour timestamp_ntz, pickups bigint", ["zone_id", "ts_hour"]
         )
@@ -57,28 +59,38 @@ class LiveForecastStream(StreamJob):
 
     def apply(self, trips: DataFrame, batch_id: int) -> None:
         """Sort one batch into counted and set aside, move the clock, and forecast from the hours it closed."""
-        counted_before = self.counts.read(before=batch_id)
-        before = self._clock(counted_before)
+        before = self._clock_after(batch_id - 1)
         judged = trips.withColumn("reason", _reason_to_set_aside(trips, before))
         self.set_aside.write(judged.where(F.col("reason").isNotNull()), batch_id)
 
-        arrived = hourly_fact(judged.where(F.col("reason").isNull()), keys=["zone_id"])
+        open_hours = hourly_fact(judged.where(F.col("reason").isNull()), keys=["zone_id"])
         if before is not None:
-            still_open = counted_before.where(F.col("ts_hour") >= from_epoch_hours(before.open_from))
-            arrived = still_open.unionByName(arrived).groupBy("zone_id", "ts_hour").agg(F.sum("pickups").alias("pickups"))
-        self.counts.write(arrived, batch_id)
-
-        counted = self.counts.read()
-        after = self._clock(counted)
-        if after is not None and after != before:
-            self.forecasts.write(_forecasts(counted, before, after), batch_id)
+            stored = self.counts.read(before=batch_id).where(F.col("ts_hour") >= from_epoch_hours(before.open_from))
+            both = stored.unionByName(open_hours)
+            open_hours = both.groupBy("zone_id", "ts_hour").agg(F.sum("pickups").alias("pickups"))
+        with cached(open_hours):
+            self.counts.write(open_hours, batch_id)
+            after = self._advance(before, open_hours)
+
+        if after != before:
+            self.forecasts.write(_forecasts(self.counts.read(), before, after), batch_id)
+        if not self._clocks.has(str(batch_id)):
+            self._clocks.create_text(str(batch_id), json.dumps(after))
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
-    def _clock(self, counts: DataFrame) -> _Clock | None:
-        first, last = counts.select(epoch_hours(F.min("ts_hour")), epoch_hours(F.max("ts_hour"))).first()
-        return None if first is None else _Clock(first, last - self._grace_hours)
+    def _clock_after(self, batch_id: int) -> _Clock | None:
+        """The clock as a batch left it; None until a trip has counted."""
+        saved = json.loads(self._clocks.read_text(str(batch_id))) if batch_id >= 0 else None
+        return saved and _Clock(*saved)
+
+    def _advance(self, clock: _Clock | None, open_hours: DataFrame) -> _Clock | None:
+        first, last = open_hours.select(epoch_hours(F.min("ts_hour")), epoch_hours(F.max("ts_hour"))).first()
+        if first is None:
+            return clock
+        known = clock or _Clock(first, last - self._grace_hours)
+        return _Clock(min(known.first_hour, first), max(known.open_from, last - self._grace_hours))
 
 
 def _reason_to_set_aside(trips: DataFrame, clock: _Clock | None) -> Column:
@@ -105,7 +117,8 @@ def _forecasts(counts: DataFrame, before: _Clock | None, after: _Clock) -> DataF
     quiet_until = F.least(F.lead(hour).over(in_time) - 1, hour + HOURS_PER_WEEK - 1, F.lit(last_closed))
     quiet = F.when(quiet_from <= quiet_until, F.sequence(quiet_from, quiet_until)).otherwise(F.array())
     hours = (
-        history.withColumn("hours", F.array_prepend(quiet, hour))
+        spread_by(history, "zone_id")
+        .withColumn("hours", F.array_prepend(quiet, hour))
         .select("zone_id", "pickups", F.posexplode("hours").alias("place", "hour"))
         .withColumn("pickups", F.when(F.col("place") == 0, F.col("pickups")).otherwise(0))
     )

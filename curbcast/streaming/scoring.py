@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.least_squares import predict
 from curbcast.models.linear import fit_linear
-from curbcast.operators.demand import FACT_KEY, SERIES_KEY, hourly_fact
+from curbcast.operators.demand import FACT_KEY, SERIES_KEY, by_series, hourly_fact
 from curbcast.operators.features import FEATURES, feature_table, model_rows, with_calendar, with_history
 from curbcast.operators.relational import join_null_safe
 from curbcast.operators.splits import as_forecasts
-from curbcast.runtime import cached
+from curbcast.runtime import cached, labels_in
 from curbcast.streaming.tables import UpsertTable
 from curbcast.streaming.trips import DemandStream
 
@@ -49,7 +49,8 @@ class ScoringStream(DemandStream):
         # The count of trips without a time leads its series, so a change to it is earlier than any hour.
         place = F.struct("ts_hour")
         touched = changed_hours.groupBy(*SERIES_KEY).agg(F.min(place).alias("first_change"))
-        series = join_null_safe(self.fact.read(), touched, SERIES_KEY, "semi")
+        stored = self.fact.read().where(F.col("month").isin(labels_in(changed_hours)))
+        series = by_series(join_null_safe(stored, touched, SERIES_KEY, "semi"))
         rows = join_null_safe(with_calendar(with_history(series)), touched, SERIES_KEY, "inner")
         revised = rows.dropna(subset=self.model["features"]).where(place >= F.col("first_change"))
         return as_forecasts(revised, predict(F.lit(self.model["weights"]), self.model["features"]))

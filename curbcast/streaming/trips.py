@@ -12,7 +12,7 @@ from curbcast.operators.demand import FACT_KEY, hourly_fact, placed_hours
 from curbcast.operators.features import HISTORY, MODEL_WARM_UP, history_from_recent
 from curbcast.operators.late import with_late_counts
 from curbcast.plans.late_trips import merge_into_fact
-from curbcast.runtime import cached
+from curbcast.runtime import cached, spread_by
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthlyData
 from curbcast.streaming.job import StreamJob
@@ -113,7 +113,7 @@ class NextHourFeatureStream(StreamJob):
 def _next_hour_features(hours: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("zone_id").orderBy(F.desc("ts_hour"))
     return (
-        hours.repartition("zone_id")
+        spread_by(hours, "zone_id")
         .groupBy("zone_id", "ts_hour")
         .agg(F.sum("pickups").alias("pickups"))
         .withColumn("age", F.row_number().over(newest_first))

@@ -43,7 +43,8 @@ def test_defaults_yield_to_the_settings_of_the_cluster(spark):
 
 
 def test_a_missing_month_ends_in_one_clear_line(awkward_dir, tmp_path, capsys):
-    assert main(["ingest", "--raw", f"{awkward_dir}/trips.parquet", "--lake", str(tmp_path), "--months", "1999-01"]) == 1
+    places = ["--raw", f"{awkward_dir}/trips.parquet", "--lake", str(tmp_path)]
+    assert main(["ingest", *places, "--months", "1999-01"]) == 1
     assert "has no month 1999_01" in capsys.readouterr().err
 
 
@@ -64,8 +65,8 @@ def test_layers_can_be_built_and_updated_step_by_step(cli, awkward_dir):
 
 
 def test_one_command_runs_everything_and_others_build_on_it(cli):
-    places = "--lake {work}/lake --store {work}/store --store-format orc --store-option compression=zlib"
-    lake, store = places.split(" --store ")[0], places[places.index("--store ") :]
+    lake, store = "--lake {work}/lake", "--store {work}/store --store-format orc --store-option compression=zlib"
+    places = f"{lake} {store}"
     tables = cli(f"run --raw {{data}}/trips.parquet {places} --months 2016-03 --zone 237 --run-id first")
     assert rows_of(tables("value_ranges"), "month", "zone_id") == [("2016_03", 237)]
     assert tables("baseline").count() == 1

@@ -88,7 +88,8 @@ def test_monthly_files_keep_their_own_schemas(spark, lake, tmp_path):
     folder.mkdir()
     old = pa.table({"pickup_datetime": ["2016-01-01 00:10:00", "junk"], "pickup_zone_id": pa.array([7, 7], "int32")})
     pq.write_table(old, folder / "yellow_2016-01.parquet")
-    pq.write_table(pa.table({"PULocationID": [8], "tpep_pickup_datetime": [hour(2)]}), folder / "yellow_2016-02.parquet")
+    new = pa.table({"PULocationID": [8], "tpep_pickup_datetime": [hour(2)]})
+    pq.write_table(new, folder / "yellow_2016-02.parquet")
 
     etl.run_etl(open_raw(spark, [str(folder)]), lake)
 
@@ -135,14 +136,18 @@ def test_a_restart_completes_the_layers_and_keeps_finished_stages(spark, raw, tm
     etl.run_etl(raw, Lake(spark, tmp_path, run_id="nightly"))
 
     assert files_under(tmp_path / "silver") | files_under(tmp_path / "fact") == finished
-    assert rows_of(etl.layer_accounts(lake)) == [("2016_01", 3, 2, 2, 2, 3, 0, 1, 0), ("2016_02", 2, 2, 2, 2, 2, 1, 0, 0)]
+    assert rows_of(etl.layer_accounts(lake)) == [
+        ("2016_01", 3, 2, 2, 2, 3, 0, 1, 0),
+        ("2016_02", 2, 2, 2, 2, 2, 1, 0, 0),
+    ]
 
 
 def test_a_new_run_builds_everything_anew(spark, raw, tmp_path):
     etl.run_etl(raw, Lake(spark, tmp_path, run_id="monday"))
     lake = Lake(spark, tmp_path, run_id="tuesday")
     etl.run_etl(raw_trips(spark, JANUARY * 2), lake)
-    assert rows_of(etl.layer_accounts(lake), "month", "silver_rows", "pickups") == [("2016_01", 6, 6), ("2016_02", 2, 2)]
+    accounts = etl.layer_accounts(lake)
+    assert rows_of(accounts, "month", "silver_rows", "pickups") == [("2016_01", 6, 6), ("2016_02", 2, 2)]
 
 
 def test_cleaning_sorts_every_row_and_a_second_pass_removes_nothing(spark, raw, zones, lake, tmp_path):

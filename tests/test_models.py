@@ -68,7 +68,8 @@ def test_the_linear_model_and_its_error_equal_those_of_mllib(split):
     month = F.col("month") == "2016_03"
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LinearRegression(labelCol="pickups").fit(vectors.transform(split.train.where(month)))
-    error = RegressionEvaluator(labelCol="pickups").evaluate(model.transform(vectors.transform(split.test.where(month))))
+    scored = model.transform(vectors.transform(split.test.where(month)))
+    error = RegressionEvaluator(labelCol="pickups").evaluate(scored)
 
     weights = fit_linear(split.train, FEATURES).where(month).first().weights
     assert weights == pytest.approx([model.intercept, *model.coefficients], abs=1e-9)

@@ -61,7 +61,8 @@ def filled(spark, store):
 
 
 @pytest.mark.parametrize(
-    "data_format, options", [("parquet", {}), ("orc", {"compression": "zlib"}), ("json", {}), ("csv", {"header": "true"})]
+    "data_format, options",
+    [("parquet", {}), ("orc", {"compression": "zlib"}), ("json", {}), ("csv", {"header": "true"})],
 )
 def test_results_come_back_as_stored_in_any_format(spark, tmp_path, data_format, options):
     store = ResultStore(spark, tmp_path, data_format, options)
@@ -98,7 +99,8 @@ def test_reruns_do_not_multiply_the_report_and_missing_metrics_are_tolerated(fil
 
 
 @pytest.mark.parametrize(
-    "months, zone, message", [("2016_01", 2, "lr in 2016_01"), (None, 3, "either"), (["2016_01", "2016_02"], 1, "2016_02")]
+    "months, zone, message",
+    [("2016_01", 2, "lr in 2016_01"), (None, 3, "either"), (["2016_01", "2016_02"], 1, "2016_02")],
 )
 def test_a_named_zone_must_have_both_models(filled, months, zone, message):
     with pytest.raises(MissingForecastError, match=message):
@@ -160,7 +162,11 @@ def test_months_that_cannot_be_tested_are_reported(spark, store, caplog):
 
 @pytest.mark.parametrize(
     "arguments, error",
-    [({"split_q": 1.0}, InvalidSettingError), ({"models": ["svm"]}, InvalidSettingError), ({"months": "1999-01"}, MissingMonthError)],
+    [
+        ({"split_q": 1.0}, InvalidSettingError),
+        ({"models": ["svm"]}, InvalidSettingError),
+        ({"months": "1999-01"}, MissingMonthError),
+    ],
 )
 def test_a_backtest_with_bad_arguments_stores_nothing(features, store, tmp_path, arguments, error):
     with pytest.raises(error):
@@ -176,7 +182,9 @@ def test_a_reloaded_model_predicts_like_the_fitted_one(spark, features, lake):
     assert_same_rows(rows_of(score_with(reloaded, table))[-len(expected) :], expected)
 
 
-@pytest.mark.parametrize("method, after", [("append_predictions", False), ("append_metrics", False), ("append_metrics", True)])
+@pytest.mark.parametrize(
+    "method, after", [("append_predictions", False), ("append_metrics", False), ("append_metrics", True)]
+)
 def test_a_restarted_full_run_stores_everything_once(spark, store, tmp_path, monkeypatch, method, after):
     raw = raw_trips(spark, [(month, time, zone) for month, zone, time, count in COUNTS for _ in range(count)])
 
@@ -188,5 +196,6 @@ def test_a_restarted_full_run_stores_everything_once(spark, store, tmp_path, mon
         attempt()
     outcome = attempt()
 
-    assert rows_of(audit_store(store), "run_id", "metric_rows", "prediction_rows", "status") == [("nightly", 1, 20, "ok")] * 2
+    audited = rows_of(audit_store(store), "run_id", "metric_rows", "prediction_rows", "status")
+    assert audited == [("nightly", 1, 20, "ok")] * 2
     assert outcome.report.comparison.dropna().count() == 20

@@ -55,7 +55,8 @@ def test_panel_sizes_are_near(spark, data_dir):
         SELECT month, count(*), count(DISTINCT pu_location_id),
                count(DISTINCT pu_location_id || '@' || date_trunc('hour', tpep_pickup_datetime))
         FROM trips GROUP BY ROLLUP (month)"""
-    for estimated, true in zip(rows_of(demand.approx_panel_size(spark, data_dir)), sql_rows(exact, data_dir), strict=True):
+    estimates = rows_of(demand.approx_panel_size(spark, data_dir))
+    for estimated, true in zip(estimates, sql_rows(exact, data_dir), strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
