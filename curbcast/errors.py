@@ -18,7 +18,7 @@ class MissingColumnError(CurbcastError, ValueError):
 
 
 class MissingForecastError(CurbcastError, ValueError):
-    """A zone was asked for by name, but a model has no stored forecasts for it."""
+    """A store has no predictions at all, or none of some model for a zone that was asked for by name."""
 
 
 class InvalidSettingError(CurbcastError, ValueError):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbcast.functions.numbers import array_total
+from curbcast.functions.numbers import array_total, with_value
 
 # A feature counts as collinear once earlier terms explain all but this share of its sum of squares.
 _COLLINEAR_BELOW = 1e-11
@@ -53,12 +53,13 @@ def solve(matrix: Column, terms: Column | None = None, ridge: float = 0.0) -> Co
         pivot = system[k][k]
         inverse = F.when(pivot > _COLLINEAR_BELOW * matrix[k][k], 1 / pivot).otherwise(0.0)
 
-        def reduce_row(row: Column, i: Column) -> Column:
-            scaled = F.transform(row, lambda cell: cell * inverse)
-            cleared = F.zip_with(row, system[k], lambda cell, above: cell - row[k] * inverse * above)
-            return F.when(i == k, scaled).otherwise(cleared)
+        def clear_column(unit_row: Column) -> Column:
+            def cleared(row: Column) -> Column:
+                return F.zip_with(row, unit_row, lambda cell, unit: cell - row[k] * unit)
 
-        return F.transform(system, reduce_row)
+            return F.transform(system, lambda row, i: F.when(i == k, unit_row).otherwise(cleared(row)))
+
+        return with_value(F.transform(system[k], lambda cell: cell * inverse), clear_column)
 
     solved = F.aggregate(used, F.transform(F.slice(matrix, 1, label_place), equation), eliminate)
     return F.transform(solved, lambda row, i: F.when(F.array_contains(used, i), row[label_place]).otherwise(0.0))

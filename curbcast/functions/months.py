@@ -7,6 +7,7 @@ misdated trip stays under the label it came with.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def stored_label(partition_value: Column) -> Column:
     return F.coalesce(partition_value, F.lit(""))
 
 
+def stored_under(partition_value: Column, labels: Sequence[str]) -> Column:
+    """Whether ``stored_label`` is among the labels, in a form that Spark can push down to the files."""
+    matches = partition_value.isin(*labels)
+    return matches | partition_value.isNull() if "" in labels else matches
+
+
 def in_labelled_month(label: Column, time: Column) -> Column:
     """Whether ``time`` lies in the calendar month that ``label`` names; null for a null time."""
     year, month = F.year(time), F.month(time)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -56,3 +57,8 @@ def array_total(values: Column) -> Column:
 def array_mean(values: Column) -> Column:
     """The mean of an array of numbers; null if it is empty."""
     return F.try_divide(array_total(values), F.size(values))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Inside a fold, Spark would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]

@@ -82,6 +82,22 @@ def skill_against_baselines(split: Split, baselines: Sequence[str] = BASELINES)
     return scored.groupBy("month").agg(skills.alias("skills")).select("month", F.inline("skills"))
 
 
+def range_coverage(ranged: DataFrame) -> DataFrame:
+    """How often demand fell below, inside and above its forecast range, by month and size of the forecast.
+
+    ``forecast_from`` is the power of two at or below the forecast, or 0 for forecasts under 1.
+    """
+    y, y_hat = F.col("y"), F.col("y_hat")
+    size = F.when(y_hat >= 1, F.pow(2, F.floor(F.log2(y_hat)))).otherwise(0).cast("long")
+    inside = F.count_if(y.between(F.col("y_low"), F.col("y_high")))
+    return ranged.groupBy("month", size.alias("forecast_from")).agg(
+        F.count_if(y < F.col("y_low")).alias("below_rows"),
+        inside.alias("inside_rows"),
+        F.count_if(y > F.col("y_high")).alias("above_rows"),
+        (inside / F.count("*")).alias("coverage"),
+    )
+
+
 def errors_by_feature_set(split: Split, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS) -> DataFrame:
     """The test error of each month's linear model when it may use only some of the features."""
 

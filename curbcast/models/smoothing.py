@@ -11,6 +11,10 @@ from curbcast.operators.demand import SERIES_KEY, as_month_arrays
 from curbcast.operators.splits import DEFAULT_SPLIT, check_split
 
 
+def _state(**fields: Column | float) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def smoothing_errors(
     fact: DataFrame, level_gain: float = 0.2, season_gain: float = 0.1, split_q: float = DEFAULT_SPLIT
 ) -> DataFrame:
@@ -21,25 +25,21 @@ def smoothing_errors(
     """
     counts, first_level, train_hours = F.col("counts"), F.col("first_level"), F.col("train_hours")
 
-    def state(level: Column, seasons: Column, hours: Column, squared: Column, absolute: Column) -> Column:
-        names = ("level", "seasons", "hours", "squared", "absolute")
-        return F.struct(*(value.alias(name) for name, value in zip(names, (level, seasons, hours, squared, absolute))))
-
     def observe(before: Column, pickups: Column) -> Column:
-        season = before["seasons"][0]
+        season, other_seasons = before["seasons"][0], F.slice(before["seasons"], 2, HOURS_PER_DAY - 1)
         error = pickups - (before["level"] + season)
         test_error = F.when(before["hours"] >= train_hours, error).otherwise(0.0)
-        return state(
-            before["level"] + level_gain * error,
-            F.array_append(F.slice(before["seasons"], 2, HOURS_PER_DAY - 1), season + season_gain * error),
-            before["hours"] + 1,
-            before["squared"] + test_error * test_error,
-            before["absolute"] + F.abs(test_error),
+        return _state(
+            level=before["level"] + level_gain * error,
+            seasons=F.array_append(other_seasons, season + season_gain * error),
+            hours=before["hours"] + 1,
+            squared=before["squared"] + test_error * test_error,
+            absolute=before["absolute"] + F.abs(test_error),
         )
 
     first_day, later_hours = F.slice(counts, 1, HOURS_PER_DAY), F.slice(counts, HOURS_PER_DAY + 1, F.size(counts))
     first_seasons = F.transform(first_day, lambda pickups: pickups - first_level)
-    start = state(first_level, first_seasons, F.lit(HOURS_PER_DAY), F.lit(0.0), F.lit(0.0))
+    start = _state(level=first_level, seasons=first_seasons, hours=HOURS_PER_DAY, squared=0.0, absolute=0.0)
     test_hours = F.size(counts) - train_hours
     return (
         as_month_arrays(fact)

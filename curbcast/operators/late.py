@@ -6,7 +6,7 @@ the total of all known reports instead of adding to it, which makes merging twic
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.errors import require_columns
@@ -65,3 +65,22 @@ def changed_features(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         .where(~values.eqNullSafe(before))
         .select(*fresh.columns, F.when(before.isNull(), "inserted").otherwise("updated").alias("change"))
     )
+
+
+def completeness_by_day(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per month and day on which reports arrived: how many, and what share of its final trips was known by then."""
+    published = trips.groupBy("month").agg(F.count("*").alias("arrivals"))
+    reported = (
+        distinct_reports(deliveries)
+        .groupBy("month", F.col("received_at").cast("date").alias("received_day"))
+        .agg(F.count("*").alias("arrivals"))
+    )
+    # The published file has no day, and so comes first among the few dozen rows of its month.
+    month = Window.partitionBy("month")
+    known = F.sum("arrivals").over(month.orderBy(F.col("received_day").asc_nulls_first()))
+    return (
+        union_all([reported, published])
+        .withColumns({"known_trips": known, "known_share": known / F.sum("arrivals").over(month)})
+        .where(F.col("received_day").isNotNull())
+        .withColumnRenamed("arrivals", "reports")
+    )

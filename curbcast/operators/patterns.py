@@ -1,4 +1,4 @@
-"""What demand looks like, before any model. Every function takes an hourly fact table."""
+"""What demand looks like, before any model: gaps, rhythms, peaks and how they change."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, epoch_hours, weekend_flag
+from curbcast.functions.months import hours_in_month
 from curbcast.functions.numbers import array_total, sum_if
 from curbcast.operators.demand import SERIES_KEY, fill_empty_hours, series_order
 from curbcast.operators.features import trailing_sum_and_count, with_calendar, with_earlier_totals
@@ -111,6 +112,36 @@ def spike_episodes(
     )
 
 
+def outages(fact: DataFrame, min_expected: int = 10) -> DataFrame:
+    """Runs of empty hours, between two active ones, in which a zone would have had ``min_expected`` trips or more.
+
+    An hour is expected to bring the zone's mean for that hour of the day in its month, so a quiet night is no
+    outage. By chance alone, ten expected trips all stay away about once in 22,000 runs.
+    """
+    time, series = F.col("ts_hour"), Window.partitionBy(*SERIES_KEY)
+    is_active = F.col("pickups") > 0
+    hours = fill_empty_hours(fact).withColumns(
+        {
+            "usual_total": F.sum("pickups").over(Window.partitionBy(*SERIES_KEY, F.hour(time))),
+            "active_before": F.count_if(is_active).over(series_order()),
+            "active_in_all": F.count_if(is_active).over(series),
+        }
+    )
+    days = hours_in_month(F.min(time)) / HOURS_PER_DAY
+    return (
+        hours.where(~is_active & F.col("active_before").between(1, F.col("active_in_all") - 1))
+        .groupBy(*SERIES_KEY, "active_before")
+        .agg(
+            F.min(time).alias("start_hour"),
+            F.max(time).alias("end_hour"),
+            F.count("*").alias("hours"),
+            (F.sum("usual_total") / days).alias("expected_pickups"),
+        )
+        .where(F.col("expected_pickups") >= min_expected)
+        .drop("active_before")
+    )
+
+
 def daily_rhythms(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ``pickups`` with a zone and a time, and as ``profile`` their share in each hour of the day.
 

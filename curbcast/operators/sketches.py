@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.operators.demand import with_pickup_hour
 from curbcast.operators.features import with_calendar
-from curbcast.operators.splits import DEFAULT_SPLIT, check_split, rows_per_hour, split_totals
+from curbcast.operators.relational import union_all
 
 # A quantile is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2_000
@@ -19,19 +19,6 @@ _TRACKED_ZONES = 4_096
 DEMAND_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approximate_cuts(rows: DataFrame, split_q: float = DEFAULT_SPLIT) -> DataFrame:
-    """Per month, an hour near the ``split_q`` quantile of the rows, and the exact size of both sides."""
-    cut = F.percentile_approx("ts_hour", check_split(split_q), _QUANTILE_ACCURACY)
-    cuts = rows.groupBy("month").agg(cut.alias("near_cut"))
-    return (
-        rows_per_hour(rows)
-        .join(cuts, "month")
-        .withColumn("is_test", F.col("ts_hour") > F.col("near_cut"))
-        .groupBy("month")
-        .agg(F.sum("row_count").alias("row_count"), *split_totals())
-    )
-
-
 def demand_quantiles(fact: DataFrame) -> DataFrame:
     """Typical and peak pickups of a zone in each hour of weekdays and of weekends."""
     quantiles = F.percentile_approx("pickups", list(DEMAND_QUANTILES.values()), _QUANTILE_ACCURACY)
@@ -58,14 +45,10 @@ def panel_size(events: DataFrame) -> DataFrame:
     }
     bits = _DISTINCT_SKETCH_BITS
     sketches = (F.theta_sketch_agg(value, bits).alias(name) for name, value in identities.items())
-    merged = (F.theta_sketch_estimate(F.theta_union_agg(name, bits)).alias(name) for name in identities)
-    return (
-        with_pickup_hour(events)
-        .groupBy("month")
-        .agg(F.count("*").alias("trip_rows"), *sketches)
-        .rollup("month")
-        .agg(F.sum("trip_rows").alias("trip_rows"), *merged)
-    )
+    months = with_pickup_hour(events).groupBy("month").agg(F.count("*").alias("trip_rows"), *sketches)
+    merged = (F.theta_union_agg(name, bits).alias(name) for name in identities)
+    overall = months.agg(F.zeroifnull(F.sum("trip_rows")).alias("trip_rows"), *merged)
+    return union_all([months, overall]).withColumns({name: F.theta_sketch_estimate(name) for name in identities})
 
 
 def heavy_zones(events: DataFrame, min_share: float = 0.01) -> DataFrame:

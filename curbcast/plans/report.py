@@ -47,13 +47,12 @@ def build_report(store: ResultStore, months: MonthChoice = None, zone: int | Non
     The errors are those of the whole month, over all zones; where none is stored they are null. A zone that
     lacks either model is left out, or raises ``MissingForecastError`` if it was asked for by name.
     """
-    labels = chosen_labels(months)
-    predictions = store.predictions(months=labels, zone=zone)
+    predictions = store.predictions(months=months, zone=zone)
     if zone is not None:
-        _require_both_models(predictions, labels, zone)
+        _require_both_models(predictions, chosen_labels(months), zone)
 
     compared = compare_models(current_forecasts(predictions))
-    board = leaderboard(store.metrics(labels))
+    board = leaderboard(store.metrics(months))
     errors = board.groupBy("month").agg(
         *(of_model(MODEL_LABELS[model], F.col("rmse")).alias(f"rmse_{model}") for model in ("rf", "lr"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from curbcast.models.clusters import cluster_zones
 from curbcast.operators import patterns, sketches
 from curbcast.operators.demand import count_hourly
-from curbcast.operators.features import MODEL_WARM_UP, after_warm_up
 from curbcast.queries.inputs import trip_events, trip_fact, trip_series, zone_lookup
 
 
@@ -37,6 +36,11 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.spike_episodes(trip_series(spark, data_dir))
 
 
+def demand_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a zone reported no trip although many were due: closures, or meters that fell silent."""
+    return patterns.outages(trip_series(spark, data_dir))
+
+
 def monthly_demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each zone's volume and daily rhythm change from month to month, a sign that models need retraining."""
     return patterns.monthly_drift(trip_events(spark, data_dir))
@@ -47,11 +51,6 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_zones(trip_events(spark, data_dir))
 
 
-def approx_split_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's 80% cut from a quantile sketch, with the exact size of both sides."""
-    return sketches.approximate_cuts(after_warm_up(trip_series(spark, data_dir), MODEL_WARM_UP))
-
-
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and peak pickups of a zone, for each hour of weekdays and weekends."""
     return sketches.demand_quantiles(trip_fact(spark, data_dir))

@@ -65,6 +65,19 @@ FROM (SELECT *, sum(is_start::INT) OVER (PARTITION BY month, zone_id ORDER BY ts
 GROUP BY month, zone_id, episode
 """
 
+DEMAND_OUTAGES = f"""
+WITH {CLOCK_SERIES},
+usual AS (SELECT month, zone_id, hour(ts_hour) AS slot, sum(pickups) AS total, count(*) AS days
+          FROM clock_series GROUP BY ALL),
+empty_hours AS (
+    SELECT month, zone_id, resumed, unnest(range(ts_hour + INTERVAL 1 HOUR, resumed, INTERVAL 1 HOUR)) AS empty_hour
+    FROM (SELECT *, lead(ts_hour) OVER (PARTITION BY month, zone_id ORDER BY ts_hour) AS resumed FROM placed))
+SELECT month, zone_id, min(empty_hour) AS start_hour, max(empty_hour) AS end_hour, count(*) AS hours,
+       sum(total) / max(days) AS expected_pickups
+FROM (SELECT *, hour(empty_hour) AS slot FROM empty_hours) JOIN usual USING (month, zone_id, slot)
+GROUP BY month, zone_id, resumed HAVING expected_pickups >= 10
+"""
+
 MONTHLY_DEMAND_DRIFT = f"""
 WITH kept AS (FROM ({TYPED_PICKUPS}) WHERE zone_id IS NOT NULL AND pickup_ts IS NOT NULL),
 neighbours AS (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from curbcast.models.naive import SEASON
 from curbcast.operators.demand import FACT_KEY, fill_empty_hours, hourly_fact
-from curbcast.operators.features import MODEL_WARM_UP, feature_array, feature_statistics, with_history
-from curbcast.operators.splits import cuts_by_warm_up
+from curbcast.operators.features import MODEL_WARM_UP, after_warm_up, feature_array, feature_statistics, with_history
+from curbcast.operators.splits import DEFAULT_SPLIT, cuts_at, cuts_by_warm_up, rows_per_hour
 from curbcast.queries.inputs import trip_features, trip_series, trip_split
 from curbcast.runtime import spread_by
 from curbcast.sources.dataset import read_table
@@ -26,6 +26,16 @@ def split_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts_by_warm_up(trip_series(spark, data_dir), (SEASON, MODEL_WARM_UP), (0.5, 0.7, 0.8, 0.9))
 
 
+def approx_split_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's 80% cut and the size of both sides, for panels too large to sort.
+
+    The summary it is read from, a count per hour, is smaller than a quantile sketch and happens to lose nothing.
+    """
+    cuts = cuts_at(rows_per_hour(after_warm_up(trip_series(spark, data_dir), MODEL_WARM_UP)), [DEFAULT_SPLIT])
+    row_count = F.col("train_rows") + F.col("test_rows")
+    return cuts.select("month", row_count.alias("row_count"), "cut", "train_rows", "test_rows")
+
+
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and means in true clock hours, on series whose empty hours are filled with zero."""
     return with_history(fill_empty_hours(trip_series(spark, data_dir)))

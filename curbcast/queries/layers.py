@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.operators.demand import FACT_COLUMNS
 from curbcast.operators.features import HISTORY
-from curbcast.operators.late import merge_outcome, with_late_counts
+from curbcast.operators.late import completeness_by_day, merge_outcome, with_late_counts
 from curbcast.plans import etl, late_trips
 from curbcast.queries.inputs import all_trips
 from curbcast.sources.dataset import raw_tables, read_table, scratch_lake
@@ -66,3 +66,8 @@ def refresh_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.build_gold_lag(lake)
     changes = late_trips.refresh_features(trips, lake, read_table(spark, data_dir, "late_trips"))
     return changes.select(*FACT_COLUMNS, *HISTORY, "change")
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month was on every day that late reports arrived, to decide when a rebuild pays."""
+    return completeness_by_day(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "late_trips"))

@@ -59,3 +59,14 @@ FROM changed LEFT JOIN fact
   ON changed.month = fact.month AND changed.zone_id IS NOT DISTINCT FROM fact.zone_id
  AND changed.ts_hour IS NOT DISTINCT FROM fact.ts_hour
 """
+
+MONTH_COMPLETENESS = """
+WITH days AS (
+    SELECT month, received_at::DATE AS received_day, count(DISTINCT report_id) AS reports FROM late_trips GROUP BY ALL)
+SELECT month, received_day, reports, (published + so_far)::BIGINT AS known_trips,
+       known_trips / (published + in_all) AS known_share
+FROM (SELECT *, (SELECT count(*) FROM trips WHERE trips.month = d.month) AS published,
+                (SELECT sum(reports) FROM days WHERE month = d.month AND received_day <= d.received_day) AS so_far,
+                (SELECT sum(reports) FROM days WHERE month = d.month) AS in_all
+      FROM days AS d)
+"""

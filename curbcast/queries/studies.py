@@ -52,6 +52,11 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts_with_range(trip_split(spark, data_dir))
 
 
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the 80% ranges keep their promise on the test rows, for small and for large forecasts."""
+    return evaluation.range_coverage(forecasts_with_range(trip_split(spark, data_dir)))
+
+
 def poisson_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts from a count model, which unlike linear ones are never negative."""
     return poisson_forecasts(trip_split(spark, data_dir))

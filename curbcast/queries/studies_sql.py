@@ -102,6 +102,13 @@ SELECT month, zone_id, ts_hour, y, y_hat, y_hat + below AS y_low, y_hat + above
 FROM scored JOIN margins USING (month) WHERE is_test
 """
 
+FORECAST_INTERVAL_COVERAGE = f"""
+SELECT month, if(y_hat >= 1, 2 ** floor(log2(greatest(y_hat, 1))), 0)::BIGINT AS forecast_from,
+       count(*) FILTER (y < y_low) AS below_rows, count(*) FILTER (y BETWEEN y_low AND y_high) AS inside_rows,
+       count(*) FILTER (y > y_high) AS above_rows, inside_rows / count(*) AS coverage
+FROM ({FORECAST_INTERVALS}) GROUP BY month, forecast_from
+"""
+
 SEASONAL_SMOOTHING_BACKTEST = f"""
 WITH RECURSIVE {CLOCK_SERIES},
 numbered AS MATERIALIZED (

@@ -78,7 +78,7 @@ class Layer(MonthlyData):
         for folder, old_file in zip(folders, old_files, strict=True):
             got_no_rows = folder.has(old_file) if old_file else folder.any_data_file() is None
             if got_no_rows:
-                rows.drop("month").limit(0).write.mode("overwrite").parquet(folder.path)
+                local_frame(self.spark, [], rows.schema).drop("month").write.mode("overwrite").parquet(folder.path)
             folder.create_text(_MARKER, marker)
 
     def unfinished(self, months: Sequence[str]) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,17 +18,21 @@ from curbcast.runtime import collect_small
 from curbcast.sources.files import Folder
 
 # One month, several months, or None for all. Both YYYY_MM and YYYY-MM are understood.
-MonthChoice = str | Iterable[str] | None
+MonthChoice = str | Sequence[str] | None
 
 _MONTHLY_FILE = re.compile(r"(?![_.])(?:.*\D)?(\d{4}[-_]\d{2})\.parquet")
 
 
+def typed_months(choice: str | Sequence[str]) -> list[str]:
+    """One month or several, as a list."""
+    return [choice] if isinstance(choice, str) else list(choice)
+
+
 def chosen_labels(choice: MonthChoice, known: Sequence[str] = ()) -> list[str] | None:
     """The distinct labels of the chosen months, or None for all. A ``known`` label is taken as it is."""
     if choice is None:
         return None
-    typed = [choice] if isinstance(choice, str) else choice
-    return sorted({month if month in known else month_label(month) for month in typed})
+    return sorted({month if month in known else month_label(month) for month in typed_months(choice)})
 
 
 @dataclass(frozen=True, eq=False)

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbcast.errors import InvalidSettingError, require_columns
-from curbcast.functions.months import stored_label
+from curbcast.errors import InvalidSettingError, MissingForecastError, require_columns
+from curbcast.functions.months import stored_label, stored_under
 from curbcast.operators.relational import join_null_safe, union_all
 from curbcast.runtime import local_frame
 from curbcast.sources import schemas
 from curbcast.sources.files import Folder
-from curbcast.sources.monthly import MonthChoice, chosen_labels
+from curbcast.sources.monthly import MonthChoice, chosen_labels, typed_months
 
 # Each model's tag in the predictions, and its label in the metrics.
 MODEL_LABELS = {"lr": "LinearRegression", "rf": "RandomForestRegressor", "naive": "SeasonalNaive"}
@@ -68,12 +68,13 @@ class ResultStore:
     def predictions(
         self, models: Sequence[str] = COMPARED_MODELS, months: MonthChoice = None, zone: int | None = None
     ) -> DataFrame:
-        """Every stored prediction of these models, reruns and retried writes included."""
-        rows = union_all(
-            self._read(predictions_table(model), schemas.PREDICTIONS, ["ts_hour", "y", "y_hat"], months)
-            .withColumn("model", F.lit(model))
-            for model in models
-        )
+        """Every stored prediction of these models, reruns and retried writes included.
+
+        Raises ``MissingForecastError`` if the store has no table at all, which usually means a mistyped location.
+        """
+        if not any(map(self._may_exist, [*map(predictions_table, MODEL_LABELS), METRICS_TABLE])):
+            raise MissingForecastError(f"{self._folder.path} has no predictions and no metrics")
+        rows = union_all(self._predictions_of(model, months) for model in models)
         return rows if zone is None else rows.where(F.col("zone_id") == zone)
 
     def metrics(self, months: MonthChoice = None) -> DataFrame:
@@ -85,7 +86,7 @@ class ResultStore:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         if run_id is None:
             return Run(new_run_id(), now, split_q)
-        stored = union_all([self.predictions(list(MODEL_LABELS)), self.metrics()])
+        stored = union_all([*map(self._predictions_of, MODEL_LABELS), self.metrics()])
         earlier = stored.where(F.col("run_id") == run_id).select("run_ts", "split_q").first()
         if earlier is None:
             return Run(run_id, now, split_q)
@@ -96,7 +97,7 @@ class ResultStore:
     def append_predictions(self, run: Run, model: str, forecasts: DataFrame) -> None:
         """Store rows of ``month, zone_id, ts_hour, y, y_hat``, except those the run has stored before."""
         if run.resumed:
-            stored = self.predictions([model]).where(F.col("run_id") == run.run_id)
+            stored = self._predictions_of(model).where(F.col("run_id") == run.run_id)
             forecasts = join_null_safe(forecasts, stored, ["month", "zone_id", "ts_hour"], "anti")
         self._append(predictions_table(model), schemas.PREDICTIONS, _tagged(forecasts, run, model))
 
@@ -107,6 +108,13 @@ class ResultStore:
             rows = rows.join(self.metrics(), ["run_id", "model", "month"], "anti")
         self._append(METRICS_TABLE, schemas.METRICS, rows)
 
+    def _predictions_of(self, model: str, months: MonthChoice = None) -> DataFrame:
+        rows = self._read(predictions_table(model), schemas.PREDICTIONS, ["ts_hour", "y", "y_hat"], months)
+        return rows.withColumn("model", F.lit(model))
+
+    def _may_exist(self, table: str) -> bool:
+        return self._folder is None or self._folder.has(f"{table}.{self._format}")
+
     def _address(self, table: str) -> dict[str, str]:
         if self._folder is None:
             return {**self._options, self._table_option: table}
@@ -117,7 +125,7 @@ class ResultStore:
 
     def _stored_columns(self, table: str) -> list[str]:
         """A declared schema would read an absent column as nulls, so the real ones are looked up first."""
-        if self._folder is not None and not self._folder.has(f"{table}.{self._format}"):
+        if not self._may_exist(table):
             return []
         try:
             return self._reader(table).load().columns
@@ -133,9 +141,9 @@ class ResultStore:
             return local_frame(self.spark, [], declared)
         require_columns(columns, required, table)
         rows = self._reader(table).schema(declared).load().select(declared.names)
-        labels = chosen_labels(months)
-        if labels is not None:
-            rows = rows.where(F.col("month").isin(*labels))
+        if months is not None:
+            # Listing the stored labels could take a scan, so a month matches as it was typed and as a label.
+            rows = rows.where(stored_under(F.col("month"), [*typed_months(months), *chosen_labels(months)]))
         return rows.withColumn("month", stored_label(F.col("month")))
 
     def _append(self, table: str, schema: str, rows: DataFrame) -> None:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbcast.functions.numbers import rmse
+from curbcast.errors import MissingForecastError
 from curbcast.operators.accuracy import with_error
 from curbcast.operators.demand import FACT_KEY
 from curbcast.operators.forecasts import RUN_AGE, of_model
@@ -23,63 +21,96 @@ from curbcast.streaming.tables import UpsertTable
 
 def arriving_predictions(spark: SparkSession, store_folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One stream of what the forest and the linear model append to a Parquet result store."""
+    tables = {model: Folder(spark, table_path(store_folder, predictions_table(model))) for model in COMPARED_MODELS}
+    if not any(table.exists() for table in tables.values()):
+        raise MissingForecastError(f"{store_folder} has no predictions")
+    # One model may deliver long before the other has stored anything.
+    for table in tables.values():
+        table.create()
+    return union_all(
+        arriving_files(spark, table.path, schemas.PREDICTIONS, files_per_batch).withColumn("model", F.lit(model))
+        for model, table in tables.items()
+    )
+
+
+class ErrorStream(StreamJob):
+    """Keeps each run's daily error current. A retried write counts once, however much later it arrives."""
 
-    def arriving(model: str) -> DataFrame:
-        path = table_path(store_folder, predictions_table(model))
-        # One model may deliver long before the other has stored anything.
-        Folder(spark, path).create()
-        return arriving_files(spark, path, schemas.PREDICTIONS, files_per_batch).withColumn("model", F.lit(model))
-
-    return union_all(arriving(model) for model in COMPARED_MODELS)
-
-
-class _AggregateStream(StreamJob):
-    """Upserts the rows of a running aggregation as they change."""
+    _KEY = ("model", "run_id", "forecast_day")
+    _SCHEMA = """
+        model string, run_id string, forecast_day date, row_count bigint, rmse double, worst_miss double,
+        squared_error double
+    """
 
-    def __init__(self, aggregated: DataFrame, folder: str, name: str, keys: Sequence[str]):
-        super().__init__(aggregated, folder)
-        self._table = UpsertTable(self.folder / name, aggregated.schema, keys)
+    def __init__(self, predictions: DataFrame, folder: str):
+        super().__init__(predictions, folder)
+        self._errors = UpsertTable(self.folder / "errors", self._SCHEMA, self._KEY)
 
     def writer(self) -> DataStreamWriter:
-        return self.source.writeStream.outputMode("update").foreachBatch(self._table.write)
+        return _first_deliveries(self.source).writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def apply(self, misses: DataFrame, batch_id: int) -> None:
+        """Add one batch of new predictions to the stored totals of their days."""
+        miss = F.col("miss")
+        arrived = misses.select(
+            *self._KEY,
+            F.lit(1).alias("row_count"),
+            (miss * miss).alias("squared_error"),
+            miss.alias("worst_miss"),
+            F.lit(True).alias("changed"),
+        )
+        days = (
+            union_all([self._errors.read(before=batch_id), arrived])
+            .groupBy(*self._KEY)
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("squared_error").alias("squared_error"),
+                F.max("worst_miss").alias("worst_miss"),
+                F.bool_or("changed").alias("changed"),
+            )
+            .withColumn("rmse", F.sqrt(F.col("squared_error") / F.col("row_count")))
+        )
+        self._errors.write(days.where("changed"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._errors.read().drop("squared_error")
 
 
-class ErrorStream(_AggregateStream):
-    """Keeps each run's daily error current. A retried write counts once, however much later it arrives."""
+def _first_deliveries(predictions: DataFrame) -> DataFrame:
+    """Each usable prediction's ``miss``, emitted only in the batch that first delivers it.
 
-    def __init__(self, predictions: DataFrame, folder: str):
-        keys = ("model", "run_id", "forecast_day")
-        error = F.col("error")
-        daily = (
-            with_error(predictions)
-            .dropDuplicates(["model", "run_id", *FACT_KEY])
-            .withColumn("forecast_day", F.col("ts_hour").cast("date"))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("row_count"), rmse(error).alias("rmse"), F.max(F.abs(error)).alias("worst_miss"))
-        )
-        super().__init__(daily, folder, "errors", keys)
+    A streaming ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines
+    them before the shuffle. In a stream the current time is that of the batch, also when it is replayed.
+    """
+    return (
+        with_error(predictions)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("model", "run_id", *FACT_KEY)
+        .agg(F.max(F.abs("error")).alias("miss"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("model", "run_id", F.col("ts_hour").cast("date").alias("forecast_day"), "miss")
+    )
 
 
-class ComparisonStream(_AggregateStream):
+class ComparisonStream(StreamJob):
     """Keeps the newest forest and linear forecast of every hour side by side.
 
     A join of the two streams would have to give up on the slower one after some delay. Here both feed one
     aggregation that remembers each model's newest row, so either may arrive first, by any delay.
     """
 
+    _KEY = ("month", "split_q", "zone_id", "ts_hour")
+
     def __init__(self, predictions: DataFrame, folder: str):
-        keys = ("month", "split_q", "zone_id", "ts_hour")
+        super().__init__(predictions, folder)
         version = F.struct(*RUN_AGE, "y", "y_hat")
-        paired = (
+        self._paired = (
             predictions.where(F.col("zone_id").isNotNull())
-            .groupBy(*keys)
+            .groupBy(*self._KEY)
             .agg(of_model("rf", version).alias("rf"), of_model("lr", version).alias("lr"))
             .where(F.col("rf").isNotNull())
             .select(
-                *keys,
+                *self._KEY,
                 F.col("rf.y").alias("y_true"),
                 F.col("rf.y_hat").alias("y_pred_rf"),
                 F.col("lr.y_hat").alias("y_pred_lr"),
@@ -87,4 +118,10 @@ class ComparisonStream(_AggregateStream):
                 F.col("lr.run_id").alias("lr_run_id"),
             )
         )
-        super().__init__(paired, folder, "comparison", keys)
+        self._comparison = UpsertTable(self.folder / "comparison", self._paired.schema, self._KEY)
+
+    def writer(self) -> DataStreamWriter:
+        return self._paired.writeStream.outputMode("update").foreachBatch(self._comparison.write)
+
+    def result(self) -> DataFrame:
+        return self._comparison.read()

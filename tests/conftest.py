@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from curbcast.session import STARTUP_SETTINGS
 from curbcast.sources.layers import Lake
 from curbcast.sources.results import ResultStore
 from tests.awkward_tables import write_awkward_tables
@@ -18,7 +19,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -46,7 +47,7 @@ def empty_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
 def data_dir(request):
     """The awkward and the sample tables in turn."""
     return request.getfixturevalue(request.param)

@@ -46,8 +46,12 @@ def _sort_key(value):
     return 1, value
 
 
+def _rows(table):
+    return zip(*(column.to_pylist() for column in table.columns))
+
+
 def _sorted_rows(table):
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(_rows(table), key=_sort_key)
 
 
 def rows_of(frame, *columns):
@@ -67,7 +71,7 @@ def assert_same_rows(actual, expected):
     """Equal as multisets, with doubles compared to seven digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for left, right in zip(actual, expected):
-        assert _same(left, right), f"got {left}, expected {right}"
+        assert left == right or _same(left, right), f"got {left}, expected {right}"
     assert len(actual) == len(expected)
 
 
@@ -84,10 +88,14 @@ def sql_rows(sql, data_dir):
     return _sorted_rows(run_sql(sql, data_dir))
 
 
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same columns and, in any order, the same rows."""
+    assert actual.column_names == expected.column_names
+    assert_same_rows(_rows(actual), _rows(expected))
+
+
 def assert_matches_sql(frame, sql, data_dir):
-    expected = run_sql(sql, data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), _sorted_rows(expected))
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
 
 
 def files_under(path):

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives that result, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -9,7 +10,7 @@ from curbcast.queries.backtests_sql import APPENDED_NAIVE_PREDICTIONS
 from curbcast.queries.catalog import all_queries
 from curbcast.queries.streams import stream_live_forecasts
 from curbcast.queries.streams_sql import ON_TIME_LIVE_FORECASTS
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, assert_same_table, rows_of, run_sql
 
 QUERIES = all_queries()
 SQL = {
@@ -19,14 +20,31 @@ SQL = {
 }
 
 
+def run_together(spark, names, data_dir):
+    """Each query's future result. Small queries mostly wait on planning, so running several at once saves time."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_together(spark, SQL, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return run_together(spark, QUERIES, empty_dir)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(SQL[name], data_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == []
+def test_query_copes_with_empty_tables(empty_results, name):
+    grand_total = {"month": None, "trip_rows": 0, "zone_count": 0, "zone_hours": 0}
+    assert empty_results[name].result().to_pylist() == ([grand_total] if name == "approx_panel_size" else [])
 
 
 def test_appended_naive_runs_all_remain_under_their_own_ids(spark, data_dir):

@@ -19,6 +19,7 @@ from curbcast.runtime import local_frame
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import LabelledTables
 from curbcast.sources.results import ResultStore, Run
+from tests.awkward_tables import ODD_LABELS
 from tests.helpers import (
     Stopped,
     assert_same_rows,
@@ -107,6 +108,11 @@ def test_a_named_zone_must_have_both_models(filled, months, zone, message):
         build_report(filled, months, zone)
 
 
+def test_a_report_on_a_place_without_predictions_fails(store):
+    with pytest.raises(MissingForecastError, match="has no predictions"):
+        build_report(store)
+
+
 def test_slices_can_be_narrowed(filled):
     assert rows_of(read_slices(filled, "2016-01", zone=2), "model", "ts_hour", "position") == [("rf", hour(0), 1)]
     assert rows_of(read_slices(filled, "2016-02")) == []
@@ -150,6 +156,13 @@ def test_backtests_keep_earlier_runs_and_store_the_error_of_their_predictions(fe
     assert first.metrics.first().rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
 
 
+def test_backtests_keep_labels_that_are_spelled_oddly(spark, store):
+    fact = fact_frame(spark, [(label, *row[1:]) for label in ODD_LABELS for row in COUNTS])
+    backtest = run_backtest(LabelledTables({"features": feature_table(fact)}), store, ["lr"])
+    assert rows_of(backtest.predictions.groupBy("month").count()) == [(label, 20) for label in sorted(ODD_LABELS)]
+    assert backtest.summary().count() == len(ODD_LABELS)
+
+
 def test_months_that_cannot_be_tested_are_reported(spark, store, caplog):
     fact = fact_frame(spark, COUNTS + series([1] * 169, month=2) + series([1] * 25, month=3) + series([1], month=4))
     backtest = run_backtest(LabelledTables({"features": feature_table(fact)}), store, ["lr"])

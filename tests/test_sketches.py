@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import from_epoch_hours
 from curbcast.operators import sketches
-from curbcast.queries import demand
+from curbcast.queries import demand, features
 from curbcast.queries.inputs_sql import FEATURES, MODEL_ROWS
 from tests.helpers import rows_of, run_sql, sql_rows
 
@@ -31,7 +31,7 @@ def assert_near_quantile(values, estimate, share, error):
 
 def test_the_approximate_cut_is_near_and_its_sides_are_exact(spark, data_dir):
     rows = run_sql(f"WITH {MODEL_ROWS} FROM model_rows", data_dir).to_pandas()
-    cuts = demand.approx_split_cut(spark, data_dir).collect()
+    cuts = features.approx_split_cut(spark, data_dir).collect()
     assert sorted(cut.month for cut in cuts) == sorted(set(rows.month))
     for month, row_count, cut, train_rows, test_rows in cuts:
         hours = rows[rows.month == month].ts_hour
