@@ -18,9 +18,9 @@ from curbcast.functions.numbers import array_total, with_value
 _COLLINEAR_BELOW = 1e-11
 
 
-def moments(features: Sequence[str], label: str, row_weight: str | None = None) -> Column:
-    """Aggregate: the moments of the named columns, with rows optionally weighted by another."""
-    terms = ["1D", *(f"double(`{name}`)" for name in (*features, label))]
+def product_sums(columns: Sequence[str], row_weight: str | None = None) -> Column:
+    """Aggregate: the matrix of summed products of 1 and the named columns, optionally weighted by another."""
+    terms = ["1D", *(f"double(`{name}`)" for name in columns)]
     scale = f"`{row_weight}` * " if row_weight else ""
     places = range(len(terms))
     # Mirrored cells are spelled alike, so Spark computes each sum once.
@@ -28,6 +28,11 @@ def moments(features: Sequence[str], label: str, row_weight: str | None = None)
     return F.array(*(F.expr(f"array({row})") for row in rows))
 
 
+def moments(features: Sequence[str], label: str, row_weight: str | None = None) -> Column:
+    """Aggregate: the moments of a group's rows."""
+    return product_sums((*features, label), row_weight)
+
+
 def pooled_moments(parts: Column) -> Column:
     """The moments of several sets of rows together, from a non-empty array of their own moments."""
 
@@ -73,21 +78,12 @@ def predict(weights: Column, features: Sequence[Column | str]) -> Column:
     return total
 
 
-def _root_mean_square(matrix: Column, factors: Column) -> Column:
-    """The root mean square, over the rows behind the moments, of a weighted sum of their terms and label."""
-
-    def weighted_total(row: Column) -> Column:
-        return array_total(F.zip_with(row, factors, lambda cell, factor: cell * factor))
-
-    sum_of_squares = weighted_total(F.transform(matrix, weighted_total))
-    return F.sqrt(F.greatest(sum_of_squares, F.lit(0.0)) / matrix[0][0])
-
-
 def rmse_from_moments(matrix: Column, weights: Column) -> Column:
     """The RMSE of a model on the rows that a moments matrix sums up, without reading them again."""
-    return _root_mean_square(matrix, F.array_append(weights, -1.0))
+    factors = F.array_append(weights, -1.0)
 
+    def weighted_total(row: Column) -> Column:
+        return array_total(F.zip_with(row, factors, lambda cell, factor: cell * factor))
 
-def prediction_shift(matrix: Column, before: Column, after: Column) -> Column:
-    """By how much, in root mean square, a change of weights moves the predictions for those rows."""
-    return _root_mean_square(matrix, F.array_append(F.zip_with(after, before, lambda new, old: new - old), 0.0))
+    squared_error = weighted_total(F.transform(matrix, weighted_total))
+    return F.sqrt(F.greatest(squared_error, F.lit(0.0)) / matrix[0][0])

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
 from curbcast.functions.numbers import array_total
 from curbcast.operators.patterns import daily_rhythms
-from curbcast.runtime import broadcast_if_small, in_parallel, materialize
+from curbcast.runtime import broadcast_if_small, collect_small, in_parallel, local_frame, materialize
 
 
 def _best_k_means(profiles: DataFrame, clusters: int, attempts: int) -> KMeansModel:
@@ -26,7 +26,7 @@ def _best_k_means(profiles: DataFrame, clusters: int, attempts: int) -> KMeansMo
 
 
 def cluster_zones(
-    events: DataFrame, clusters: int = 4, min_pickups: int = HOURS_PER_WEEK, attempts: int = 6
+    events: DataFrame, clusters: int = 4, min_pickups: int = HOURS_PER_WEEK, attempts: int = 8
 ) -> DataFrame:
     """Give each zone with enough pickup events a ``cluster`` and its ``distance`` to that cluster's mean.
 
@@ -41,11 +41,10 @@ def cluster_zones(
         assigned = _best_k_means(vectors, possible, attempts).transform(vectors)
 
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
-    centres = (
-        assigned.groupBy("prediction")
-        .agg(mean.alias("centre"), F.min("zone_id").alias("first_zone"))
-        .withColumn("cluster", F.row_number().over(Window.orderBy("first_zone")) - 1)
-    )
+    found = collect_small(assigned.groupBy("prediction").agg(mean.alias("centre"), F.min("zone_id").alias("zone_id")))
+    in_order = sorted(found, key=lambda row: row.zone_id)
+    numbered = [(row.prediction, row.centre, number) for number, row in enumerate(in_order)]
+    centres = local_frame(events.sparkSession, numbered, "prediction int, centre array<double>, cluster int")
     distance = F.sqrt(array_total(F.zip_with("profile", "centre", lambda own, usual: (own - usual) ** 2)))
     return assigned.join(broadcast_if_small(centres), "prediction").select(
         "zone_id", "pickups", "profile", "cluster", distance.alias("distance")

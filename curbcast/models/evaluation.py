@@ -29,7 +29,7 @@ from curbcast.operators.features import (
 )
 from curbcast.operators.relational import union_all
 from curbcast.operators.splits import DEFAULT_SPLIT, Split, check_split, cuts_at, rows_per_hour, split_features
-from curbcast.runtime import broadcast_if_small, materialize
+from curbcast.runtime import broadcast_if_small, labels_in, materialize
 
 FEATURE_SETS = {"lags": tuple(LAGS), "calendar_lags": (*CALENDAR, *LAGS), "lags_rolling": HISTORY, "all": FEATURES}
 BASELINES = ("lag1", "lag24", "lag168", "roll24_mean")
@@ -169,19 +169,19 @@ def errors_across_months(table: DataFrame) -> DataFrame:
     rows themselves are read once, however many months there are.
     """
     sums = F.col("moments")
-    model = F.struct(
+    months = broadcast_if_small(
+        model_rows(table).groupBy("month").agg(moments(available_features(table), "pickups").alias("moments"))
+    )
+    models = months.select(
         F.col("month").alias("train_month"), _row_count(sums).alias("train_rows"), solve(sums).alias("weights")
     )
-    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_months = F.filter(F.lit(labels_in(months)).cast("array<string>"), lambda label: label < F.col("month"))
     return (
-        model_rows(table)
-        .groupBy("month")
-        .agg(moments(available_features(table), "pickups").alias("moments"))
-        .withColumn("earlier_models", F.collect_list(model).over(earlier))
-        .select(F.col("month").alias("test_month"), sums, F.inline("earlier_models"))
+        months.withColumn("train_month", F.explode(earlier_months))
+        .join(models, "train_month")
         .select(
             "train_month",
-            "test_month",
+            F.col("month").alias("test_month"),
             "train_rows",
             _row_count(sums).alias("test_rows"),
             rmse_from_moments(sums, F.col("weights")).alias("rmse"),

@@ -3,46 +3,85 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.errors import ConvergenceError
-from curbcast.functions.least_squares import moments, predict, prediction_shift, solve
+from curbcast.functions.least_squares import moments, predict, product_sums, solve
 from curbcast.operators.features import HISTORY
 from curbcast.operators.splits import Split, as_forecasts
-from curbcast.runtime import broadcast_if_small
+from curbcast.runtime import broadcast_if_small, collect_small, local_frame
 
-# Newton's method doubles the correct digits with each step: after one this small, nothing is left to gain.
-_SETTLED_SHIFT = 1e-6
-_MAX_STEPS = 100
+# Newton's method doubles the correct digits with each step: after one that gains this little per row, it is done.
+_SETTLED_GAIN = 1e-11
+# A loss that is worse by no more than this share differs only by the rounding of its sum.
+_LOSS_NOISE = 1e-11
+# Keeps steps finite where features are collinear. It shortens steps, but does not move their destination.
+_DAMPING = 1e-14
+_MAX_PASSES = 500
+
+
+@dataclass
+class _NewtonSearch:
+    """One month's way to the weights with the least loss, the negative log-likelihood."""
+
+    best: np.ndarray
+    best_loss: float
+    trial: np.ndarray
+    row_count: int
+    settled: bool = False
+
+    @classmethod
+    def start(cls, guess: Sequence[float], pickups: int, row_count: int) -> _NewtonSearch:
+        """Try a guess first, with the model that always forecasts the mean to fall back on."""
+        flat = np.zeros(len(guess))
+        flat[0] = np.log(pickups / row_count)
+        return cls(flat, pickups * (1 - flat[0]), np.array(guess), row_count)
+
+    def advance(self, loss: float, slope: Sequence[float], curvature: Sequence[Sequence[float]]) -> None:
+        """Step on from the trial weights or, if an outlier made them overshoot, go halfway back."""
+        if loss <= self.best_loss + _LOSS_NOISE * (abs(self.best_loss) + self.row_count):
+            step = np.linalg.solve(curvature + _DAMPING * np.trace(curvature) * np.eye(len(slope)), slope)
+            self.best, self.best_loss, self.trial = self.trial, loss, self.trial + step
+            self.settled = step @ slope <= _SETTLED_GAIN * self.row_count
+        else:
+            self.trial = (self.best + self.trial) / 2
 
 
 def fit_poisson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Maximum-likelihood ``weights`` per month, with a log link, by iteratively reweighted least squares.
+    """Maximum-likelihood ``weights`` per month, with a log link, for rows with at least one pickup.
 
-    All months take each step together, in one pass over the rows. Materialize them first.
+    All months take each step together, in one pass that sums the rows up into a hundred numbers per month.
+    That takes about six passes, so materialize the rows first.
     """
+    pickups, log_mean, mean = F.col("pickups"), F.col("log_mean"), F.col("mean")
+    first_guesses = (
+        rows.withColumn("log_pickups", F.log(pickups))
+        .groupBy("month")
+        .agg(moments(features, "log_pickups", "pickups").alias("guess"), F.sum(pickups), F.count("*"))
+        .withColumn("guess", solve(F.col("guess")))
+    )
+    searches = {month: _NewtonSearch.start(*summary) for month, *summary in collect_small(first_guesses)}
+
+    def trial_models(months: Sequence[str]) -> DataFrame:
+        trials = [(month, searches[month].trial.tolist()) for month in months]
+        return broadcast_if_small(local_frame(rows.sparkSession, trials, "month string, weights array<double>"))
 
-    def step(weighted: DataFrame, log_mean: Column) -> DataFrame:
-        mean = F.col("mean")
-        return (
-            weighted.withColumn("log_mean", log_mean)
-            .withColumn("mean", F.exp("log_mean"))
-            .withColumn("target", F.col("log_mean") + (F.col("pickups") - mean) / mean)
-            .groupBy("month")
-            .agg(moments(features, "target", row_weight="mean").alias("moments"))
-            .withColumn("weights", solve(F.col("moments")))
-        )
-
-    models = broadcast_if_small(step(rows, F.log(F.col("pickups") + 0.1)))
-    for _ in range(_MAX_STEPS):
-        previous = models.select("month", F.col("weights").alias("previous"))
-        models = broadcast_if_small(step(rows.join(previous, "month"), predict(F.col("previous"), features)))
-        shift = prediction_shift(F.col("moments"), F.col("previous"), F.col("weights"))
-        if models.join(previous, "month").where(shift > _SETTLED_SHIFT).isEmpty():
-            return models.select("month", "weights")
-    raise ConvergenceError(f"the Poisson fit did not settle in {_MAX_STEPS} steps")
+    prediction = predict(F.col("weights"), features)
+    loss = F.sum(mean - pickups * log_mean)
+    slope = F.array(*(F.sum((pickups - mean) * term) for term in (F.lit(1), *map(F.col, features))))
+    totals = loss.alias("loss"), slope.alias("slope"), product_sums(features, "mean").alias("curvature")
+    for _ in range(_MAX_PASSES):
+        unsettled = [month for month, search in searches.items() if not search.settled]
+        if not unsettled:
+            return trial_models(list(searches))
+        tried = rows.join(trial_models(unsettled), "month").withColumn("log_mean", prediction)
+        for month, *outcome in collect_small(tried.withColumn("mean", F.exp(log_mean)).groupBy("month").agg(*totals)):
+            searches[month].advance(*outcome)
+    raise ConvergenceError(f"the Poisson fit of {', '.join(unsettled)} did not settle in {_MAX_PASSES} passes")
 
 
 def poisson_forecasts(split: Split) -> DataFrame:

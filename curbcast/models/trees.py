@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +33,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class _ForestModel(RandomForestRegressionModel):
+    """A forest without Python handles on its single trees, which PySpark makes with thousands of JVM calls."""
+
+    trees = ()
+
+
+class _Forest(RandomForestRegressor):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """The random forest.
@@ -57,7 +68,7 @@ class ForestSettings:
     def estimators(self) -> list[RandomForestRegressor]:
         """One estimator for each grove."""
         return [
-            RandomForestRegressor(
+            _Forest(
                 labelCol="pickups",
                 numTrees=self.trees // self.groves,
                 maxDepth=self.max_depth,
@@ -74,12 +85,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees under squared error."""
+    """Gradient-boosted trees under squared error. Fine bins let them tell the few busy zones apart."""
 
-    trees: int = 20
+    trees: int = 10
     max_depth: int = 4
     min_leaf_rows: int = 10
-    step_size: float = 0.15
+    step_size: float = 0.25
+    bins: int = 256
     seed: int = 42
 
     def estimator(self) -> GBTRegressor:
@@ -91,6 +103,7 @@ class BoostingSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             stepSize=self.step_size,
+            maxBins=self.bins,
             seed=self.seed,
         )
 

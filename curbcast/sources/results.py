@@ -64,6 +64,7 @@ class ResultStore:
         self._format = data_format
         self._options = dict(options or {})
         self._table_option = table_option
+        self._checked_tables: set[str] = set()
 
     def predictions(
         self, models: Sequence[str] = COMPARED_MODELS, months: MonthChoice = None, zone: int | None = None
@@ -136,11 +137,13 @@ class ResultStore:
 
     def _read(self, table: str, schema: str, required: Sequence[str], months: MonthChoice) -> DataFrame:
         declared = StructType.fromDDL(schema)
-        columns = self._stored_columns(table)
-        if not columns:
-            return local_frame(self.spark, [], declared)
-        require_columns(columns, required, table)
-        rows = self._reader(table).schema(declared).load().select(declared.names)
+        if table not in self._checked_tables:
+            columns = self._stored_columns(table)
+            if not columns:
+                return local_frame(self.spark, [], declared)
+            require_columns(columns, required, table)
+            self._checked_tables.add(table)
+        rows = self._reader(table).schema(declared).load().to(declared)
         if months is not None:
             # Listing the stored labels could take a scan, so a month matches as it was typed and as a label.
             rows = rows.where(stored_under(F.col("month"), [*typed_months(months), *chosen_labels(months)]))

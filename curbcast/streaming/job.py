@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbcast.sources.files import Folder
 
+# A large backlog is worked off in several batches, so that a stop does not cost all of the progress.
+_BATCH_BYTES = 256 * 2**30
+# Spark would pass over a file that is a week older than the newest one, and no row is too late here.
+_MAX_FILE_AGE = "36500d"
+
 
 def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files in a folder, or of one file. Each is read once, also across restarts."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark would pass over a file that is a week older than the newest one, and no row is too late here.
-    reader = reader.option("maxFileAge", "36500d")
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    reader = spark.readStream.schema(schema).options(maxFileAge=_MAX_FILE_AGE, **batch_size)
     source = Folder(spark, path)
     if not source.is_file():
         return reader.parquet(source.path)

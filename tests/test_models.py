@@ -14,16 +14,17 @@ from curbcast.models.clusters import cluster_zones
 from curbcast.models.evaluation import forecast_errors
 from curbcast.models.linear import fit_linear, linear_forecasts
 from curbcast.models.naive import naive_errors
-from curbcast.models.poisson import poisson_forecasts
+from curbcast.models.poisson import fit_poisson, poisson_forecasts
 from curbcast.models.trees import BoostingSettings, ForestSettings, boosted_forecasts, fit_forests
 from curbcast.operators.demand import FACT_KEY
-from curbcast.operators.features import FEATURES, HISTORY, feature_table
+from curbcast.operators.features import FEATURES, HISTORY, feature_table, model_rows
 from curbcast.operators.layouts import pickup_events
 from curbcast.operators.splits import split_features
 from curbcast.queries import backtests, demand, studies
 from curbcast.queries.backtests_sql import LINEAR_BACKTEST
 from curbcast.queries.inputs import trip_split
 from curbcast.queries.inputs_sql import MODEL_ROWS, with_split
+from curbcast.runtime import materialize
 from tests.helpers import assert_same_rows, fact_frame, hour, rows_of, run_sql, series, sql_rows, trips_frame
 
 SMALL_FOREST = ForestSettings(trees=6, max_depth=4, groves=2)
@@ -91,6 +92,18 @@ def test_poisson_forecasts_are_those_of_maximum_likelihood(spark, data_dir):
         np.testing.assert_allclose(matched.y_hat, np.exp(design(matched) @ weights), rtol=1e-9)
 
 
+def test_the_poisson_fit_settles_despite_huge_outliers(spark):
+    counts = np.random.default_rng(4).integers(1, 4, 200)
+    counts[[172, 181, 190]] = [5_000_000, 40_000, 900_000]
+    rows = model_rows(feature_table(fact_frame(spark, series(counts))))
+    rows = materialize(rows.withColumns({name: F.log(name) for name in HISTORY}))
+    weights = fit_poisson(rows, FEATURES).first().weights
+
+    table = rows.toPandas()
+    x = np.column_stack([np.ones(len(table)), table[list(FEATURES)]])
+    np.testing.assert_allclose(x.T @ np.exp(x @ weights), x.T @ table.pickups, rtol=1e-7, atol=1e-6)
+
+
 def test_poisson_forecasts_of_constant_demand_are_that_demand(spark):
     forecasts = poisson_forecasts(split_features(feature_table(fact_frame(spark, series([7] * 200)))))
     assert_same_rows(rows_of(forecasts, "y_hat"), [(7.0,)] * 6)
