@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,36 +18,37 @@ from curbcast.runtime import broadcast_if_small, collect_small, local_frame
 _SETTLED_GAIN = 1e-11
 # A loss that is worse by no more than this share differs only by the rounding of its sum.
 _LOSS_NOISE = 1e-11
-# Keeps steps finite where features are collinear. It shortens steps, but does not move their destination.
-_DAMPING = 1e-14
+# Keeps a step finite where an outlier flattens the curvature. It shortens steps but does not move their goal.
+_DAMPING = 1e-15
 _MAX_PASSES = 500
 
 
-@dataclass
 class _NewtonSearch:
-    """One month's way to the weights with the least loss, the negative log-likelihood."""
+    """One month's way from a guess to the weights with the least loss, the negative log-likelihood.
 
-    best: np.ndarray
-    best_loss: float
-    trial: np.ndarray
-    row_count: int
-    settled: bool = False
+    Features that the guess found collinear, and so gave no weight, stay out.
+    """
 
-    @classmethod
-    def start(cls, guess: Sequence[float], pickups: int, row_count: int) -> _NewtonSearch:
-        """Try a guess first, with the model that always forecasts the mean to fall back on."""
-        flat = np.zeros(len(guess))
-        flat[0] = np.log(pickups / row_count)
-        return cls(flat, pickups * (1 - flat[0]), np.array(guess), row_count)
+    def __init__(self, guess: Sequence[float], pickups: int, row_count: int):
+        self.trial = np.array(guess)
+        self.settled = False
+        self._terms = np.union1d([0], np.flatnonzero(self.trial))
+        self._row_count = row_count
+        # Should the guess be bad, there is the model that always forecasts the mean to fall back on.
+        self._best = np.zeros_like(self.trial)
+        self._best[0] = np.log(pickups / row_count)
+        self._best_loss = pickups * (1 - self._best[0])
 
     def advance(self, loss: float, slope: Sequence[float], curvature: Sequence[Sequence[float]]) -> None:
-        """Step on from the trial weights or, if an outlier made them overshoot, go halfway back."""
-        if loss <= self.best_loss + _LOSS_NOISE * (abs(self.best_loss) + self.row_count):
-            step = np.linalg.solve(curvature + _DAMPING * np.trace(curvature) * np.eye(len(slope)), slope)
-            self.best, self.best_loss, self.trial = self.trial, loss, self.trial + step
-            self.settled = step @ slope <= _SETTLED_GAIN * self.row_count
-        else:
-            self.trial = (self.best + self.trial) / 2
+        """Step on from the trial weights or, if they overshot, go halfway back."""
+        if np.isnan(loss) or loss > self._best_loss + _LOSS_NOISE * (abs(self._best_loss) + self._row_count):
+            self.trial = (self._best + self.trial) / 2
+            return
+        self._best, self._best_loss = self.trial.copy(), loss
+        gradient, hessian = np.array(slope)[self._terms], np.array(curvature)[np.ix_(self._terms, self._terms)]
+        step = np.linalg.solve(hessian + _DAMPING * np.diag(hessian.diagonal() + self._row_count), gradient)
+        self.trial[self._terms] += step
+        self.settled = abs(step @ gradient) <= _SETTLED_GAIN * self._row_count
 
 
 def fit_poisson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def fit_poisson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .agg(moments(features, "log_pickups", "pickups").alias("guess"), F.sum(pickups), F.count("*"))
         .withColumn("guess", solve(F.col("guess")))
     )
-    searches = {month: _NewtonSearch.start(*summary) for month, *summary in collect_small(first_guesses)}
+    searches = {month: _NewtonSearch(*summary) for month, *summary in collect_small(first_guesses)}
 
     def trial_models(months: Sequence[str]) -> DataFrame:
         trials = [(month, searches[month].trial.tolist()) for month in months]
