@@ -29,7 +29,7 @@ from curbcast.operators.features import (
 )
 from curbcast.operators.relational import union_all
 from curbcast.operators.splits import DEFAULT_SPLIT, Split, check_split, cuts_at, rows_per_hour, split_features
-from curbcast.runtime import broadcast_if_small, labels_in, materialize
+from curbcast.runtime import broadcast_if_small, fetch_if_small, labels_in, materialize
 
 FEATURE_SETS = {"lags": tuple(LAGS), "calendar_lags": (*CALENDAR, *LAGS), "lags_rolling": HISTORY, "all": FEATURES}
 BASELINES = ("lag1", "lag24", "lag168", "roll24_mean")
@@ -169,7 +169,7 @@ def errors_across_months(table: DataFrame) -> DataFrame:
     rows themselves are read once, however many months there are.
     """
     sums = F.col("moments")
-    months = broadcast_if_small(
+    months = fetch_if_small(
         model_rows(table).groupBy("month").agg(moments(available_features(table), "pickups").alias("moments"))
     )
     models = months.select(

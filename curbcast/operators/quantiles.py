@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.numbers import all_finite, rank_at
-from curbcast.runtime import broadcast_if_small
+from curbcast.runtime import broadcast_if_small, fetch_if_small
 
 
 def exact_quantiles(
@@ -20,14 +20,14 @@ def exact_quantiles(
     until it has a single value. Only bucket counts are shuffled, and a trillion rows take about four passes.
     """
     values = rows.where(all_finite(value)).select(*groups, F.col(value).alias("value"))
-    search = broadcast_if_small(
+    search = fetch_if_small(
         values.groupBy(*groups)
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
         .withColumn("share", F.explode(F.lit(list(shares))))
         .select(*groups, "share", rank_at(F.col("share"), F.col("size")).alias("place"), "low", "high")
     )
     while not search.where(F.col("low") < F.col("high")).isEmpty():
-        search = broadcast_if_small(_narrow(search, values, groups, buckets))
+        search = fetch_if_small(_narrow(search, values, groups, buckets))
     return search.select(*groups, "share", F.col("low").alias("quantile"))
 
 
@@ -35,7 +35,7 @@ def _narrow(search: DataFrame, values: DataFrame, groups: Sequence[str], buckets
     """Shrink each range from ``low`` to ``high`` to one bucket, and count ``place`` from its new start."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     counted = (
-        values.join(search, list(groups))
+        values.join(broadcast_if_small(search), list(groups))
         .where(value.between(low, high))
         .withColumn("bucket", F.floor(F.try_divide(value - low, high - low) * buckets))
         .groupBy(*groups, "share", "place", "bucket")

@@ -18,7 +18,7 @@ from curbcast.functions.clock import epoch_seconds
 from curbcast.functions.numbers import rank_at, sum_if
 from curbcast.operators.demand import FACT_KEY, series_order
 from curbcast.operators.features import available_features, model_rows
-from curbcast.runtime import broadcast_if_small, materialize
+from curbcast.runtime import broadcast_if_small, fetch_if_small, materialize
 
 DEFAULT_SPLIT = 0.8
 
@@ -92,15 +92,16 @@ class Split:
 
 
 def _split_at(rows: DataFrame, cuts: DataFrame) -> Split:
-    marked = rows.join(cuts.select("month", "cut"), "month").withColumn("is_test", F.col("ts_hour") > F.col("cut"))
-    return Split(marked.drop("cut"), cuts, available_features(rows))
+    is_test = (F.col("ts_hour") > F.col("cut")).alias("is_test")
+    marked = rows.join(broadcast_if_small(cuts), "month").select(*rows.columns, is_test)
+    return Split(marked, cuts, available_features(rows))
 
 
 def split_features(table: DataFrame, split_q: float = DEFAULT_SPLIT) -> Split:
     """Drop the warm-up of a feature table and split each month. The features are computed only once."""
     check_split(split_q)
     rows = materialize(model_rows(table))
-    return _split_at(rows, broadcast_if_small(cuts_at(rows_per_hour(rows), [split_q])))
+    return _split_at(rows, fetch_if_small(cuts_at(rows_per_hour(rows), [split_q])))
 
 
 def validation_split(table: DataFrame, train_q: float, validation_q: float) -> Split:
@@ -108,7 +109,7 @@ def validation_split(table: DataFrame, train_q: float, validation_q: float) -> S
     if check_split(train_q) >= check_split(validation_q):
         raise InvalidSettingError(f"validation must end after training, not at {validation_q}")
     rows = materialize(model_rows(table))
-    cuts = broadcast_if_small(
+    cuts = fetch_if_small(
         cuts_at(rows_per_hour(rows), [train_q, validation_q])
         .groupBy("month")
         .agg(
@@ -118,8 +119,8 @@ def validation_split(table: DataFrame, train_q: float, validation_q: float) -> S
             (F.max("train_rows") - F.min("train_rows")).alias("test_rows"),
         )
     )
-    known = rows.join(cuts.select("month", "last_hour"), "month").where(F.col("ts_hour") <= F.col("last_hour"))
-    return _split_at(known.drop("last_hour"), cuts.drop("last_hour"))
+    known = rows.join(broadcast_if_small(cuts), "month").where(F.col("ts_hour") <= F.col("last_hour"))
+    return _split_at(known.select(rows.columns), cuts)
 
 
 def as_forecasts(rows: DataFrame, y_hat: Column, *more: Column | str) -> DataFrame:

@@ -21,7 +21,7 @@ from curbcast.models.trees import ForestSettings, fit_forests
 from curbcast.operators.features import uses_rolling
 from curbcast.operators.forecasts import of_model
 from curbcast.operators.splits import DEFAULT_SPLIT, check_split, split_features
-from curbcast.runtime import collect_small, materialize
+from curbcast.runtime import collect_small, fetch_if_small, materialize
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthChoice, MonthlyData
 from curbcast.sources.results import COMPARED_MODELS, MODEL_LABELS, ResultStore, Run
@@ -89,7 +89,7 @@ def run_baseline(fact: MonthlyData, months: MonthChoice = None, split_q: float =
     """Measure the seasonal-naive forecast on the chosen months of a fact table. Nothing is stored."""
     check_split(split_q)
     labels = fact.resolve(months)
-    errors = materialize(naive_errors(fact.read(labels), split_q))
+    errors = fetch_if_small(naive_errors(fact.read(labels), split_q))
     return Baseline(errors, _untested_months(labels, errors))
 
 

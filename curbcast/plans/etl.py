@@ -21,7 +21,7 @@ from curbcast.operators.demand import by_series, hourly_fact
 from curbcast.operators.features import calendar_table, feature_table
 from curbcast.operators.layouts import combine_layouts, pickup_columns, pickup_events
 from curbcast.operators.relational import union_all
-from curbcast.runtime import broadcast_if_small, cached, collect_small, local_frame, materialize
+from curbcast.runtime import broadcast_if_small, cached, collect_small, fetch_if_small, local_frame
 from curbcast.sources.layers import Lake, Layer
 from curbcast.sources.monthly import Layout, MonthChoice, MonthlyData
 
@@ -142,7 +142,7 @@ def ingest_clean(raw: MonthlyData, zones: DataFrame, lake: Lake, months: MonthCh
 
     stored = [layout.rows.withColumn("verdict", F.lit(CLEAN)) for layout in lake.silver.layouts(labels)]
     stored += [layout.rows for layout in lake.quarantine.layouts(labels)]
-    counts = materialize(verdict_counts(union_all(pickup_events(rows, keep=["verdict"]) for rows in stored)))
+    counts = fetch_if_small(verdict_counts(union_all(pickup_events(rows, keep=["verdict"]) for rows in stored)))
 
     parts = [counts.select("month", "row_count"), *_per_month(raw, labels, raw_count=F.count("*"))]
     balance = _add_up(lake, labels, parts, ["row_count", "raw_count"])

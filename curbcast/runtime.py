@@ -80,15 +80,21 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(partitions, *keys)
 
 
+def fetch_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Compute a table once and keep its rows in the plan, if it has at most ``max_rows``; else leave it as it is."""
+    if frame.isLocal():
+        return frame
+    head = frame.limit(max_rows + 1).toArrow()
+    return frame if head.num_rows > max_rows else frame.sparkSession.createDataFrame(head, frame.schema)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a table of narrow rows and mark it for broadcast, if it has at most ``max_rows``.
+    """Mark a table for broadcast if ``fetch_if_small`` proves it small.
 
     A larger table comes back as it was, to be joined by a shuffle in which Spark splits hot keys.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    fetched = fetch_if_small(frame, max_rows)
+    return F.broadcast(fetched) if fetched.isLocal() else fetched
 
 
 def collect_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:

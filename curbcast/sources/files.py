@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+WRITE_ID = "write_id"
+
+
+def append_by_month(rows: DataFrame, data_format: str, **options: str) -> None:
+    """Add rows to the table at ``path``, in new ``month=<label>/write_id=<unique>`` folders.
+
+    Spark's append mode stages all writers in one folder, so it can publish what a killed job left there, or
+    discard the files of one that is still running. Overwriting partitions that cannot exist yet replaces
+    nothing, and stages each write on its own.
+    """
+    writer = rows.withColumn(WRITE_ID, F.lit(f"w{uuid.uuid4().hex}")).write.partitionBy("month", WRITE_ID)
+    writer.format(data_format).options(**options, partitionOverwriteMode="dynamic").mode("overwrite").save()
 
 
 class Folder:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.functions.months import stored_label
-from curbcast.sources.files import Folder
+from curbcast.sources.files import Folder, append_by_month
 
 
 class Ledger:
@@ -25,9 +25,9 @@ class Ledger:
         if self._folder.exists():
             known = self._read(rows.schema).where(F.col("month").isin(*months))
             new_rows = rows.join(known, self._key, "anti")
-        new_rows.write.mode("append").partitionBy("month").parquet(self._folder.path)
+        append_by_month(new_rows, "parquet", path=self._folder.path)
         return self._read(rows.schema)
 
     def _read(self, schema: StructType) -> DataFrame:
         rows = self._folder.spark.read.schema(schema).parquet(self._folder.path)
-        return rows.withColumn("month", stored_label(F.col("month")))
+        return rows.select(schema.names).withColumn("month", stored_label(F.col("month")))

@@ -17,7 +17,7 @@ from curbcast.functions.months import stored_label, stored_under
 from curbcast.operators.relational import join_null_safe, union_all
 from curbcast.runtime import local_frame
 from curbcast.sources import schemas
-from curbcast.sources.files import Folder
+from curbcast.sources.files import Folder, append_by_month
 from curbcast.sources.monthly import MonthChoice, chosen_labels, typed_months
 
 # Each model's tag in the predictions, and its label in the metrics.
@@ -151,10 +151,10 @@ class ResultStore:
 
     def _append(self, table: str, schema: str, rows: DataFrame) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
-        writer = typed.write.format(self._format).options(**self._address(table)).mode("append")
-        if self._folder is not None:
-            writer = writer.partitionBy("month")
-        writer.save()
+        if self._folder is None:
+            typed.write.format(self._format).options(**self._address(table)).mode("append").save()
+        else:
+            append_by_month(typed, self._format, **self._address(table))
 
 
 def new_run_id() -> str:

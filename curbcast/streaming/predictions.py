@@ -13,7 +13,7 @@ from curbcast.operators.forecasts import RUN_AGE, of_model
 from curbcast.operators.relational import union_all
 from curbcast.sources import schemas
 from curbcast.sources.dataset import table_path
-from curbcast.sources.files import Folder
+from curbcast.sources.files import WRITE_ID, Folder
 from curbcast.sources.results import COMPARED_MODELS, predictions_table
 from curbcast.streaming.job import StreamJob, arriving_files
 from curbcast.streaming.tables import UpsertTable
@@ -27,8 +27,9 @@ def arriving_predictions(spark: SparkSession, store_folder: str, files_per_batch
     # One model may deliver long before the other has stored anything.
     for table in tables.values():
         table.create()
+    schema = f"{schemas.PREDICTIONS}, {WRITE_ID} string"
     return union_all(
-        arriving_files(spark, table.path, schemas.PREDICTIONS, files_per_batch).withColumn("model", F.lit(model))
+        arriving_files(spark, table.path, schema, files_per_batch).withColumn("model", F.lit(model))
         for model, table in tables.items()
     )
 

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import shutil
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -103,6 +104,17 @@ def files_under(path):
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
 
 
+def leave_uncommitted_copy(table):
+    """Copy a table's files to where the finished tasks of a killed append would have left theirs."""
+    for month in list(Path(table).glob("month=*")):
+        leftovers = Path(table, "_temporary", "0", "task_202401010000_0001_m_000000", month.name)
+        shutil.copytree(month, leftovers, ignore=shutil.ignore_patterns(".*"), copy_function=_copy_under_new_name)
+
+
+def _copy_under_new_name(source, target):
+    shutil.copy(source, Path(target).with_name(f"left-{Path(target).name}"))
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""

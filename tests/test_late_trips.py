@@ -9,7 +9,17 @@ from curbcast.plans.late_trips import merge_into_fact, rebuild_fact, refresh_fea
 from curbcast.runtime import local_frame
 from curbcast.sources.files import Folder
 from curbcast.sources.layers import Layer
-from tests.helpers import Stopped, fact_frame, files_under, hour, raw_trips, rows_of, stopping_at, trips_frame
+from tests.helpers import (
+    Stopped,
+    fact_frame,
+    files_under,
+    hour,
+    leave_uncommitted_copy,
+    raw_trips,
+    rows_of,
+    stopping_at,
+    trips_frame,
+)
 
 TRIPS = [("2016_01", hour(place), zone) for place in (0, 1, 3, 4) for zone in (1, 2, None)]
 TRIPS += [("2016_01", None, 1), ("2016_02", hour(0, 2), 1)]
@@ -72,6 +82,13 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, loaded, complete_fact
     assert rows_of(loaded.gold_lag.read()) == rows_of(feature_table(complete_fact))
 
 
+def test_a_killed_write_to_the_ledger_counts_no_report_twice(spark, loaded, complete_fact):
+    merge_into_fact(loaded.silver, loaded, deliveries(spark, 0, 1))
+    leave_uncommitted_copy(f"{loaded.root}/late_reports")
+    merge_into_fact(loaded.silver, loaded, deliveries(spark, 0, 1, 2, 3))
+    assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
+
+
 def test_a_named_month_without_rows_is_rebuilt_empty(spark, loaded):
     loaded.fact.replace(fact_frame(spark, [("2016_09", 1, hour(0, 9), 5)]), ["2016_09"])
     sizes = rebuild_fact(loaded.silver, loaded, deliveries(spark), also="2016-09")

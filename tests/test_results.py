@@ -15,7 +15,7 @@ from curbcast.plans.backtests import export_linear_models, run_backtest, run_bas
 from curbcast.plans.full_run import run_everything
 from curbcast.plans.maintenance import audit_store, compact_store
 from curbcast.plans.report import build_report, read_slices
-from curbcast.runtime import local_frame
+from curbcast.runtime import in_parallel, local_frame
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import LabelledTables
 from curbcast.sources.results import ResultStore, Run
@@ -26,6 +26,7 @@ from tests.helpers import (
     fact_frame,
     files_under,
     hour,
+    leave_uncommitted_copy,
     raw_trips,
     rows_of,
     series,
@@ -89,6 +90,21 @@ def test_a_resumed_run_adds_only_the_rows_it_lacks_under_its_first_time(spark, s
         store.open_run(0.7, "nightly")
 
 
+def test_what_a_killed_write_left_behind_is_never_published(spark, store, tmp_path):
+    store.append_predictions(store.open_run(0.8), "lr", forecasts(spark, (0, 1, 1)))
+    leave_uncommitted_copy(tmp_path / "results" / "readings_pred_lr.parquet")
+    store.append_predictions(store.open_run(0.8), "lr", forecasts(spark, (1, 1, 1)))
+    assert rows_of(store.predictions(), "ts_hour") == [(hour(0),), (hour(1),)]
+
+
+def test_runs_can_append_at_the_same_time(spark, store):
+    def append(place):
+        store.append_predictions(store.open_run(0.8), "lr", forecasts(spark, (place, 1, 1)))
+
+    in_parallel(spark, append, range(12), at_once=6)
+    assert rows_of(store.predictions(), "ts_hour") == [(hour(place),) for place in range(12)]
+
+
 def test_reruns_do_not_multiply_the_report_and_missing_metrics_are_tolerated(filled):
     report = build_report(filled, "2016-01", zone=1)
     assert [tuple(row)[2:] for row in report.comparison.collect()] == [
