@@ -21,7 +21,7 @@ from curbcast.models.trees import ForestSettings, fit_forests
 from curbcast.operators.features import uses_rolling
 from curbcast.operators.forecasts import of_model
 from curbcast.operators.splits import DEFAULT_SPLIT, check_split, split_features
-from curbcast.runtime import collect_small, fetch_if_small, materialize
+from curbcast.runtime import collect_small, fetch_if_small, in_parallel, materialize
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthChoice, MonthlyData
 from curbcast.sources.results import COMPARED_MODELS, MODEL_LABELS, ResultStore, Run
@@ -97,13 +97,14 @@ def record_baselines(
     fact: MonthlyData, store: ResultStore, months: MonthChoice = None, splits: Sequence[float] = (DEFAULT_SPLIT,)
 ) -> list[Run]:
     """Store the seasonal-naive forecast like any model's, as one new run for each split."""
-    shares = [check_split(split_q) for split_q in splits]
+    runs = [store.open_run(check_split(split_q)) for split_q in splits]
     labels = fact.resolve(months)
     forecasts = materialize(naive_forecasts(fact.read(labels)))
-    runs = []
-    for split_q in shares:
-        runs.append(store.open_run(split_q))
-        _record(store, runs[-1], "naive", after_cut(forecasts, split_q), labels, used_rolling=False)
+
+    def record(run: Run) -> None:
+        _record(store, run, "naive", after_cut(forecasts, run.split_q), labels, used_rolling=False)
+
+    in_parallel(store.spark, record, runs)
     return runs
 
 

@@ -1,7 +1,7 @@
 """From raw trips to features: silver, fact, gold and gold_lag.
 
 Every job takes months as ``YYYY_MM`` or ``YYYY-MM``, or None for all that its input has. It fails before
-writing if a named month is missing, replaces only the months it builds, and returns their labels.
+writing if a named month is missing, and replaces only the months it builds.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from curbcast.operators.demand import by_series, hourly_fact
 from curbcast.operators.features import calendar_table, feature_table
 from curbcast.operators.layouts import combine_layouts, pickup_columns, pickup_events
 from curbcast.operators.relational import union_all
-from curbcast.runtime import broadcast_if_small, cached, collect_small, fetch_if_small, local_frame
+from curbcast.runtime import broadcast_if_small, cached, collect_small, fetch_if_small, in_parallel, local_frame
 from curbcast.sources.layers import Lake, Layer
 from curbcast.sources.monthly import Layout, MonthChoice, MonthlyData
 
@@ -77,10 +77,11 @@ def _stored_rows(lake: Lake, layer: Layer, months: Sequence[str]) -> dict[str, i
 def ingest(raw: MonthlyData, lake: Lake, months: MonthChoice = None, preview: bool = True) -> list[str]:
     """Copy raw months to silver with every row and column. Nothing is cleaned."""
     labels = raw.resolve(months)
-    for layout in _whole_months(raw, labels):
-        if preview:
+    layouts = _whole_months(raw, labels)
+    if preview:
+        for layout in layouts:
             show_preview(layout.name, layout.rows)
-        lake.silver.replace(layout.rows, layout.months)
+    in_parallel(lake.spark, lambda layout: lake.silver.replace(layout.rows, layout.months), layouts)
     return labels
 
 

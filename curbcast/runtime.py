@@ -118,7 +118,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at a time; results keep their order."""
     pool = ThreadPoolExecutor(max_workers=at_once)

@@ -46,6 +46,7 @@ class Layer(MonthlyData):
         self.folder = Folder(spark, path)
         self.name = self.folder.path
         self._run_id = run_id
+        # Lets a job that had no month to build still read its (empty) result back with the right columns.
         self._last_schema: StructType | None = None
 
     def months(self) -> list[str]:
@@ -67,8 +68,8 @@ class Layer(MonthlyData):
         because Spark swaps the folders only after every task has finished. Nothing is shuffled, so a huge
         month is written by as many tasks as hold its rows.
         """
-        self._last_schema = rows.schema.toNullable()
-        marker = json.dumps({"schema": self._last_schema.json(), "run_id": self._run_id})
+        schema = self._last_schema = rows.schema.toNullable()
+        marker = json.dumps({"schema": schema.json(), "run_id": self._run_id})
         folders = [self.folder / _folder_name(month) for month in months]
         old_files = [folder.any_data_file() for folder in folders]
 
@@ -76,9 +77,10 @@ class Layer(MonthlyData):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
         for folder, old_file in zip(folders, old_files, strict=True):
+            # Spark leaves a month without rows alone, and never gives a new file the name of an old one.
             got_no_rows = folder.has(old_file) if old_file else folder.any_data_file() is None
             if got_no_rows:
-                local_frame(self.spark, [], rows.schema).drop("month").write.mode("overwrite").parquet(folder.path)
+                local_frame(self.spark, [], schema).drop("month").write.mode("overwrite").parquet(folder.path)
             folder.create_text(_MARKER, marker)
 
     def unfinished(self, months: Sequence[str]) -> list[str]:
