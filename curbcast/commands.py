@@ -261,10 +261,14 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> Tables:
     return _run_stream(IngestStream(_arriving(spark, args), args.folder), args)
 
 
-@command("stream-demand", *STREAM)
+@command("stream-demand", *STREAM, option("--lake", "when the stream ends, copy its months to this lake's fact"))
 def stream_demand(spark: SparkSession, args: Namespace) -> Tables:
     """Keep an hourly fact table current from arriving trips."""
-    return _run_stream(DemandStream(_arriving(spark, args), args.folder), args)
+    job = DemandStream(_arriving(spark, args), args.folder)
+    tables = _run_stream(job, args)
+    if args.lake:
+        job.publish(Lake(spark, args.lake))
+    return tables
 
 
 @command("stream-late", *STREAM, LAKE)

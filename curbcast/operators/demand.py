@@ -60,7 +60,7 @@ def placed_hours(fact: DataFrame) -> DataFrame:
     """The fact rows that have a zone and lie in the calendar month of their label."""
     # Tied to the count, the calendar test runs once per hour. Alone, Spark would push it down to every trip.
     placed_pickups = F.when(in_labelled_month(F.col("month"), F.col("ts_hour")), F.col("pickups"))
-    return fact.where(F.col("zone_id").isNotNull() & placed_pickups.isNotNull())
+    return fact.where(F.col("zone_id").isNotNull() & (placed_pickups >= 0))
 
 
 def fill_empty_hours(fact: DataFrame) -> DataFrame:

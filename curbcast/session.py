@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Fixed once a session has started. Jobs build the same expressions again for every model, step and batch.
+# These cannot be changed once a session has started.
 STARTUP_SETTINGS = {
+    # Jobs build the same expressions again for every model, step and batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream that runs for months would otherwise keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 SQL_DEFAULTS = {

@@ -86,7 +86,7 @@ class ResultStore:
         """Start a run or, if rows with this id are stored already, take it up again under its first time."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         if run_id is None:
-            return Run(new_run_id(), now, split_q)
+            return Run(f"run-{uuid.uuid4().hex[:16]}", now, split_q)
         stored = union_all([*map(self._predictions_of, MODEL_LABELS), self.metrics()])
         earlier = stored.where(F.col("run_id") == run_id).select("run_ts", "split_q").first()
         if earlier is None:
@@ -157,11 +157,6 @@ class ResultStore:
             append_by_month(typed, self._format, **self._address(table))
 
 
-def new_run_id() -> str:
-    """An id that no other run has."""
-    return f"run-{uuid.uuid4().hex[:16]}"
-
-
 def _tagged(rows: DataFrame, run: Run, model: str) -> DataFrame:
     tags = {"run_id": run.run_id, "run_ts": run.run_ts.isoformat(), "split_q": run.split_q, "model": model}
     return rows.withColumns({name: F.lit(value) for name, value in tags.items()})

@@ -12,7 +12,7 @@ from curbcast.operators.demand import FACT_KEY, hourly_fact, placed_hours
 from curbcast.operators.features import HISTORY, MODEL_WARM_UP, history_from_recent
 from curbcast.operators.late import with_late_counts
 from curbcast.plans.late_trips import merge_into_fact
-from curbcast.runtime import cached, spread_by
+from curbcast.runtime import cached, labels_in, spread_by
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthlyData
 from curbcast.streaming.job import StreamJob
@@ -54,12 +54,18 @@ class DemandStream(StreamJob):
     def result(self) -> DataFrame:
         return self.fact.read()
 
+    def publish(self, lake: Lake) -> None:
+        """Replace the streamed months in a lake's fact layer by their current counts, for batch jobs to build on."""
+        fact = self.fact.read()
+        lake.fact.replace(fact, labels_in(fact))
+
 
 class LateReportStream(StreamJob):
     """Merges arriving late reports into the lake's fact layer.
 
     The lake's ledger, not stream state, knows which reports were applied. So a report counts once however far
-    apart it is resent, and also if a batch job has merged it already.
+    apart it is resent, and also if a batch job has merged it already. Each batch rewrites the months that it
+    touches, to keep the layer plain Parquet, so choose a long interval.
     """
 
     def __init__(self, deliveries: DataFrame, folder: str, silver: MonthlyData, lake: Lake):

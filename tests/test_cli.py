@@ -95,10 +95,34 @@ def test_one_command_runs_everything_and_others_build_on_it(cli):
             "errors",
             studies_sql.EVENT_SERIES_BACKTEST,
         ),
-        ("stream-demand --source {data}/trips.parquet --folder {work}", "result", streams_sql.STREAM_HOURLY_DEMAND),
-        ("stream-errors --source {data} --folder {work}", "result", streams_sql.STREAM_FORECAST_ERRORS),
     ],
-    ids=["query", "etl", "events", "stream-demand", "stream-errors"],
+    ids=["query", "etl", "events"],
 )
 def test_commands_save_what_their_jobs_compute(cli, awkward_dir, line, table, sql):
     assert_matches_sql(cli(line)(table), sql, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "line, sql",
+    [
+        ("stream-ingest --source {data}/trips.parquet", "FROM trips"),
+        ("stream-features --source {data}/trips.parquet", streams_sql.STREAM_NEXT_HOUR_FEATURES),
+        ("stream-live --source {data}/trips.parquet", streams_sql.ON_TIME_LIVE_FORECASTS),
+        ("stream-errors --source {data}", streams_sql.STREAM_FORECAST_ERRORS),
+        ("stream-comparison --source {data}", streams_sql.STREAM_FORECAST_COMPARISON),
+    ],
+    ids=["ingest", "features", "live", "errors", "comparison"],
+)
+def test_stream_commands_work_off_their_source(cli, awkward_dir, line, sql):
+    assert_matches_sql(cli(line + " --folder {work}")("result"), sql, awkward_dir)
+
+
+def test_a_streamed_fact_can_be_published_and_then_take_late_reports(cli, awkward_dir):
+    cli("stream-demand --source {data}/trips.parquet --folder {work}/demand --lake {work}/lake")
+    late = cli("stream-late --source {data}/late_trips.parquet --folder {work}/late --lake {work}/lake")
+    assert_matches_sql(late("result"), streams_sql.STREAM_LATE_TRIP_UPSERTS, awkward_dir)
+
+
+def test_a_stream_can_be_scored_by_a_model_from_another_layout(cli):
+    scores = cli("stream-scores --source {data}/trips.parquet --history {data}/trips_text.parquet --folder {work}")
+    assert scores("result").corr("y", "y_hat") > 0.5

@@ -77,6 +77,12 @@ def test_the_zone_lookup_is_never_forced_into_a_broadcast(spark, sample_dir, pla
     assert not re.search("Broadcast|CartesianProduct", plan_of(query(spark, sample_dir)))
 
 
+def test_the_calendar_month_is_tested_on_hours_and_not_on_trips(spark, sample_dir, plan_of):
+    plan = plan_of(features.clock_lag_features(spark, sample_dir))
+    assert "year(" in plan
+    assert "year(" not in plan[plan.index("partial_count") :]
+
+
 def test_a_narrowed_report_filters_in_the_files(spark, sample_dir, plan_of):
     pushed = re.findall(r"PushedFilters: (.*)", plan_of(read_slices(ResultStore(spark, sample_dir), "2015-03", 237)))
     assert len(pushed) == 2

@@ -1,9 +1,15 @@
 """The result store, the backtests that write it and the report that reads it."""
 
+import pickle
+from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from curbcast.errors import InvalidSettingError, MissingColumnError, MissingForecastError, MissingMonthError
 from curbcast.models.linear import linear_forecasts, score_with
@@ -76,6 +82,46 @@ def test_results_come_back_as_stored_in_any_format(spark, tmp_path, data_format,
     assert rows_of(store.metrics()) == [("a", run.run_ts, "2016_01", 0.8, 1 / 3, "LinearRegression", True)]
 
 
+def test_a_store_can_live_in_a_connector_that_names_tables_by_an_option(spark, features, tmp_path):
+    class Documents(DataSource):
+        """Stands in for a document database: each collection is a folder of pickled rows."""
+
+        def collection(self):
+            return Path(self.options["database"], self.options["collection"])
+
+        def schema(self):
+            stored = sorted(self.collection().glob("*"))
+            return pickle.loads(stored[0].read_bytes())[0] if stored else StructType()
+
+        def reader(self, schema):
+            return DocumentReader(sorted(self.collection().glob("*")))
+
+        def writer(self, schema, overwrite):
+            return DocumentWriter(self.collection(), schema)
+
+    @dataclass
+    class DocumentReader(DataSourceReader):
+        files: list
+
+        def read(self, partition):
+            return (row for file in self.files for row in pickle.loads(file.read_bytes())[1])
+
+    @dataclass
+    class DocumentWriter(DataSourceWriter):
+        folder: Path
+        schema: StructType
+
+        def write(self, rows):
+            self.folder.mkdir(exist_ok=True)
+            (self.folder / uuid4().hex).write_bytes(pickle.dumps((self.schema, [tuple(row) for row in rows])))
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Documents)
+    store = ResultStore(spark, None, "Documents", {"database": str(tmp_path)}, table_option="collection")
+    assert rows_of(run_backtest(features, store, ["lr"]).summary(), "month", "test_rows") == [("2016_01", 20)]
+    assert {path.name for path in tmp_path.iterdir()} == {"readings_pred_lr", "run_metrics"}
+
+
 def test_a_store_needs_one_way_to_address_its_tables(spark):
     with pytest.raises(InvalidSettingError):
         ResultStore(spark)
