@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
+from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -124,10 +125,10 @@ class _MonthlyVectors:
         self.sizes = {row.month: row for row in collect_small(split.cuts.select("month", "train_rows", "test_rows"))}
         self.tested_months = [month for month, size in self.sizes.items() if size.test_rows]
         self.no_forecasts = as_forecasts(split.rows.limit(0), F.lit(None))
-        self._assembler = VectorAssembler(inputCols=list(split.features), outputCol="features")
+        assembler = VectorAssembler(inputCols=list(split.features), outputCol="features")
         layer = Layer(self.spark, scratch_folder(self.spark, "training"))
         layer.replace(split.rows, list(self.sizes))
-        self._rows = {month: self._assembler.transform(layer.read(month)) for month in self.sizes}
+        self._rows = {month: assembler.transform(layer.layouts([month])[0].rows) for month in self.sizes}
 
     def train(self, month: str) -> DataFrame:
         """The training rows in a layout that depends on nothing but themselves, so that a fit is repeatable."""
@@ -135,7 +136,7 @@ class _MonthlyVectors:
         rows = self._rows[month].where(~F.col("is_test")).select(*FACT_COLUMNS, "features")
         return rows.repartition(tasks, "zone_id", "ts_hour").sortWithinPartitions("zone_id", "ts_hour")
 
-    def forecast(self, model, month: str) -> DataFrame:
+    def forecast(self, model: Transformer, month: str) -> DataFrame:
         """Score the test rows right away, so that the model need not stay in memory."""
         scored = model.transform(self._rows[month].where("is_test"))
         return materialize(as_forecasts(scored, F.col("prediction")))

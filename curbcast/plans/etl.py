@@ -136,17 +136,17 @@ def ingest_clean(raw: MonthlyData, zones: DataFrame, lake: Lake, months: MonthCh
     Raises ``RowCountError`` unless silver and quarantine add up to the raw rows in every month.
     """
     labels = raw.resolve(months)
+    raw_counts = fetch_if_small(_add_up(lake, labels, _per_month(raw, labels, raw_count=F.count("*")), ["raw_count"]))
     for layout in _whole_months(raw, labels):
         with cached(judge_trips(layout.rows, zones)) as judged:
             lake.quarantine.replace(quarantined_trips(judged), layout.months)
             lake.silver.replace(clean_trips(judged), layout.months)
 
-    stored = [layout.rows.withColumn("verdict", F.lit(CLEAN)) for layout in lake.silver.layouts(labels)]
+    stored = [layout.rows.withColumn("verdict", F.lit(CLEAN)) for layout in lake.silver.required_layouts(labels)]
     stored += [layout.rows for layout in lake.quarantine.layouts(labels)]
     counts = fetch_if_small(verdict_counts(union_all(pickup_events(rows, keep=["verdict"]) for rows in stored)))
 
-    parts = [counts.select("month", "row_count"), *_per_month(raw, labels, raw_count=F.count("*"))]
-    balance = _add_up(lake, labels, parts, ["row_count", "raw_count"])
+    balance = _add_up(lake, labels, [counts, raw_counts], ["row_count", "raw_count"])
     unbalanced = [row.month for row in collect_small(balance) if row.row_count != row.raw_count]
     if unbalanced:
         raise RowCountError(f"silver and quarantine do not add up to raw in {', '.join(unbalanced)}")

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 # These cannot be changed once a session has started.
 STARTUP_SETTINGS = {
-    # Jobs build the same expressions again for every model, step and batch.
+    # Jobs run the same generated code again for every model, step and batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind each column operation costs a dozen JVM calls per operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream that runs for months would otherwise keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

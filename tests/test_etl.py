@@ -150,15 +150,21 @@ def test_a_new_run_builds_everything_anew(spark, raw, tmp_path):
     assert rows_of(accounts, "month", "silver_rows", "pickups") == [("2016_01", 6, 6), ("2016_02", 2, 2)]
 
 
-def test_cleaning_sorts_every_row_and_a_second_pass_removes_nothing(spark, raw, zones, lake, tmp_path):
+def test_cleaning_sorts_every_row_and_a_second_pass_removes_nothing(raw, zones, lake):
     etl.ingest_clean(raw, zones, lake)
     assert rows_of(lake.silver.read()) == JANUARY[:1]
     verdicts = ["repeat", "unknown_zone", "no_time", "outside_month"]
     assert rows_of(lake.quarantine.read()) == [(*row, why) for row, why in zip(JANUARY[1:] + FEBRUARY, verdicts)]
-    again = etl.ingest_clean(lake.silver, zones, Lake(spark, tmp_path / "again"))
+    again = etl.ingest_clean(lake.silver, zones, lake)
     assert rows_of(again) == [("2016_01", "clean", 1, 1)]
 
 
+def test_a_loaded_silver_can_be_cleaned_in_place(raw, zones, lake):
+    etl.ingest(raw, lake)
+    etl.ingest_clean(lake.silver, zones, lake)
+    assert (rows_of(lake.silver.read()), lake.quarantine.read().count()) == (JANUARY[:1], 4)
+
+
 @pytest.mark.parametrize("copies", [1, 5, 6, 23])
 def test_a_flood_of_copies_is_restored_exactly(spark, zones, copies):
     judged = judge_trips(trips_frame(spark, [JANUARY[0], JANUARY[2]] * copies), zones)

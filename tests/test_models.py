@@ -134,6 +134,16 @@ def test_the_default_forest_has_200_trees_of_depth_12_on_different_seeds(spark):
         ForestSettings(trees=10, groves=4)
 
 
+def test_groves_are_different_trees_and_as_good_as_one_forest(split):
+    def error(trees, groves):
+        forecasts = fit_forests(split, replace(SMALL_FOREST, trees=trees, groves=groves)).forecasts
+        return forecast_errors(forecasts, by=()).first().rmse
+
+    in_groves = error(60, 2)
+    assert in_groves != pytest.approx(error(30, 1), rel=1e-6)
+    assert in_groves == pytest.approx(error(60, 1), rel=0.02)
+
+
 def test_a_forest_without_splits_has_no_important_feature(spark):
     result = fit_forests(split_features(feature_table(fact_frame(spark, series([7] * 200)))), SMALL_FOREST)
     assert rows_of(result.importances, "importance") == [(0.0,)] * 8
