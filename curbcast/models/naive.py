@@ -20,18 +20,24 @@ from curbcast.runtime import broadcast_if_small
 SEASON = 24
 
 
-def naive_forecasts(fact: DataFrame, season: int = SEASON) -> DataFrame:
-    """A forecast for every fact row that has ``season`` rows before it in its series."""
-    return as_forecasts(fact, F.lag("pickups", season).over(series_order())).dropna(subset="y_hat")
+def naive_forecasts(fact: DataFrame, season: int = SEASON, warm_up: int = 0) -> DataFrame:
+    """A forecast for every fact row that has ``season`` rows before it in its series.
+
+    A longer ``warm_up`` drops that many first rows instead. With the models' own, both are tested on the same rows.
+    """
+    y_hat = F.lag("pickups", season).over(series_order())
+    if warm_up > season:
+        y_hat = F.when(F.row_number().over(series_order()) > warm_up, y_hat)
+    return as_forecasts(fact, y_hat).dropna(subset="y_hat")
 
 
-def naive_errors(fact: DataFrame, split_q: float = DEFAULT_SPLIT, season: int = SEASON) -> DataFrame:
+def naive_errors(fact: DataFrame, split_q: float = DEFAULT_SPLIT, season: int = SEASON, warm_up: int = 0) -> DataFrame:
     """Per month the cut, the size of both sides and the test RMSE, which is null without test rows.
 
     Squared errors are summed per hour along with the row counts, so one pass finds the cut and the error.
     """
     error = F.col("y_hat") - F.col("y")
-    hours = rows_per_hour(naive_forecasts(fact, season), F.sum(error * error).alias("squared_error"))
+    hours = rows_per_hour(naive_forecasts(fact, season, warm_up), F.sum(error * error).alias("squared_error"))
     return (
         mark_test_hours(hours, check_split(split_q))
         .groupBy("month")

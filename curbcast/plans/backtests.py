@@ -85,11 +85,13 @@ def _record(
     store.append_metrics(run, model, errors.withColumn("used_rolling", F.lit(used_rolling)))
 
 
-def run_baseline(fact: MonthlyData, months: MonthChoice = None, split_q: float = DEFAULT_SPLIT) -> Baseline:
+def run_baseline(
+    fact: MonthlyData, months: MonthChoice = None, split_q: float = DEFAULT_SPLIT, warm_up: int = 0
+) -> Baseline:
     """Measure the seasonal-naive forecast on the chosen months of a fact table. Nothing is stored."""
     check_split(split_q)
     labels = fact.resolve(months)
-    errors = fetch_if_small(naive_errors(fact.read(labels), split_q))
+    errors = fetch_if_small(naive_errors(fact.read(labels), split_q, warm_up=warm_up))
     return Baseline(errors, _untested_months(labels, errors))
 
 

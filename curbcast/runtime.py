@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from curbcast.errors import InvalidSettingError, RowCountError
 
-# Tables of cuts, weights or labels have a row per month. This many of them weigh a few megabytes.
+# Tables of cuts, weights or labels have a row or a few per month, so they stay far below this.
 SMALL_TABLE_ROWS = 100_000
 
 Item = TypeVar("Item")

@@ -6,6 +6,7 @@ from curbcast.cli import build_parser, main
 from curbcast.commands import COMMANDS
 from curbcast.queries import layers_sql, results_sql, streams_sql, studies_sql
 from curbcast.session import SQL_DEFAULTS, build_session
+from curbcast.sources.layers import Lake
 from tests.helpers import assert_matches_sql, rows_of, settings
 
 
@@ -117,6 +118,12 @@ def test_stream_commands_work_off_their_source(cli, awkward_dir, line, sql):
     assert_matches_sql(cli(line + " --folder {work}")("result"), sql, awkward_dir)
 
 
+def test_a_streamed_silver_feeds_the_batch_jobs(cli, spark, awkward_dir, tmp_path):
+    cli("stream-ingest --source {data}/trips.parquet --folder {work}/stream")
+    cli("etl --raw {work}/stream/silver --lake {work}/lake")
+    assert_matches_sql(Lake(spark, tmp_path / "lake").gold_lag.read(), layers_sql.BUILD_LAG_FEATURES, awkward_dir)
+
+
 def test_a_streamed_fact_can_be_published_and_then_take_late_reports(cli, awkward_dir):
     cli("stream-demand --source {data}/trips.parquet --folder {work}/demand --lake {work}/lake")
     late = cli("stream-late --source {data}/late_trips.parquet --folder {work}/late --lake {work}/lake")

@@ -87,9 +87,9 @@ def test_monthly_files_keep_their_own_schemas(spark, lake, tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
     old = pa.table({"pickup_datetime": ["2016-01-01 00:10:00", "junk"], "pickup_zone_id": pa.array([7, 7], "int32")})
-    pq.write_table(old, folder / "yellow_2016-01.parquet")
+    pq.write_table(old, folder / "trips_2016-01.parquet")
     new = pa.table({"PULocationID": [8], "tpep_pickup_datetime": [hour(2)]})
-    pq.write_table(new, folder / "yellow_2016-02.parquet")
+    pq.write_table(new, folder / "trips_2016-02.parquet")
 
     etl.run_etl(open_raw(spark, [str(folder)]), lake)
 

@@ -60,6 +60,11 @@ def test_the_naive_forecast_of_a_ramp_is_off_by_one_season(spark):
     assert rows_of(errors) == [("2016_01", 0.8, hour(164), 141, 35, 24.0)]
 
 
+def test_the_naive_forecast_can_be_tested_on_the_rows_of_the_models(spark):
+    errors = naive_errors(fact_frame(spark, series(range(1, 201))), warm_up=168)
+    assert rows_of(errors) == [("2016_01", 0.8, hour(193), 26, 6, 24.0)]
+
+
 def test_the_linear_model_follows_a_ramp_although_its_features_are_collinear(spark):
     forecasts = linear_forecasts(split_features(feature_table(fact_frame(spark, series(range(1, 201))))))
     assert_same_rows(rows_of(forecasts, "y_hat"), [(float(count),) for count in range(195, 201)])
