@@ -13,15 +13,24 @@ from curbcast.operators.patterns import daily_rhythms
 from curbcast.runtime import broadcast_if_small, collect_small, in_parallel, local_frame, materialize
 
 
-def _best_k_means(profiles: DataFrame, clusters: int, attempts: int) -> KMeansModel:
-    """K-means only finds a local optimum: of several starts, keep the tightest that leaves no cluster empty."""
+def _with_vector(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector(F.col("profile")))
+
+
+def _best_k_means(points: DataFrame, clusters: int, attempts: int) -> KMeansModel:
+    """K-means only finds a local optimum: of several starts, keep the tightest that leaves no cluster empty.
+
+    Careful seeding gives much the same start whatever its seed, so all attempts but the first start at random.
+    """
 
     def attempt(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=clusters, initSteps=3, maxIter=300, tol=1e-9, seed=seed).fit(profiles)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        return clusters - filled, model.summary.trainingCost, model
+        start = "random" if seed else "k-means||"
+        k_means = KMeans(k=clusters, weightCol="zones", initMode=start, initSteps=3, maxIter=300, tol=1e-9, seed=seed)
+        model = k_means.fit(points)
+        summary = model.summary
+        return clusters - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost, model
 
-    fits = in_parallel(profiles.sparkSession, attempt, range(attempts), attempts)
+    fits = in_parallel(points.sparkSession, attempt, range(attempts), attempts)
     return min(fits, key=lambda fit: fit[:2])[2]
 
 
@@ -33,12 +42,12 @@ def cluster_zones(
     Clusters are numbered from 0 by their smallest zone. There are fewer only if fewer profiles differ.
     """
     profiles = materialize(daily_rhythms(events, ["zone_id"]).where(F.col("pickups") >= min_pickups))
-    possible = profiles.select("profile").distinct().limit(clusters).count()
+    distinct_profiles = materialize(profiles.groupBy("profile").agg(F.count("*").alias("zones")))
+    possible = min(clusters, distinct_profiles.count())
     if possible < 2:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
-        vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = _best_k_means(vectors, possible, attempts).transform(vectors)
+        assigned = _best_k_means(_with_vector(distinct_profiles), possible, attempts).transform(_with_vector(profiles))
 
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
     found = collect_small(assigned.groupBy("prediction").agg(mean.alias("centre"), F.min("zone_id").alias("zone_id")))
