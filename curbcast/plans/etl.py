@@ -157,6 +157,8 @@ def build_fact(silver: MonthlyData, lake: Lake, months: MonthChoice = None) -> l
     """Count trips into the fact layer. ``silver`` is ``lake.silver`` or any other source of trips."""
     labels = silver.resolve(months)
     lake.fact.replace(hourly_fact(layout.rows for layout in silver.required_layouts(labels)), labels)
+    for month in sorted(set(labels) & set(lake.late_reports.months())):
+        log.warning("%s was counted from silver alone; merge its late reports again to include them", month)
     return labels
 
 

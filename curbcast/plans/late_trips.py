@@ -6,6 +6,7 @@ these jobs can be repeated, mixed or restarted at any point without counting a r
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from curbcast.runtime import collect_small, labels_in, local_frame, materialize
 from curbcast.sources.layers import Lake, Layer
 from curbcast.sources.monthly import MonthChoice, MonthlyData, chosen_labels
 
+log = logging.getLogger(__name__)
+
 
 def _enter_reports(lake: Lake, deliveries: DataFrame) -> tuple[list[str], DataFrame]:
     """Add new reports to the ledger. Returns the months that the deliveries name, and the whole ledger."""
@@ -33,6 +36,8 @@ def _stored_rows(layer: Layer, months: Sequence[str]) -> list[DataFrame]:
 
 def _counted_anew(silver: MonthlyData, months: Sequence[str]) -> list[DataFrame]:
     held = [month for month in silver.months() if month in months] if months else []
+    for month in sorted(set(months) - set(held)):
+        log.warning("%s is not in %s, so its fact will hold late reports only", month, silver.name)
     return [hourly_fact(layout.rows for layout in silver.layouts(held))] if held else []
 
 

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WRITE_ID = "write_id"
 
+# How Spark spells partition folders: the prefix, the stand-in for an empty value, and the characters it escapes.
+_MONTH_PREFIX = "month="
+_EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def month_folder(month: str) -> str:
+    """The name of the partition folder that holds a month."""
+    return _MONTH_PREFIX + (_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", month) or _EMPTY_LABEL)
+
 
 def append_by_month(rows: DataFrame, data_format: str, **options: str) -> None:
     """Add rows to the table at ``path``, in new ``month=<label>/write_id=<unique>`` folders.
@@ -57,6 +69,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def months(self) -> list[str]:
+        """The sorted labels of the month folders inside."""
+        values = (name.removeprefix(_MONTH_PREFIX) for name in self.names() if name.startswith(_MONTH_PREFIX))
+        return sorted("" if value == _EMPTY_LABEL else unquote(value) for value in values)
+
     def any_data_file(self) -> str | None:
         """The name of one file that Spark would read here, found without listing the rest."""
         if not self.exists():

@@ -7,10 +7,8 @@ data. So a job that stops leaves either the old month or no month, never part of
 from __future__ import annotations
 
 import json
-import re
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +16,11 @@ from pyspark.sql.types import StructType
 
 from curbcast.functions.months import stored_label
 from curbcast.runtime import local_frame
-from curbcast.sources.files import Folder
+from curbcast.sources.files import Folder, month_folder
 from curbcast.sources.ledger import Ledger
 from curbcast.sources.monthly import Layout, MonthlyData
 
 _MARKER = "_COMPLETE"
-_PREFIX = "month="
-# How Spark spells partition folders: the stand-in for an empty value, and the characters it escapes.
-_EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
-
-def _folder_name(month: str) -> str:
-    return _PREFIX + (_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", month) or _EMPTY_LABEL)
-
-
-def _label(folder_name: str) -> str:
-    value = folder_name.removeprefix(_PREFIX)
-    return "" if value == _EMPTY_LABEL else unquote(value)
 
 
 class Layer(MonthlyData):
@@ -50,8 +35,7 @@ class Layer(MonthlyData):
         self._last_schema: StructType | None = None
 
     def months(self) -> list[str]:
-        names = (name for name in self.folder.names() if name.startswith(_PREFIX))
-        return sorted(_label(name) for name in names if self.folder.has(f"{name}/{_MARKER}"))
+        return [month for month in self.folder.months() if self.folder.has(f"{month_folder(month)}/{_MARKER}")]
 
     def layouts(self, months: Sequence[str]) -> list[Layout]:
         if not months and self._last_schema is not None:
@@ -70,7 +54,7 @@ class Layer(MonthlyData):
         """
         schema = self._last_schema = rows.schema.toNullable()
         marker = json.dumps({"schema": schema.json(), "run_id": self._run_id})
-        folders = [self.folder / _folder_name(month) for month in months]
+        folders = [self.folder / month_folder(month) for month in months]
         old_files = [folder.any_data_file() for folder in folders]
 
         writer = rows.where(F.col("month").isin(*months)).write.partitionBy("month")
@@ -91,11 +75,11 @@ class Layer(MonthlyData):
         return [month for month in months if month not in stored or self._marker(month)["run_id"] != self._run_id]
 
     def _marker(self, month: str) -> dict:
-        return json.loads(self.folder.read_text(f"{_folder_name(month)}/{_MARKER}"))
+        return json.loads(self.folder.read_text(f"{month_folder(month)}/{_MARKER}"))
 
     def _scan(self, months: Sequence[str], schema_json: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
-        paths = [f"{self.folder.path}/{_folder_name(month)}" for month in months]
+        paths = [f"{self.folder.path}/{month_folder(month)}" for month in months]
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         if "" in months:
             rows = rows.withColumn("month", stored_label(F.col("month")))

@@ -19,6 +19,10 @@ class Ledger:
         self._folder = Folder(spark, path)
         self._key = key
 
+    def months(self) -> list[str]:
+        """The months that have entries."""
+        return self._folder.months()
+
     def add(self, rows: DataFrame, months: Sequence[str]) -> DataFrame:
         """Append those of the distinct ``rows`` of ``months`` whose key is new, and return the whole ledger."""
         new_rows = rows

@@ -89,6 +89,17 @@ def test_a_killed_write_to_the_ledger_counts_no_report_twice(spark, loaded, comp
     assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
 
 
+def test_a_fact_that_lacks_its_reports_or_its_trips_is_warned_of(spark, loaded, complete_fact, caplog):
+    merge_into_fact(loaded.silver, loaded, deliveries(spark, 0, 1, 2, 3))
+    assert "2016_03 is not in" in caplog.text
+    etl.build_fact(loaded.silver, loaded)
+    assert "2016_01 was counted from silver alone" in caplog.text
+    assert "2016_02" not in caplog.text
+
+    merge_into_fact(loaded.silver, loaded, deliveries(spark, 0))
+    assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
+
+
 def test_a_named_month_without_rows_is_rebuilt_empty(spark, loaded):
     loaded.fact.replace(fact_frame(spark, [("2016_09", 1, hour(0, 9), 5)]), ["2016_09"])
     sizes = rebuild_fact(loaded.silver, loaded, deliveries(spark), also="2016-09")
