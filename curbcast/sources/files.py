@@ -87,20 +87,28 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str = "") -> None:
         """Add a small text file, which appears whole or not at all."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._child(f"_{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._child(name)):
