@@ -6,6 +6,7 @@ import re
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,14 @@ def month_folder(month: str) -> str:
     return _MONTH_PREFIX + (_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", month) or _EMPTY_LABEL)
 
 
-def append_by_month(rows: DataFrame, data_format: str, **options: str) -> None:
+def append_by_month(rows: DataFrame, data_format: str, write_id: str | None = None, /, **options: str) -> None:
     """Add rows to the table at ``path``, in new ``month=<label>/write_id=<unique>`` folders.
 
     Spark's append mode stages all writers in one folder, so it can publish what a killed job left there, or
     discard the files of one that is still running. Overwriting partitions that cannot exist yet replaces
     nothing, and stages each write on its own.
     """
-    writer = rows.withColumn(WRITE_ID, F.lit(f"w{uuid.uuid4().hex}")).write.partitionBy("month", WRITE_ID)
+    writer = rows.withColumn(WRITE_ID, F.lit(write_id or f"w{uuid.uuid4().hex}")).write.partitionBy("month", WRITE_ID)
     writer.format(data_format).options(**options, partitionOverwriteMode="dynamic").mode("overwrite").save()
 
 
@@ -59,10 +60,31 @@ class Folder:
         """Whether the path is a single file instead of a folder."""
         return self._fs.isFile(self._hadoop_path)
 
+    def is_named(self, path: str) -> bool:
+        """Whether ``path`` is a way to spell this folder's path."""
+        try:
+            other = self._as_hadoop_path(path).makeQualified(self._fs.getUri(), self._fs.getWorkingDirectory())
+        except IllegalArgumentException:
+            return False
+        return other.equals(self._fs.makeQualified(self._hadoop_path))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._fs.exists(self._child(name))
 
+    def first_missing(self, pattern: str, start: int = 0) -> int:
+        """The number that follows a gapless run of numbered names, such as ``batch={}``. Bisects instead of listing."""
+        last, step = start - 1, 1
+        while self.has(pattern.format(last + step)):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step if self.has(pattern.format(last + step)) else 0
+        return last + 1
+
+    def unused_child(self, name: str) -> Folder:
+        """The path ``name`` inside or, if something is there already, the next free one of ``name.2``, ``name.3``..."""
+        return self / (f"{name}.{self.first_missing(name + '.{}', 2)}" if self.has(name) else name)
+
     def names(self) -> list[str]:
         """The sorted names of the things inside; none if the folder does not exist."""
         if not self.exists():
