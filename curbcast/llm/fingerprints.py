@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
-from curbcast.llm.columns import let, named, unit_interval, unused_name, whole_text
+from curbcast.functions.numbers import with_value
+from curbcast.llm.columns import named, unused_name, whole_text
 
 SAMPLES = 32
 
@@ -24,16 +25,18 @@ def term_counts(text: Column) -> Column:
     """An array of (term, weight): the hash of each distinct lower-cased word between white space, and its count."""
 
     def runs(hashes: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(hashes))
-        edges = F.filter(positions, lambda at: ~F.get(hashes, at - 1).eqNullSafe(F.get(hashes, at)))
-
         def run(start: Column, end: Column) -> Column:
             return F.struct(hashes[start].alias("term"), (end - start).alias("weight"))
 
-        return let(edges, lambda at: F.zip_with(F.slice(at, 1, _but_one(at)), F.slice(at, 2, _but_one(at)), run))
+        def between(edges: Column) -> Column:
+            count = F.greatest(F.size(edges) - 1, F.lit(0))
+            return F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), run)
+
+        places = F.sequence(F.lit(0), F.size(hashes))
+        return with_value(F.filter(places, lambda at: ~F.get(hashes, at - 1).eqNullSafe(F.get(hashes, at))), between)
 
     words = F.array_remove(F.split(F.lower(text), r"\s"), "")
-    return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
+    return with_value(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
 
 
 def weighted_signatures(
@@ -47,16 +50,16 @@ def weighted_signatures(
     """
     if samples < 1:
         raise InvalidSettingError("a signature needs at least one sample")
-    weight = named(weight_col).cast("double")
-    term, log_weight = unused_name(terms, "term_hash"), unused_name(terms, "log_weight")
+    given = named(weight_col).cast("double")
+    term, weight = unused_name(terms, "term_hash"), unused_name(terms, "usable_weight")
     prepared = terms.select(
         *map(named, keys),
         F.xxhash64(named(term_col)).alias(term),
-        F.when(weight < float("inf"), F.log(weight)).alias(log_weight),
+        F.when((given > 0) & (given < float("inf")), given).alias(weight),
     )
     # A draw is a function of the term and its step alone, so the least draw itself identifies the sample.
-    least = (F.hash(F.min(_draw(F.col(term), F.col(log_weight), sample))) for sample in range(samples))
-    return prepared.groupBy(*map(named, keys)).agg(F.array(*least).alias("signature"))
+    least = ", ".join(f"hash(min({_draw(term, weight, sample)}))" for sample in range(samples))
+    return prepared.groupBy(*map(named, keys)).agg(F.expr(f"array({least})").alias("signature"))
 
 
 def fingerprint_documents(
@@ -84,17 +87,16 @@ def as_hex(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda sample: F.format_string("%08x", sample)), "")
 
 
-def _but_one(values: Column) -> Column:
-    return F.greatest(F.size(values) - 1, F.lit(0))
-
+def _draw(term: str, weight: str, sample: int) -> str:
+    """The draw in SQL, from four uniform numbers.
 
-def _draw(term: Column, log_weight: Column, sample: int) -> Column:
-    first, second, third = (F.xxhash64(term.bitwiseXOR(3 * sample + stream)) for stream in range(3))
-    rate, scale, offset = _gamma(first), _gamma(second), unit_interval(third)
-    step = F.floor(log_weight / rate + offset)
-    return scale * F.exp(rate * (offset - step - 1))
-
-
-def _gamma(hashed: Column) -> Column:
-    """Gamma(2, 1) is the sum of two exponential numbers, here from the two halves of a hash."""
-    return -F.log(unit_interval(hashed) * unit_interval(F.shiftleft(hashed, 32)))
+    ``r b`` and ``r (1 - b)`` are independent exponential numbers, so ``below = exp(-r b)`` and
+    ``above = exp(-r (1 - b))`` are uniform. Step 0 then spans the weights from ``below`` to ``1 / above``. Every word
+    that occurs once lies there, and needs one logarithm instead of three.
+    """
+    hashes = (f"xxhash64({term} ^ {2 * sample + stream}L)" for stream in range(2))
+    halves = (half for hashed in hashes for half in (f"shiftrightunsigned({hashed}, 32)", f"{hashed} & {2**32 - 1}L"))
+    below, above, third, fourth = (f"((double({half}) + 0.5D) * {2.0**-32}D)" for half in halves)
+    step = f"floor(ln({weight} / {below}) / -ln({below} * {above}))"
+    on_step_zero = f"{weight} >= {below} AND {weight} * {above} < 1D"
+    return f"-ln({third} * {fourth}) * {above} * if({on_step_zero}, 1D, pow({below} * {above}, {step}))"
