@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
-from curbcast.llm.columns import let, set_aside, unused_name, whole_text
+from curbcast.functions.numbers import with_value
+from curbcast.llm.columns import set_aside, unused_name, whole_text
 from curbcast.llm.joins import look_up
 from curbcast.llm.winnowing import BenchmarkIndex
 from curbcast.llm.workers import annotate
@@ -98,9 +99,9 @@ def _merged(spans: Column) -> Column:
     """Join spans that overlap or touch. With starts and ends sorted apart, a gap is an end before the next start."""
 
     def merge(edges: Column) -> Column:
-        starts, ends = edges["starts"], edges["ends"]
+        starts, ends = edges["start"], edges["end"]
         opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))
         closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), merge)
+    return with_value(F.struct(*(F.sort_array(spans[edge]).alias(edge) for edge in ("start", "end"))), merge)

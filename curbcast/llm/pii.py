@@ -218,7 +218,7 @@ def find_pii(
     and an existing column ``pii`` is replaced.
     """
     schema = "pii array<struct<kind: string, start: int, end: int, score: double>>"
-    return annotate(docs, [whole_text(text_col)], schema, lambda texts: [_spans(texts, recognizers, min_score)])
+    return annotate(docs, [whole_text(text_col)], schema, lambda texts: [pii_spans(texts, recognizers, min_score)])
 
 
 def redact_pii(
@@ -234,7 +234,7 @@ def redact_pii(
     """
 
     def redact(texts: pa.Array) -> list[list[str | None]]:
-        found = _spans(texts, recognizers, min_score)
+        found = pii_spans(texts, recognizers, min_score)
         return [[_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)]]
 
     changed = unused_name(docs, "redacted")
@@ -242,7 +242,10 @@ def redact_pii(
     return marked.withColumn(text_col, F.coalesce(changed, named(text_col))).drop(changed)
 
 
-def _spans(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float) -> list[list[Span]]:
+def pii_spans(
+    texts: pa.Array, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> list[list[Span]]:
+    """The spans of each text that reach ``min_score``. A recognizer searches only texts that show its hint."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     any_hint = "|".join(f"(?:{recognizer.hint})" for recognizer in recognizers)
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, any_hint))

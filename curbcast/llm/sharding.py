@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from curbcast.errors import InvalidSettingError
-from curbcast.llm.columns import let, literal_array, named, row_hash, unit_interval, unused_name
+from curbcast.functions.numbers import with_value
+from curbcast.llm.columns import literal_array, named, row_hash, unit_interval, unused_name
 
 # A shard's rows are numbered in 2**12 independent ranges, so that no task sorts a whole shard.
 _RANGE_BITS = 12
@@ -106,7 +107,7 @@ def shard_of(key: Column, tree: Group) -> Column:
             node = F.array_min(F.transform(children_of[node], draw))["node"]
         return shard_numbers[node]
 
-    return let(F.xxhash64(key.cast("string")), descend)
+    return with_value(F.xxhash64(key.cast("string")), descend)
 
 
 def assign_shards(rows: DataFrame, tree: Group, key_col: str = "doc_id") -> DataFrame:

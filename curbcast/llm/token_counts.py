@@ -108,13 +108,8 @@ class TokenRollup:
         self._batches = self._folder / "batches"
 
     def version(self) -> int:
-        """How many batches have been committed. Found by bisection, without listing them."""
-        known, step = 0, 1
-        while self._versions.has(str(known + step)):
-            known, step = known + step, 2 * step
-        while step := step // 2:
-            known += step if self._versions.has(str(known + step)) else 0
-        return known
+        """How many batches have been committed."""
+        return self._versions.first_missing("{}", 1) - 1
 
     def totals(self, version: int | None = None) -> DataFrame:
         """``n_docs`` and ``n_tokens`` per group that has documents, after ``version`` batches or after all."""
