@@ -188,17 +188,17 @@ def _confident(
         ]
 
     offered = annotate(unlabelled, [*map(F.col, VIEWS), F.col("key")], "for_content int, for_metadata int", offers)
-    return _sample(offered, [F.col("for_content"), F.col("for_metadata")], settings.max_pseudo_labels)
+    seed = sum(map(len, used_keys))
+    return _sample(offered, [F.col("for_content"), F.col("for_metadata")], settings.max_pseudo_labels, seed)
 
 
-def _sample(rows: DataFrame, labels: Sequence[Column], limit: int) -> list[Examples]:
-    """For each label column, the at most ``limit`` distinct rows with the least keys among those that have a label.
+def _sample(rows: DataFrame, labels: Sequence[Column], limit: int, seed: int = 0) -> list[Examples]:
+    """For each label column, the at most ``limit`` distinct rows with the least draws among those that have a label.
 
-    Keys are uniform, so a count tells which of them can be among the least, and only those leave their tasks.
+    Draws are uniform, so a count tells which of them can be among the least, and only those leave their tasks.
     """
-    samples = []
+    samples, draw = [], unit_interval(F.xxhash64("key", F.lit(seed)))
     for label, count in zip(labels, rows.agg(*map(F.count, labels)).head(), strict=True):
-        draw = unit_interval(F.col("key"))
         candidates = rows.where(draw * count <= 1.25 * limit).select("key", *VIEWS, label.alias("label")).dropna()
         table = candidates.distinct().orderBy(draw, "key").limit(limit).toArrow()
         features = _matrices([table[view].combine_chunks() for view in VIEWS])
