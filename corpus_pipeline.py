@@ -21,8 +21,6 @@ from curbcast.runtime import scratch_folder
 from curbcast.sources.dataset import read_table
 from curbcast.sources.files import Folder
 
-_FINISHED = "_FINISHED"
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Co-train on the labelled documents and drop those that the classifier rejects, null and blank texts included."""
@@ -65,14 +63,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back for the next.
 
     The results go to ``<output_dir>/<stage>``, or else to a new folder under ``spark.checkpoint.dir``. A run that was
-    stopped continues after its last finished stage when it is given the same ``output_dir``.
+    stopped continues after its last finished stage when it is given the same ``output_dir``; the stage that it
+    left unfinished is then written to ``<stage>.2``.
     """
     output = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = output / name
-        if not folder.has(_FINISHED):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder.path)
-            folder.create_text(_FINISHED)
-        docs = spark.read.parquet(folder.path)
+        if not output.has(record := f"_{name}.finished"):
+            target = output.unused_child(name)
+            stage(spark, docs, sf_dir).write.parquet(target.path)
+            output.create_text(record, target.path)
+        docs = spark.read.parquet(output.read_text(record))
     return docs
