@@ -1,8 +1,10 @@
 """Least squares as column expressions, so that one ``groupBy`` fits a model for every group.
 
-All that a linear fit needs to know about any number of rows is their *moments*: the square matrix of summed
-products of ``(1, features..., label)``. Sums combine before the shuffle, so a group that holds most of the
-data costs no more than any other. *Weights* are an array with the intercept first.
+All that a linear fit needs to know about any number of rows is their *moments*, a square matrix over
+``(1, features..., label)``. Its first row holds the row count and the means. The other rows hold 0 and then the summed
+products of deviations from those means, which keep their digits however far from zero the values lie. Moments
+combine before the shuffle, so a group that holds most of the data costs no more than any other. *Weights* are an
+array with the intercept first.
 """
 
 from __future__ import annotations
@@ -14,49 +16,66 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.numbers import array_total, with_value
 
-# A feature counts as collinear once earlier terms explain all but this share of its sum of squares.
+# A feature counts as collinear once earlier terms explain all but this share of its variation,
 _COLLINEAR_BELOW = 1e-11
+# or all but what a relative error this large in its running mean can add to that variation.
+_MEAN_ERROR = 1e-14
 
 
-def product_sums(columns: Sequence[str], row_weight: str | None = None) -> Column:
-    """Aggregate: the matrix of summed products of 1 and the named columns, optionally weighted by another."""
+def product_sums(columns: Sequence[str], row_weight: str) -> Column:
+    """Aggregate: the matrix of summed products of 1 and the named columns, weighted by another."""
     terms = ["1D", *(f"double(`{name}`)" for name in columns)]
-    scale = f"`{row_weight}` * " if row_weight else ""
     places = range(len(terms))
     # Mirrored cells are spelled alike, so Spark computes each sum once.
-    rows = (", ".join(f"sum({scale}{terms[min(i, j)]} * {terms[max(i, j)]})" for j in places) for i in places)
+    rows = (", ".join(f"sum(`{row_weight}` * {terms[min(i, j)]} * {terms[max(i, j)]})" for j in places) for i in places)
     return F.array(*(F.expr(f"array({row})") for row in rows))
 
 
-def moments(features: Sequence[str], label: str, row_weight: str | None = None) -> Column:
+def moments(features: Sequence[str], label: str) -> Column:
     """Aggregate: the moments of a group's rows."""
-    return product_sums((*features, label), row_weight)
+    terms = [f"double(`{name}`)" for name in (*features, label)]
+    places = range(len(terms))
+    rows = [["double(count(*))", *(f"avg({term})" for term in terms)]]
+    rows += [["0D", *(f"count(*) * covar_pop({terms[min(i, j)]}, {terms[max(i, j)]})" for j in places)] for i in places]
+    return F.array(*(F.expr(f"array({', '.join(row)})") for row in rows))
 
 
 def pooled_moments(parts: Column) -> Column:
     """The moments of several sets of rows together, from a non-empty array of their own moments."""
 
-    def add(left: Column, right: Column) -> Column:
-        return F.zip_with(left, right, lambda upper, lower: F.zip_with(upper, lower, lambda a, b: a + b))
+    def pool(left: Column, right: Column) -> Column:
+        share = right[0][0] / (left[0][0] + right[0][0])
+
+        def cell(i: Column, j: Column) -> Column:
+            gap_i, gap_j = right[0][i] - left[0][i], right[0][j] - left[0][j]
+            return (
+                F.when(j == 0, left[i][0] + right[i][0])
+                .when(i == 0, left[0][j] + share * gap_j)
+                .otherwise(left[i][j] + right[i][j] + left[0][0] * share * gap_i * gap_j)
+            )
 
-    return F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0].cast("array<array<double>>"), add)
+        return F.transform(left, lambda row, i: F.transform(row, lambda _, j: cell(i, j)))
+
+    return F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0].cast("array<array<double>>"), pool)
 
 
 def solve(matrix: Column, terms: Column | None = None, ridge: float = 0.0) -> Column:
     """The weights with the least squared error, by Gauss-Jordan elimination of a moments matrix.
 
-    ``terms`` lists the places to use (0 is the intercept) and defaults to all. Unused and collinear terms
-    get weight 0. ``ridge`` charges that much for each squared weight except the intercept.
+    ``terms`` lists the places of the features to use and defaults to all; the intercept, place 0, is always fitted.
+    Unused and collinear features get weight 0. ``ridge`` charges that much for each squared weight of a feature.
     """
     label_place = F.size(matrix) - 1
-    used = F.sequence(F.lit(0), label_place - 1) if terms is None else terms
+    used = F.array_remove(F.sequence(F.lit(0), label_place - 1) if terms is None else terms, 0)
 
     def equation(row: Column, i: Column) -> Column:
-        return F.transform(row, lambda cell, j: cell + F.when((i == j) & (i > 0), ridge).otherwise(0.0))
+        """The first says that the fit goes through the means, and the others no longer involve the intercept."""
+        return F.transform(row, lambda cell, j: F.when(i != j, cell).when(i == 0, 1.0).otherwise(cell + ridge))
 
     def eliminate(system: Column, k: Column) -> Column:
-        pivot = system[k][k]
-        inverse = F.when(pivot > _COLLINEAR_BELOW * matrix[k][k], 1 / pivot).otherwise(0.0)
+        pivot, variation = system[k][k], F.abs(matrix[k][k])
+        noise = _COLLINEAR_BELOW * variation + _MEAN_ERROR * F.abs(matrix[0][k]) * F.sqrt(matrix[0][0] * variation)
+        inverse = F.when(pivot > noise, 1 / pivot).otherwise(0.0)
 
         def clear_column(unit_row: Column) -> Column:
             def cleared(row: Column) -> Column:
@@ -66,8 +85,10 @@ def solve(matrix: Column, terms: Column | None = None, ridge: float = 0.0) -> Co
 
         return with_value(F.transform(system[k], lambda cell: cell * inverse), clear_column)
 
-    solved = F.aggregate(used, F.transform(F.slice(matrix, 1, label_place), equation), eliminate)
-    return F.transform(solved, lambda row, i: F.when(F.array_contains(used, i), row[label_place]).otherwise(0.0))
+    def weight(row: Column, i: Column) -> Column:
+        return F.when((i == 0) | F.array_contains(used, i), row[label_place]).otherwise(0.0)
+
+    return F.transform(F.aggregate(used, F.transform(F.slice(matrix, 1, label_place), equation), eliminate), weight)
 
 
 def predict(weights: Column, features: Sequence[Column | str]) -> Column:
@@ -80,10 +101,11 @@ def predict(weights: Column, features: Sequence[Column | str]) -> Column:
 
 def rmse_from_moments(matrix: Column, weights: Column) -> Column:
     """The RMSE of a model on the rows that a moments matrix sums up, without reading them again."""
-    factors = F.array_append(weights, -1.0)
+    factors = F.concat(F.array(F.lit(0.0)), F.slice(weights, 2, F.size(weights)), F.array(F.lit(-1.0)))
 
     def weighted_total(row: Column) -> Column:
         return array_total(F.zip_with(row, factors, lambda cell, factor: cell * factor))
 
-    squared_error = weighted_total(F.transform(matrix, weighted_total))
-    return F.sqrt(F.greatest(squared_error, F.lit(0.0)) / matrix[0][0])
+    bias = weights[0] + weighted_total(matrix[0])
+    variation = weighted_total(F.transform(matrix, weighted_total))
+    return F.sqrt(F.greatest(variation, F.lit(0.0)) / matrix[0][0] + F.pow(bias, 2))

@@ -21,16 +21,20 @@ _LOSS_NOISE = 1e-11
 # Keeps a step finite where an outlier flattens the curvature. It shortens steps but does not move their goal.
 _DAMPING = 1e-15
 _MAX_PASSES = 500
+_MODELS = "month string, weights array<double>"
 
 
 class _NewtonSearch:
     """One month's way from a guess to the weights with the least loss, the negative log-likelihood.
 
-    Features that the guess found collinear, and so gave no weight, stay out.
+    Features that the guess found collinear, and so gave no weight, stay out. The others are measured from their
+    ``centre``, so that steady, large values cannot be mistaken for the intercept.
     """
 
-    def __init__(self, guess: Sequence[float], pickups: int, row_count: int):
+    def __init__(self, guess: Sequence[float], centre: Sequence[float], pickups: int, row_count: int):
+        self.centre = np.array(centre)
         self.trial = np.array(guess)
+        self.trial[0] += self.trial[1:] @ self.centre
         self.settled = False
         self._terms = np.union1d([0], np.flatnonzero(self.trial))
         self._row_count = row_count
@@ -39,6 +43,10 @@ class _NewtonSearch:
         self._best[0] = np.log(pickups / row_count)
         self._best_loss = pickups * (1 - self._best[0])
 
+    def weights(self) -> list[float]:
+        """The trial weights for the features as they are."""
+        return [float(self.trial[0] - self.trial[1:] @ self.centre), *self.trial[1:].tolist()]
+
     def advance(self, loss: float, slope: Sequence[float], curvature: Sequence[Sequence[float]]) -> None:
         """Step on from the trial weights or, if they overshot, go halfway back."""
         if np.isnan(loss) or loss > self._best_loss + _LOSS_NOISE * (abs(self._best_loss) + self._row_count):
@@ -55,21 +63,22 @@ def fit_poisson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Maximum-likelihood ``weights`` per month, with a log link, for rows with at least one pickup.
 
     All months take each step together, in one pass that sums the rows up into a hundred numbers per month.
-    That takes about six passes, so materialize the rows first.
+    That takes about six passes, so store the rows first.
     """
     pickups, log_mean, mean = F.col("pickups"), F.col("log_mean"), F.col("mean")
     first_guesses = (
         rows.withColumn("log_pickups", F.log(pickups))
         .groupBy("month")
-        .agg(moments(features, "log_pickups", "pickups").alias("guess"), F.sum(pickups), F.count("*"))
-        .withColumn("guess", solve(F.col("guess")))
+        .agg(moments(features, "log_pickups").alias("moments"), F.sum(pickups).alias("total"), F.count("*").alias("n"))
+        .select("month", solve(F.col("moments")), F.slice(F.col("moments")[0], 2, len(features)), "total", "n")
     )
     searches = {month: _NewtonSearch(*summary) for month, *summary in collect_small(first_guesses)}
 
     def trial_models(months: Sequence[str]) -> DataFrame:
-        trials = [(month, searches[month].trial.tolist()) for month in months]
-        return broadcast_if_small(local_frame(rows.sparkSession, trials, "month string, weights array<double>"))
+        trials = [(month, searches[month].trial.tolist(), searches[month].centre.tolist()) for month in months]
+        return broadcast_if_small(local_frame(rows.sparkSession, trials, f"{_MODELS}, centre array<double>"))
 
+    centred = {name: F.col(name) - F.col("centre")[place] for place, name in enumerate(features)}
     prediction = predict(F.col("weights"), features)
     loss = F.sum(mean - pickups * log_mean)
     slope = F.array(*(F.sum((pickups - mean) * term) for term in (F.lit(1), *map(F.col, features))))
@@ -77,8 +86,9 @@ def fit_poisson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     for _ in range(_MAX_PASSES):
         unsettled = [month for month, search in searches.items() if not search.settled]
         if not unsettled:
-            return trial_models(list(searches))
-        tried = rows.join(trial_models(unsettled), "month").withColumn("log_mean", prediction)
+            fitted = [(month, search.weights()) for month, search in searches.items()]
+            return broadcast_if_small(local_frame(rows.sparkSession, fitted, _MODELS))
+        tried = rows.join(trial_models(unsettled), "month").withColumns(centred).withColumn("log_mean", prediction)
         for month, *outcome in collect_small(tried.withColumn("mean", F.exp(log_mean)).groupBy("month").agg(*totals)):
             searches[month].advance(*outcome)
     raise ConvergenceError(f"the Poisson fit of {', '.join(unsettled)} did not settle in {_MAX_PASSES} passes")
