@@ -30,6 +30,7 @@ from curbcast.operators.features import (
 from curbcast.operators.relational import union_all
 from curbcast.operators.splits import DEFAULT_SPLIT, Split, check_split, cuts_at, rows_per_hour, split_features
 from curbcast.runtime import broadcast_if_small, fetch_if_small, labels_in, materialize
+from curbcast.sources.staging import staged
 
 FEATURE_SETS = {"lags": tuple(LAGS), "calendar_lags": (*CALENDAR, *LAGS), "lags_rolling": HISTORY, "all": FEATURES}
 BASELINES = ("lag1", "lag24", "lag168", "roll24_mean")
@@ -133,7 +134,7 @@ def errors_by_feature_set(split: Split, feature_sets: Mapping[str, Sequence[str]
 
 def errors_by_origin(table: DataFrame, shares: Sequence[float] = ROLLING_SPLITS) -> DataFrame:
     """Refit at each of several advancing cuts, and test on the stretch up to the next cut or the month's end."""
-    rows = materialize(model_rows(table))
+    rows = staged(model_rows(table), "month")
     origins = (
         cuts_at(rows_per_hour(rows), shares)
         .groupBy("month")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
 from curbcast.models.evaluation import forecast_errors
-from curbcast.operators.demand import FACT_COLUMNS, FACT_KEY
+from curbcast.operators.demand import FACT_COLUMNS
 from curbcast.operators.relational import union_all
 from curbcast.operators.splits import Split, as_forecasts, validation_split
-from curbcast.runtime import collect_small, in_parallel, local_frame, materialize, scratch_folder
-from curbcast.sources.layers import Layer
+from curbcast.runtime import cached, collect_small, in_parallel, local_frame, materialize, shared_folder
 
 # Every task sends a histogram for every open tree node, so tasks must be large to be worth their overhead.
 _ROWS_PER_TASK = 250_000
@@ -29,8 +28,9 @@ _MAX_FITS_AT_ONCE = 12
 _HEAP_BYTES_PER_FIT = 512 * 2**20
 # MLlib adds the partition number to the seed, so the seeds of groves must lie far apart.
 _SEED_SPACING = 2**32
+# A lost executor replays at most this many passes over the nodes that its rows have reached.
+_PASSES_PER_CHECKPOINT = 10
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -78,7 +78,7 @@ class ForestSettings:
                 featureSubsetStrategy=self.features_per_split,
                 seed=self.seed + grove * _SEED_SPACING,
                 cacheNodeIds=True,
-                checkpointInterval=-1,
+                checkpointInterval=_PASSES_PER_CHECKPOINT,
             )
             for grove in range(self.groves)
         ]
@@ -117,73 +117,78 @@ class ForestResult:
     importances: DataFrame
 
 
-class _MonthlyVectors:
-    """A split, written by month to the shared folder, so that each of many fits reads only its own month."""
+class _MonthlyFits:
+    """Fits several models on each month of a split, and scores its test rows with them."""
 
     def __init__(self, split: Split):
         self.spark = split.rows.sparkSession
         self.sizes = {row.month: row for row in collect_small(split.cuts.select("month", "train_rows", "test_rows"))}
         self.tested_months = [month for month, size in self.sizes.items() if size.test_rows]
         self.no_forecasts = as_forecasts(split.rows.limit(0), F.lit(None))
-        assembler = VectorAssembler(inputCols=list(split.features), outputCol="features")
-        layer = Layer(self.spark, scratch_folder(self.spark, "training"))
-        layer.replace(split.rows, list(self.sizes))
-        self._rows = {month: assembler.transform(layer.layouts([month])[0].rows) for month in self.sizes}
-
-    def train(self, month: str) -> DataFrame:
-        """The training rows in a layout that depends on nothing but themselves, so that a fit is repeatable."""
-        tasks = max(_MIN_TASKS, math.ceil(self.sizes[month].train_rows / _ROWS_PER_TASK))
-        rows = self._rows[month].where(~F.col("is_test")).select(*FACT_COLUMNS, "features")
-        return rows.repartition(tasks, "zone_id", "ts_hour").sortWithinPartitions("zone_id", "ts_hour")
+        self._split = split
+        self._assembler = VectorAssembler(inputCols=list(split.features), outputCol="features")
+        shared_folder(self.spark)
+
+    def fit(
+        self,
+        months: Sequence[str],
+        estimators: Callable[[], list[Estimator]],
+        use: Callable[[str, list[Model]], Result],
+    ) -> list[Result]:
+        """``use(month, models)`` for each month, after which its models are let go.
+
+        A month's rows are laid out once for all of its fits. As many fits run at once as the application's heap,
+        where trees are assembled, has room for.
+        """
+        heap = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        at_once = min(_MAX_FITS_AT_ONCE, max(1, heap // _HEAP_BYTES_PER_FIT))
 
-    def forecast(self, model: Transformer, month: str) -> DataFrame:
-        """Score the test rows right away, so that the model need not stay in memory."""
-        scored = model.transform(self._rows[month].where("is_test"))
-        return materialize(as_forecasts(scored, F.col("prediction")))
+        def fit_month(month: str) -> Result:
+            with cached(self._training_rows(month)) as rows:
+                rows.count()
+                return use(month, in_parallel(self.spark, lambda estimator: estimator.fit(rows), estimators(), at_once))
 
-    def fit_each(self, fit: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-        """Run as many fits at once as the application's heap, where trees are assembled, has room for."""
-        heap = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        return in_parallel(self.spark, fit, items, min(_MAX_FITS_AT_ONCE, max(1, heap // _HEAP_BYTES_PER_FIT)))
+        return in_parallel(self.spark, fit_month, months, max(1, at_once // len(estimators())))
 
+    def forecast(self, month: str, models: Sequence[Model]) -> DataFrame:
+        """The models' mean forecast for the test rows, stored right away so that they need not stay in memory."""
+        scored = self._assembler.transform(self._split.test.where(F.col("month") == month))
+        names = [f"prediction{number}" for number in range(len(models))]
+        for model, name in zip(models, names, strict=True):
+            scored = model.setPredictionCol(name).transform(scored)
+        return materialize(as_forecasts(scored, sum(map(F.col, names)) / len(names)))
 
-def _average_groves(forecasts: DataFrame, *keys: str) -> DataFrame:
-    return forecasts.groupBy(*FACT_KEY, "y", *keys).agg(F.avg("y_hat").alias("y_hat"))
+    def _training_rows(self, month: str) -> DataFrame:
+        """The layout depends on nothing but the rows themselves, so that a fit is repeatable."""
+        tasks = max(_MIN_TASKS, math.ceil(self.sizes[month].train_rows / _ROWS_PER_TASK))
+        rows = self._split.train.where(F.col("month") == month).select(*FACT_COLUMNS, *self._split.features)
+        laid_out = rows.repartition(tasks, "zone_id", "ts_hour").sortWithinPartitions("zone_id", "ts_hour")
+        return self._assembler.transform(laid_out).select("pickups", "features")
 
 
 def fit_forests(split: Split, settings: ForestSettings = ForestSettings(), score: bool = True) -> ForestResult:
     """Train each month's forest on its training rows and, unless ``score`` is off, forecast its test rows."""
-    data = _MonthlyVectors(split)
-
-    def grow(grove: tuple[str, RandomForestRegressor]) -> tuple[np.ndarray, DataFrame]:
-        month, estimator = grove
-        model = estimator.fit(data.train(month))
-        return model.featureImportances.toArray(), data.forecast(model, month) if score else data.no_forecasts
+    fits = _MonthlyFits(split)
 
-    groves = [(month, estimator) for month in data.sizes for estimator in settings.estimators()]
-    totals = {month: np.zeros(len(split.features)) for month in data.sizes}
-    forecasts = [data.no_forecasts]
-    for (month, _), (importances, grove_forecasts) in zip(groves, data.fit_each(grow, groves), strict=True):
-        totals[month] += importances
-        forecasts.append(grove_forecasts)
+    def summarise(month: str, groves: list[Model]) -> tuple[np.ndarray, DataFrame]:
+        total = sum(grove.featureImportances.toArray() for grove in groves)
+        return total / (total.sum() or 1), fits.forecast(month, groves) if score else fits.no_forecasts
 
+    forests = dict(zip(fits.sizes, fits.fit(list(fits.sizes), settings.estimators, summarise), strict=True))
     shares = [
-        (month, feature, place + 1, float(total[place] / (total.sum() or 1)))
-        for month, total in totals.items()
+        (month, feature, place + 1, float(importances[place]))
+        for month, (importances, _) in forests.items()
         for place, feature in enumerate(split.features)
     ]
+    forecasts = union_all([fits.no_forecasts, *(forecasts for _, forecasts in forests.values())])
     schema = "month string, feature string, position int, importance double"
-    return ForestResult(_average_groves(union_all(forecasts)), local_frame(data.spark, shares, schema))
+    return ForestResult(forecasts, local_frame(fits.spark, shares, schema))
 
 
 def boosted_forecasts(split: Split, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Forecast the test rows with one gradient-boosted model per month."""
-    data = _MonthlyVectors(split)
-
-    def forecast(month: str) -> DataFrame:
-        return data.forecast(settings.estimator().fit(data.train(month)), month)
-
-    return union_all([data.no_forecasts, *data.fit_each(forecast, data.tested_months)])
+    fits = _MonthlyFits(split)
+    return union_all([fits.no_forecasts, *fits.fit(fits.tested_months, lambda: [settings.estimator()], fits.forecast)])
 
 
 def tune_forest_depth(
@@ -195,23 +200,21 @@ def tune_forest_depth(
 ) -> DataFrame:
     """The validation error of each depth per month. ``is_best`` marks the lowest, the shallower on ties."""
     split = validation_split(table, train_q, validation_q)
-    data = _MonthlyVectors(split)
-
-    def forecast(grove: tuple[str, RandomForestRegressor]) -> DataFrame:
-        month, estimator = grove
-        forecasts = data.forecast(estimator.fit(data.train(month)), month)
-        return forecasts.withColumn("max_depth", F.lit(estimator.getMaxDepth()))
-
-    groves = [
-        (month, estimator)
-        for depth in sorted(depths, reverse=True)
-        for month in data.tested_months
-        for estimator in replace(settings, max_depth=depth).estimators()
-    ]
-    forecasts = union_all([data.no_forecasts.withColumn("max_depth", F.lit(0)), *data.fit_each(forecast, groves)])
+    fits = _MonthlyFits(split)
+
+    def estimators() -> list[Estimator]:
+        deepest_first = sorted(depths, reverse=True)
+        return [grove for depth in deepest_first for grove in replace(settings, max_depth=depth).estimators()]
+
+    def by_depth(month: str, groves: list[Model]) -> DataFrame:
+        forests = {depth: [grove for grove in groves if grove.getMaxDepth() == depth] for depth in depths}
+        return union_all(fits.forecast(month, forests[depth]).withColumn("max_depth", F.lit(depth)) for depth in forests)
+
+    tried = fits.fit(fits.tested_months, estimators, by_depth)
+    forecasts = union_all([fits.no_forecasts.withColumn("max_depth", F.lit(0)), *tried])
     best_first = Window.partitionBy("month").orderBy("rmse", "max_depth")
     return (
-        forecast_errors(_average_groves(forecasts, "max_depth"), ("month", "max_depth"))
+        forecast_errors(forecasts, ("month", "max_depth"))
         .join(split.cuts, "month")
         .select(
             "month",

@@ -18,7 +18,8 @@ from curbcast.functions.clock import epoch_seconds
 from curbcast.functions.numbers import rank_at, sum_if
 from curbcast.operators.demand import FACT_KEY, series_order
 from curbcast.operators.features import available_features, model_rows
-from curbcast.runtime import broadcast_if_small, fetch_if_small, materialize
+from curbcast.runtime import broadcast_if_small, fetch_if_small
+from curbcast.sources.staging import staged
 
 DEFAULT_SPLIT = 0.8
 
@@ -97,10 +98,13 @@ def _split_at(rows: DataFrame, cuts: DataFrame) -> Split:
     return Split(marked, cuts, available_features(rows))
 
 
-def split_features(table: DataFrame, split_q: float = DEFAULT_SPLIT) -> Split:
-    """Drop the warm-up of a feature table and split each month. The features are computed only once."""
+def split_features(table: DataFrame, split_q: float = DEFAULT_SPLIT, is_stored: bool = False) -> Split:
+    """Drop the warm-up of a feature table and split each month.
+
+    The rows are read several times, by month and column. Unless the table ``is_stored``, they are staged first.
+    """
     check_split(split_q)
-    rows = materialize(model_rows(table))
+    rows = model_rows(table) if is_stored else staged(model_rows(table), "month")
     return _split_at(rows, fetch_if_small(cuts_at(rows_per_hour(rows), [split_q])))
 
 
@@ -108,7 +112,7 @@ def validation_split(table: DataFrame, train_q: float, validation_q: float) -> S
     """A split for tuning, whose test side is the stretch between two cuts. Later rows are not part of it."""
     if check_split(train_q) >= check_split(validation_q):
         raise InvalidSettingError(f"validation must end after training, not at {validation_q}")
-    rows = materialize(model_rows(table))
+    rows = staged(model_rows(table), "month")
     cuts = fetch_if_small(
         cuts_at(rows_per_hour(rows), [train_q, validation_q])
         .groupBy("month")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
 from curbcast.models.clusters import cluster_zones
-from curbcast.models.evaluation import forecast_errors
+from curbcast.models.evaluation import errors_by_origin, forecast_errors
 from curbcast.models.linear import fit_linear, linear_forecasts
 from curbcast.models.naive import naive_errors
 from curbcast.models.poisson import fit_poisson, poisson_forecasts
@@ -82,6 +82,19 @@ def test_the_linear_model_and_its_error_equal_those_of_mllib(split):
     assert forecast_errors(linear_forecasts(split)).where(month).first().rmse == pytest.approx(error, rel=1e-10)
 
 
+def test_large_steady_counts_are_fitted_as_well_as_small_ones(spark):
+    random = np.random.default_rng(3)
+    counts = 20 + np.round(15 * np.sin(np.arange(600) * np.pi / 12)) + random.integers(-4, 5, 600)
+    small, large = (split_features(feature_table(fact_frame(spark, series(counts + level)))) for level in (0, 10**7))
+    train, test = (side.toPandas().assign(one=1) for side in (small.train, small.test))
+    weights = np.linalg.lstsq(train[["one", *FEATURES]], train.pickups)[0]
+    expected = rmse(test[["one", *FEATURES]] @ weights - test.pickups)
+
+    assert forecast_errors(linear_forecasts(large)).first().rmse == pytest.approx(expected, rel=1e-6)
+    assert errors_by_origin(large.rows, (0.3, 0.8)).where("split_q = 0.8").first().rmse == pytest.approx(expected, rel=1e-6)
+    assert forecast_errors(poisson_forecasts(large)).first().rmse == pytest.approx(expected, rel=1e-3)
+
+
 def test_poisson_forecasts_are_those_of_maximum_likelihood(spark, data_dir):
     def design(rows):
         return np.column_stack([np.ones(len(rows)), rows[["hour", "dow", "is_weekend"]], np.log(rows[list(HISTORY)])])
@@ -198,7 +211,11 @@ def test_the_full_run_compares_both_models_for_every_known_zone(spark, awkward_d
     comparison = backtests.full_forecast_run(spark, awkward_dir)
     expected = [row[:5] for row in sql_rows(LINEAR_BACKTEST, awkward_dir) if row[1] is not None]
     assert_same_rows(rows_of(comparison.drop("y_pred_rf")), expected)
-    assert rows_of(comparison, "y_pred_rf")[0] >= (1.0,)
+    forecasts = comparison.withColumnsRenamed({"y_true": "y", "y_pred_rf": "y_hat"}).toPandas()
+    for train, test in sides_by_month(awkward_dir).values():
+        matched = beside_test_rows(forecasts, test.dropna(subset="zone_id"))
+        assert matched.y_hat.between(train.pickups.min(), train.pickups.max()).all()
+        assert rmse(matched.y - matched.y_hat) < rmse(matched.y - train.pickups.mean())
 
 
 def test_tuning_validates_between_the_cuts_and_marks_the_lowest_error(spark, awkward_dir):
