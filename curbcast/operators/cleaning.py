@@ -2,41 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.months import in_labelled_month
-from curbcast.operators.layouts import pickup_time_and_zone
-from curbcast.runtime import broadcast_if_small
+from curbcast.operators.layouts import pickup_events, pickup_time_and_zone
+from curbcast.runtime import SMALL_TABLE_ROWS, fetch_if_small
 
 CLEAN = "clean"
 REPEAT = "repeat"
 
 _COPIES_PER_CHUNK = 10_000
+_TRIPS_PER_SALT = 100_000
 
 
-def judge_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each distinct trip with its number of ``copies`` and the first ``verdict`` that applies to it.
+def trips_per_zone(trips: DataFrame) -> DataFrame:
+    """The ``row_count`` of each month and zone, from two columns."""
+    return pickup_events(trips).groupBy("month", "zone_id").agg(F.count("*").alias("row_count"))
 
-    The zone lookup grows with the data, and joining trips to it would send a hot zone to one task. Trips
-    are instead joined to the few zones that the lookup lacks.
+
+def judge_trips(
+    trips: DataFrame, zones: DataFrame, per_zone: DataFrame | None = None, max_broadcast: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """Each distinct trip with the first ``verdict`` that applies to it and its number of ``copies``.
+
+    A clean trip has one copy; any further ones follow in a second row, as repeats. Pass ``trips_per_zone`` as
+    ``per_zone`` if it is at hand, and the trips are read only once.
     """
     time, zone = pickup_time_and_zone(trips)
-    seen = trips.select(zone.alias("unlisted_zone")).dropna().distinct()
-    unlisted = seen.join(zones, F.col("unlisted_zone") == zones["location_id"], "anti")
     verdict = (
         F.when(time.isNull(), "no_time")
         .when(zone.isNull(), "no_zone")
         .when(F.col("unlisted_zone").isNotNull(), "unknown_zone")
         .when(~in_labelled_month(F.col("month"), time), "outside_month")
-        .otherwise(CLEAN)
-    )
-    return (
-        trips.groupBy(*trips.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(broadcast_if_small(unlisted), zone == F.col("unlisted_zone"), "left")
-        .select(*trips.columns, "copies", verdict.alias("verdict"))
     )
+    distinct = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    flagged = _with_unlisted_zone(distinct, zones, trips_per_zone(trips) if per_zone is None else per_zone, max_broadcast)
+
+    def share(name: Column | str, copies: Column | int) -> Column:
+        return F.struct(F.lit(name).alias("verdict"), F.lit(copies).cast("long").alias("copies"))
+
+    fault, copies = F.col("fault"), F.col("copies")
+    passed = F.array(share(CLEAN, 1), share(REPEAT, copies - 1))
+    shares = F.when(fault.isNull(), passed).otherwise(F.array(share(fault, copies)))
+    return flagged.withColumn("fault", verdict).select(*trips.columns, F.inline(shares)).where(copies > 0)
+
+
+def _with_unlisted_zone(trips: DataFrame, zones: DataFrame, per_zone: DataFrame, max_broadcast: int) -> DataFrame:
+    """Add ``unlisted_zone``: the trip's zone if the lookup lacks it.
+
+    The lookup grows with the data, so trips are joined to the zones that it lacks, which are usually few enough to
+    broadcast. If they are not, the join is salted with a hash of the whole trip, so that no zone is hot, and each
+    unlisted zone is repeated for the salts that its trips have.
+    """
+    _, zone = pickup_time_and_zone(trips)
+    seen = per_zone.select(F.col("zone_id").alias("unlisted_zone")).dropna().distinct()
+    unlisted = fetch_if_small(seen.join(zones, F.col("unlisted_zone") == zones["location_id"], "anti"), max_broadcast)
+    if unlisted.isLocal():
+        return trips.join(F.broadcast(unlisted), zone == F.col("unlisted_zone"), "left")
+
+    hottest = per_zone.groupBy("zone_id").agg(F.sum("row_count").alias("trips")).agg(F.max("trips")).head()[0]
+    salts = max(hottest // _TRIPS_PER_SALT, trips.sparkSession.sparkContext.defaultParallelism)
+    salt = F.pmod(F.xxhash64(*trips.columns), F.lit(salts))
+    used_salts = trips.select(zone.alias("unlisted_zone"), salt.alias("salt")).distinct()
+    salted = used_salts.join(unlisted, "unlisted_zone", "semi")
+    return trips.join(salted, (zone == F.col("unlisted_zone")) & (salt == F.col("salt")), "left")
 
 
 def clean_trips(judged: DataFrame) -> DataFrame:
@@ -47,23 +77,18 @@ def clean_trips(judged: DataFrame) -> DataFrame:
 def quarantined_trips(judged: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
     """Every other row with its verdict: all copies of a faulty trip, and the further copies of a clean one.
 
-    Copies are restored in chunks that are spread over the cluster first, in case one row was sent endlessly.
+    Copies are restored where they are read. Only a row that was sent endlessly is spread over the cluster first.
     """
-    passed, copies = F.col("verdict") == CLEAN, F.col("copies")
-    rejected = judged.withColumns(
-        {"copies": copies - passed.cast("long"), "verdict": F.when(passed, REPEAT).otherwise(F.col("verdict"))}
-    ).where(copies > 0)
-    chunks = rejected.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_size))))
-    last_copy = F.least(F.col("first_copy") + chunk_size - 1, copies)
-    return (
-        chunks.repartition(*chunks.columns)
-        .withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
-        .drop("copies", "first_copy", "copy")
-    )
+    rejected, copies = judged.where(F.col("verdict") != CLEAN), F.col("copies")
+    floods = rejected.where(copies > chunk_size)
+    chunks = floods.withColumn("restored", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk_size))))
+    spread = chunks.repartition(*chunks.columns).withColumn("copies", F.least(copies - F.col("restored"), F.lit(chunk_size)))
+    bounded = rejected.where(copies <= chunk_size).unionByName(spread.drop("restored"))
+    return bounded.withColumn("copies", F.explode(F.sequence(F.lit(1), copies))).drop("copies")
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:
-    """Rows and distinct zones per month and verdict, from rows of ``month, zone_id, verdict``."""
+    """Rows and distinct zones per month and verdict, from rows of ``month, zone_id, verdict, copies``."""
     return verdicts.groupBy("month", "verdict").agg(
-        F.count("*").alias("row_count"), F.count_distinct("zone_id").alias("zone_count")
+        F.sum("copies").alias("row_count"), F.count_distinct("zone_id").alias("zone_count")
     )

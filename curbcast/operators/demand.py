@@ -63,8 +63,8 @@ def placed_hours(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("zone_id").isNotNull() & (placed_pickups >= 0))
 
 
-def fill_empty_hours(fact: DataFrame) -> DataFrame:
-    """Give each series of ``placed_hours`` a row for every clock hour of its month, with 0 where none was.
+def fill_empty_hours(fact: DataFrame, counts: Sequence[str] = ("pickups",)) -> DataFrame:
+    """Give each series of ``placed_hours`` a row for every clock hour of its month, with ``counts`` of 0 in new ones.
 
     Every observed hour brings along the empty hours up to the next one, and the first also those before
     it, so no calendar has to be joined and the series stay where they are.
@@ -80,7 +80,7 @@ def fill_empty_hours(fact: DataFrame) -> DataFrame:
         .select(
             *SERIES_KEY,
             add_hours(time, F.col("step")).alias("ts_hour"),
-            F.when(F.col("step") == 0, F.col("pickups")).otherwise(0).alias("pickups"),
+            *(F.when(F.col("step") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
         )
     )
 

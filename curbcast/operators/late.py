@@ -1,7 +1,6 @@
 """Late trip reports and what they change.
 
-A fact row that has taken in reports remembers how many, in ``late_pickups``. A merge swaps that number for
-the total of all known reports instead of adding to it, which makes merging twice harmless.
+A fact row that has taken in reports remembers how many, in ``late_pickups``, and when the last of them arrived.
 """
 
 from __future__ import annotations
@@ -12,38 +11,38 @@ from pyspark.sql import functions as F
 from curbcast.errors import require_columns
 from curbcast.operators.demand import FACT_KEY, with_pickup_hour
 from curbcast.operators.features import HISTORY
-from curbcast.operators.layouts import pickup_columns, pickup_events
+from curbcast.operators.keys import SeriesKey
+from curbcast.operators.layouts import pickup_columns
 from curbcast.operators.relational import join_null_safe, union_all
 
+_IDENTITY = ("report_id", "month", "received_at")
+
 
 def distinct_reports(deliveries: DataFrame) -> DataFrame:
     """One trip per ``report_id``, with only the columns that count. A resent report repeats its whole row."""
-    identity = ("report_id", "month", "received_at")
-    require_columns(deliveries.columns, identity, "the table of late trips")
-    return deliveries.select(*identity, *pickup_columns(deliveries)).distinct()
+    require_columns(deliveries.columns, _IDENTITY, "the table of late trips")
+    return deliveries.select(*_IDENTITY, *pickup_columns(deliveries)).distinct()
 
 
-def report_hours(deliveries: DataFrame) -> DataFrame:
-    """Each report once, with the fact key that it counts toward."""
-    return with_pickup_hour(pickup_events(distinct_reports(deliveries), keep=["report_id", "received_at"]))
+def report_hours(deliveries: DataFrame, key: SeriesKey = SeriesKey()) -> DataFrame:
+    """Each report once, with the month, zone and hour that it counts toward."""
+    require_columns(deliveries.columns, _IDENTITY, "the table of late trips")
+    return with_pickup_hour(key.events(deliveries, keep=["report_id", "received_at"])).distinct()
 
 
-def merge_reports(fact: DataFrame, reports: DataFrame) -> DataFrame:
-    """The fact with exactly these ``report_hours`` counted in, and per key their number and latest arrival."""
-    counted_before = F.zeroifnull("late_pickups") if "late_pickups" in fact.columns else F.lit(0)
-    on_time = fact.select(*FACT_KEY, (F.col("pickups") - counted_before).alias("pickups"))
-    late = reports.select(*FACT_KEY, F.lit(1).alias("pickups"), "report_id", "received_at")
-    return (
-        union_all([on_time, late])
-        .groupBy(*FACT_KEY)
-        .agg(
-            F.sum("pickups").alias("pickups"),
-            F.count("report_id").alias("late_pickups"),
-            F.max("received_at").alias("last_received"),
-        )
+def late_counts(reports: DataFrame) -> DataFrame:
+    """The fact rows that some ``report_hours`` make up on their own."""
+    return reports.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("pickups"), F.count("*").alias("late_pickups"), F.max("received_at").alias("last_received")
     )
 
 
+def add_counts(fact: DataFrame, late: DataFrame) -> DataFrame:
+    """Fact rows with ``late_counts`` added to them, or beside them where their keys are new."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("pickups", "late_pickups"))
+    return union_all([fact, late]).groupBy(*FACT_KEY).agg(*sums, F.max("last_received").alias("last_received"))
+
+
 def with_late_counts(fact: DataFrame) -> DataFrame:
     """A stored fact with ``late_pickups`` and ``last_received`` also where no report was ever merged."""
     if "late_pickups" not in fact.columns:

@@ -31,17 +31,23 @@ def _first_present(trips: DataFrame, candidates: Sequence[str]) -> str | None:
     return next((name for name in candidates if name in trips.columns), None)
 
 
-def pickup_columns(trips: DataFrame) -> tuple[str, str]:
+def key_columns(columns: Sequence[str]) -> dict[str, Sequence[str]]:
+    """Those of some columns that would serve as pickup time and zone, each with all names accepted for its role."""
+    present = {names: [name for name in names if name in columns] for names in (TIME_COLUMNS, ZONE_COLUMNS)}
+    return {found[0]: names for names, found in present.items() if found}
+
+
+def pickup_columns(trips: DataFrame, zone_columns: Sequence[str] = ZONE_COLUMNS) -> tuple[str, str]:
     """The names of a layout's time and zone columns, matched case-sensitively.
 
     One column is chosen for the whole layout: a null in it is never filled from a less trusted one.
     """
-    time, zone = _first_present(trips, TIME_COLUMNS), _first_present(trips, ZONE_COLUMNS)
+    time, zone = _first_present(trips, TIME_COLUMNS), _first_present(trips, zone_columns)
     if time and zone:
         return time, zone
     raise MissingColumnError(
         f"trips need a pickup time (one of {', '.join(TIME_COLUMNS)}) and a pickup zone "
-        f"(one of {', '.join(ZONE_COLUMNS)}); these have {', '.join(trips.columns)}"
+        f"(one of {', '.join(zone_columns)}); these have {', '.join(trips.columns)}"
     )
 
 
@@ -52,19 +58,19 @@ def wall_clock(table: DataFrame, name: str) -> Column:
     return F.col(name).cast("timestamp_ntz")
 
 
-def pickup_time_and_zone(trips: DataFrame) -> tuple[Column, Column]:
+def pickup_time_and_zone(trips: DataFrame, zone_columns: Sequence[str] = ZONE_COLUMNS) -> tuple[Column, Column]:
     """The expressions ``pickup_ts`` and ``zone_id`` for a table of trips in any accepted layout."""
+    time_name, zone_name = pickup_columns(trips, zone_columns)
+    time, zone = wall_clock(trips, time_name), F.col(zone_name)
     if RESOLVED_PICKUP in trips.columns:
-        time, zone = F.col(RESOLVED_PICKUP)["pickup_ts"], F.col(RESOLVED_PICKUP)["zone_id"]
-    else:
-        time_name, zone_name = pickup_columns(trips)
-        time, zone = wall_clock(trips, time_name), F.col(zone_name)
+        resolved = F.col(RESOLVED_PICKUP)
+        time, zone = resolved["pickup_ts"], resolved["zone_id"] if zone_columns == ZONE_COLUMNS else zone
     return time.alias("pickup_ts"), zone.alias("zone_id")
 
 
-def pickup_events(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def pickup_events(trips: DataFrame, keep: Sequence[str] = (), zone_columns: Sequence[str] = ZONE_COLUMNS) -> DataFrame:
     """Reduce trips to ``month, pickup_ts, zone_id`` and the columns to ``keep``. Also works on a stream."""
-    return trips.select("month", *pickup_time_and_zone(trips), *keep)
+    return trips.select("month", *pickup_time_and_zone(trips, zone_columns), *keep)
 
 
 def combine_layouts(layouts: Sequence[DataFrame]) -> DataFrame:

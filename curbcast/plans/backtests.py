@@ -1,14 +1,14 @@
 """Backtests that record their results: train on each month's earlier hours, forecast the later ones.
 
 Runs are appended to the result store and earlier runs are kept. To restart a stopped run, pass its
-``run_id`` again: only what it had not stored yet is added.
+``run_id`` again: only the months that it had not finished are trained, and no row is stored twice.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from curbcast.models.evaluation import forecast_errors
 from curbcast.models.linear import fit_linear, linear_forecasts, portable_models
 from curbcast.models.naive import after_cut, naive_errors, naive_forecasts
 from curbcast.models.trees import ForestSettings, fit_forests
-from curbcast.operators.features import uses_rolling
+from curbcast.operators.features import model_rows, uses_rolling
 from curbcast.operators.forecasts import of_model
-from curbcast.operators.splits import DEFAULT_SPLIT, check_split, split_features
-from curbcast.runtime import collect_small, fetch_if_small, in_parallel, materialize
+from curbcast.operators.splits import DEFAULT_SPLIT, Split, check_split, split_features
+from curbcast.runtime import collect_small, fetch_if_small, in_parallel, labels_in, materialize
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthChoice, MonthlyData
 from curbcast.sources.results import COMPARED_MODELS, MODEL_LABELS, ResultStore, Run
@@ -85,6 +85,15 @@ def _record(
     store.append_metrics(run, model, errors.withColumn("used_rolling", F.lit(used_rolling)))
 
 
+def _unfinished(split: Split, store: ResultStore, run: Run, model: str) -> Split:
+    """The split without the months for which an earlier attempt of the run has stored this model's metrics."""
+    if not run.resumed:
+        return split
+    finished = labels_in(_of_run(store.metrics(), run).where(F.col("model") == MODEL_LABELS[model]))
+    is_open = ~F.col("month").isin(*finished)
+    return replace(split, rows=split.rows.where(is_open), cuts=split.cuts.where(is_open))
+
+
 def run_baseline(
     fact: MonthlyData, months: MonthChoice = None, split_q: float = DEFAULT_SPLIT, warm_up: int = 0
 ) -> Baseline:
@@ -126,17 +135,21 @@ def run_backtest(
     models = tuple(dict.fromkeys(models))
     if not models or not set(models) <= set(COMPARED_MODELS):
         raise InvalidSettingError(f"models must be among {', '.join(COMPARED_MODELS)}, not {models}")
-    run = store.open_run(check_split(split_q), run_id)
+    check_split(split_q)
     labels = features.resolve(months)
+    table = features.read(labels)
+    store.require_key_type(model_rows(table).schema["zone_id"].dataType)
+    run = store.open_run(float(split_q), run_id)
     log.info("run %s: backtesting %s on %s", run.run_id, " and ".join(models), ", ".join(labels))
 
-    split = split_features(features.read(labels), split_q)
+    split = split_features(table, split_q, features.is_stored)
     untested = _untested_months(labels, split.cuts)
     importances = None
     if "lr" in models:
-        _record(store, run, "lr", linear_forecasts(split), labels, uses_rolling(split.features))
+        forecasts = linear_forecasts(_unfinished(split, store, run, "lr"))
+        _record(store, run, "lr", forecasts, labels, uses_rolling(split.features))
     if "rf" in models:
-        forests = fit_forests(split, forest)
+        forests = fit_forests(_unfinished(split, store, run, "rf"), forest)
         _record(store, run, "rf", forests.forecasts, labels, uses_rolling(split.features))
         importances = forests.importances
         for row in collect_small(importances):
@@ -151,6 +164,6 @@ def export_linear_models(
 ) -> DataFrame:
     """Fit each month's linear model on its training rows, save it, and return the models as saved."""
     labels = features.resolve(months)
-    split = split_features(features.read(labels), split_q)
+    split = split_features(features.read(labels), split_q, features.is_stored)
     lake.linear_models.replace(portable_models(fit_linear(split.train, split.features), split.features), labels)
     return lake.linear_models.read(labels)

@@ -7,23 +7,22 @@ writing if a named month is missing, and replaces only the months it builds.
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.errors import RowCountError, require_columns
+from curbcast.errors import require_columns
 from curbcast.functions.months import month_label_column
 from curbcast.functions.numbers import sum_if
-from curbcast.operators.cleaning import CLEAN, clean_trips, judge_trips, quarantined_trips, verdict_counts
-from curbcast.operators.demand import by_series, hourly_fact
+from curbcast.operators.demand import by_series
 from curbcast.operators.features import calendar_table, feature_table
-from curbcast.operators.layouts import combine_layouts, pickup_columns, pickup_events
+from curbcast.operators.late import add_counts, late_counts
+from curbcast.operators.point_in_time import DUE_MINUTES, features_as_known
 from curbcast.operators.relational import union_all
-from curbcast.runtime import broadcast_if_small, cached, collect_small, fetch_if_small, in_parallel, local_frame
-from curbcast.sources.layers import Lake, Layer
-from curbcast.sources.monthly import Layout, MonthChoice, MonthlyData
+from curbcast.runtime import broadcast_if_small, collect_small, in_parallel, local_frame
+from curbcast.sources.layers import Lake
+from curbcast.sources.monthly import MonthChoice, MonthlyData
 
 log = logging.getLogger(__name__)
 
@@ -37,22 +36,6 @@ def show_preview(name: str, table: DataFrame) -> None:
     table.show(PREVIEW_ROWS, truncate=False)
 
 
-def _whole_months(raw: MonthlyData, months: Sequence[str]) -> list[Layout]:
-    """The raw months regrouped so that each lies in one table, because a month is written as a whole."""
-    layouts = raw.layouts(months)
-    by_origin = defaultdict(list)
-    for month in months:
-        by_origin[tuple(layout for layout in layouts if month in layout.months)].append(month)
-    return [
-        Layout(
-            " + ".join(layout.name for layout in origin),
-            tuple(held),
-            combine_layouts([layout.rows.where(F.col("month").isin(held)) for layout in origin]),
-        )
-        for origin, held in by_origin.items()
-    ] or layouts
-
-
 def _per_month(data: MonthlyData, months: Sequence[str], **totals: Column) -> list[DataFrame]:
     named = [total.alias(name) for name, total in totals.items()]
     return [layout.rows.groupBy("month").agg(*named) for layout in data.layouts(months)]
@@ -65,19 +48,10 @@ def _add_up(lake: Lake, months: Sequence[str], parts: Sequence[DataFrame], total
     return union_all([zeros, *parts]).groupBy("month").agg(*(F.sum(name).alias(name) for name in totals))
 
 
-def _stored_rows(lake: Lake, layer: Layer, months: Sequence[str]) -> dict[str, int]:
-    """The row count of each of these months that the layer holds."""
-    stored = sorted(set(months) & set(layer.months()))
-    if not stored:
-        return {}
-    counts = _add_up(lake, stored, _per_month(layer, stored, row_count=F.count("*")), ["row_count"])
-    return {row.month: row.row_count for row in collect_small(counts)}
-
-
 def ingest(raw: MonthlyData, lake: Lake, months: MonthChoice = None, preview: bool = True) -> list[str]:
     """Copy raw months to silver with every row and column. Nothing is cleaned."""
     labels = raw.resolve(months)
-    layouts = _whole_months(raw, labels)
+    layouts = raw.whole_months(labels)
     if preview:
         for layout in layouts:
             show_preview(layout.name, layout.rows)
@@ -97,10 +71,10 @@ def load_requests(raw: MonthlyData, lake: Lake, requests: DataFrame) -> DataFram
     answerable = labelled.where(F.col("month").isin(raw.months()))
     first_requests = dict(collect_small(answerable.groupBy("month").agg(F.min("request_id"))))
 
-    sizes = _stored_rows(lake, lake.silver, list(first_requests))
+    sizes = lake.silver.row_counts(list(first_requests))
     lacking = [month for month in first_requests if not sizes.get(month)]
     if lacking:
-        sizes |= _stored_rows(lake, lake.silver, ingest(raw, lake, lacking, preview=False))
+        sizes |= lake.silver.row_counts(ingest(raw, lake, lacking, preview=False))
 
     outcomes = [(month, first if month in lacking else None, sizes[month]) for month, first in first_requests.items()]
     known = local_frame(lake.spark, outcomes, "month string, loaded_by bigint, silver_rows bigint")
@@ -130,35 +104,18 @@ def reconcile(raw: MonthlyData, lake: Lake, months: MonthChoice = None) -> DataF
     return both.withColumn("same", F.col("raw_count") == F.col("silver_count"))
 
 
-def ingest_clean(raw: MonthlyData, zones: DataFrame, lake: Lake, months: MonthChoice = None) -> DataFrame:
-    """Ingest only clean trips, put all others in quarantine with their verdict, and count both as stored.
-
-    Raises ``RowCountError`` unless silver and quarantine add up to the raw rows in every month.
-    """
-    labels = raw.resolve(months)
-    raw_counts = fetch_if_small(_add_up(lake, labels, _per_month(raw, labels, raw_count=F.count("*")), ["raw_count"]))
-    for layout in _whole_months(raw, labels):
-        with cached(judge_trips(layout.rows, zones)) as judged:
-            lake.quarantine.replace(quarantined_trips(judged), layout.months)
-            lake.silver.replace(clean_trips(judged), layout.months)
-
-    stored = [layout.rows.withColumn("verdict", F.lit(CLEAN)) for layout in lake.silver.required_layouts(labels)]
-    stored += [layout.rows for layout in lake.quarantine.layouts(labels)]
-    counts = fetch_if_small(verdict_counts(union_all(pickup_events(rows, keep=["verdict"]) for rows in stored)))
-
-    balance = _add_up(lake, labels, [counts, raw_counts], ["row_count", "raw_count"])
-    unbalanced = [row.month for row in collect_small(balance) if row.row_count != row.raw_count]
-    if unbalanced:
-        raise RowCountError(f"silver and quarantine do not add up to raw in {', '.join(unbalanced)}")
-    return counts
+def write_fact(lake: Lake, counts: DataFrame, months: Sequence[str]) -> None:
+    """Replace months of the fact by counts of their published trips, plus all late reports that the lake has taken in."""
+    positions = {month: lake.late_reports.position(month) for month in months}
+    if (reports := lake.late_reports.entries(after=dict.fromkeys(months, 0))) is not None:
+        counts = add_counts(counts, lake.key.resolve(late_counts(reports)))
+    lake.fact.replace(counts, months, positions)
 
 
 def build_fact(silver: MonthlyData, lake: Lake, months: MonthChoice = None) -> list[str]:
-    """Count trips into the fact layer. ``silver`` is ``lake.silver`` or any other source of trips."""
+    """Count trips, and their late reports, into the fact. ``silver`` is ``lake.silver`` or any other source of trips."""
     labels = silver.resolve(months)
-    lake.fact.replace(hourly_fact(layout.rows for layout in silver.required_layouts(labels)), labels)
-    for month in sorted(set(labels) & set(lake.late_reports.months())):
-        log.warning("%s was counted from silver alone; merge its late reports again to include them", month)
+    write_fact(lake, lake.key.count(layout.rows for layout in silver.required_layouts(labels)), labels)
     return labels
 
 
@@ -172,7 +129,18 @@ def build_gold(lake: Lake, months: MonthChoice = None) -> list[str]:
 def build_gold_lag(lake: Lake, months: MonthChoice = None) -> list[str]:
     """Write the fact with calendar, lag and trailing-mean features to the gold_lag layer."""
     labels = lake.fact.resolve(months)
-    lake.gold_lag.replace(feature_table(by_series(lake.fact.read(labels))), labels)
+    versions = {month: lake.fact.version(month) for month in labels}
+    lake.gold_lag.replace(feature_table(by_series(lake.fact.read(labels))), labels, versions)
+    return labels
+
+
+def build_training_set(
+    feed: MonthlyData, lake: Lake, months: MonthChoice = None, due_minutes: int = DUE_MINUTES
+) -> list[str]:
+    """Write each hour's demand with the features that were known in time, from a log of trips and their arrivals."""
+    labels = feed.resolve(months)
+    known = (features_as_known(layout.rows, due_minutes) for layout in feed.whole_months(labels))
+    lake.training_set.replace(union_all(known), labels)
     return labels
 
 
@@ -184,7 +152,7 @@ def run_etl(raw: MonthlyData, lake: Lake, months: MonthChoice = None) -> list[st
     """
     labels = raw.resolve(months)
     for layout in raw.required_layouts(labels):
-        pickup_columns(layout.rows)
+        lake.key.events(layout.rows)
     stages = (
         (lake.silver, lambda todo: ingest(raw, lake, todo, preview=False)),
         (lake.fact, lambda todo: build_fact(lake.silver, lake, todo)),

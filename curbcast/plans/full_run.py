@@ -33,7 +33,7 @@ def run_everything(
     store: ResultStore,
     months: MonthChoice = None,
     split_q: float = DEFAULT_SPLIT,
-    zone: int | None = None,
+    zone: int | str | None = None,
     forest: ForestSettings = ForestSettings(),
 ) -> FullRun:
     """Build all layers, measure the baseline, backtest both models and report on what the store then holds.
@@ -50,4 +50,4 @@ def run_everything(
         log.info("%s: seasonal-naive RMSE %.2f on %d test rows", row.month, row.rmse, row.test_rows)
 
     backtest = run_backtest(lake.gold_lag, store, months=labels, split_q=split_q, run_id=lake.run_id, forest=forest)
-    return FullRun(baseline, backtest, build_report(store, labels, zone))
+    return FullRun(baseline, backtest, build_report(store, labels, zone, lake.key.name))

@@ -1,7 +1,8 @@
 """Taking in trips that were reported after their month was loaded.
 
-Every report is first entered in a ledger, once. The fact is then brought in line with the ledger, so any of
-these jobs can be repeated, mixed or restarted at any point without counting a report twice.
+Every report is first entered in a ledger, once. Each month of the fact remembers the ledger position up to which it
+has counted, and each month of gold_lag the version of the fact that it was built from. So any of these jobs can be
+repeated, mixed or restarted at any point, and does only the work that is still open.
 """
 
 from __future__ import annotations
@@ -12,50 +13,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.operators.demand import FACT_COLUMNS, FACT_KEY, SERIES_KEY, hourly_fact
+from curbcast.operators.demand import FACT_COLUMNS, FACT_KEY, SERIES_KEY, by_series
 from curbcast.operators.features import feature_table
-from curbcast.operators.late import changed_features, merge_reports, report_hours
+from curbcast.operators.late import add_counts, changed_features, late_counts, report_hours
 from curbcast.operators.relational import join_null_safe, union_all
-from curbcast.runtime import collect_small, labels_in, local_frame, materialize
-from curbcast.sources.layers import Lake, Layer
+from curbcast.plans.etl import write_fact
+from curbcast.runtime import broadcast_if_small, collect_small, labels_in, local_frame, materialize
+from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthChoice, MonthlyData, chosen_labels
 
 log = logging.getLogger(__name__)
 
 
-def _enter_reports(lake: Lake, deliveries: DataFrame) -> tuple[list[str], DataFrame]:
-    """Add new reports to the ledger. Returns the months that the deliveries name, and the whole ledger."""
-    reports = materialize(report_hours(deliveries))
+def _enter_reports(lake: Lake, deliveries: DataFrame) -> list[str]:
+    """Add new reports to the ledger, and return the months that the deliveries name."""
+    reports = materialize(report_hours(deliveries, lake.key))
     months = labels_in(reports)
-    return months, lake.late_reports.add(reports, months)
+    lake.late_reports.add(reports, months)
+    return months
 
 
-def _stored_rows(layer: Layer, months: Sequence[str]) -> list[DataFrame]:
-    return [layout.rows for layout in layer.layouts([month for month in layer.months() if month in months])]
+def _no_counts(lake: Lake, deliveries: DataFrame) -> DataFrame:
+    return lake.key.count([deliveries]).limit(0)
 
 
-def _counted_anew(silver: MonthlyData, months: Sequence[str]) -> list[DataFrame]:
-    held = [month for month in silver.months() if month in months] if months else []
+def _count_anew(silver: MonthlyData, lake: Lake, deliveries: DataFrame, months: Sequence[str]) -> None:
+    held = silver.resolve(sorted(set(months) & {*silver.months(), *silver.interrupted_months()}))
     for month in sorted(set(months) - set(held)):
         log.warning("%s is not in %s, so its fact will hold late reports only", month, silver.name)
-    return [hourly_fact(layout.rows for layout in silver.layouts(held))] if held else []
-
-
-def _write_merged(lake: Lake, counts: Sequence[DataFrame], ledger: DataFrame, months: Sequence[str]) -> None:
-    reports = ledger.where(F.col("month").isin(*months))
-    no_counts = reports.select(*FACT_KEY, F.lit(0).cast("long").alias("pickups")).limit(0)
-    lake.fact.replace(merge_reports(union_all([no_counts, *counts]), reports), months)
+    trips = [layout.rows for layout in silver.layouts(held)]
+    write_fact(lake, lake.key.count(trips) if held else _no_counts(lake, deliveries), months)
 
 
 def merge_into_fact(silver: MonthlyData, lake: Lake, deliveries: DataFrame) -> list[str]:
     """Upsert late reports into the stored fact, and return the months that they belong to.
 
-    Trips are not read again, except for a month whose fact is missing, as after a stop while it was being
-    replaced: that one is counted anew from ``silver``.
+    Only the rows of the reported keys are shuffled and written. Trips are not read again, except for a month whose
+    fact is missing, as after a stop while it was being replaced: that one is counted anew from ``silver``.
     """
-    months, ledger = _enter_reports(lake, deliveries)
-    lacking = sorted(set(months) - set(lake.fact.months()))
-    _write_merged(lake, _stored_rows(lake.fact, months) + _counted_anew(silver, lacking), ledger, months)
+    months, ledger = _enter_reports(lake, deliveries), lake.late_reports
+    stored = set(lake.fact.months())
+    if lacking := sorted(set(months) - stored):
+        _count_anew(silver, lake, deliveries, lacking)
+
+    counted = {month: lake.fact.source_of(month) or 0 for month in ledger.months() if month in stored}
+    if (reports := ledger.entries(after=counted)) is not None:
+        behind = {month: position for month in counted if (position := ledger.position(month)) > counted[month]}
+        arrived = lake.key.resolve(late_counts(reports))
+        keys = broadcast_if_small(arrived.select(*FACT_KEY))
+        touched = join_null_safe(lake.fact.read(list(behind)), keys, FACT_KEY, "semi")
+        lake.fact.upsert(materialize(add_counts(touched, arrived)), FACT_KEY, behind)
     return months
 
 
@@ -65,9 +72,8 @@ def rebuild_fact(silver: MonthlyData, lake: Lake, deliveries: DataFrame, also: M
     ``also`` names further months to rebuild. One that has neither trips nor reports ends up empty.
     """
     before = _fact_sizes(lake)
-    reported, ledger = _enter_reports(lake, deliveries)
-    months = sorted({*reported, *(silver.months() if also is None else chosen_labels(also))})
-    _write_merged(lake, _counted_anew(silver, months), ledger, months)
+    months = sorted({*_enter_reports(lake, deliveries), *(silver.resolve() if also is None else chosen_labels(also))})
+    _count_anew(silver, lake, deliveries, months)
     sizes = [(month, month in months, *before.get(month, (0, 0)), *after) for month, after in _fact_sizes(lake).items()]
     return local_frame(
         lake.spark,
@@ -79,7 +85,7 @@ def rebuild_fact(silver: MonthlyData, lake: Lake, deliveries: DataFrame, also: M
 def _fact_sizes(lake: Lake) -> dict[str, tuple[int, int]]:
     sizes = dict.fromkeys(lake.fact.months(), (0, 0))
     if sizes:
-        counted = lake.fact.read().groupBy("month").agg(F.count("*"), F.sum("pickups"))
+        counted = lake.fact.read(list(sizes)).groupBy("month").agg(F.count("*"), F.sum("pickups"))
         sizes |= {month: (rows, pickups) for month, rows, pickups in collect_small(counted)}
     return sizes
 
@@ -87,17 +93,26 @@ def _fact_sizes(lake: Lake) -> dict[str, tuple[int, int]]:
 def refresh_features(silver: MonthlyData, lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Merge late reports into the fact, apply what that changes to gold_lag, and return the changed rows.
 
-    Only series that have reports are computed again. A month that gold_lag lacks is built whole.
+    Only series that were upserted since gold_lag was built are computed again, and only their changed rows are
+    written. A month that gold_lag lacks, or whose fact has been replaced since, is built whole.
     """
-    months = merge_into_fact(silver, lake, deliveries)
-    fact = lake.fact.read(months)
-    in_gold_lag = F.col("month").isin(*lake.gold_lag.months())
-    touched = fact.where((F.col("late_pickups") > 0) | ~in_gold_lag).select(*SERIES_KEY).distinct()
-
-    fresh = feature_table(join_null_safe(fact.select(*FACT_COLUMNS), touched, SERIES_KEY, "semi"))
-    stored = union_all([fresh.limit(0), *_stored_rows(lake.gold_lag, months)])
-    changes = materialize(changed_features(fresh, join_null_safe(stored, touched, SERIES_KEY, "semi")))
-
-    unchanged = join_null_safe(stored, changes, FACT_KEY, "anti")
-    lake.gold_lag.replace(unchanged.unionByName(changes.drop("change")), months)
+    merge_into_fact(silver, lake, deliveries)
+    fact, features = lake.fact, lake.gold_lag
+    reported = sorted(set(lake.late_reports.months()) & set(fact.months()))
+    stale = {month: version for month in reported if (version := fact.version(month)) != features.source_of(month)}
+    upserts = {month: fact.upserted_since(month, features.source_of(month)) for month in stale}
+    whole = [month for month, rows in upserts.items() if rows is None]
+    in_part = [month for month in stale if month not in whole]
+
+    counts, old = [_no_counts(lake, deliveries), *fact.stored_rows(whole)], features.stored_rows(whole)
+    if in_part:
+        touched = broadcast_if_small(union_all(upserts[month] for month in in_part).select(*SERIES_KEY).distinct())
+        counts.append(join_null_safe(fact.read(in_part), touched, SERIES_KEY, "semi"))
+        old.append(join_null_safe(features.read(in_part), touched, SERIES_KEY, "semi"))
+    fresh = feature_table(by_series(union_all(counts).select(*FACT_COLUMNS)))
+    changes = materialize(changed_features(fresh, union_all([fresh.limit(0), *old])))
+
+    features.upsert(changes.drop("change"), FACT_KEY, {month: stale[month] for month in in_part})
+    if whole:
+        features.replace(fresh, whole, stale)
     return changes

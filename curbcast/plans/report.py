@@ -31,7 +31,7 @@ class Report:
     leaderboard: DataFrame
 
 
-def _require_both_models(predictions: DataFrame, months: list[str] | None, zone: int) -> None:
+def _require_both_models(predictions: DataFrame, months: list[str] | None, zone: int | str) -> None:
     """Every named month must have both models for the zone. If none is named, at least one month must."""
     stored = {tuple(row) for row in collect_small(predictions.select("month", "model").distinct())}
     candidates = sorted({month for month, _ in stored}) if months is None else months
@@ -41,11 +41,14 @@ def _require_both_models(predictions: DataFrame, months: list[str] | None, zone:
         raise MissingForecastError(f"zone {zone} has no stored forecasts of {'; '.join(gaps) or 'either model'}")
 
 
-def build_report(store: ResultStore, months: MonthChoice = None, zone: int | None = None) -> Report:
+def build_report(
+    store: ResultStore, months: MonthChoice = None, zone: int | str | None = None, key_name: str = "zone_id"
+) -> Report:
     """Compare the current forest and linear forecasts, for all months and zones or only the chosen ones.
 
     The errors are those of the whole month, over all zones; where none is stored they are null. A zone that
-    lacks either model is left out, or raises ``MissingForecastError`` if it was asked for by name.
+    lacks either model is left out, or raises ``MissingForecastError`` if it was asked for by name. For series
+    other than zones, ``zone`` is a value of their key, and ``key_name`` what the report calls it.
     """
     predictions = store.predictions(months=months, zone=zone)
     if zone is not None:
@@ -56,10 +59,12 @@ def build_report(store: ResultStore, months: MonthChoice = None, zone: int | Non
     errors = board.groupBy("month").agg(
         *(of_model(MODEL_LABELS[model], F.col("rmse")).alias(f"rmse_{model}") for model in ("rf", "lr"))
     )
-    comparison = compared.join(broadcast_if_small(errors), "month", "left").orderBy(*FACT_KEY)
-    return Report(comparison, value_ranges(compared), board)
+    # Each series already lies in one partition, so ordering its rows needs no shuffle.
+    comparison = compared.join(broadcast_if_small(errors), "month", "left").sortWithinPartitions(*FACT_KEY)
+    renamed = {"zone_id": key_name}
+    return Report(comparison.withColumnsRenamed(renamed), value_ranges(compared).withColumnsRenamed(renamed), board)
 
 
-def read_slices(store: ResultStore, months: MonthChoice = None, zone: int | None = None) -> DataFrame:
+def read_slices(store: ResultStore, months: MonthChoice = None, zone: int | str | None = None) -> DataFrame:
     """Each model's current forecasts as time-ordered series, for all months and zones or the chosen ones."""
     return as_slices(current_forecasts(store.predictions(months=months, zone=zone)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbcast.operators.layouts import column_profile, harmonise
 from curbcast.operators.relational import union_all
 from curbcast.plans import etl
+from curbcast.plans.cleaning import ingest_clean
 from curbcast.queries.inputs import TRIP_TABLES, all_trips, zone_lookup
 from curbcast.sources.dataset import raw_tables, read_table, scratch_lake
 
@@ -46,4 +47,4 @@ def reconcile_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips per month reach a cleaned silver, and how many go to quarantine for each reason."""
     raw = raw_tables(spark, data_dir, "trips")
-    return etl.ingest_clean(raw, zone_lookup(spark, data_dir), scratch_lake(spark))
+    return ingest_clean(raw, zone_lookup(spark, data_dir), scratch_lake(spark))

@@ -52,9 +52,13 @@ FROM model_rows JOIN fitted ON month <> model
 # Live forecasts depend on which trips came too late. This is the result if none did.
 ON_TIME_LIVE_FORECASTS = f"""
 WITH {CLOCK_SERIES},
-span AS (SELECT min(ts_hour) AS first_hour, max(ts_hour) - INTERVAL 1 HOUR AS open_from FROM placed),
+totals AS (SELECT ts_hour, sum(pickups) AS trips FROM placed GROUP BY ts_hour),
+span AS (
+    SELECT min(ts_hour) AS first_hour, max(ts_hour) FILTER (trips >= quorum) - INTERVAL 1 HOUR AS open_from
+    FROM totals, (SELECT greatest(3, 0.05 * sum(trips * trips) / sum(trips)) AS quorum FROM totals)),
 targets AS (
-    SELECT DISTINCT zone_id, ts_hour + to_hours(ahead) AS target FROM placed, range(1, 169) AS r(ahead)),
+    SELECT zone_id, unnest(generate_series(min(ts_hour) + INTERVAL 1 HOUR, open_from, INTERVAL 1 HOUR)) AS target
+    FROM placed, span GROUP BY zone_id, open_from),
 looked_up AS (
     SELECT targets.zone_id, target, back, coalesce(pickups, 0) AS pickups
     FROM targets CROSS JOIN span CROSS JOIN (VALUES (1), (24), (168)) AS b(back)

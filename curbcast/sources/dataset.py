@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.operators.keys import SeriesKey
 from curbcast.runtime import scratch_folder
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import LabelledTables
@@ -25,11 +26,11 @@ def raw_tables(spark: SparkSession, data_dir: str, *names: str) -> LabelledTable
     return LabelledTables({name: read_table(spark, data_dir, name) for name in names})
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
+def scratch_lake(spark: SparkSession, key: SeriesKey = SeriesKey()) -> Lake:
     """An empty lake in the shared folder."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+    return Lake(spark, scratch_folder(spark, "lake"), key=key)
 
 
-def scratch_store(spark: SparkSession) -> ResultStore:
+def scratch_store(spark: SparkSession, key_type: str | None = None) -> ResultStore:
     """An empty result store in the shared folder."""
-    return ResultStore(spark, scratch_folder(spark, "results"))
+    return ResultStore(spark, scratch_folder(spark, "results"), key_type=key_type)

@@ -1,30 +1,40 @@
-"""The lake: plain Parquet layers with one ``month=<label>`` folder per month.
+"""The lake: Parquet layers with one ``month=<label>`` folder per month.
 
 A month counts only once its folder holds a ``_COMPLETE`` file, which is added after Spark has committed the
-data. So a job that stops leaves either the old month or no month, never part of one.
+data. So a job that stops leaves either the old month or an interrupted one, which is never read and never passed over.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.functions.months import stored_label
-from curbcast.runtime import local_frame
+from curbcast.operators.keys import SeriesKey
+from curbcast.operators.relational import join_null_safe, union_all
+from curbcast.runtime import collect_small, in_parallel, local_frame
 from curbcast.sources.files import Folder, month_folder
 from curbcast.sources.ledger import Ledger
-from curbcast.sources.monthly import Layout, MonthlyData
+from curbcast.sources.monthly import Layout, MonthChoice, MonthlyData
+from curbcast.sources.tables import UpsertTable
 
 _MARKER = "_COMPLETE"
+_UPSERTS = "_upserts"
+_UPSERT_LAYOUT = f"{_UPSERTS}/_LAYOUT"
 
 
 class Layer(MonthlyData):
-    """One table of the lake. Each month is replaced as a whole and remembers its own schema."""
+    """One table of the lake. Each month remembers its own schema, and a *source* that says what it was made from.
+
+    A month is replaced as a whole, as plain Parquet, or takes upserts. Those lie beside its files until the month is
+    replaced or compacted, and only ``read`` applies them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, run_id: str | None = None):
         self.spark = spark
@@ -37,6 +47,9 @@ class Layer(MonthlyData):
     def months(self) -> list[str]:
         return [month for month in self.folder.months() if self.folder.has(f"{month_folder(month)}/{_MARKER}")]
 
+    def interrupted_months(self) -> list[str]:
+        return sorted(set(self.folder.months()) - set(self.months()))
+
     def layouts(self, months: Sequence[str]) -> list[Layout]:
         if not months and self._last_schema is not None:
             return [Layout(self.name, (), local_frame(self.spark, [], self._last_schema))]
@@ -45,7 +58,20 @@ class Layer(MonthlyData):
             by_schema[self._marker(month)["schema"]].append(month)
         return [Layout(self.name, tuple(held), self._scan(held, schema)) for schema, held in by_schema.items()]
 
-    def replace(self, rows: DataFrame, months: Sequence[str]) -> None:
+    def stored_rows(self, months: Sequence[str]) -> list[DataFrame]:
+        """The rows of those of ``months`` that the layer holds, one table per schema."""
+        held = sorted(set(months) & set(self.months()))
+        return [layout.rows for layout in self.layouts(held)] if held else []
+
+    def row_counts(self, months: Sequence[str]) -> dict[str, int]:
+        """The number of rows in each of ``months`` that the layer holds."""
+        counts = dict.fromkeys(sorted(set(months) & set(self.months())), 0)
+        if counts:
+            labels = union_all(rows.select("month") for rows in self.stored_rows(months))
+            counts |= dict(collect_small(labels.groupBy("month").count()))
+        return counts
+
+    def replace(self, rows: DataFrame, months: Sequence[str], sources: Mapping[str, object] | None = None) -> None:
         """Make ``rows`` the content of ``months``, in one pass, without touching any other month.
 
         A named month without rows ends up empty. ``rows`` may be computed from the months being replaced,
@@ -53,19 +79,63 @@ class Layer(MonthlyData):
         month is written by as many tasks as hold its rows.
         """
         schema = self._last_schema = rows.schema.toNullable()
-        marker = json.dumps({"schema": schema.json(), "run_id": self._run_id})
+        marker = {"schema": schema.json(), "run_id": self._run_id, "write": uuid.uuid4().hex}
         folders = [self.folder / month_folder(month) for month in months]
         old_files = [folder.any_data_file() for folder in folders]
 
         writer = rows.where(F.col("month").isin(*months)).write.partitionBy("month")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
-        for folder, old_file in zip(folders, old_files, strict=True):
+        for month, folder, old_file in zip(months, folders, old_files, strict=True):
             # Spark leaves a month without rows alone, and never gives a new file the name of an old one.
             got_no_rows = folder.has(old_file) if old_file else folder.any_data_file() is None
             if got_no_rows:
                 local_frame(self.spark, [], schema).drop("month").write.mode("overwrite").parquet(folder.path)
-            folder.create_text(_MARKER, marker)
+            folder.create_text(_MARKER, json.dumps(marker | {"source": (sources or {}).get(month)}))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], sources: Mapping[str, object]) -> None:
+        """Insert or replace ``rows`` in the stored months that ``sources`` names, leaving all existing files alone.
+
+        Each month takes its rows and its new source in one step. ``rows`` is read once per month.
+        """
+
+        def upsert_month(month: str) -> None:
+            folder = self.folder / month_folder(month)
+            if not folder.has(_UPSERT_LAYOUT):
+                (folder / _UPSERTS).create()
+                folder.create_text(_UPSERT_LAYOUT, json.dumps({"schema": rows.schema.jsonValue(), "keys": keys}))
+            table = self._upserts(month)
+            table.write(rows.where(F.col("month") == month), table.batch_count(), json.dumps(sources[month]))
+
+        in_parallel(self.spark, upsert_month, self.resolve(list(sources)))
+
+    def compact(self, months: MonthChoice = None) -> list[str]:
+        """Write the months that have upserts as plain Parquet again, for readers other than this library."""
+        upserted = [month for month in self.resolve(months) if self._upserts(month)]
+        if upserted:
+            self.replace(self.read(upserted), upserted, {month: self.source_of(month) for month in upserted})
+        return upserted
+
+    def source_of(self, month: str) -> object:
+        """The source that came with a month's last write; None if there was none, or the month is not stored."""
+        if not self.folder.has(f"{month_folder(month)}/{_MARKER}"):
+            return None
+        upserts = self._upserts(month)
+        count = upserts.batch_count() if upserts else 0
+        return json.loads(upserts.note_of(count - 1)) if count else self._marker(month).get("source")
+
+    def version(self, month: str) -> str:
+        """A name for the content of a stored month, which changes with every write to it."""
+        upserts = self._upserts(month)
+        return f"{self._marker(month).get('write')}+{upserts.batch_count() if upserts else 0}"
+
+    def upserted_since(self, month: str, version: str | None) -> DataFrame | None:
+        """At least the rows that upserts brought since an earlier ``version``; None if more than upserts happened."""
+        write, _, seen = (version or "").partition("+")
+        upserts = self._upserts(month)
+        if upserts is None or write != self._marker(month).get("write"):
+            return None
+        return upserts.rows_of(range(int(seen), upserts.batch_count()))
 
     def unfinished(self, months: Sequence[str]) -> list[str]:
         """Those of ``months`` that the current run has yet to write: all of them, unless it has an id."""
@@ -77,30 +147,44 @@ class Layer(MonthlyData):
     def _marker(self, month: str) -> dict:
         return json.loads(self.folder.read_text(f"{month_folder(month)}/{_MARKER}"))
 
+    def _upserts(self, month: str) -> UpsertTable | None:
+        if not self.folder.has(layout_file := f"{month_folder(month)}/{_UPSERT_LAYOUT}"):
+            return None
+        layout = json.loads(self.folder.read_text(layout_file))
+        folder = self.folder / f"{month_folder(month)}/{_UPSERTS}"
+        return UpsertTable(folder, StructType.fromJson(layout["schema"]), layout["keys"])
+
     def _scan(self, months: Sequence[str], schema_json: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
         paths = [f"{self.folder.path}/{month_folder(month)}" for month in months]
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         if "" in months:
             rows = rows.withColumn("month", stored_label(F.col("month")))
-        return rows.to(schema)
+        rows = rows.to(schema)
+        if tables := [table for table in map(self._upserts, months) if table]:
+            newer = union_all(table.read() for table in tables)
+            rows = union_all([join_null_safe(rows, newer, tables[0].keys, "anti"), newer])
+        return rows
 
 
 class Lake:
     """The layers under one root folder.
 
     Give the same ``run_id`` to every attempt of a scheduled run, and a retry skips what is already done.
+    The ``key`` says what the fact and the layers after it count by; keep it for the life of the lake.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None, key: SeriesKey = SeriesKey()):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.run_id = run_id
+        self.key = key
         self.silver = self._layer("silver")
         self.quarantine = self._layer("quarantine")
         self.fact = self._layer("fact")
         self.gold = self._layer("gold")
         self.gold_lag = self._layer("gold_lag")
+        self.training_set = self._layer("training_set")
         self.linear_models = self._layer("linear_models")
         self.late_reports = Ledger(spark, f"{self.root}/late_reports", key="report_id")
 

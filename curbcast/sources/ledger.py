@@ -1,19 +1,27 @@
-"""An append-only table that holds each id once."""
+"""An append-only table that holds each id once, and can tell what was added since a reader last looked."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.functions.months import stored_label
-from curbcast.sources.files import Folder, append_by_month
+from curbcast.runtime import broadcast_if_small
+from curbcast.sources.files import WRITE_ID, Folder, append_by_month, month_folder
+
+_SCHEMA_FILE = "_SCHEMA"
 
 
 class Ledger:
-    """Rows by month, each ``key`` once. Whatever a stopped write left out is added by the next."""
+    """Rows by month, each ``key`` once. Whatever a stopped write left out is added by the next.
+
+    A month's *position* is the number of writes that have added to it. One job at a time may write.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self._folder = Folder(spark, path)
@@ -23,15 +31,33 @@ class Ledger:
         """The months that have entries."""
         return self._folder.months()
 
-    def add(self, rows: DataFrame, months: Sequence[str]) -> DataFrame:
-        """Append those of the distinct ``rows`` of ``months`` whose key is new, and return the whole ledger."""
-        new_rows = rows
-        if self._folder.exists():
-            known = self._read(rows.schema).where(F.col("month").isin(*months))
-            new_rows = rows.join(known, self._key, "anti")
-        append_by_month(new_rows, "parquet", path=self._folder.path)
-        return self._read(rows.schema)
-
-    def _read(self, schema: StructType) -> DataFrame:
-        rows = self._folder.spark.read.schema(schema).parquet(self._folder.path)
+    def position(self, month: str) -> int:
+        """Where the entries of a month end; 0 if it has none."""
+        return len(self._writes(month))
+
+    def add(self, rows: DataFrame, months: Sequence[str]) -> None:
+        """Append those of the distinct ``rows`` of ``months`` whose key is new. Few rows shuffle no older entry."""
+        if not self._folder.has(_SCHEMA_FILE):
+            self._folder.create_text(_SCHEMA_FILE, rows.schema.toNullable().json())
+        if (known := self.entries(dict.fromkeys(months, 0))) is not None:
+            resent = known.join(broadcast_if_small(rows.select(self._key)), self._key, "semi")
+            rows = rows.join(resent, self._key, "anti")
+        # Write ids sort in the order of writing.
+        write_id = f"x{sum(map(self.position, self.months())):012}{uuid.uuid4().hex}"
+        append_by_month(rows.to(self._schema()), "parquet", write_id, path=self._folder.path)
+
+    def entries(self, after: Mapping[str, int]) -> DataFrame | None:
+        """The rows that were added to each month after the given position, or None if there are none."""
+        root, spark = self._folder.path, self._folder.spark
+        paths = [f"{root}/{month_folder(month)}/{name}" for month in after for name in self._writes(month)[after[month] :]]
+        if not paths:
+            return None
+        schema = self._schema()
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*paths)
         return rows.select(schema.names).withColumn("month", stored_label(F.col("month")))
+
+    def _writes(self, month: str) -> list[str]:
+        return [name for name in (self._folder / month_folder(month)).names() if name.startswith(WRITE_ID)]
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))

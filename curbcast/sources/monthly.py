@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.errors import MissingMonthError, require_columns
 from curbcast.functions.months import month_label
+from curbcast.operators.layouts import combine_layouts
 from curbcast.operators.relational import union_all
 from curbcast.runtime import collect_small
 from curbcast.sources.files import Folder
@@ -48,6 +49,8 @@ class MonthlyData(ABC):
     """Rows with a ``month`` label, whose other columns may differ from month to month."""
 
     name: str
+    # Whether reading it again is only a scan, and computes nothing.
+    is_stored = True
 
     @abstractmethod
     def months(self) -> list[str]:
@@ -57,15 +60,27 @@ class MonthlyData(ABC):
     def layouts(self, months: Sequence[str]) -> list[Layout]:
         """The rows under these labels, each read with its own schema."""
 
+    def months_among(self, labels: Sequence[str]) -> list[str]:
+        """Those of some labels that can be read. This may be cheaper than finding all."""
+        return [month for month in self.months() if month in labels]
+
+    def interrupted_months(self) -> list[str]:
+        """The labels that a stopped job left unreadable."""
+        return []
+
     def resolve(self, choice: MonthChoice = None) -> list[str]:
-        """The labels of the chosen months. Raises ``MissingMonthError`` if a named one is not here."""
-        available = self.months()
+        """The labels of the chosen months.
+
+        Raises ``MissingMonthError`` if a named one is not here, or if all are chosen and one was left unfinished.
+        """
+        if choice is None:
+            if interrupted := self.interrupted_months():
+                raise MissingMonthError(f"{self.name} was left unfinished in {', '.join(interrupted)}; build it again")
+            return self.months()
+        available = self.months_among([*typed_months(choice), *chosen_labels(choice)])
         labels = chosen_labels(choice, available)
-        if labels is None:
-            return available
-        missing = [label for label in labels if label not in available]
-        if missing:
-            held = ", ".join(available) or "none"
+        if missing := [label for label in labels if label not in available]:
+            held = ", ".join(self.months()) or "none"
             raise MissingMonthError(f"{self.name} has no month {', '.join(missing)}; it has {held}")
         return labels
 
@@ -76,6 +91,21 @@ class MonthlyData(ABC):
             raise MissingMonthError(f"{self.name} has no month to read")
         return layouts
 
+    def whole_months(self, months: Sequence[str]) -> list[Layout]:
+        """``required_layouts`` regrouped so that each month lies in one table, because a month is written as a whole."""
+        layouts = self.required_layouts(months)
+        by_origin = defaultdict(list)
+        for month in months:
+            by_origin[tuple(layout for layout in layouts if month in layout.months)].append(month)
+        return [
+            Layout(
+                " + ".join(layout.name for layout in origin),
+                tuple(held),
+                combine_layouts([layout.rows.where(F.col("month").isin(held)) for layout in origin]),
+            )
+            for origin, held in by_origin.items()
+        ] or layouts
+
     def read(self, months: MonthChoice = None) -> DataFrame:
         """The chosen months as one table. A column that only some months have is null in the others."""
         return union_all(layout.rows for layout in self.required_layouts(self.resolve(months)))
@@ -89,30 +119,45 @@ class LabelledTables(MonthlyData):
             require_columns(table.columns, ["month"], name)
         self.name = " + ".join(tables)
         self.tables = dict(tables)
-
-    @cached_property
-    def _labels(self) -> set[tuple[str, str]]:
-        tagged = union_all(table.select(F.lit(name).alias("name"), "month") for name, table in self.tables.items())
-        labels = {tuple(row) for row in collect_small(tagged.distinct())}
-        for name, month in labels:
-            if month is None:
-                raise MissingMonthError(f"{name} has rows without a month label")
-        return labels
+        # The tables that hold each label that has been looked for, and whether all labels have been.
+        self._holders: dict[str, set[str]] = {}
+        self._knows_all = False
 
     def months(self) -> list[str]:
-        return sorted({month for _, month in self._labels})
+        if not self._knows_all:
+            self._look_for(None)
+            self._knows_all = True
+        return sorted(month for month, holders in self._holders.items() if holders)
+
+    def months_among(self, labels: Sequence[str]) -> list[str]:
+        if not self._knows_all and (unknown := sorted(set(labels) - self._holders.keys())):
+            self._look_for(unknown)
+        return sorted({label for label in labels if self._holders.get(label)})
 
     def layouts(self, months: Sequence[str]) -> list[Layout]:
-        found = []
+        present, found = self.months_among(months), []
         for name, table in self.tables.items():
-            held = tuple(month for month in months if (name, month) in self._labels)
+            held = tuple(month for month in present if name in self._holders[month])
             found.append(Layout(name, held, table.where(F.col("month").isin(*held))))
         return [layout for layout in found if layout.months] or found
 
+    def _look_for(self, labels: Sequence[str] | None) -> None:
+        tagged = union_all(table.select(F.lit(name).alias("name"), "month") for name, table in self.tables.items())
+        if labels is not None:
+            tagged = tagged.where(F.col("month").isin(*labels) | F.col("month").isNull())
+        holders = {label: set() for label in labels or ()}
+        for name, month in collect_small(tagged.distinct()):
+            if month is None:
+                raise MissingMonthError(f"{name} has rows without a month label")
+            holders.setdefault(month, set()).add(name)
+        self._holders |= holders
+
 
 class DerivedMonths(MonthlyData):
     """Another source's months, transformed as they are read: for example trips seen as features, unstored."""
 
+    is_stored = False
+
     def __init__(self, source: MonthlyData, transform: Callable[[list[DataFrame]], DataFrame]):
         self.name = source.name
         self._source = source
@@ -121,6 +166,12 @@ class DerivedMonths(MonthlyData):
     def months(self) -> list[str]:
         return self._source.months()
 
+    def months_among(self, labels: Sequence[str]) -> list[str]:
+        return self._source.months_among(labels)
+
+    def interrupted_months(self) -> list[str]:
+        return self._source.interrupted_months()
+
     def layouts(self, months: Sequence[str]) -> list[Layout]:
         rows = self._transform([layout.rows for layout in self._source.required_layouts(months)])
         return [Layout(self.name, tuple(months), rows)]

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from curbcast.errors import InvalidSettingError, MissingForecastError, require_columns
 from curbcast.functions.months import stored_label, stored_under
@@ -47,6 +47,9 @@ class ResultStore:
 
     By default the tables are folders ``<location>/<table>.<format>``, partitioned by month. For a database
     connector, give no location and name the option that selects a table, such as ``collection``.
+
+    A store holds series keys of one ``key_type``. Unless that is given, it is the type of the stored predictions,
+    or of the first that are appended. Integers of any size are held as ``bigint``, the default for CSV.
     """
 
     def __init__(
@@ -56,6 +59,7 @@ class ResultStore:
         data_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         table_option: str | None = None,
+        key_type: str | None = None,
     ):
         if (location is None) == (table_option is None):
             raise InvalidSettingError("a result store needs either a location or a table option")
@@ -64,10 +68,24 @@ class ResultStore:
         self._format = data_format
         self._options = dict(options or {})
         self._table_option = table_option
-        self._checked_tables: set[str] = set()
+        self._key_type = key_type and _held_as(DataType.fromDDL(key_type))
+        self._stored_schemas: dict[str, StructType] = {}
+
+    @property
+    def key_type(self) -> str:
+        """The type of ``zone_id`` in this store."""
+        return self._key_type or self._stored_key_type() or "bigint"
+
+    def require_key_type(self, data_type: DataType) -> None:
+        """Raise ``InvalidSettingError`` unless series keys of this type can be stored here as they are."""
+        offered = _held_as(data_type)
+        for held in (self._key_type, self._stored_key_type()):
+            if held not in (None, offered):
+                raise InvalidSettingError(f"the result store holds {held} keys, not {data_type.simpleString()}")
+        self._key_type = offered
 
     def predictions(
-        self, models: Sequence[str] = COMPARED_MODELS, months: MonthChoice = None, zone: int | None = None
+        self, models: Sequence[str] = COMPARED_MODELS, months: MonthChoice = None, zone: int | str | None = None
     ) -> DataFrame:
         """Every stored prediction of these models, reruns and retried writes included.
 
@@ -75,8 +93,14 @@ class ResultStore:
         """
         if not any(map(self._may_exist, [*map(predictions_table, MODEL_LABELS), METRICS_TABLE])):
             raise MissingForecastError(f"{self._folder.path} has no predictions and no metrics")
-        rows = union_all(self._predictions_of(model, months) for model in models)
-        return rows if zone is None else rows.where(F.col("zone_id") == zone)
+        rows = union_all(self.predictions_of(model, months) for model in models)
+        return rows if zone is None else rows.where(F.col("zone_id") == F.lit(zone).try_cast(self.key_type))
+
+    def predictions_of(self, model: str, months: MonthChoice = None) -> DataFrame:
+        """Every stored prediction of one model; none if no run has stored any."""
+        required = ["ts_hour", "y", "y_hat"]
+        rows = self._read(predictions_table(model), schemas.predictions(self.key_type), required, months)
+        return rows.withColumn("model", F.lit(model))
 
     def metrics(self, months: MonthChoice = None) -> DataFrame:
         """Every stored metrics row; none if no run has stored any."""
@@ -87,7 +111,7 @@ class ResultStore:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         if run_id is None:
             return Run(f"run-{uuid.uuid4().hex[:16]}", now, split_q)
-        stored = union_all([*map(self._predictions_of, MODEL_LABELS), self.metrics()])
+        stored = union_all([*map(self.predictions_of, MODEL_LABELS), self.metrics()])
         earlier = stored.where(F.col("run_id") == run_id).select("run_ts", "split_q").first()
         if earlier is None:
             return Run(run_id, now, split_q)
@@ -97,10 +121,11 @@ class ResultStore:
 
     def append_predictions(self, run: Run, model: str, forecasts: DataFrame) -> None:
         """Store rows of ``month, zone_id, ts_hour, y, y_hat``, except those the run has stored before."""
+        self.require_key_type(forecasts.schema["zone_id"].dataType)
         if run.resumed:
-            stored = self._predictions_of(model).where(F.col("run_id") == run.run_id)
+            stored = self.predictions_of(model).where(F.col("run_id") == run.run_id)
             forecasts = join_null_safe(forecasts, stored, ["month", "zone_id", "ts_hour"], "anti")
-        self._append(predictions_table(model), schemas.PREDICTIONS, _tagged(forecasts, run, model))
+        self._append(predictions_table(model), schemas.predictions(self.key_type), _tagged(forecasts, run, model))
 
     def append_metrics(self, run: Run, model: str, errors: DataFrame) -> None:
         """Store rows of ``month, rmse, used_rolling``, except those the run has stored before."""
@@ -109,10 +134,6 @@ class ResultStore:
             rows = rows.join(self.metrics(), ["run_id", "model", "month"], "anti")
         self._append(METRICS_TABLE, schemas.METRICS, rows)
 
-    def _predictions_of(self, model: str, months: MonthChoice = None) -> DataFrame:
-        rows = self._read(predictions_table(model), schemas.PREDICTIONS, ["ts_hour", "y", "y_hat"], months)
-        return rows.withColumn("model", F.lit(model))
-
     def _may_exist(self, table: str) -> bool:
         return self._folder is None or self._folder.has(f"{table}.{self._format}")
 
@@ -124,25 +145,27 @@ class ResultStore:
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format(self._format).options(**self._address(table))
 
-    def _stored_columns(self, table: str) -> list[str]:
+    def _stored_schema(self, table: str) -> StructType:
         """A declared schema would read an absent column as nulls, so the real ones are looked up first."""
-        if not self._may_exist(table):
-            return []
-        try:
-            return self._reader(table).load().columns
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []
-            raise
+        if not self._stored_schemas.get(table) and self._may_exist(table):
+            try:
+                self._stored_schemas[table] = self._reader(table).load().schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return self._stored_schemas.get(table, StructType())
+
+    def _stored_key_type(self) -> str | None:
+        if self._format == "csv":
+            return self._key_type or "bigint"
+        stored = (self._stored_schema(predictions_table(model)) for model in MODEL_LABELS)
+        return next((_held_as(schema["zone_id"].dataType) for schema in stored if "zone_id" in schema.names), None)
 
     def _read(self, table: str, schema: str, required: Sequence[str], months: MonthChoice) -> DataFrame:
-        declared = StructType.fromDDL(schema)
-        if table not in self._checked_tables:
-            columns = self._stored_columns(table)
-            if not columns:
-                return local_frame(self.spark, [], declared)
-            require_columns(columns, required, table)
-            self._checked_tables.add(table)
+        declared, columns = StructType.fromDDL(schema), self._stored_schema(table).names
+        if not columns:
+            return local_frame(self.spark, [], declared)
+        require_columns(columns, required, table)
         rows = self._reader(table).schema(declared).load().to(declared)
         if months is not None:
             # Listing the stored labels could take a scan, so a month matches as it was typed and as a label.
@@ -157,6 +180,10 @@ class ResultStore:
             append_by_month(typed, self._format, **self._address(table))
 
 
+def _held_as(key_type: DataType) -> str:
+    return "bigint" if isinstance(key_type, IntegralType) else key_type.simpleString()
+
+
 def _tagged(rows: DataFrame, run: Run, model: str) -> DataFrame:
     tags = {"run_id": run.run_id, "run_ts": run.run_ts.isoformat(), "split_q": run.split_q, "model": model}
     return rows.withColumns({name: F.lit(value) for name, value in tags.items()})

@@ -11,13 +11,15 @@ LATE_TRIPS = """
     pickup_zone_id bigint, trip_distance double, fare_amount double
 """
 
-# The month comes last, where Spark puts a partition column, so that a stream can start on an empty table.
-PREDICTIONS = """
-    zone_id bigint, ts_hour timestamp_ntz, y double, y_hat double, split_q double, model string,
-    run_id string, run_ts timestamp_ntz, month string
-"""
-
 METRICS = """
     run_id string, run_ts timestamp_ntz, month string, split_q double, rmse double, model string,
     used_rolling boolean
 """
+
+
+def predictions(key_type: str = "bigint") -> str:
+    """The month comes last, where Spark puts a partition column, so that a stream can start on an empty table."""
+    return f"""
+        zone_id {key_type}, ts_hour timestamp_ntz, y double, y_hat double, split_q double, model string,
+        run_id string, run_ts timestamp_ntz, month string
+    """

@@ -1,13 +1,12 @@
-"""Parquet tables that a stream writes batch by batch.
+"""Parquet tables that are written batch by batch, with batch ids that count up from 0.
 
-Each batch has a folder of its own, which counts once it is marked. A batch that Spark replays after a stop
+Each batch has a folder of its own, which counts once it is marked. A batch that is replayed after a stop
 overwrites that folder and nothing else, which is what makes these sinks exactly-once.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from curbcast.runtime import local_frame
 from curbcast.sources.files import Folder
 
 _MARKER = "_COMPLETE"
-_BATCH_FOLDER = re.compile(r"batch=(\d+)")
 
 
 class BatchTable:
@@ -27,21 +25,27 @@ class BatchTable:
         self._folder = folder
         self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch, in place of any that an earlier attempt at it stored."""
+    def write(self, rows: DataFrame, batch_id: int, note: str = "") -> None:
+        """Store the rows of one batch, and a note with them, in place of what an earlier attempt at it stored."""
         target = self._folder / f"batch={batch_id}"
         rows.to(self._schema).write.mode("overwrite").parquet(target.path)
-        target.create_text(_MARKER)
+        target.create_text(_MARKER, note)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch, which is what a replay of that batch must see."""
-        return self._scan(list(self._newest_batches(before))).drop("batch")
+        return self.rows_of(range(self.batch_count() if before is None else before))
 
-    def _newest_batches(self, before: int | None) -> Iterator[int]:
-        matches = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
-        for batch_id in sorted((int(match[1]) for match in matches if match), reverse=True):
-            if (before is None or batch_id < before) and self._folder.has(f"batch={batch_id}/{_MARKER}"):
-                yield batch_id
+    def rows_of(self, batch_ids: Sequence[int]) -> DataFrame:
+        """What these batches stored."""
+        return self._scan(batch_ids).drop("batch")
+
+    def note_of(self, batch_id: int) -> str:
+        """The note that was stored with a batch."""
+        return self._folder.read_text(f"batch={batch_id}/{_MARKER}")
+
+    def batch_count(self) -> int:
+        """How many batches are stored, which is also the id of the next."""
+        return self._folder.first_missing(f"batch={{}}/{_MARKER}")
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         spark, root = self._folder.spark, self._folder.path
@@ -57,38 +61,48 @@ class UpsertTable(BatchTable):
 
     A batch writes only the rows that it changes, so its cost does not grow with the table; readers take each
     key's newest row. Every ``snapshot_every``-th batch writes the whole table instead, and readers never look
-    further back than that. Keep this number for the life of the table.
+    further back than that, not even to list. Keep this number for the life of the table.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 32):
         super().__init__(folder, schema)
-        self._keys = keys
+        self.keys = keys
         self._snapshot_every = snapshot_every
+        self._settled = folder / "_snapshots"
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, note: str = "") -> None:
         """Insert or replace rows, of which no two have the same key."""
-        if batch_id and self._is_snapshot(batch_id):
+        snapshot, age = divmod(batch_id, self._snapshot_every)
+        if snapshot and not age:
             changes = rows.to(self._schema).withColumn("batch", F.lit(batch_id))
             rows = self._newest_rows(self._scan(self._live_batches(batch_id)).unionByName(changes))
-        super().write(rows, batch_id)
+        # Once a later batch has begun, a snapshot is never replayed, so from then on it can be pointed to.
+        settled = (batch_id - 1) // self._snapshot_every
+        if settled > 0 and not self._settled.has(str(settled)):
+            self._settled.create_text(str(settled))
+        super().write(rows, batch_id, note)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Each key's current row. Filters on key columns reach the files."""
-        batch_ids = self._live_batches(before)
+        batch_ids = self._live_batches(self.batch_count() if before is None else before)
         versions = self._scan(batch_ids)
         return self._newest_rows(versions) if len(batch_ids) > 1 else versions.drop("batch")
 
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id % self._snapshot_every == 0
+    def batch_count(self) -> int:
+        return self._folder.first_missing(f"batch={{}}/{_MARKER}", self._last_settled_snapshot())
+
+    def superseded_folders(self) -> list[str]:
+        """The batch folders that no new reader or replay needs. Whoever runs the job may delete them."""
+        needed_from = self._last_settled_snapshot()
+        batches = (name for name in self._folder.names() if name.startswith("batch="))
+        return [f"{self._folder.path}/{name}" for name in batches if int(name.removeprefix("batch=")) < needed_from]
+
+    def _last_settled_snapshot(self) -> int:
+        return (self._settled.first_missing("{}", 1) - 1) * self._snapshot_every
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        batch_ids = []
-        for batch_id in self._newest_batches(before):
-            batch_ids.append(batch_id)
-            if self._is_snapshot(batch_id):
-                break
-        return batch_ids
+    def _live_batches(self, before: int) -> range:
+        return range(max(0, before - 1) // self._snapshot_every * self._snapshot_every, before)
 
     def _newest_rows(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
         return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age", "batch")

@@ -4,27 +4,80 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
+from curbcast.errors import require_columns
+from curbcast.operators.layouts import key_columns, pickup_columns
+from curbcast.sources import schemas
 from curbcast.sources.files import Folder
+from curbcast.sources.tables import UpsertTable
 
 # A large backlog is worked off in several batches, so that a stop does not cost all of the progress.
 _BATCH_BYTES = 256 * 2**30
 # Spark would pass over a file that is a week older than the newest one, and no row is too late here.
 _MAX_FILE_AGE = "36500d"
+# By type, a value that no real row has. Spark reads it, instead of null, from a file that lacks the column.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "string": "'<no such column in this file>'",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06.789012Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06.789012'",
+}
 
 
-def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in a folder, or of one file. Each is read once, also across restarts."""
+def arriving_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files in a folder, or of one file. Each is read once, also across restarts.
+
+    The stream fails on a file that lacks the declared pickup time or zone, rather than count its trips under null.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    absent = {name: _ABSENT.get(declared[name].dataType.simpleString()) for name in key_columns(declared.names)}
+    defaults = {name: {"EXISTS_DEFAULT": value} for name, value in absent.items() if value}
+    fields = [StructField(field.name, field.dataType, metadata=defaults.get(field.name)) for field in declared]
+
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
-    reader = spark.readStream.schema(schema).options(maxFileAge=_MAX_FILE_AGE, **batch_size)
+    reader = spark.readStream.schema(StructType(fields)).options(maxFileAge=_MAX_FILE_AGE, **batch_size)
     source = Folder(spark, path)
-    if not source.is_file():
-        return reader.parquet(source.path)
     # A file stream takes a folder or a pattern, so a single file is named as a pattern with one alternative.
-    parent, slash, name = source.path.rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    parent, slash, file_name = source.path.rpartition("/")
+    rows = reader.parquet(f"{parent}{slash}{{{file_name}}}" if source.is_file() else source.path)
+
+    for name, candidates in key_columns(declared.names).items():
+        if name in defaults:
+            complaint = f"a file in {path} lacks {name}; declare the one of {', '.join(candidates)} that it has"
+            rows = rows.where(F.assert_true(~F.col(name).eqNullSafe(F.expr(absent[name])), complaint).isNull())
+            rows = rows.withMetadata(name, {})
+    return rows
+
+
+def arriving_trips(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    files_per_batch: int | None = None,
+    usual_schema: str = schemas.TRIPS,
+) -> DataFrame:
+    """``arriving_files`` of trips in any layout that the batch jobs accept.
+
+    Unless a ``schema`` is declared, it is that of the files already there, or ``usual_schema`` if there are none.
+    """
+    if schema is None:
+        try:
+            schema = spark.read.parquet(str(path)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    trips = arriving_files(spark, path, schema or usual_schema, files_per_batch)
+    pickup_columns(trips)
+    require_columns(trips.columns, ["month"], str(path))
+    return trips
 
 
 class StreamJob(ABC):
@@ -49,11 +102,20 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return writer.trigger(**trigger).start()
 
-    def drain(self) -> DataFrame:
-        """Work off the files that are present, stop, and return the job's table."""
+    def catch_up(self) -> None:
+        """Work off the files that are present, and stop."""
         query = self.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def drain(self) -> DataFrame:
+        """Catch up, and return the job's table."""
+        self.catch_up()
         return self.result()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of this job's tables that a later snapshot has replaced. Whoever runs the job may delete them."""
+        tables = (member for member in vars(self).values() if isinstance(member, UpsertTable))
+        return [folder for table in tables for folder in table.superseded_folders()]

@@ -1,8 +1,8 @@
 """Next-hour forecasts that are issued as hours close and are never revised.
 
-An hour closes once a trip has arrived from ``grace_hours`` or more after its end. Spark's own watermark would
-do the same, but it discards late rows unseen, and one meter with its clock years ahead would close every hour
-for good. So this job keeps its own clock, which only plausible trips can move, and keeps what it turns away.
+An hour closes once the stream has reached an hour that begins ``grace_hours`` or more after its end. Spark's own
+watermark would do the same, but it discards late rows unseen, moves in the middle of a backlog, and follows one meter
+whose clock runs ahead. So this job keeps its own clock, and keeps what it turns away.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbcast.functions.clock import HOURS_PER_WEEK, epoch_hours, from_epoch_hours
@@ -21,9 +21,11 @@ from curbcast.functions.numbers import array_mean
 from curbcast.operators.demand import hourly_fact
 from curbcast.operators.features import LAGS
 from curbcast.operators.layouts import pickup_time_and_zone
-from curbcast.runtime import cached, spread_by
+from curbcast.runtime import cached, collect_small, spread_by
+from curbcast.sources.tables import BatchTable, UpsertTable
 from curbcast.streaming.job import StreamJob
-from curbcast.streaming.tables import BatchTable, UpsertTable
+
+_KEY = ["zone_id", "ts_hour"]
 
 
 class _Clock(NamedTuple):
@@ -36,61 +38,82 @@ class _Clock(NamedTuple):
 class LiveForecastStream(StreamJob):
     """Issues every zone's forecast for the next hour as soon as an hour closes.
 
-    The forecast is the mean of the hour just closed and of the coming hour a day and a week ago, as far as
-    the stream's history reaches. It needs no training. A zone without a trip for a whole week would be forecast
-    0 and gets no row. Trips that cannot count are kept in ``set_aside`` with a ``reason``.
+    The clock moves only after all files that were waiting have been counted, so neither their order nor the size of
+    a batch makes a trip late. The stream has *reached* an hour that holds ``min_trips`` trips, and ``min_share`` of
+    those of a typical recent hour; stray misdated trips are counted in their hours, but close none.
+
+    The forecast is the mean of the hour just closed and of the coming hour a day and a week ago, as far as the
+    stream's history reaches. It needs no training. A zone gets a row for every hour after its first trip, however
+    long it has been quiet. Trips that cannot count are kept in ``set_aside`` with a ``reason``.
     """
 
-    def __init__(self, trips: DataFrame, folder: str, grace_hours: int = 1):
+    def __init__(self, trips: DataFrame, folder: str, grace_hours: int = 1, min_trips: int = 3, min_share: float = 0.05):
         super().__init__(trips, folder)
-        self._grace_hours = grace_hours
+        self._grace_hours, self._min_trips, self._min_share = grace_hours, min_trips, min_share
         self._clocks = self.folder / "clock"
-        self.counts = UpsertTable(
-            self.folder / "counts", "zone_id bigint, ts_hour timestamp_ntz, pickups bigint", ["zone_id", "ts_hour"]
-        )
+        counts = hourly_fact(trips, keys=["zone_id"])
+        forecasts = counts.select(*_KEY, *(F.col("pickups").alias(name) for name in LAGS), F.lit(0.0).alias("y_hat"))
+        self.counts = UpsertTable(self.folder / "counts", counts.schema, _KEY)
         self.set_aside = BatchTable(self.folder / "set_aside", StructType(list(trips.schema)).add("reason", "string"))
-        self.forecasts = BatchTable(
-            self.folder / "forecasts",
-            "zone_id bigint, ts_hour timestamp_ntz, lag1 bigint, lag24 bigint, lag168 bigint, y_hat double",
-        )
+        # One batch for each move of the clock.
+        self.forecasts = BatchTable(self.folder / "forecasts", forecasts.schema)
 
     def writer(self) -> DataStreamWriter:
         return self.source.writeStream.foreachBatch(self.apply)
 
     def apply(self, trips: DataFrame, batch_id: int) -> None:
-        """Sort one batch into counted and set aside, move the clock, and forecast from the hours it closed."""
-        before = self._clock_after(batch_id - 1)
-        judged = trips.withColumn("reason", _reason_to_set_aside(trips, before))
+        """Sort one batch into counted and set aside."""
+        clock = self._clock(self._clocks.first_missing("{}") - 1)
+        judged = trips.withColumn("reason", _reason_to_set_aside(trips, clock))
         self.set_aside.write(judged.where(F.col("reason").isNotNull()), batch_id)
 
-        open_hours = hourly_fact(judged.where(F.col("reason").isNull()), keys=["zone_id"])
-        if before is not None:
-            stored = self.counts.read(before=batch_id).where(F.col("ts_hour") >= from_epoch_hours(before.open_from))
-            both = stored.unionByName(open_hours)
-            open_hours = both.groupBy("zone_id", "ts_hour").agg(F.sum("pickups").alias("pickups"))
-        with cached(open_hours):
-            self.counts.write(open_hours, batch_id)
-            after = self._advance(before, open_hours)
-
-        if after != before:
-            self.forecasts.write(_forecasts(self.counts.read(), before, after), batch_id)
-        if not self._clocks.has(str(batch_id)):
-            self._clocks.create_text(str(batch_id), json.dumps(after))
+        with cached(hourly_fact(judged.where(F.col("reason").isNull()), keys=["zone_id"])) as arrived:
+            stored = _since(self.counts.read(before=batch_id), clock).join(arrived, _KEY, "semi")
+            self.counts.write(stored.unionByName(arrived).groupBy(_KEY).agg(F.sum("pickups").alias("pickups")), batch_id)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Catch up at an interval such as ``"5 minutes"``. Without one, only count the files that are present."""
+        if every is None:
+            return super().start()
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.catch_up())
+        return writer.option("checkpointLocation", f"{self.folder.path}/ticks").trigger(processingTime=every).start()
+
+    def catch_up(self) -> None:
+        """Count the files that are present, and then close the hours that they allow and forecast from them."""
+        super().catch_up()
+        moves = self._clocks.first_missing("{}")
+        before = self._clock(moves - 1)
+        if (after := self._advance(before)) != before:
+            # The hours are closed first. Their counts are then final, so a restart issues the same forecasts.
+            self._clocks.create_text(str(moves), json.dumps(after))
+            moves += 1
+        for move in range(self.forecasts.batch_count(), moves):
+            zones = self.forecasts.rows_of([move - 1] if move else []).select("zone_id").distinct()
+            self.forecasts.write(_forecasts(self.counts.read(), zones, self._clock(move - 1), self._clock(move)), move)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
-    def _clock_after(self, batch_id: int) -> _Clock | None:
-        """The clock as a batch left it; None until a trip has counted."""
-        saved = json.loads(self._clocks.read_text(str(batch_id))) if batch_id >= 0 else None
-        return saved and _Clock(*saved)
-
-    def _advance(self, clock: _Clock | None, open_hours: DataFrame) -> _Clock | None:
-        first, last = open_hours.select(epoch_hours(F.min("ts_hour")), epoch_hours(F.max("ts_hour"))).first()
-        if first is None:
+    def _clock(self, move: int) -> _Clock | None:
+        """The clock as one of its moves left it; None before the first."""
+        return _Clock(*json.loads(self._clocks.read_text(str(move)))) if move >= 0 else None
+
+    def _advance(self, clock: _Clock | None) -> _Clock | None:
+        recent = _since(self.counts.read(), clock, HOURS_PER_WEEK)
+        totals = dict(collect_small(recent.groupBy(epoch_hours(F.col("ts_hour"))).agg(F.sum("pickups"))))
+        # The hour of the average trip, which a scatter of nearly empty hours does not drag down.
+        typical = sum(trips**2 for trips in totals.values()) / max(1, sum(totals.values()))
+        reached = [hour for hour, trips in totals.items() if trips >= max(self._min_trips, self._min_share * typical)]
+        if not reached:
             return clock
-        known = clock or _Clock(first, last - self._grace_hours)
-        return _Clock(min(known.first_hour, first), max(known.open_from, last - self._grace_hours))
+        known = clock or _Clock(min(totals), max(reached) - self._grace_hours)
+        return _Clock(min(known.first_hour, *totals), max(known.open_from, max(reached) - self._grace_hours))
+
+
+def _since(counts: DataFrame, clock: _Clock | None, hours_back: int = 0) -> DataFrame:
+    """The counts of the open hours, and of that many closed ones."""
+    return counts if clock is None else counts.where(F.col("ts_hour") >= from_epoch_hours(clock.open_from - hours_back))
 
 
 def _reason_to_set_aside(trips: DataFrame, clock: _Clock | None) -> Column:
@@ -103,18 +126,20 @@ def _reason_to_set_aside(trips: DataFrame, clock: _Clock | None) -> Column:
     return reason if clock is None else reason.when(time < from_epoch_hours(clock.open_from), "too_late")
 
 
-def _forecasts(counts: DataFrame, before: _Clock | None, after: _Clock) -> DataFrame:
-    """A forecast from each hour that closed between two clocks, for every zone active in the week up to it."""
+def _forecasts(counts: DataFrame, known_zones: DataFrame, before: _Clock | None, after: _Clock) -> DataFrame:
+    """A forecast from each hour that closed between two clocks, for every zone that had a trip by then."""
     first_closed = after.first_hour if before is None else before.open_from
-    last_closed = after.open_from - 1
+    last_closed, out_of_reach = after.open_from - 1, first_closed - HOURS_PER_WEEK
     hour, in_time = F.col("hour"), Window.partitionBy("zone_id").orderBy("hour")
-    history = counts.where(
-        F.col("ts_hour").between(from_epoch_hours(first_closed - HOURS_PER_WEEK + 1), from_epoch_hours(last_closed))
-    ).select("zone_id", epoch_hours(F.col("ts_hour")).alias("hour"), "pickups")
+    history = (
+        counts.where(F.col("ts_hour").between(from_epoch_hours(out_of_reach + 1), from_epoch_hours(last_closed)))
+        .select("zone_id", epoch_hours(F.col("ts_hour")).alias("hour"), "pickups")
+        .union(known_zones.select("zone_id", F.lit(out_of_reach), F.lit(0)))
+    )
 
-    # Each active hour is followed by the newly closed quiet hours up to the next one, for less than a week.
+    # Each row is followed by the newly closed quiet hours up to the next one.
     quiet_from = F.greatest(hour + 1, F.lit(first_closed))
-    quiet_until = F.least(F.lead(hour).over(in_time) - 1, hour + HOURS_PER_WEEK - 1, F.lit(last_closed))
+    quiet_until = F.least(F.lead(hour).over(in_time) - 1, F.lit(last_closed))
     quiet = F.when(quiet_from <= quiet_until, F.sequence(quiet_from, quiet_until)).otherwise(F.array())
     hours = (
         spread_by(history, "zone_id")

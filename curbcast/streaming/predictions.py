@@ -14,9 +14,9 @@ from curbcast.operators.relational import union_all
 from curbcast.sources import schemas
 from curbcast.sources.dataset import table_path
 from curbcast.sources.files import WRITE_ID, Folder
-from curbcast.sources.results import COMPARED_MODELS, predictions_table
+from curbcast.sources.results import COMPARED_MODELS, ResultStore, predictions_table
+from curbcast.sources.tables import UpsertTable
 from curbcast.streaming.job import StreamJob, arriving_files
-from curbcast.streaming.tables import UpsertTable
 
 
 def arriving_predictions(spark: SparkSession, store_folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def arriving_predictions(spark: SparkSession, store_folder: str, files_per_batch
     # One model may deliver long before the other has stored anything.
     for table in tables.values():
         table.create()
-    schema = f"{schemas.PREDICTIONS}, {WRITE_ID} string"
+    schema = f"{schemas.predictions(ResultStore(spark, store_folder).key_type)}, {WRITE_ID} string"
     return union_all(
         arriving_files(spark, table.path, schema, files_per_batch).withColumn("model", F.lit(model))
         for model, table in tables.items()

@@ -14,7 +14,7 @@ from curbcast.operators.features import FEATURES, feature_table, model_rows, wit
 from curbcast.operators.relational import join_null_safe
 from curbcast.operators.splits import as_forecasts
 from curbcast.runtime import cached, labels_in
-from curbcast.streaming.tables import UpsertTable
+from curbcast.sources.tables import UpsertTable
 from curbcast.streaming.trips import DemandStream
 
 _MODEL_FILE = "model.json"

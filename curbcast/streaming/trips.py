@@ -11,12 +11,13 @@ from curbcast.functions.months import stored_label
 from curbcast.operators.demand import FACT_KEY, hourly_fact, placed_hours
 from curbcast.operators.features import HISTORY, MODEL_WARM_UP, history_from_recent
 from curbcast.operators.late import with_late_counts
+from curbcast.plans.etl import write_fact
 from curbcast.plans.late_trips import merge_into_fact
 from curbcast.runtime import cached, labels_in, spread_by
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import MonthlyData
+from curbcast.sources.tables import UpsertTable
 from curbcast.streaming.job import StreamJob
-from curbcast.streaming.tables import UpsertTable
 
 
 class IngestStream(StreamJob):
@@ -55,17 +56,17 @@ class DemandStream(StreamJob):
         return self.fact.read()
 
     def publish(self, lake: Lake) -> None:
-        """Replace the streamed months in a lake's fact layer by their current counts, for batch jobs to build on."""
+        """Replace the streamed months in a lake's fact by their current counts and the lake's late reports."""
         fact = self.fact.read()
-        lake.fact.replace(fact, labels_in(fact))
+        write_fact(lake, fact, labels_in(fact))
 
 
 class LateReportStream(StreamJob):
     """Merges arriving late reports into the lake's fact layer.
 
     The lake's ledger, not stream state, knows which reports were applied. So a report counts once however far
-    apart it is resent, and also if a batch job has merged it already. Each batch rewrites the months that it
-    touches, to keep the layer plain Parquet, so choose a long interval.
+    apart it is resent, and also if a batch job has merged it already. Each batch writes only the rows that it
+    changes.
     """
 
     def __init__(self, deliveries: DataFrame, folder: str, silver: MonthlyData, lake: Lake):
@@ -92,15 +93,15 @@ class NextHourFeatureStream(StreamJob):
     ever added, so one that has dropped out of the latest 168 can never matter again.
     """
 
-    _SCHEMA = """
-        zone_id bigint, last_hour timestamp_ntz, next_hour timestamp_ntz, lag1 bigint, lag24 bigint,
-        lag168 bigint, roll24_mean double, roll168_mean double,
-        recent array<struct<ts_hour: timestamp_ntz, pickups: bigint>>
+    _COLUMNS = """
+        last_hour timestamp_ntz, next_hour timestamp_ntz, lag1 bigint, lag24 bigint, lag168 bigint,
+        roll24_mean double, roll168_mean double, recent array<struct<ts_hour: timestamp_ntz, pickups: bigint>>
     """
 
     def __init__(self, trips: DataFrame, folder: str):
         super().__init__(trips, folder)
-        self._features = UpsertTable(self.folder / "features", self._SCHEMA, ["zone_id"])
+        key_type = dict(hourly_fact(trips).dtypes)["zone_id"]
+        self._features = UpsertTable(self.folder / "features", f"zone_id {key_type}, {self._COLUMNS}", ["zone_id"])
 
     def writer(self) -> DataStreamWriter:
         return self.source.writeStream.foreachBatch(self.apply)

@@ -9,6 +9,7 @@ import pytest
 from curbcast.errors import MissingColumnError, MissingMonthError, RowCountError
 from curbcast.operators.cleaning import judge_trips, quarantined_trips
 from curbcast.plans import etl
+from curbcast.plans.cleaning import ingest_clean
 from curbcast.runtime import local_frame
 from curbcast.sources.files import Folder
 from curbcast.sources.layers import Lake, Layer
@@ -142,6 +143,26 @@ def test_a_restart_completes_the_layers_and_keeps_finished_stages(spark, raw, tm
     ]
 
 
+def test_a_month_left_unfinished_stops_later_jobs_until_it_is_built_again(raw, lake, monkeypatch):
+    etl.build_fact(raw, lake)
+    with stopping_at(monkeypatch, Folder, "create_text"), pytest.raises(Stopped):
+        etl.build_fact(raw, lake, "2016_02")
+    for job in (etl.build_gold, etl.build_gold_lag, lambda lake: lake.fact.read()):
+        with pytest.raises(MissingMonthError, match="unfinished in 2016_02"):
+            job(lake)
+    etl.build_fact(raw, lake, "2016_02")
+    assert etl.build_gold(lake) == ["2016_01", "2016_02"]
+
+
+def test_naming_a_month_looks_at_no_other(spark, tmp_path):
+    trips_frame(spark, JANUARY + FEBRUARY).write.partitionBy("month").parquet(str(tmp_path / "trips"))
+    raw = LabelledTables({"trips": spark.read.parquet(str(tmp_path / "trips"))})
+    for file in tmp_path.glob("trips/month=2016_02/*.parquet"):
+        # Corrupted on purpose, so that any read of this month fails.
+        file.write_bytes(b"?" * file.stat().st_size)
+    assert rows_of(raw.read("2016-01"), "month") == [("2016_01",)] * 3
+
+
 def test_a_new_run_builds_everything_anew(spark, raw, tmp_path):
     etl.run_etl(raw, Lake(spark, tmp_path, run_id="monday"))
     lake = Lake(spark, tmp_path, run_id="tuesday")
@@ -151,18 +172,30 @@ def test_a_new_run_builds_everything_anew(spark, raw, tmp_path):
 
 
 def test_cleaning_sorts_every_row_and_a_second_pass_removes_nothing(raw, zones, lake):
-    etl.ingest_clean(raw, zones, lake)
+    ingest_clean(raw, zones, lake)
     assert rows_of(lake.silver.read()) == JANUARY[:1]
     verdicts = ["repeat", "unknown_zone", "no_time", "outside_month"]
-    assert rows_of(lake.quarantine.read()) == [(*row, why) for row, why in zip(JANUARY[1:] + FEBRUARY, verdicts)]
-    again = etl.ingest_clean(lake.silver, zones, lake)
+    quarantined = [(*row, why) for row, why in zip(JANUARY[1:] + FEBRUARY, verdicts)]
+    assert rows_of(lake.quarantine.read()) == quarantined
+    again = ingest_clean(lake.silver, zones, lake)
     assert rows_of(again) == [("2016_01", "clean", 1, 1)]
+    assert rows_of(lake.quarantine.read()) == quarantined
+
+
+def test_a_stricter_second_pass_adds_to_the_quarantine_once_despite_a_stop(spark, raw, zones, lake, monkeypatch):
+    ingest_clean(raw, zones, lake)
+    with stopping_at(monkeypatch, Layer, "replace", lambda layer, *_: layer is lake.silver), pytest.raises(Stopped):
+        ingest_clean(lake.silver, zones.limit(0), lake)
+    ingest_clean(open_raw(spark, [f"file://{lake.root}/silver/"]), zones.limit(0), lake)
+    assert rows_of(lake.silver.read()) == []
+    assert rows_of(lake.quarantine.read().drop("verdict")) == JANUARY + FEBRUARY
 
 
 def test_a_loaded_silver_can_be_cleaned_in_place(raw, zones, lake):
-    etl.ingest(raw, lake)
-    etl.ingest_clean(lake.silver, zones, lake)
-    assert (rows_of(lake.silver.read()), lake.quarantine.read().count()) == (JANUARY[:1], 4)
+    for _ in range(2):
+        etl.ingest(raw, lake)
+        ingest_clean(lake.silver, zones, lake)
+        assert (rows_of(lake.silver.read()), lake.quarantine.read().count()) == (JANUARY[:1], 4)
 
 
 @pytest.mark.parametrize("copies", [1, 5, 6, 23])
@@ -174,6 +207,6 @@ def test_a_flood_of_copies_is_restored_exactly(spark, zones, copies):
 
 def test_cleaning_notices_lost_rows(raw, zones, lake, monkeypatch):
     replace = Layer.replace
-    monkeypatch.setattr(Layer, "replace", lambda layer, rows, months: replace(layer, rows.dropna(), months))
+    monkeypatch.setattr(Layer, "replace", lambda layer, rows, *rest: replace(layer, rows.dropna(), *rest))
     with pytest.raises(RowCountError, match="2016_02"):
-        etl.ingest_clean(raw, zones, lake)
+        ingest_clean(raw, zones, lake)

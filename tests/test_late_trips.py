@@ -1,5 +1,6 @@
 """Late reports are counted once, whichever job applies them and however often it runs."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbcast.operators.demand import FACT_COLUMNS, hourly_fact
@@ -9,6 +10,8 @@ from curbcast.plans.late_trips import merge_into_fact, rebuild_fact, refresh_fea
 from curbcast.runtime import local_frame
 from curbcast.sources.files import Folder
 from curbcast.sources.layers import Layer
+from curbcast.streaming.job import arriving_trips
+from curbcast.streaming.trips import DemandStream, LateReportStream
 from tests.helpers import (
     Stopped,
     fact_frame,
@@ -66,8 +69,14 @@ def test_an_inserted_hour_shifts_later_lags_and_only_once(spark, loaded):
 
 @pytest.mark.parametrize(
     "owner, method, place",
-    [(Layer, "replace", "/fact"), (Folder, "create_text", "/fact/"), (Folder, "create_text", "/gold_lag/")],
-    ids=["before the fact is written", "before the fact is marked", "before the features are marked"],
+    [
+        (Layer, "replace", "/fact"),
+        (Layer, "upsert", "/fact"),
+        (Folder, "create_text", "/fact/"),
+        (Folder, "create_text", "/fact/month=2016_01/_upserts/batch"),
+        (Folder, "create_text", "/gold_lag/"),
+    ],
+    ids=["new month unwritten", "upsert unwritten", "new month unmarked", "upsert unmarked", "features unmarked"],
 )
 def test_a_stopped_refresh_is_completed_by_the_next(spark, loaded, complete_fact, monkeypatch, owner, method, place):
     def is_there(target, *_):
@@ -89,17 +98,48 @@ def test_a_killed_write_to_the_ledger_counts_no_report_twice(spark, loaded, comp
     assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
 
 
-def test_a_fact_that_lacks_its_reports_or_its_trips_is_warned_of(spark, loaded, complete_fact, caplog):
+def test_building_the_fact_again_keeps_its_late_reports(spark, loaded, complete_fact, caplog):
     merge_into_fact(loaded.silver, loaded, deliveries(spark, 0, 1, 2, 3))
     assert "2016_03 is not in" in caplog.text
-    etl.build_fact(loaded.silver, loaded)
-    assert "2016_01 was counted from silver alone" in caplog.text
-    assert "2016_02" not in caplog.text
+    months = etl.run_etl(raw_trips(spark, TRIPS), loaded)
+    assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
+    assert rows_of(loaded.gold_lag.read(months)) == rows_of(feature_table(complete_fact.where("month < '2016_03'")))
 
     merge_into_fact(loaded.silver, loaded, deliveries(spark, 0))
     assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
 
 
+def test_publishing_a_streamed_fact_keeps_the_late_reports(spark, loaded, complete_fact, tmp_path):
+    merge_into_fact(loaded.silver, loaded, deliveries(spark, 0, 1, 2, 3))
+    stream = DemandStream(arriving_trips(spark, loaded.silver.name), tmp_path / "job")
+    stream.catch_up()
+    stream.publish(loaded)
+    assert rows_of(loaded.fact.read(), *FACT_COLUMNS) == rows_of(complete_fact)
+
+
+def test_one_report_writes_one_row_and_leaves_all_files_alone(spark, loaded, tmp_path):
+    def rows_written_by(job):
+        before = files_under(loaded.root)
+        job()
+        after = files_under(loaded.root)
+        assert before.items() <= after.items()
+        new_files = [file for file in after.keys() - before.keys() if file.suffix == ".parquet"]
+        return [sum(pq.read_metadata(file).num_rows for file in new_files if name in file.parts) for name in layers]
+
+    layers = ("fact", "gold_lag")
+    deliveries(spark, 1).write.parquet(str(tmp_path / "inbox"))
+    stream = LateReportStream(arriving_trips(spark, tmp_path / "inbox"), tmp_path / "job", loaded.silver, loaded)
+    assert rows_written_by(lambda: merge_into_fact(loaded.silver, loaded, deliveries(spark, 0))) == [1, 0]
+    assert rows_written_by(stream.catch_up) == [1, 0]
+    assert rows_written_by(lambda: refresh_features(loaded.silver, loaded, deliveries(spark, 0, 1))) == [0, 3]
+
+    rebuilt = hourly_fact(trips_frame(spark, TRIPS + LATE[:2]))
+    assert rows_of(loaded.gold_lag.read()) == rows_of(feature_table(rebuilt))
+    assert loaded.fact.compact() == ["2016_01"]
+    assert rows_written_by(lambda: merge_into_fact(loaded.silver, loaded, deliveries(spark, 0))) == [0, 0]
+    assert rows_of(spark.read.parquet(loaded.fact.name), *FACT_COLUMNS) == rows_of(rebuilt)
+
+
 def test_a_named_month_without_rows_is_rebuilt_empty(spark, loaded):
     loaded.fact.replace(fact_frame(spark, [("2016_09", 1, hour(0, 9), 5)]), ["2016_09"])
     sizes = rebuild_fact(loaded.silver, loaded, deliveries(spark), also="2016-09")

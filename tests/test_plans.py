@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.operators.cleaning import judge_trips
 from curbcast.operators.demand import hourly_fact
 from curbcast.operators.features import feature_table
+from curbcast.operators.splits import split_features
 from curbcast.plans import etl
-from curbcast.plans.report import read_slices
+from curbcast.plans.report import build_report, read_slices
 from curbcast.queries import demand, features, results, studies
 from curbcast.queries.inputs import trip_features
-from curbcast.sources.dataset import raw_tables
+from curbcast.sources.dataset import raw_tables, read_table
 from curbcast.sources.results import ResultStore
-from tests.helpers import settings
+from tests.helpers import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -89,6 +91,28 @@ def test_a_narrowed_report_filters_in_the_files(spark, sample_dir, plan_of):
     assert all("2015_03" in filters and "EqualTo(zone_id,237)" in filters for filters in pushed)
 
 
+def test_the_report_orders_each_series_without_a_further_shuffle(spark, awkward_dir, plan_of):
+    comparison = build_report(ResultStore(spark, awkward_dir)).comparison
+    assert "rangepartitioning" not in plan_of(comparison) and len(shuffle_keys(plan_of(comparison))) == 2
+    assert comparison.toPandas().groupby(["month", "zone_id"]).ts_hour.is_monotonic_increasing.all()
+
+
+def test_cleaning_never_shuffles_trips_by_their_zone_alone(spark, awkward_dir, plan_of):
+    trips, zones = (read_table(spark, awkward_dir, name) for name in ("trips", "taxi_zones"))
+    beyond_broadcast = judge_trips(trips, zones, max_broadcast=1)
+    plan = plan_of(beyond_broadcast)
+    assert "SortMergeJoin" in plan and "pu_location_id" not in shuffle_keys(plan)
+    assert len(shuffle_keys(plan_of(judge_trips(trips, zones)))) == 1
+    assert_same_rows(rows_of(beyond_broadcast), rows_of(judge_trips(trips, zones)))
+
+
+def test_a_split_reads_stored_features_in_place_and_others_from_one_pruned_copy(spark, awkward_dir, lake, plan_of):
+    etl.build_gold_lag(lake, etl.build_fact(raw_tables(spark, awkward_dir, "trips"), lake))
+    assert all("/gold_lag/" in file for file in split_features(lake.gold_lag.read(), is_stored=True).rows.inputFiles())
+    plan = plan_of(split_features(lake.gold_lag.read()).test.where("month = '2016_03'").select("pickups"))
+    assert re.search(r"PartitionFilters: \[[^]]*2016_03.*ReadSchema: struct<ts_hour:timestamp_ntz,pickups:bigint>", plan)
+
+
 def test_reading_a_month_opens_no_file_of_another(spark, awkward_dir, lake):
     etl.build_fact(raw_tables(spark, awkward_dir, "trips"), lake)
     assert {file.split("/")[-2] for file in lake.fact.read("2016-03").inputFiles()} == {"month=2016_03"}

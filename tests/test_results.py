@@ -8,6 +8,7 @@ from uuid import uuid4
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
@@ -274,3 +275,16 @@ def test_a_restarted_full_run_stores_everything_once(spark, store, tmp_path, mon
     audited = rows_of(audit_store(store), "run_id", "metric_rows", "prediction_rows", "status")
     assert audited == [("nightly", 1, 20, "ok")] * 2
     assert outcome.report.comparison.dropna().count() == 20
+
+
+def test_a_month_is_laid_out_once_for_its_groves_and_a_resumed_run_fits_only_missing_months(spark, store, monkeypatch):
+    table = feature_table(fact_frame(spark, series(range(1, 201)) + series(range(1, 211), month=2)))
+    features, forest, fitted = LabelledTables({"features": table}), ForestSettings(trees=2, max_depth=2, groves=2), []
+    run_backtest(features, store, ["rf"], "2016_01", run_id="nightly", forest=forest)
+
+    fit = RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda grove, rows: fitted.append(rows) or fit(grove, rows))
+    resumed = run_backtest(features, store, ["rf"], run_id="nightly", forest=forest)
+    first, second = fitted
+    assert first is second and first.count() == 34 and not first.is_cached
+    assert rows_of(resumed.summary(), "month", "test_rows") == [("2016_01", 6), ("2016_02", 8)]
