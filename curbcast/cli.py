@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from curbcast.commands import COMMANDS
 from curbcast.errors import CurbcastError
 from curbcast.session import build_session
+from curbcast.sources.files import Folder
+
+_OUTPUT_HELP = "save the tables here instead of showing them; a rerun keeps TABLE and adds TABLE.2"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -21,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
-        subparser.add_argument("--output", metavar="FOLDER", help="save the tables here instead of showing them")
+        subparser.add_argument("--output", metavar="FOLDER", help=_OUTPUT_HELP)
     return parser
 
 
@@ -37,7 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     for name, table in tables.items():
         if args.output:
-            table.write.parquet(f"{args.output}/{name}")
+            target = Folder(table.sparkSession, args.output).unused_child(name)
+            table.write.parquet(target.path)
+            print(f"{name}: {target.path}")
         else:
             print(f"{name}:")
             table.show(truncate=False)

@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.models.evaluation import backtest_events
 from curbcast.models.linear import coefficients, score_with
+from curbcast.operators.keys import SeriesKey
 from curbcast.operators.layouts import column_profile
+from curbcast.operators.point_in_time import DUE_MINUTES
 from curbcast.operators.relational import union_all
 from curbcast.operators.splits import DEFAULT_SPLIT
 from curbcast.plans import backtests, etl, late_trips, maintenance
+from curbcast.plans.cleaning import ingest_clean
 from curbcast.plans.full_run import run_everything
+from curbcast.plans.promotion import ModelRegistry, promote_models
 from curbcast.plans.report import build_report, read_slices
+from curbcast.plans.retraining import retrain_after_reports, retrain_stale_months
 from curbcast.queries.catalog import all_queries
+from curbcast.runtime import local_frame
 from curbcast.sources import schemas
 from curbcast.sources.layers import Lake
 from curbcast.sources.monthly import open_raw
 from curbcast.sources.results import COMPARED_MODELS, ResultStore
-from curbcast.streaming.job import StreamJob, arriving_files
+from curbcast.streaming.job import StreamJob, arriving_trips
 from curbcast.streaming.live import LiveForecastStream
 from curbcast.streaming.predictions import ComparisonStream, ErrorStream, arriving_predictions
 from curbcast.streaming.scoring import ScoringStream
@@ -59,8 +65,13 @@ RAW = option("--raw", "a folder of monthly files, or tables with a month column"
 LAKE = option("--lake", "the root folder of the layers", required=True)
 REPORTS = option("--reports", "the Parquet table of late trip reports", required=True)
 SPLIT = option("--split", "the training share, at least 0 and below 1", type=float, default=DEFAULT_SPLIT)
-ZONE = option("--zone", "report on this zone only", type=int)
+ZONE = option("--zone", "report on this zone, or value of the series key, only")
 RUN_ID = option("--run-id", "a name for this run; give it again to complete the run after a stop")
+KEY = (
+    option("--key", "the column that tells series apart, if not the pickup zone", default="zone_id"),
+    option("--key-type", "the type under which the key is stored, if not its own"),
+    option("--key-lookup", "the Parquet zone lookup, if the key is one of its columns"),
+)
 STORE = (
     option("--store", "the folder of the result store"),
     option("--store-format", "the Spark data source of the result store", default="parquet"),
@@ -73,19 +84,29 @@ STREAM = (
     option("--every", "keep running at this interval, such as '5 minutes'; else stop when no files are left"),
     option("--files-per-batch", "take at most this many files at a time", type=int),
 )
+TRIP_STREAM = (*STREAM, option("--schema", "the files' columns, as in 'month string, ...'; else as the first file has"))
 
 
 def _store(spark: SparkSession, args: Namespace) -> ResultStore:
     return ResultStore(spark, args.store, args.store_format, dict(args.store_option), args.store_table_option)
 
 
-def _arriving(spark: SparkSession, args: Namespace, schema: str = schemas.TRIPS) -> DataFrame:
-    return arriving_files(spark, args.source, schema, args.files_per_batch)
+def _keyed_lake(spark: SparkSession, args: Namespace, run_id: str | None = None) -> Lake:
+    zones = spark.read.parquet(args.key_lookup) if args.key_lookup else None
+    return Lake(spark, args.lake, run_id, SeriesKey(args.key, args.key_type, zones))
+
+
+def _arriving(spark: SparkSession, args: Namespace, usual_schema: str = schemas.TRIPS) -> DataFrame:
+    return arriving_trips(spark, args.source, args.schema, args.files_per_batch, usual_schema)
 
 
 def _run_stream(job: StreamJob, args: Namespace) -> Tables:
-    job.start(args.every).awaitTermination()
-    return {"result": job.result()}
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
+    superseded = local_frame(job.spark, [(folder,) for folder in job.superseded_folders()], "folder string")
+    return {"result": job.result(), "superseded": superseded}
 
 
 @command("profile", RAW, MONTHS)
@@ -114,7 +135,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def clean(spark: SparkSession, args: Namespace) -> Tables:
     """Copy only clean trips to silver, and all others to quarantine."""
     raw, zones = open_raw(spark, args.raw), spark.read.parquet(args.zones)
-    return {"verdicts": etl.ingest_clean(raw, zones, Lake(spark, args.lake), args.months)}
+    return {"verdicts": ingest_clean(raw, zones, Lake(spark, args.lake), args.months)}
 
 
 @command("reconcile", RAW, LAKE, MONTHS)
@@ -123,10 +144,10 @@ def reconcile(spark: SparkSession, args: Namespace) -> Tables:
     return {"counts": etl.reconcile(open_raw(spark, args.raw), Lake(spark, args.lake), args.months)}
 
 
-@command("fact", LAKE, MONTHS)
+@command("fact", LAKE, MONTHS, *KEY)
 def fact(spark: SparkSession, args: Namespace) -> None:
     """Count silver's trips per zone and hour."""
-    lake = Lake(spark, args.lake)
+    lake = _keyed_lake(spark, args)
     etl.build_fact(lake.silver, lake, args.months)
 
 
@@ -142,34 +163,54 @@ def gold_lag(spark: SparkSession, args: Namespace) -> None:
     etl.build_gold_lag(Lake(spark, args.lake), args.months)
 
 
-@command("etl", RAW, LAKE, MONTHS, RUN_ID)
+@command("etl", RAW, LAKE, MONTHS, RUN_ID, *KEY)
 def all_layers(spark: SparkSession, args: Namespace) -> Tables:
     """Take raw months through silver, fact, gold and gold_lag."""
-    lake = Lake(spark, args.lake, args.run_id)
+    lake = _keyed_lake(spark, args, args.run_id)
     return {"layers": etl.layer_accounts(lake, etl.run_etl(open_raw(spark, args.raw), lake, args.months))}
 
 
-@command("merge-late", REPORTS, LAKE)
+@command("merge-late", REPORTS, LAKE, *KEY)
 def merge_late(spark: SparkSession, args: Namespace) -> None:
     """Upsert late trip reports into the fact."""
-    lake = Lake(spark, args.lake)
+    lake = _keyed_lake(spark, args)
     late_trips.merge_into_fact(lake.silver, lake, spark.read.parquet(args.reports))
 
 
-@command("rebuild-late", REPORTS, LAKE, option("--also", "further months to rebuild", nargs="+", default=()))
+@command("rebuild-late", REPORTS, LAKE, *KEY, option("--also", "further months to rebuild", nargs="+", default=()))
 def rebuild_late(spark: SparkSession, args: Namespace) -> Tables:
     """Count the months that have late trip reports anew."""
-    lake = Lake(spark, args.lake)
+    lake = _keyed_lake(spark, args)
     return {"months": late_trips.rebuild_fact(lake.silver, lake, spark.read.parquet(args.reports), args.also)}
 
 
-@command("refresh-late", REPORTS, LAKE)
+@command("refresh-late", REPORTS, LAKE, *KEY)
 def refresh_late(spark: SparkSession, args: Namespace) -> Tables:
     """Upsert late trip reports into the fact, and bring gold_lag up to date."""
-    lake = Lake(spark, args.lake)
+    lake = _keyed_lake(spark, args)
     return {"changes": late_trips.refresh_features(lake.silver, lake, spark.read.parquet(args.reports))}
 
 
+@command("compact-lake", LAKE, MONTHS)
+def compact_lake(spark: SparkSession, args: Namespace) -> None:
+    """Fold upserted late reports into the files of fact and gold_lag, so that any Parquet reader sees them."""
+    lake = Lake(spark, args.lake)
+    lake.fact.compact(args.months)
+    lake.gold_lag.compact(args.months)
+
+
+@command(
+    "training-set",
+    option("--feed", "Parquet logs of trips with their trip_id and arrived_at", nargs="+", required=True),
+    LAKE,
+    MONTHS,
+    option("--due-minutes", "how far into its hour a forecast is due", type=int, default=DUE_MINUTES),
+)
+def training_set(spark: SparkSession, args: Namespace) -> None:
+    """Build features from only the trips that had arrived when each forecast was due."""
+    etl.build_training_set(open_raw(spark, args.feed), Lake(spark, args.lake), args.months, args.due_minutes)
+
+
 @command("baseline", LAKE, MONTHS, SPLIT, *STORE)
 def baseline(spark: SparkSession, args: Namespace) -> Tables:
     """Backtest the seasonal-naive forecast, and store it if a store is given."""
@@ -196,6 +237,23 @@ def train(spark: SparkSession, args: Namespace) -> Tables:
     return {name: table for name, table in tables.items() if table is not None}
 
 
+@command("retrain", LAKE, *KEY, SPLIT, *STORE, option("--reports", "late trip reports to take in first"))
+def retrain(spark: SparkSession, args: Namespace) -> Tables:
+    """Backtest the linear model on the months whose counts have changed since their last run."""
+    lake, store, runs = _keyed_lake(spark, args), _store(spark, args), {}
+    if args.reports:
+        runs |= retrain_after_reports(lake.silver, lake, store, spark.read.parquet(args.reports), args.split)
+    runs |= retrain_stale_months(lake.gold_lag, store, split_q=args.split)
+    return {"runs": local_frame(spark, runs.items(), "month string, run_id string")}
+
+
+@command("promote", LAKE, MONTHS, SPLIT, option("--registry", "the folder of the model registry", required=True))
+def promote(spark: SparkSession, args: Namespace) -> Tables:
+    """Train a candidate for each new month, and let it serve if it beats the serving model."""
+    registry = ModelRegistry(spark, args.registry)
+    return {"decisions": promote_models(Lake(spark, args.lake).gold_lag, registry, args.months, args.split)}
+
+
 @command("export-models", LAKE, MONTHS, SPLIT)
 def export_models(spark: SparkSession, args: Namespace) -> Tables:
     """Save each month's linear model in the lake."""
@@ -203,10 +261,12 @@ def export_models(spark: SparkSession, args: Namespace) -> Tables:
     return {"coefficients": coefficients(backtests.export_linear_models(lake.gold_lag, lake, args.months, args.split))}
 
 
-@command("score", LAKE, MONTHS)
+@command("score", LAKE, MONTHS, option("--registry", "use this registry's serving model instead of each month's own"))
 def score(spark: SparkSession, args: Namespace) -> Tables:
     """Forecast gold_lag's rows with the saved linear models."""
     lake = Lake(spark, args.lake)
+    if args.registry:
+        return {"forecasts": ModelRegistry(spark, args.registry).serve(lake.gold_lag.read(args.months))}
     months = lake.linear_models.resolve(args.months)
     return {"forecasts": score_with(lake.linear_models.read(months), lake.gold_lag.read(months))}
 
@@ -235,10 +295,10 @@ def slices(spark: SparkSession, args: Namespace) -> Tables:
     return {"slices": read_slices(_store(spark, args), args.months, args.zone)}
 
 
-@command("run", RAW, LAKE, *STORE, MONTHS, SPLIT, ZONE, RUN_ID)
+@command("run", RAW, LAKE, *STORE, MONTHS, SPLIT, ZONE, RUN_ID, *KEY)
 def run(spark: SparkSession, args: Namespace) -> Tables:
     """Run everything, from raw trips to the comparison report."""
-    raw, lake = open_raw(spark, args.raw), Lake(spark, args.lake, args.run_id)
+    raw, lake = open_raw(spark, args.raw), _keyed_lake(spark, args, args.run_id)
     outcome = run_everything(raw, lake, _store(spark, args), args.months, args.split, args.zone)
     return {"baseline": outcome.baseline.errors, **vars(outcome.report)}
 
@@ -255,13 +315,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_store(_store(spark, args), args.target)
 
 
-@command("stream-ingest", *STREAM)
+@command("stream-ingest", *TRIP_STREAM)
 def stream_ingest(spark: SparkSession, args: Namespace) -> Tables:
     """Append arriving trip files to a silver table."""
     return _run_stream(IngestStream(_arriving(spark, args), args.folder), args)
 
 
-@command("stream-demand", *STREAM, option("--lake", "when the stream ends, copy its months to this lake's fact"))
+@command("stream-demand", *TRIP_STREAM, option("--lake", "when the stream ends, copy its months to this lake's fact"))
 def stream_demand(spark: SparkSession, args: Namespace) -> Tables:
     """Keep an hourly fact table current from arriving trips."""
     job = DemandStream(_arriving(spark, args), args.folder)
@@ -271,26 +331,26 @@ def stream_demand(spark: SparkSession, args: Namespace) -> Tables:
     return tables
 
 
-@command("stream-late", *STREAM, LAKE)
+@command("stream-late", *TRIP_STREAM, LAKE, *KEY)
 def stream_late(spark: SparkSession, args: Namespace) -> Tables:
     """Upsert arriving late trip reports into the lake's fact."""
-    lake, deliveries = Lake(spark, args.lake), _arriving(spark, args, schemas.LATE_TRIPS)
+    lake, deliveries = _keyed_lake(spark, args), _arriving(spark, args, schemas.LATE_TRIPS)
     return _run_stream(LateReportStream(deliveries, args.folder, lake.silver, lake), args)
 
 
-@command("stream-features", *STREAM)
+@command("stream-features", *TRIP_STREAM)
 def stream_features(spark: SparkSession, args: Namespace) -> Tables:
     """Keep each zone's features for its next hour current from arriving trips."""
     return _run_stream(NextHourFeatureStream(_arriving(spark, args), args.folder), args)
 
 
-@command("stream-scores", *STREAM, option("--history", "the Parquet table of trips to train on", required=True))
+@command("stream-scores", *TRIP_STREAM, option("--history", "the Parquet table of trips to train on", required=True))
 def stream_scores(spark: SparkSession, args: Namespace) -> Tables:
     """Score arriving trips with a linear model, revising forecasts when late trips arrive."""
     return _run_stream(ScoringStream(_arriving(spark, args), args.folder, spark.read.parquet(args.history)), args)
 
 
-@command("stream-live", *STREAM, option("--grace-hours", "how long an hour stays open", type=int, default=1))
+@command("stream-live", *TRIP_STREAM, option("--grace-hours", "how long an hour stays open", type=int, default=1))
 def stream_live(spark: SparkSession, args: Namespace) -> Tables:
     """Issue next-hour forecasts as hours close, and set aside trips that come too late."""
     return _run_stream(LiveForecastStream(_arriving(spark, args), args.folder, args.grace_hours), args)

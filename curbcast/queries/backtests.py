@@ -7,54 +7,43 @@ from pyspark.sql import functions as F
 
 from curbcast.models.linear import coefficients
 from curbcast.models.trees import fit_forests
-from curbcast.operators.demand import FACT_KEY, by_series, hourly_fact
-from curbcast.operators.features import feature_table
-from curbcast.operators.relational import union_all
+from curbcast.operators.demand import FACT_KEY
 from curbcast.plans.backtests import export_linear_models, record_baselines, run_backtest, run_baseline
 from curbcast.plans.full_run import run_everything
-from curbcast.queries.inputs import trip_split
+from curbcast.queries.inputs import monthly_fact, monthly_features, trip_split
 from curbcast.sources.dataset import raw_tables, scratch_lake, scratch_store
-from curbcast.sources.monthly import DerivedMonths
 
 _PREDICTION_COLUMNS = (*FACT_KEY, "y", "y_hat", "split_q", "model")
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DerivedMonths:
-    return DerivedMonths(raw_tables(spark, data_dir, "trips"), lambda trips: by_series(hourly_fact(trips)))
-
-
-def _features(spark: SparkSession, data_dir: str) -> DerivedMonths:
-    return DerivedMonths(_fact(spark, data_dir), lambda facts: feature_table(union_all(facts)))
-
-
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong the value 24 observations earlier is as a forecast, on the last fifth of each month."""
-    return run_baseline(_fact(spark, data_dir)).errors
+    return run_baseline(monthly_fact(spark, data_dir)).errors
 
 
 def append_naive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result store after three naive runs, at splits 0.8, 0.9 and 0.8 again. All of them remain."""
     store = scratch_store(spark)
-    runs = record_baselines(_fact(spark, data_dir), store, splits=(0.8, 0.9, 0.8))
+    runs = record_baselines(monthly_fact(spark, data_dir), store, splits=(0.8, 0.9, 0.8))
     run_no = F.array_position(F.lit([run.run_id for run in runs]), F.col("run_id")).cast("int")
     return store.predictions(["naive"]).select(run_no.alias("run_no"), *_PREDICTION_COLUMNS, "run_id")
 
 
 def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts of one linear model per month for that month's later hours."""
-    backtest = run_backtest(_features(spark, data_dir), scratch_store(spark), ["lr"])
+    backtest = run_backtest(monthly_features(spark, data_dir), scratch_store(spark), ["lr"])
     return backtest.predictions.select(*_PREDICTION_COLUMNS)
 
 
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts of one random forest per month for that month's later hours."""
-    backtest = run_backtest(_features(spark, data_dir), scratch_store(spark), ["rf"])
+    backtest = run_backtest(monthly_features(spark, data_dir), scratch_store(spark), ["rf"])
     return backtest.predictions.select(*_PREDICTION_COLUMNS)
 
 
 def train_both_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored errors of the linear model and the forest on the same split."""
-    return run_backtest(_features(spark, data_dir), scratch_store(spark)).summary()
+    return run_backtest(monthly_features(spark, data_dir), scratch_store(spark)).summary()
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +53,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of each month's linear model, as read back after saving it."""
-    return coefficients(export_linear_models(_features(spark, data_dir), scratch_lake(spark)))
+    return coefficients(export_linear_models(monthly_features(spark, data_dir), scratch_lake(spark)))
 
 
 def full_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:

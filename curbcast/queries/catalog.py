@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.queries import backtests, demand, features, layers, loading, results, streams, studies
+from curbcast.queries import backtests, demand, features, layers, lifecycle, loading, results, streams, studies
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: member
-        for module in (loading, layers, features, backtests, studies, results, demand, streams)
+        for module in (loading, layers, features, backtests, lifecycle, studies, results, demand, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

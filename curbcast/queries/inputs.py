@@ -9,9 +9,10 @@ from curbcast.operators.features import feature_table
 from curbcast.operators.forecasts import current_forecasts
 from curbcast.operators.late import distinct_reports
 from curbcast.operators.layouts import pickup_events
+from curbcast.operators.relational import union_all
 from curbcast.operators.splits import Split, split_features
-from curbcast.sources.dataset import read_table
-from curbcast.sources.monthly import LabelledTables
+from curbcast.sources.dataset import raw_tables, read_table
+from curbcast.sources.monthly import DerivedMonths, LabelledTables
 from curbcast.sources.results import ResultStore
 
 TRIP_TABLES = ("trips", "trips_text", "late_trips")
@@ -48,6 +49,16 @@ def trip_split(spark: SparkSession, data_dir: str) -> Split:
     return split_features(trip_features(spark, data_dir))
 
 
+def monthly_fact(spark: SparkSession, data_dir: str) -> DerivedMonths:
+    """``trip_series`` as a source of months, for jobs that expect a layer."""
+    return DerivedMonths(raw_tables(spark, data_dir, "trips"), lambda trips: by_series(hourly_fact(trips)))
+
+
+def monthly_features(spark: SparkSession, data_dir: str) -> DerivedMonths:
+    """``trip_features`` as a source of months, for jobs that expect a layer."""
+    return DerivedMonths(monthly_fact(spark, data_dir), lambda facts: feature_table(union_all(facts)))
+
+
 def stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forest and linear forecasts of the folder's result store."""
     return current_forecasts(ResultStore(spark, data_dir).predictions())

@@ -201,6 +201,20 @@ def _month_requests():
     return _table({"request_id": LONG, "month_arg": TEXT}, list(enumerate(typed))[::-1])
 
 
+def _trip_feed(random):
+    pickups = _pickups(random, "2016_03", datetime(2016, 3, 6), 624, {237: 1, 3: 0.05, None: 0.05})
+    pickups += [(label, datetime(2016, 2, 29, 23, 59), 1) for label in ("2016_02", *ODD_LABELS)]
+    pickups += [("2016_03", time, 1) for time in ODD_TIMES]
+    minutes = [-5, 0, 3, 60, 69, 70, 71, 200, 60 * 24 + 10, 60 * 168 + 9, 60 * 168 + 10, 60 * 500]
+    rows = [
+        (place, label, (time or EARLY).replace(minute=0, second=0) + timedelta(minutes=minutes[place % 12]), time, zone)
+        for place, (label, time, zone) in enumerate(pickups)
+    ]
+    rows += [(-1, "2016_02", datetime(2016, 2, 1), datetime(2016, 2, 1), 5)]
+    columns = {"trip_id": LONG, "month": TEXT, "arrived_at": TIME, "tpep_pickup_datetime": TIME}
+    return _table(columns | {"pu_location_id": LONG}, rows + rows[::7])
+
+
 def _events(random):
     kinds = {1: "view", 2: "View", 3: None}
     pickups = _pickups(random, "", datetime(2016, 3, 1), 450, {1: 3, 2: 2, 3: 2}) + [("", None, 1)]
@@ -221,6 +235,7 @@ def write_awkward_tables(folder, empty=False):
         "taxi_zones": _taxi_zones(),
         "month_requests": _month_requests(),
         "events": _events(random),
+        "trip_feed": _trip_feed(random),
     }
     for name, table in tables.items():
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")

@@ -49,6 +49,25 @@ def test_a_missing_month_ends_in_one_clear_line(awkward_dir, tmp_path, capsys):
     assert "has no month 1999_01" in capsys.readouterr().err
 
 
+def test_a_rerun_saves_its_tables_beside_the_earlier_ones(spark, awkward_dir, tmp_path, capsys):
+    for name in ("model_leaderboard", "model_leaderboard.2", "model_leaderboard.3"):
+        assert main(["query", "model_leaderboard", awkward_dir, "--output", str(tmp_path)]) == 0
+        assert capsys.readouterr().out == f"model_leaderboard: {tmp_path / name}\n"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / name)), results_sql.MODEL_LEADERBOARD, awkward_dir)
+
+
+def test_models_are_looked_after_under_a_text_key(cli, spark, tmp_path):
+    lake, key = "--lake {work}/lake", "--key borough --key-lookup {data}/taxi_zones.parquet"
+    cli(f"etl --raw {{data}}/trips.parquet {lake} {key} --months 2016-03")
+    assert rows_of(cli(f"retrain {lake} {key} --store {{work}}/store")("runs"), "month") == [("2016_03",)]
+    assert set(rows_of(cli("slices --store {work}/store --zone North")("slices"), "zone_id")) == {("North",)}
+    assert rows_of(cli(f"promote {lake} --registry {{work}}/models")("decisions"), "serving_month") == [("2016_03",)]
+    assert not cli(f"score {lake} --registry {{work}}/models")("forecasts").isEmpty()
+    cli(f"compact-lake {lake}")
+    cli(f"training-set --feed {{data}}/trip_feed.parquet {lake} --months 2016-02")
+    assert Lake(spark, tmp_path / "lake").training_set.read().count() == 22 * 24
+
+
 def test_layers_can_be_built_and_updated_step_by_step(cli, awkward_dir):
     raw, lake = "--raw {data}/trips.parquet", "--lake {work}/lake"
     assert cli(f"profile {raw} --months 2016-02")("profile").count() == 12
