@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from curbcast.session import STARTUP_SETTINGS
 from curbcast.sources.layers import Lake
 from curbcast.sources.results import ResultStore
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import SQL, run_together
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +55,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_results(spark):
+    """For a folder of tables, the future results of all queries that have SQL, computed once."""
+    return cache(partial(run_together, spark, SQL))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

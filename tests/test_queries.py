@@ -1,34 +1,12 @@
 """Every query whose result SQL can state gives that result, on ordinary and on awkward tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-
 import pytest
 
 from curbcast.queries.backtests import append_naive_runs
 from curbcast.queries.backtests_sql import APPENDED_NAIVE_PREDICTIONS
-from curbcast.queries.catalog import all_queries
 from curbcast.queries.streams import stream_live_forecasts
 from curbcast.queries.streams_sql import ON_TIME_LIVE_FORECASTS
-from tests.helpers import assert_matches_sql, assert_same_table, rows_of, run_sql
-
-QUERIES = all_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
-
-
-def run_together(spark, names, data_dir):
-    """Each query's future result. Small queries mostly wait on planning, so running several at once saves time."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
-
-
-@pytest.fixture(scope="module")
-def results(spark, data_dir):
-    return run_together(spark, SQL, data_dir)
+from tests.helpers import QUERIES, SQL, assert_matches_sql, assert_same_table, rows_of, run_sql, run_together
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +15,8 @@ def empty_results(spark, empty_dir):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(results, data_dir, name):
-    assert_same_table(results[name].result(), run_sql(SQL[name], data_dir))
+def test_query_matches_its_sql(query_results, data_dir, name):
+    assert_same_table(query_results(data_dir)[name].result(), run_sql(SQL[name], data_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
