@@ -33,8 +33,9 @@ from curbcast.sources.files import Folder
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
-# How byte-level BPE vocabularies in rank files expect a text to be split.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies in rank files expect a text to be split. Taking white space in blocks changes no
+# match, but keeps a run of millions of blanks from overflowing the matcher's stack.
+_RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{256})*\s+(?!\S)|\s+"
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,8 @@ def test_counts_equal_those_of_each_library(spark, tokenizer_dir):
     counters = {TokenCounter.from_file(spark, tokenizer_dir / name): own.encode for name, own in files.items()}
     counters[TokenCounter.words()] = lambda text: text.encode().split()
 
-    rows = odd_rows([prose(1), "it's <|endoftext|>"])
+    blanks = [f"a{' ' * run}b" for run in (255, 256, 257, 258, 1_100_000)]
+    rows = odd_rows([prose(1), "it's <|endoftext|>", *blanks])
     docs = documents(spark, rows).coalesce(1).withColumns({"n_tokens": F.lit(-1), "count0": F.lit("mine")})
     expected = [
         (key, "mine", counter.version, len(encode(text or "")))
