@@ -46,6 +46,5 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node that points to a root has no other link."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
-    return ends.groupBy("end").agg(F.min("is_root").alias("is_root"), F.count("*").alias("links")).where(
-        (F.col("is_root") == 0) & (F.col("links") > 1)
-    ).isEmpty()
+    nodes = ends.groupBy("end").agg(F.min("is_root").alias("is_root"), F.count("*").alias("links"))
+    return nodes.where((F.col("is_root") == 0) & (F.col("links") > 1)).isEmpty()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -25,6 +25,7 @@ from curbcast.llm.components import connected_components, unite
 from curbcast.llm.joins import look_up
 from curbcast.llm.words import as_lists, split_words, text_bytes
 from curbcast.llm.workers import annotate, ship_library
+from curbcast.operators.relational import union_all
 from curbcast.runtime import materialize
 
 SHINGLE_WORDS = 3
@@ -51,7 +52,7 @@ def simhash(docs: DataFrame, text_col: str = "text", shingle_words: int = SHINGL
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_points: int = SHARD_POINTS
 ) -> DataFrame:
-    """``fingerprint`` and ``root``, the least one that steps of at most ``max_distance`` bits lead to, where they differ.
+    """Each ``fingerprint`` that steps of up to ``max_distance`` bits link to a lesser one, the least as ``root``.
 
     The result is exact. ``shard_points`` bounds a task's memory, and the sample on which a tree is grown.
     """
@@ -95,9 +96,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     order = [named(id_col).isNull().alias("no_id"), named(id_col).alias("id"), row_hash(docs).alias("content")]
     ranked = docs.withColumn(rank, F.struct(*order))
     groups = near_duplicate_groups(ranked, rank, text_col, **settings)
-    firsts = ranked.join(groups.where(F.col(rank) == F.col("component_id")).select(rank), rank, "semi")
-    numbered = firsts.withColumn(copy, F.row_number().over(Window.partitionBy(rank).orderBy(rank)))
-    return numbered.where(F.col(copy) == 1).drop(rank, copy)
+    firsts = groups.where(F.col(rank) == F.col("component_id")).select(rank).distinct()
+    # Spark drops a task's repeated rows before the shuffle, which the join then shares.
+    numbered = ranked.withColumn(copy, F.row_number().over(Window.partitionBy(rank).orderBy(rank)))
+    return numbered.where(F.col(copy) == 1).join(firsts, rank).drop(rank, copy)
 
 
 def as_hex(fingerprint: Column) -> Column:
@@ -145,7 +147,7 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_points: int) -> Da
         pieces = pieces.agg(F.sort_array(F.collect_list("point")).alias("points"))
         finished.append(pieces.where(F.col("pieces") == 1).select("half", "points"))
         if sizes.where(F.col("pieces") > 1).isEmpty():
-            return reduce(DataFrame.union, finished)
+            return union_all(finished)
 
         large = materialize(pieces.where(F.col("pieces") > 1))
         samples = large.where(F.col("piece") == 0)
