@@ -8,7 +8,8 @@ indexed in parts of bounded size, and the corpus is read once per part.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
 from curbcast.functions.numbers import with_value
-from curbcast.llm.columns import set_aside, unused_name, whole_text
+from curbcast.llm.columns import named, set_aside, unused_name, whole_text
 from curbcast.llm.joins import look_up
 from curbcast.llm.winnowing import BenchmarkIndex
 from curbcast.llm.workers import annotate
+from curbcast.operators.relational import union_all
 from curbcast.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -27,6 +29,8 @@ GRAM_WORDS = 5
 # The benchmark text that one broadcast index covers. The index is about ten times as large.
 INDEX_BYTES = 16 << 20
 
+Indexer = Callable[[], Broadcast]
+
 _OVERLAP = "n_words long, hit_spans array<struct<start: int, end: int>>, items array<string>"
 
 
@@ -50,18 +54,8 @@ def find_contamination(
     """
     if min(window, gram) < 1:
         raise InvalidSettingError("window and gram must be at least one word")
-    first, *others = _parts(benchmark, index_bytes)
-    marked = _mark(docs, text_col, _index(first, window, gram))
-    if others:
-        key, more = unused_name(marked, "text_key"), unused_name(marked, "more")
-        text_key = F.sha2(whole_text(text_col), 256)
-        texts = docs.select(text_key.alias(key), whole_text(text_col).alias("text"))
-        hits = reduce(DataFrame.union, (_stored_hits(texts, _index(part, window, gram)) for part in others))
-        gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "items")))
-        joined = look_up(marked.withColumn(key, text_key), hits.groupBy(key).agg(gathered.alias(more)), key)
-        spans, items = (F.coalesce(F.concat(name, F.col(more)[name]), name) for name in ("hit_spans", "items"))
-        combined = {"hit_spans": _merged(spans), "items": F.sort_array(F.array_distinct(items))}
-        marked = joined.withColumns(combined).drop(key, more)
+    first, *others = (partial(_index, part, window, gram) for part in _parts(benchmark, index_bytes))
+    marked = _mark_in_parts(docs, text_col, first, others) if others else _mark(docs, text_col, first())
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return marked.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
@@ -88,6 +82,19 @@ def _mark(docs: DataFrame, text_col: str, index: Broadcast) -> DataFrame:
     return annotate(docs, [whole_text(text_col)], _OVERLAP, lambda texts: index.value.overlap(texts))
 
 
+def _mark_in_parts(docs: DataFrame, text_col: str, first: Indexer, others: Sequence[Indexer]) -> DataFrame:
+    """Find the hits of one part after another, and merge those of each text."""
+    key, more = unused_name(docs, "text_key"), unused_name(docs, "more")
+    keyed = docs.withColumn(key, F.sha2(whole_text(text_col), 256))
+    texts = keyed.select(key, named(text_col).alias("text"))
+    hits = union_all(_stored_hits(texts, build()) for build in others)
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "items")))
+    marked = _mark(look_up(keyed, hits.groupBy(key).agg(gathered.alias(more)), key), text_col, first())
+    spans, items = (F.coalesce(F.concat(name, F.col(more)[name]), name) for name in ("hit_spans", "items"))
+    combined = {"hit_spans": _merged(spans), "items": F.sort_array(F.array_distinct(items))}
+    return marked.withColumns(combined).drop(key, more)
+
+
 def _stored_hits(texts: DataFrame, index: Broadcast) -> DataFrame:
     """The hits of one part, once per distinct text. They are stored so that the index can be released."""
     hits = materialize(_mark(texts, "text", index).where(F.size("items") > 0).drop("text", "n_words").distinct())

@@ -49,7 +49,8 @@ def test_winnowing_keeps_a_fingerprint_in_every_window_and_few_in_all():
     assert len(kept) / 20_000 == pytest.approx(2 / 7, abs=0.01)
 
 
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(["a ", "A, ", "b\n", "é_"]), max_size=16).map("".join), max_size=6)
+WORDS = st.sampled_from(["a ", "A, ", "b\n", "é_"])
+TEXTS = st.lists(st.none() | st.lists(WORDS, max_size=16).map("".join), max_size=6)
 
 
 @settings(deadline=None, max_examples=400)
@@ -66,8 +67,8 @@ def test_no_occurrence_is_missed_or_invented(texts, item_texts, window, gram):
 def test_odd_rows_against_a_benchmark_in_one_part_or_several(spark, index_bytes):
     items = [(number, " ".join(PASSAGE[number : number + 10])) for number in (0, 2, 9, 10, 19)]
     items += [(2, "Two, words!"), items[0], (None, "one"), (7, None), (8, "...")]
-    texts = [" ".join(PASSAGE).upper(), " ".join(PASSAGE[:9]), f"{prose(1, 5000)} {'-'.join(PASSAGE[:10])} so two words"]
-    rows = odd_rows(texts)
+    long_text = f"{prose(1, 5000)} {'-'.join(PASSAGE[:10])} so two words"
+    rows = odd_rows([" ".join(PASSAGE).upper(), " ".join(PASSAGE[:9]), long_text])
     docs = documents(spark, rows).withColumns({"items": F.lit(0), "more": F.lit(1), "text_key": F.lit(2)})
     marked = find_contamination(docs, local_frame(spark, items, ITEMS), index_bytes=index_bytes)
     result = marked.collect()
