@@ -66,7 +66,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A calibrated classifier per view, the model that combines them, and how many pseudo-labels each view was given."""
+    """A calibrated classifier per view, the model that combines them, and the pseudo-labels that each view got."""
 
     views: tuple[Logistic, ...]
     combiner: Logistic

@@ -27,7 +27,7 @@ _CLASS_OF_BYTE = np.column_stack([_CLASS_OF_BYTE, 1 - _CLASS_OF_BYTE.sum(axis=1)
 
 
 def content_features(texts: pa.Array) -> np.ndarray:
-    """What the whole text says: shares of kinds of character, shapes and repeats of words, and a hashed bag of words."""
+    """What the whole text says: its kinds of character, shapes and repeats of words, and a hashed bag of words."""
     data, bounds = text_bytes(texts)
     byte_counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
     byte_shares = byte_counts @ _CLASS_OF_BYTE / np.maximum(np.diff(bounds), 1)[:, None]
@@ -57,7 +57,7 @@ def content_features(texts: pa.Array) -> np.ndarray:
 
 
 def metadata_features(texts: pa.Array, *fields: pa.Array) -> np.ndarray:
-    """What is known of a page without reading it: its fields, such as source and language, its size, stored size and layout."""
+    """What a crawler records of a page: fields such as source and language, its raw and stored size, its layout."""
     compressor = zstandard.ZstdCompressor(level=1)
     measures = [
         (len(page), len(compressor.compress(page)), page.count(b"\n"), page.count(b" "))

@@ -93,7 +93,8 @@ def test_the_lexicon_holds_the_most_frequent_words_of_all_partitions(spark, toke
 def test_an_empty_corpus_and_ids_that_mean_nothing(spark, tokenizer_dir, word_tokenizer):
     codec = BpeCodec.compile(documents(spark, []), tokenizer_dir / WORD_BPE)
     assert codec.encode(documents(spark, [])).collect() == []
-    encoded = local_frame(spark, [(None,), ([None, 320, -1, 10**6, 321],), ([322],)], "token_ids array<int>").coalesce(1)
+    lists = [(None,), ([None, 320, -1, 10**6, 321],), ([322],)]
+    encoded = local_frame(spark, lists, "token_ids array<int>").coalesce(1)
     expected = ["", word_tokenizer.decode([320, 321]), word_tokenizer.decode([322])]
     assert [row.decoded for row in codec.decode(encoded).collect()] == expected
 

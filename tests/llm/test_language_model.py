@@ -103,5 +103,6 @@ def test_the_query_holds_out_a_seventh_and_beats_single_words_there(spark, sampl
     rows = language_model_scores(spark, sample_dir).collect()
     unseen = [row for row in rows if row.held_out]
     assert len(rows) == len(sample_texts) and {row.doc_id for row in unseen} == held_out
-    assert np.allclose([row[2:7] for row in unseen], [model.describe(sample_texts[row.doc_id]) for row in unseen], 1e-12)
+    expected = [model.describe(sample_texts[row.doc_id]) for row in unseen]
+    assert np.allclose([row[2:7] for row in unseen], expected, rtol=1e-12)
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)

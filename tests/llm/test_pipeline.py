@@ -33,7 +33,8 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path, w
     columns = write_tables(spark, tmp_path, CLEAN | JUNK | COPIES | LEAKS | PRIVATE)
     result = sorted(corpus_pipeline.run(spark, tmp_path, tmp_path / "out").collect())
 
-    survivors = [[0, *CLEAN, *COPIES, *LEAKS, *PRIVATE], [*CLEAN, *LEAKS, *PRIVATE], [*CLEAN, *PRIVATE], [*CLEAN, *PRIVATE]]
+    final = [*CLEAN, *PRIVATE]
+    survivors = [[0, *CLEAN, *COPIES, *LEAKS, *PRIVATE], [*CLEAN, *LEAKS, *PRIVATE], final, final]
     for (name, _), expected in zip(corpus_pipeline.STAGES, survivors):
         stored = spark.read.parquet(f"{tmp_path}/out/{name}")
         assert stored.dtypes == columns and sorted(row.doc_id for row in stored.collect()) == expected

@@ -7,7 +7,6 @@ from curbcast.llm.logistic import Logistic, sigmoid
 from curbcast.llm.quality import CoTraining, co_train
 from curbcast.llm.queries import document_quality
 from curbcast.runtime import local_frame
-from curbcast.sources.dataset import read_table
 from tests.llm.texts import documents, in_any_order, odd_rows, prose
 
 LABELS = "doc_id long, quality int"
@@ -39,23 +38,23 @@ def test_the_query_is_accurate_and_calibrated_on_labels_that_it_has_not_seen(spa
 
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
-    # Made-up pages: the labels show only shouting spam, but its source also sends spam in lower case.
+    # Made-up pages: the labels show only spam in capitals, but its source also sends some that is half in lower case.
     def page(number):
-        kind = number % 4
-        spam = prose(number, vocabulary=8).replace(" ", "zz ")
-        return number, [spam.upper(), spam, prose(number), prose(number)][kind], "farm" if kind < 2 else "library"
+        kind, spam = number % 4, prose(number, vocabulary=8).replace(" ", "zz ")
+        half_shouted = spam[: len(spam) // 2].upper() + spam[len(spam) // 2 :]
+        return (number, [spam.upper(), half_shouted][kind], "farm") if kind < 2 else (number, prose(number), "library")
 
     docs = local_frame(spark, map(page, range(600)), "doc_id long, text string, source string")
     labels = local_frame(spark, [(number, int(number % 4 > 1)) for number in range(240) if number % 4 != 1], LABELS)
 
-    def quiet_spam_quality(settings):
+    def new_spam_accepted(settings):
         model = co_train(docs, labels, metadata_cols=["source"], settings=settings)
-        return model, model.score(docs.where("doc_id % 4 = 1")).agg(F.avg("content_quality")).head()[0]
+        return model, model.score(docs.where("doc_id % 4 = 1")).where("content_quality >= 0.5").count()
 
-    alone, before = quiet_spam_quality(CoTraining(exchanges=0))
-    taught, after = quiet_spam_quality(CoTraining(exchanges=2, max_pseudo_labels=100, confidence=0.9))
+    alone, before = new_spam_accepted(CoTraining(exchanges=0))
+    taught, after = new_spam_accepted(CoTraining(exchanges=2, max_pseudo_labels=100, confidence=0.9))
     assert alone.pseudo_labels == (0, 0) and taught.pseudo_labels == (200, 200)
-    assert after < 0.2 < before
+    assert before > 30 and after == 0
 
 
 def test_odd_rows_and_labels_give_the_same_model_under_any_partitioning(spark):

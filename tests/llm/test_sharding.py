@@ -36,7 +36,8 @@ def test_shares_follow_the_weights_at_any_depth(spark):
 
 def test_rows_move_only_into_subtrees_that_gained_weight(spark):
     tree = regular_tree(16)
-    before, heavier, grown = placements(spark, tree, tree.with_shard(["region-0", "rack-0"], Shard(0, 3)), regular_tree(17))
+    reweighted = tree.with_shard(["region-0", "rack-0"], Shard(0, 3))
+    before, heavier, grown = placements(spark, tree, reweighted, regular_tree(17))
     for width, parent_width in ((8, 16), (4, 8), (1, 4)):
         stayed_in_parent = before // parent_width == heavier // parent_width
         moved = stayed_in_parent & (before // width != heavier // width)
