@@ -208,7 +208,9 @@ def tune_forest_depth(
 
     def by_depth(month: str, groves: list[Model]) -> DataFrame:
         forests = {depth: [grove for grove in groves if grove.getMaxDepth() == depth] for depth in depths}
-        return union_all(fits.forecast(month, forests[depth]).withColumn("max_depth", F.lit(depth)) for depth in forests)
+        return union_all(
+            fits.forecast(month, forest).withColumn("max_depth", F.lit(depth)) for depth, forest in forests.items()
+        )
 
     tried = fits.fit(fits.tested_months, estimators, by_depth)
     forecasts = union_all([fits.no_forecasts.withColumn("max_depth", F.lit(0)), *tried])

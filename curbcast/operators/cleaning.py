@@ -37,7 +37,8 @@ def judge_trips(
         .when(~in_labelled_month(F.col("month"), time), "outside_month")
     )
     distinct = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
-    flagged = _with_unlisted_zone(distinct, zones, trips_per_zone(trips) if per_zone is None else per_zone, max_broadcast)
+    per_zone = trips_per_zone(trips) if per_zone is None else per_zone
+    flagged = _with_unlisted_zone(distinct, zones, per_zone, max_broadcast)
 
     def share(name: Column | str, copies: Column | int) -> Column:
         return F.struct(F.lit(name).alias("verdict"), F.lit(copies).cast("long").alias("copies"))
@@ -82,8 +83,8 @@ def quarantined_trips(judged: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) ->
     rejected, copies = judged.where(F.col("verdict") != CLEAN), F.col("copies")
     floods = rejected.where(copies > chunk_size)
     chunks = floods.withColumn("restored", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk_size))))
-    spread = chunks.repartition(*chunks.columns).withColumn("copies", F.least(copies - F.col("restored"), F.lit(chunk_size)))
-    bounded = rejected.where(copies <= chunk_size).unionByName(spread.drop("restored"))
+    chunks = chunks.withColumn("copies", F.least(copies - F.col("restored"), F.lit(chunk_size)))
+    bounded = rejected.where(copies <= chunk_size).unionByName(chunks.repartition(*chunks.columns).drop("restored"))
     return bounded.withColumn("copies", F.explode(F.sequence(F.lit(1), copies))).drop("copies")
 
 

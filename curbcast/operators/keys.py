@@ -18,7 +18,7 @@ from curbcast.operators.zones import with_zone_details
 class SeriesKey:
     """The column ``name`` of the trips or, if it is given, of the lookup ``zones``; by default the pickup zone.
 
-    Layers and stores keep any key in their column ``zone_id``, spelled as it came, and as ``data_type`` if one is given.
+    Layers and stores keep any key in their column ``zone_id``, spelled as it came, as ``data_type`` if that is given.
     """
 
     name: str = "zone_id"

@@ -105,7 +105,7 @@ def reconcile(raw: MonthlyData, lake: Lake, months: MonthChoice = None) -> DataF
 
 
 def write_fact(lake: Lake, counts: DataFrame, months: Sequence[str]) -> None:
-    """Replace months of the fact by counts of their published trips, plus all late reports that the lake has taken in."""
+    """Replace months of the fact by counts of their published trips, plus all late reports in the ledger."""
     positions = {month: lake.late_reports.position(month) for month in months}
     if (reports := lake.late_reports.entries(after=dict.fromkeys(months, 0))) is not None:
         counts = add_counts(counts, lake.key.resolve(late_counts(reports)))
@@ -113,7 +113,7 @@ def write_fact(lake: Lake, counts: DataFrame, months: Sequence[str]) -> None:
 
 
 def build_fact(silver: MonthlyData, lake: Lake, months: MonthChoice = None) -> list[str]:
-    """Count trips, and their late reports, into the fact. ``silver`` is ``lake.silver`` or any other source of trips."""
+    """Count trips and late reports into the fact. ``silver`` is ``lake.silver`` or any other source of trips."""
     labels = silver.resolve(months)
     write_fact(lake, lake.key.count(layout.rows for layout in silver.required_layouts(labels)), labels)
     return labels

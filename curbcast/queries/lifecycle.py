@@ -30,9 +30,9 @@ def retrain_after_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     retrain_stale_months(lake.gold_lag, store)
     reruns = retrain_after_reports(trips, lake, store, read_table(spark, data_dir, "late_trips"))
     is_rerun = F.col("run_id").isin(*reruns.values())
-    is_current = is_rerun | ~F.col("month").isin(*reruns)
-    run_no = F.when(is_rerun, 2).otherwise(1)
-    return store.predictions_of("lr").select(run_no.alias("run_no"), *FACT_KEY, "y", "y_hat", is_current.alias("is_current"))
+    is_current = (is_rerun | ~F.col("month").isin(*reruns)).alias("is_current")
+    run_no = F.when(is_rerun, 2).otherwise(1).alias("run_no")
+    return store.predictions_of("lr").select(run_no, *FACT_KEY, "y", "y_hat", is_current)
 
 
 def monthly_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ class Ledger:
     def entries(self, after: Mapping[str, int]) -> DataFrame | None:
         """The rows that were added to each month after the given position, or None if there are none."""
         root, spark = self._folder.path, self._folder.spark
-        paths = [f"{root}/{month_folder(month)}/{name}" for month in after for name in self._writes(month)[after[month] :]]
+        writes = ((month, name) for month, position in after.items() for name in self._writes(month)[position:])
+        paths = [f"{root}/{month_folder(month)}/{name}" for month, name in writes]
         if not paths:
             return None
         schema = self._schema()

@@ -92,7 +92,7 @@ class MonthlyData(ABC):
         return layouts
 
     def whole_months(self, months: Sequence[str]) -> list[Layout]:
-        """``required_layouts`` regrouped so that each month lies in one table, because a month is written as a whole."""
+        """``required_layouts`` regrouped so that each month lies in one table, as it is written as a whole."""
         layouts = self.required_layouts(months)
         by_origin = defaultdict(list)
         for month in months:

@@ -47,7 +47,9 @@ class LiveForecastStream(StreamJob):
     long it has been quiet. Trips that cannot count are kept in ``set_aside`` with a ``reason``.
     """
 
-    def __init__(self, trips: DataFrame, folder: str, grace_hours: int = 1, min_trips: int = 3, min_share: float = 0.05):
+    def __init__(
+        self, trips: DataFrame, folder: str, grace_hours: int = 1, min_trips: int = 3, min_share: float = 0.05
+    ):
         super().__init__(trips, folder)
         self._grace_hours, self._min_trips, self._min_share = grace_hours, min_trips, min_share
         self._clocks = self.folder / "clock"
@@ -69,7 +71,8 @@ class LiveForecastStream(StreamJob):
 
         with cached(hourly_fact(judged.where(F.col("reason").isNull()), keys=["zone_id"])) as arrived:
             stored = _since(self.counts.read(before=batch_id), clock).join(arrived, _KEY, "semi")
-            self.counts.write(stored.unionByName(arrived).groupBy(_KEY).agg(F.sum("pickups").alias("pickups")), batch_id)
+            totals = stored.unionByName(arrived).groupBy(_KEY).agg(F.sum("pickups").alias("pickups"))
+            self.counts.write(totals, batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Catch up at an interval such as ``"5 minutes"``. Without one, only count the files that are present."""

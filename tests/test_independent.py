@@ -1,4 +1,4 @@
-"""Whole queries against pandas and NumPy, which share no code or SQL with the library, and against hand-worked values."""
+"""Whole queries against pandas and NumPy, which share no code with the library, and hand-worked values."""
 
 from datetime import date, datetime
 from itertools import combinations
@@ -9,7 +9,7 @@ import pytest
 
 from curbcast.queries.layers import month_completeness
 from curbcast.runtime import local_frame
-from tests.helpers import assert_same_rows, hour, rows_of, trips_frame
+from tests.helpers import TRIP_SCHEMA, assert_same_rows, hour, rows_of, trips_frame
 
 CALENDAR, LAGS, MEANS = ["hour", "dow", "is_weekend"], ["lag1", "lag24", "lag168"], ["roll24_mean", "roll168_mean"]
 ALL = CALENDAR + LAGS + MEANS
@@ -45,7 +45,8 @@ class Tables:
 
     def usable(self):
         rows = self.chosen()[0]
-        return rows[np.isfinite(rows.y) & np.isfinite(rows.y_hat)].merge(self.zones, how="left").eval("error = y_hat - y")
+        finite = rows[np.isfinite(rows.y) & np.isfinite(rows.y_hat)]
+        return finite.merge(self.zones, how="left").eval("error = y_hat - y")
 
 
 def with_features(pickups, series=("month", "zone_id")):
@@ -111,8 +112,8 @@ def forecast_interval_coverage(tables):
 def baseline_skill(tables):
     for month, train, test in tables.splits():
         for name, y_hat in {"lr": predicted(train, test), **test[[*LAGS, "roll24_mean"]]}.items():
-            errors = y_hat - test.pickups
-            yield month, name, len(test), rmse(errors), errors.abs().mean(), rmse(errors) / rmse(test.lag24 - test.pickups)
+            errors, naive = y_hat - test.pickups, test.lag24 - test.pickups
+            yield month, name, len(test), rmse(errors), errors.abs().mean(), rmse(errors) / rmse(naive)
 
 
 def linear_feature_sets(tables):
@@ -258,12 +259,11 @@ def test_query_equals_the_plain_calculation(query_results, awkward_dir, tables,
 
 
 def test_completeness_counts_each_report_once_on_the_day_that_it_came(spark, tmp_path):
-    trips_frame(spark, [("2016_01", hour(0), 1)] * 5 + [("2016_01", None, None), ("2016_02", None, 1)]).write.parquet(
-        f"{tmp_path}/trips.parquet"
-    )
+    published = [("2016_01", hour(0), 1)] * 5 + [("2016_01", None, None), ("2016_02", None, 1)]
+    trips_frame(spark, published).write.parquet(f"{tmp_path}/trips.parquet")
     arrivals = [(1, "2016_01", 1), (1, "2016_01", 1), (2, "2016_01", 23.9), (3, "2016_01", 24), (4, "2016_01", 100)]
-    reports = [(key, month, hour(at, 4), None, 1) for key, month, at in [*arrivals, (5, "2016_03", 0)]]
-    schema = "report_id long, month string, received_at timestamp_ntz, pickup_datetime timestamp_ntz, pickup_zone_id long"
+    reports = [(key, hour(at, 4), month, None, 1) for key, month, at in [*arrivals, (5, "2016_03", 0)]]
+    schema = f"report_id long, received_at timestamp_ntz, {TRIP_SCHEMA}"
     local_frame(spark, reports, schema).write.parquet(f"{tmp_path}/late_trips.parquet")
     assert rows_of(month_completeness(spark, tmp_path)) == [
         ("2016_01", date(2016, 4, 1), 2, 8, 0.8),

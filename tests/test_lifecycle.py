@@ -74,7 +74,8 @@ def test_only_changed_counts_cause_a_run_and_a_stopped_run_is_completed(spark, l
 
     etl.build_fact(trips, lake, "2016_02")
     assert retrain_after_reports(trips, lake, store, reports) == {}
-    runs = {run_id: rest for run_id, *rest in store.predictions().groupBy("run_id").agg(F.count("*"), F.sum("y")).collect()}
+    sizes = store.predictions().groupBy("run_id").agg(F.count("*"), F.sum("y"))
+    runs = {run_id: rest for run_id, *rest in sizes.collect()}
     assert len(runs) == store.metrics().count() == 3
     assert runs[second["2016_02"]] == [6, runs[first["2016_02"]][1] + 1]
     assert january.items() <= files_under(tmp_path).items()
@@ -108,7 +109,8 @@ def test_promotion_goes_on_from_the_registry_and_keeps_the_better_model(spark, t
 def test_text_keys_go_from_raw_trips_to_the_report_as_they_are_spelled(spark, lake, tmp_path, monkeypatch):
     spelling = F.element_at(F.lit(["007", " North"]), F.col("pu_location_id").cast("int"))
     trips = raw_trips(spark, hourly_trips(1, 1) + hourly_trips(1, 2)).read()
-    raw, store = LabelledTables({"trips": trips.withColumn("pu_location_id", spelling)}), ResultStore(spark, tmp_path / "s")
+    raw = LabelledTables({"trips": trips.withColumn("pu_location_id", spelling)})
+    store = ResultStore(spark, tmp_path / "s")
     run = run_everything(raw, lake, store, forest=ForestSettings(trees=2, max_depth=2, groves=1))
     assert rows_of(run.report.value_ranges, "zone_id", "hours") == [(" North", 6), ("007", 6)]
 

@@ -91,7 +91,8 @@ def test_large_steady_counts_are_fitted_as_well_as_small_ones(spark):
     expected = rmse(test[["one", *FEATURES]] @ weights - test.pickups)
 
     assert forecast_errors(linear_forecasts(large)).first().rmse == pytest.approx(expected, rel=1e-6)
-    assert errors_by_origin(large.rows, (0.3, 0.8)).where("split_q = 0.8").first().rmse == pytest.approx(expected, rel=1e-6)
+    from_moments = errors_by_origin(large.rows, (0.3, 0.8)).where("split_q = 0.8")
+    assert from_moments.first().rmse == pytest.approx(expected, rel=1e-6)
     assert forecast_errors(poisson_forecasts(large)).first().rmse == pytest.approx(expected, rel=1e-3)
 
 

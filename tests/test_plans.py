@@ -110,7 +110,8 @@ def test_a_split_reads_stored_features_in_place_and_others_from_one_pruned_copy(
     etl.build_gold_lag(lake, etl.build_fact(raw_tables(spark, awkward_dir, "trips"), lake))
     assert all("/gold_lag/" in file for file in split_features(lake.gold_lag.read(), is_stored=True).rows.inputFiles())
     plan = plan_of(split_features(lake.gold_lag.read()).test.where("month = '2016_03'").select("pickups"))
-    assert re.search(r"PartitionFilters: \[[^]]*2016_03.*ReadSchema: struct<ts_hour:timestamp_ntz,pickups:bigint>", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*2016_03", plan)
+    assert "ReadSchema: struct<ts_hour:timestamp_ntz,pickups:bigint>" in plan
 
 
 def test_reading_a_month_opens_no_file_of_another(spark, awkward_dir, lake):
