@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.llm.joins import with_group_minimum
 from curbcast.runtime import materialize
 
 
@@ -22,27 +23,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each node of ``edges`` (a, b) that is not a root.
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). That takes a few steps even for a long chain, and never adds edges. A node's edges
-    are never gathered: minima are combined before the shuffle and stored, so Spark can split the join on a hub.
+    MapReduce and Beyond", 2014). That takes a few steps even for a long chain, and never adds edges. The edges of a hub
+    are spread over many tasks.
     """
-    node, root = F.col("node"), F.col("root")
+    node, root, least = F.col("node"), F.col("root"), F.col("least")
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = materialize(links.where(node != root).distinct())
     while not _are_stars(links):
         # Large star: a node hands its greater neighbours on to its least one.
-        handed_on = links.join(_least_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
-        links = materialize(handed_on.select(node, F.coalesce("least", root).alias("root")))
+        both_ways = with_group_minimum(links.union(links.select(root, node)), "root", "node", "least")
+        links = materialize(both_ways.where(node > root).select(node, F.least(root, least).alias("root")))
         # Small star: a node ties itself and its lesser neighbours to the least of them.
-        tied = links.join(_least_neighbours(links), "node")
-        member = F.when(root == F.col("least"), node).otherwise(root)
-        links = materialize(tied.select(member.alias("node"), F.col("least").alias("root")).distinct())
+        tied = with_group_minimum(links, "node", "root", "least")
+        member = F.when(root == least, node).otherwise(root)
+        links = materialize(tied.select(member.alias("node"), least.alias("root")).distinct())
     return links
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
-
-
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node that points to a root has no other link."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))

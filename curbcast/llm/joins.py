@@ -1,8 +1,8 @@
-"""A lookup join for keys that may be very hot."""
+"""Joins on keys that may be very hot."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.columns import named, row_hash, unused_name
@@ -15,7 +15,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The table is repeated only for the salts that occur, so a rare key costs one row. ``rows`` is read twice.
     """
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(row_hash(rows), F.lit(SALTS)))
+    salted, salt = _salted(rows)
     repeated = salted.select(key, salt).distinct().join(table, key)
     return salted.join(repeated, [key, salt], "left").select(*map(named, rows.columns + table.drop(key).columns))
+
+
+def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add, as ``name``, the least ``value`` of each row's ``key``. No task sees a whole group."""
+    salted, salt = _salted(rows)
+    partial = salted.groupBy(key, salt).agg(F.min(value).alias(name))
+    least = partial.withColumn(name, F.min(name).over(Window.partitionBy(key)))
+    return salted.join(least, [key, salt]).drop(salt)
+
+
+def _salted(rows: DataFrame) -> tuple[DataFrame, str]:
+    salt = unused_name(rows, "salt")
+    return rows.withColumn(salt, F.pmod(row_hash(rows), F.lit(SALTS))), salt

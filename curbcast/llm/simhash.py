@@ -22,11 +22,11 @@ from curbcast.errors import InvalidSettingError
 from curbcast.llm import vantage
 from curbcast.llm.columns import named, row_hash, unused_name, whole_text
 from curbcast.llm.components import connected_components, unite
-from curbcast.llm.joins import look_up
+from curbcast.llm.joins import look_up, with_group_minimum
 from curbcast.llm.words import as_lists, split_words, text_bytes
 from curbcast.llm.workers import annotate, ship_library
 from curbcast.operators.relational import union_all
-from curbcast.runtime import materialize
+from curbcast.runtime import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -82,8 +82,7 @@ def near_duplicate_groups(
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
     linked = distinct.join(link_fingerprints(distinct, max_distance, shard_points), "fingerprint", "left")
     members = materialize(linked.withColumn("root", F.coalesce("root", "fingerprint")))
-    least_ids = members.groupBy("root").agg(F.min("id").alias("component_id"))
-    components = look_up(members.drop("id"), least_ids, "root").drop("root")
+    components = with_group_minimum(members, "root", "id", "component_id").drop("root", "id")
     return look_up(marked, components, "fingerprint").withColumnRenamed("id", id_col)
 
 
@@ -141,7 +140,8 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_points: int) -> Da
     pending, finished = pending.withColumn("divisible", F.lit(True)), []
     while True:
         needed = F.when(F.every("divisible"), F.ceil(F.sum(F.size("points")) / shard_points)).otherwise(1)
-        sizes = materialize(pending.groupBy("shard").agg(needed.alias("pieces")))
+        # Where there are too many shards to broadcast their sizes, none of them is a hot key.
+        sizes = broadcast_if_small(pending.groupBy("shard").agg(needed.alias("pieces")))
         points = pending.join(sizes, "shard").select("shard", "half", "pieces", F.explode("points").alias("point"))
         pieces = points.groupBy("shard", "half", "pieces", F.pmod(F.xxhash64("point"), F.col("pieces")).alias("piece"))
         pieces = pieces.agg(F.sort_array(F.collect_list("point")).alias("points"))

@@ -6,10 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbcast.llm.joins import look_up
+from curbcast.llm.joins import look_up, with_group_minimum
 from curbcast.llm.words import NOT_ALPHANUMERIC, WHITESPACE, split_words
 from curbcast.llm.workers import bounded_slices
 from curbcast.runtime import local_frame
+from tests.helpers import settings as session_settings
 
 PATTERNS = {WHITESPACE: rb"[^\x20\x09-\x0D]+", NOT_ALPHANUMERIC: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
@@ -30,10 +31,13 @@ def test_slices_are_bounded_and_hold_every_row_once():
     assert not list(bounded_slices(texts[:0], texts[:0]))
 
 
-def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
+def test_salted_joins_spread_a_hot_key_and_keep_every_row(spark):
     rows = spark.range(3000).select(F.col("id").alias("salt"), F.greatest(F.col("id"), F.lit(2997)).alias("key"))
-    table = local_frame(spark, [(2997, "hot"), (2998, "rare"), (5, "unused")], "key long, value string")
-    joined = look_up(rows.hint("merge"), table, "key").withColumn("task", F.spark_partition_id()).toArrow()
-    assert joined.column_names == ["salt", "key", "value", "task"]
-    assert joined.sort_by("salt")["value"].to_pylist() == ["hot"] * 2998 + ["rare", None]
-    assert np.array_equal(np.sort(joined["salt"]), np.arange(3000))
+    table = local_frame(spark, [(2997, 0), (2998, 2998), (5, 5)], "key long, value long")
+    joins = {None: look_up(rows, table, "key"), 2999: with_group_minimum(rows, "key", "salt", "value")}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for last, joined in joins.items():
+            result = joined.withColumn("task", F.spark_partition_id()).toArrow().sort_by("salt")
+            assert result["salt"].to_pylist() == list(range(3000))
+            assert result["value"].to_pylist() == [0] * 2998 + [2998, last]
+            assert np.bincount(result["task"]).max() < 3000 / 4
