@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.errors import InvalidSettingError
 from curbcast.operators.demand import with_pickup_hour
 from curbcast.operators.features import with_calendar
 from curbcast.operators.relational import union_all
@@ -15,6 +16,7 @@ _QUANTILE_ACCURACY = 2_000
 _DISTINCT_SKETCH_BITS = 14
 # With this many counters a zone's count is off by less than 0.1% of the month's trips.
 _TRACKED_ZONES = 4_096
+_LEAST_SHARE = 0.001
 
 DEMAND_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -54,8 +56,10 @@ def panel_size(events: DataFrame) -> DataFrame:
 def heavy_zones(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The zones with at least ``min_share`` of a month's trips, and perhaps some just below it.
 
-    The sketch never counts too low, so no zone above a share of 0.1% can be missed.
+    The sketch never counts too low, so no zone above a share of 0.1% can be missed. A smaller share is refused.
     """
+    if min_share < _LEAST_SHARE:
+        raise InvalidSettingError(f"the sketch could miss zones below a share of {_LEAST_SHARE}; count those exactly")
     frequent = F.expr(f"approx_top_k(zone_id, {_TRACKED_ZONES}, {_TRACKED_ZONES})")
     return (
         events.where(F.col("zone_id").isNotNull())

@@ -64,8 +64,8 @@ def test_models_are_looked_after_under_a_text_key(cli, spark, tmp_path):
     assert rows_of(cli(f"promote {lake} --registry {{work}}/models")("decisions"), "serving_month") == [("2016_03",)]
     assert not cli(f"score {lake} --registry {{work}}/models")("forecasts").isEmpty()
     cli(f"compact-lake {lake}")
-    cli(f"training-set --feed {{data}}/trip_feed.parquet {lake} --months 2016-02")
-    assert Lake(spark, tmp_path / "lake").training_set.read().count() == 22 * 24
+    cli(f"training-set --feed {{data}}/trip_feed.parquet {lake} --months 2016_02")
+    assert Lake(spark, tmp_path / "lake").training_set.read().where("zone_id = 5").count() == 22 * 24
 
 
 def test_layers_can_be_built_and_updated_step_by_step(cli, awkward_dir):

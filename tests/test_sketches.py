@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.errors import InvalidSettingError
 from curbcast.functions.clock import from_epoch_hours
 from curbcast.operators import sketches
 from curbcast.queries import demand, features
@@ -81,3 +82,8 @@ def test_heavy_zones_are_found_among_very_many(many_zones):
     found = dict(rows_of(sketches.heavy_zones(many_zones), "zone_id", "pickups"))
     assert {zone for zone, count in exact.items() if count >= 4_000} <= found.keys()
     assert all(exact[zone] <= estimate <= exact[zone] + 400 for zone, estimate in found.items())
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(InvalidSettingError, match="0.001"):
+        sketches.heavy_zones(spark.range(1), min_share=0.0005)
