@@ -2,5 +2,5 @@
 
 ``quality``, ``url_filter``, ``simhash`` and ``decontamination`` decide which documents stay, ``pii`` redacts them,
 ``language_model``, ``fingerprints`` and ``token_counts`` describe them, and ``bpe`` and ``sharding`` lay them out for
-training. ``queries`` applies each to a folder of tables.
+training. ``queries`` applies them to a folder of tables.
 """

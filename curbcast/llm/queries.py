@@ -15,7 +15,6 @@ from curbcast.errors import InvalidSettingError
 from curbcast.llm import fingerprints, simhash
 from curbcast.llm.bpe import BpeCodec
 from curbcast.llm.decontamination import find_contamination
-from curbcast.llm.edit_sensitivity import edit_sensitivity
 from curbcast.llm.language_model import score_texts
 from curbcast.llm.pii import find_pii
 from curbcast.llm.quality import MIN_QUALITY, co_train
@@ -111,16 +110,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how like it are those of a half-replaced version and of the next document."""
-    return edit_sensitivity(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        fingerprints.as_hex(F.col("signature")).alias("fingerprint"),
-        fingerprints.as_hex(F.col("edited_signature")).alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
-    )
+    """Each document's weighted-sampling signature, as an array for comparing and as text for storing."""
+    signed = fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return signed.withColumn("fingerprint", fingerprints.as_hex(F.col("signature")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

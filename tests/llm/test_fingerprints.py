@@ -1,5 +1,3 @@
-import hashlib
-import random
 import re
 from collections import Counter
 
@@ -7,8 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbcast.llm.edit_sensitivity import edit_sensitivity
-from curbcast.llm.fingerprints import SAMPLES, fingerprint_documents, term_counts, weighted_signatures
+from curbcast.llm.fingerprints import SAMPLES, fingerprint_documents, likeness, term_counts, weighted_signatures
 from curbcast.llm.queries import document_fingerprints
 from curbcast.runtime import local_frame
 from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose
@@ -58,38 +55,24 @@ def test_repeated_rows_blank_texts_and_clashing_names(spark):
     assert len(found) == 5 and set(map(frozenset, keys)) == {frozenset({1, 2}), frozenset({1}), frozenset({None, 3})}
 
 
-def test_neighbours_of_ties_lone_rows_and_no_rows(spark):
-    def edits(rows):
-        found = edit_sensitivity(documents(spark, rows).withColumn("range", F.lit(0)), samples=2).collect()
-        return Counter((row.doc_id, row.edited_sha256) for row in found)
+def test_the_query_is_native_and_estimates_the_similarity_of_whole_texts(spark, tmp_path):
+    def words(pair, part, count):
+        return " ".join(f"{word}{pair}" for word in prose(f"{pair} {part}", count).split())
 
-    def digests(rows):
-        return Counter((key, hashlib.sha256(text.encode()).hexdigest()) for key, text in rows)
-
-    rows = [(1, "bb"), (1, "aa"), (1, "aa"), (2, "cc"), (None, "xy"), (None, "xy")]
-    assert edits(rows) == digests([(1, "aa"), (1, "ab"), (1, "bc"), (2, "ca"), (None, "xx"), (None, "xx")])
-    assert edits([(5, "abcde")]) == digests([(5, "abcab")])
-    assert not edits([])
-
-
-def test_the_query_edits_each_text_with_its_successor_in_one_native_shuffle(spark, tmp_path):
-    texts = [*(prose(seed, 20 + seed % 50) for seed in range(400)), prose(0, 20), *ODD_TEXTS]
-    generator = random.Random(1)
-    keys = sorted([-(2**63), 2**63 - 1, *(generator.randrange(-(2**62), 2**62) for _ in texts[2:])])
-    documents(spark, generator.sample(list(zip(keys, texts)), len(keys))).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = [f"{words(pair, 'shared', 5 * pair)} {words(pair, side, 100)}" for pair in range(100) for side in (0, 1)]
+    documents(spark, enumerate([*texts, *ODD_TEXTS])).write.parquet(f"{tmp_path}/documents.parquet")
     result = document_fingerprints(spark, tmp_path)
     assert plan_of(result).count("Exchange") == 1 and not re.search("Python|Arrow|RDD", plan_of(result))
 
-    rows, texts = sorted(result.collect()), [text or "" for text in texts]
-    assert [row.doc_id for row in rows] == keys and rows[0].fingerprint == rows[400].fingerprint
-    errors = []
-    for row, text, next_row, next_text in zip(rows, texts, rows[1:] + rows[:1], texts[1:] + texts[:1]):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + next_text[:half]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        own, *others = (
-            np.array(re.findall(".{8}", digits)) for digits in (row.fingerprint, row[4], next_row.fingerprint)
-        )
-        assert len(own) == SAMPLES and [row.near_edited, row.near_next] == [np.mean(own == other) for other in others]
-        errors.append(row.near_edited - generalised_jaccard(words_of(text), words_of(edited)))
-    assert abs(np.mean(errors)) < 0.05 and np.std(errors) < 0.6 / SAMPLES**0.5
+    rows = sorted(result.collect())
+    assert [row.doc_id for row in rows] == list(range(len(texts) + len(ODD_TEXTS)))
+    assert all(row.fingerprint == np.array(row.signature, ">i4").tobytes().hex() for row in rows)
+    pairs = [(rows[key].signature, rows[key + 1].signature) for key in range(0, len(texts), 2)]
+    estimates = local_frame(spark, pairs, "a array<int>, b array<int>").select(likeness(F.col("a"), F.col("b")))
+    exact = [generalised_jaccard(words_of(left), words_of(right)) for left, right in zip(texts[::2], texts[1::2])]
+    errors = np.ravel(estimates.collect()) - exact
+    assert abs(errors.mean()) < 0.025 and errors.std() < 0.6 / SAMPLES**0.5
+
+
+def test_an_empty_table_has_no_fingerprints(spark):
+    assert fingerprint_documents(documents(spark, []), samples=2).collect() == []
