@@ -237,13 +237,14 @@ def train(spark: SparkSession, args: Namespace) -> Tables:
     return {name: table for name, table in tables.items() if table is not None}
 
 
-@command("retrain", LAKE, *KEY, SPLIT, *STORE, option("--reports", "late trip reports to take in first"))
+@command("retrain", LAKE, *KEY, SPLIT, *STORE, option("--reports", "late reports to take in; only their months count"))
 def retrain(spark: SparkSession, args: Namespace) -> Tables:
     """Backtest the linear model on the months whose counts have changed since their last run."""
-    lake, store, runs = _keyed_lake(spark, args), _store(spark, args), {}
+    lake, store = _keyed_lake(spark, args), _store(spark, args)
     if args.reports:
-        runs |= retrain_after_reports(lake.silver, lake, store, spark.read.parquet(args.reports), args.split)
-    runs |= retrain_stale_months(lake.gold_lag, store, split_q=args.split)
+        runs = retrain_after_reports(lake.silver, lake, store, spark.read.parquet(args.reports), args.split)
+    else:
+        runs = retrain_stale_months(lake.gold_lag, store, split_q=args.split)
     return {"runs": local_frame(spark, runs.items(), "month string, run_id string")}
 
 

@@ -25,10 +25,14 @@ class SeriesKey:
     data_type: str | None = None
     zones: DataFrame | None = None
 
+    @property
+    def follows_zone(self) -> bool:
+        """Whether a trip's pickup zone decides its key."""
+        return self.name == "zone_id" or self.zones is not None
+
     def events(self, trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``pickup_events`` by what the trips themselves say. Count them, and then ``resolve`` the counts."""
-        by_zone = self.name == "zone_id" or self.zones is not None
-        return pickup_events(trips, keep, ZONE_COLUMNS if by_zone else [self.name])
+        return pickup_events(trips, keep, ZONE_COLUMNS if self.follows_zone else [self.name])
 
     def resolve(self, counts: DataFrame) -> DataFrame:
         """Put the key into ``zone_id``. The lookup meets hourly rows, among which no zone is hot."""
@@ -38,7 +42,10 @@ class SeriesKey:
 
     def count(self, layouts: Iterable[DataFrame]) -> DataFrame:
         """The hourly fact of tables of trips. Zones that the lookup lacks count under the null key."""
-        fact = count_hourly(union_all(map(self.events, layouts)))
+        return self.regroup(count_hourly(union_all(map(self.events, layouts))))
+
+    def regroup(self, fact: DataFrame) -> DataFrame:
+        """Hourly counts of ``events``, resolved and added up to one row per key and hour."""
         resolved = self.resolve(fact)
         if self.zones is None and resolved.dtypes == fact.dtypes:
             return fact

@@ -169,7 +169,10 @@ def run_etl(raw: MonthlyData, lake: Lake, months: MonthChoice = None) -> list[st
 
 
 def layer_accounts(lake: Lake, months: MonthChoice = None) -> DataFrame:
-    """What each layer really holds per month. Pickups should equal silver's rows, and the later layers' rows agree."""
+    """What each layer really holds per month.
+
+    Pickups should equal silver's rows plus any late reports, and the rows of the later layers should agree.
+    """
     labels = lake.silver.resolve(months)
     rows = F.count("*")
     untimed, weekend = sum_if(F.col("ts_hour").isNull(), "pickups"), sum_if(F.col("is_weekend") == 1, "pickups")

@@ -21,7 +21,7 @@ from curbcast.sources.files import Folder
 # One month, several months, or None for all. Both YYYY_MM and YYYY-MM are understood.
 MonthChoice = str | Sequence[str] | None
 
-_MONTHLY_FILE = re.compile(r"(?![_.])(?:.*\D)?(\d{4}[-_]\d{2})\.parquet")
+MONTHLY_FILE = re.compile(r"(?![_.])(?:.*\D)?(\d{4}[-_]\d{2})\.parquet")
 
 
 def typed_months(choice: str | Sequence[str]) -> list[str]:
@@ -188,7 +188,7 @@ class MonthlyFiles(MonthlyData):
         self._folder = Folder(spark, path)
 
     def _labels(self) -> dict[str, str]:
-        matches = (_MONTHLY_FILE.fullmatch(name) for name in self._folder.names())
+        matches = (MONTHLY_FILE.fullmatch(name) for name in self._folder.names())
         return {match[0]: month_label(match[1]) for match in matches if match}
 
     def months(self) -> list[str]:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from curbcast.errors import require_columns
+from curbcast.functions.months import month_label_column
 from curbcast.operators.layouts import key_columns, pickup_columns
 from curbcast.sources import schemas
 from curbcast.sources.files import Folder
+from curbcast.sources.monthly import MONTHLY_FILE
 from curbcast.sources.tables import UpsertTable
 
 # A large backlog is worked off in several batches, so that a stop does not cost all of the progress.
@@ -67,6 +68,7 @@ def arriving_trips(
     """``arriving_files`` of trips in any layout that the batch jobs accept.
 
     Unless a ``schema`` is declared, it is that of the files already there, or ``usual_schema`` if there are none.
+    Files without a ``month`` column are labelled by the month that ends their name, as in ``trips_2016-01.parquet``.
     """
     if schema is None:
         try:
@@ -76,8 +78,11 @@ def arriving_trips(
                 raise
     trips = arriving_files(spark, path, schema or usual_schema, files_per_batch)
     pickup_columns(trips)
-    require_columns(trips.columns, ["month"], str(path))
-    return trips
+    if "month" in trips.columns:
+        return trips
+    named = F.regexp_extract("_metadata.file_name", f"^{MONTHLY_FILE.pattern}$", 1)
+    unlabelled = F.raise_error(f"a file in {path} has neither a month column nor a month at the end of its name")
+    return trips.select(F.when(named != "", month_label_column(named)).otherwise(unlabelled).alias("month"), "*")
 
 
 class StreamJob(ABC):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbcast.errors import InvalidSettingError
 from curbcast.functions.clock import add_hours
 from curbcast.functions.months import stored_label
 from curbcast.operators.demand import FACT_KEY, hourly_fact, placed_hours
@@ -57,8 +58,10 @@ class DemandStream(StreamJob):
 
     def publish(self, lake: Lake) -> None:
         """Replace the streamed months in a lake's fact by their current counts and the lake's late reports."""
+        if not lake.key.follows_zone:
+            raise InvalidSettingError(f"counts per zone cannot be published to a lake that counts by {lake.key.name}")
         fact = self.fact.read()
-        write_fact(lake, fact, labels_in(fact))
+        write_fact(lake, lake.key.regroup(fact), labels_in(fact))
 
 
 class LateReportStream(StreamJob):
