@@ -25,7 +25,7 @@ from curbcast.llm.columns import named, whole_text
 from curbcast.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from curbcast.llm.vocabulary import Vocabulary
 from curbcast.llm.words import interleave, split_words
-from curbcast.llm.workers import annotate, bounded_slices, read_file, ship_file, ship_library
+from curbcast.llm.workers import annotate, bounded_slices, map_batches, read_file, ship_file
 from curbcast.runtime import materialize
 
 LEXICON_WORDS = 50_000
@@ -49,9 +49,8 @@ class BpeCodec:
         spark = docs.sparkSession
         content = read_file(spark, tokenizer_path)
         vocabulary, vocabulary_file = Vocabulary(content), ship_file(spark, content, ".json")
-        ship_library(spark)
         texts = docs.select(whole_text(text_col).alias("text"))
-        partial_counts = texts.mapInArrow(partial(_count_words, vocabulary_file), "word string, n long")
+        partial_counts = map_batches(texts, partial(_count_words, vocabulary_file), "word string, n long")
         words = _most_frequent(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), lexicon_words)
         entries = dict(zip(words.cast(pa.binary()).to_pylist(), vocabulary.merge(words).to_pylist(), strict=True))
         return cls(vocabulary_file, ship_file(spark, compile_lexicon(entries | vocabulary.special_words), ".lexicon"))
@@ -112,16 +111,15 @@ def _joined(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
-def _count_words(vocabulary_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in bounded_slices(batch["text"], batch["text"]):
-            chunk_codes, distinct_chunks = split_words(texts, lower=False).coded()
-            chunk_words = _vocabulary(vocabulary_file).split(distinct_chunks)
-            words = chunk_words.flatten().dictionary_encode()
-            occurrences = np.repeat(np.bincount(chunk_codes), chunk_words.value_lengths().to_numpy())
-            counts = np.bincount(words.indices.to_numpy(), occurrences).astype(np.int64)
-            fits = pc.binary_length(words.dictionary).to_numpy() <= MAX_WORD_BYTES
-            yield pa.record_batch({"word": words.dictionary, "n": counts}).filter(fits)
+def _count_words(vocabulary_file: str, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for texts in bounded_slices(batch["text"], batch["text"]):
+        chunk_codes, distinct_chunks = split_words(texts, lower=False).coded()
+        chunk_words = _vocabulary(vocabulary_file).split(distinct_chunks)
+        words = chunk_words.flatten().dictionary_encode()
+        occurrences = np.repeat(np.bincount(chunk_codes), chunk_words.value_lengths().to_numpy())
+        counts = np.bincount(words.indices.to_numpy(), occurrences).astype(np.int64)
+        fits = pc.binary_length(words.dictionary).to_numpy() <= MAX_WORD_BYTES
+        yield pa.record_batch({"word": words.dictionary, "n": counts}).filter(fits)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:

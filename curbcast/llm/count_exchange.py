@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.llm.workers import map_batches
+
 FAN_OUT = 1024
 
 Tally = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
@@ -51,7 +53,7 @@ def _exchange(
     """One level. The keys are already divided into ``ranges``, and each range is held by ``per_range`` blocks."""
     parts = max(1, min(per_range, fan_out))
     groups = max(1, math.ceil(per_range / parts))
-    packets = blocks.mapInArrow(partial(_split, tally, parts, ranges * parts), _PACKETS)
+    packets = map_batches(blocks, partial(_split, tally, parts, ranges * parts), _PACKETS)
     receiver = F.col("key_range") * groups + F.pmod(F.xxhash64("sender"), F.lit(groups))
     received = packets.withColumn("receiver", receiver).groupBy("receiver")
 
@@ -75,15 +77,14 @@ def _exchange(
     return received.cogroup(replies.groupBy("block")).applyInArrow(answer_from_next_level, _REPLIES)
 
 
-def _split(tally: Tally, parts: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(tally: Tally, parts: int, ranges: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """One packet for each part of a block's key range. Empty ones are sent too, as their replies carry a summary."""
-    for batch in batches:
-        for block, key_range, payload in zip(batch["block"], batch["key_range"], batch["payload"], strict=True):
-            keys, counts = tally(payload.as_py())
-            finer = range(key_range.as_py() * parts, (key_range.as_py() + 1) * parts)
-            cuts = np.searchsorted(keys, np.array([(index << 64) // ranges for index in finer[1:]], np.uint64))
-            payloads = list(map(_seal, np.split(keys, cuts), np.split(counts, cuts)))
-            yield pa.record_batch({"sender": pa.repeat(block, parts), "key_range": list(finer), "payload": payloads})
+    for block, key_range, payload in zip(batch["block"], batch["key_range"], batch["payload"], strict=True):
+        keys, counts = tally(payload.as_py())
+        finer = range(key_range.as_py() * parts, (key_range.as_py() + 1) * parts)
+        cuts = np.searchsorted(keys, np.array([(index << 64) // ranges for index in finer[1:]], np.uint64))
+        payloads = list(map(_seal, np.split(keys, cuts), np.split(counts, cuts)))
+        yield pa.record_batch({"sender": pa.repeat(block, parts), "key_range": list(finer), "payload": payloads})
 
 
 def _add_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:

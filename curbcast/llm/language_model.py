@@ -20,7 +20,7 @@ from curbcast.errors import InvalidSettingError
 from curbcast.llm.backoff import BackoffAutomaton, NGrams, Smoothing
 from curbcast.llm.columns import named, whole_text
 from curbcast.llm.count_exchange import FAN_OUT, exchange_counts, read_replies
-from curbcast.llm.workers import SLICE_BYTES, bounded_slices, ship_library
+from curbcast.llm.workers import SLICE_BYTES, bounded_slices, map_batches
 from curbcast.runtime import materialize
 
 _SCORES = "trains boolean, n_tokens long, n_known long, train_tokens long, unigram_score double, score double"
@@ -49,11 +49,10 @@ def score_texts(
     """
     if order < 1 or fan_out < 2 or smoothing.strength <= 0:
         raise InvalidSettingError("order must be at least 1, fan_out at least 2 and the smoothing strength positive")
-    ship_library(docs.sparkSession)
     rows = docs.select(
         named(id_col).alias("id"), whole_text(text_col).alias("text"), trains.eqNullSafe(True).alias("trains")
     )
-    packed = rows.mapInArrow(partial(_pack_blocks, block_bytes), "payload binary")
+    packed = map_batches(rows, partial(_pack_blocks, block_bytes), "payload binary")
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
     replies = exchange_counts(blocks, blocks.count(), partial(_tally, order), _corpus_size, fan_out)
 
@@ -66,14 +65,13 @@ def score_texts(
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", id_col)
 
 
-def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(block_bytes: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for batch in batches:
-        for block in bounded_slices(batch, batch["text"], block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-                writer.write_batch(block)
-            yield pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})
+    for block in bounded_slices(batch, batch["text"], block_bytes):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_batch(block)
+        yield pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})
 
 
 def _open_block(payload: bytes, order: int) -> tuple[pa.RecordBatch, NGrams]:

@@ -24,7 +24,7 @@ from curbcast.llm.columns import named, row_hash, unused_name, whole_text
 from curbcast.llm.components import connected_components, unite
 from curbcast.llm.joins import look_up, with_group_minimum
 from curbcast.llm.words import as_lists, split_words, text_bytes
-from curbcast.llm.workers import annotate, ship_library
+from curbcast.llm.workers import annotate, map_batches
 from curbcast.operators.relational import union_all
 from curbcast.runtime import broadcast_if_small, materialize
 
@@ -58,9 +58,8 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= 64:
         raise InvalidSettingError("max_distance must be from 0 to 64 bits")
-    ship_library(fingerprints.sparkSession)
     shards = _shards(fingerprints.select("fingerprint").dropna().distinct(), max_distance, shard_points)
-    edges = shards.mapInArrow(partial(_spanning_forests, max_distance), "a long, b long")
+    edges = map_batches(shards, partial(_spanning_forests, max_distance), "a long, b long")
     return connected_components(edges).withColumnRenamed("node", "fingerprint")
 
 
@@ -154,7 +153,7 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_points: int) -> Da
         grow = partial(_grow_trees, max_distance)
         trees = annotate(samples, [F.col("points"), F.col("half"), F.col("pieces")], "tree string", grow)
         trees = trees.select("shard", "tree", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-        pending = materialize(large.join(trees, ["shard", "piece"], "left").mapInArrow(_divide, pending.schema))
+        pending = materialize(map_batches(large.join(trees, ["shard", "piece"], "left"), _divide, pending.schema))
 
 
 def _unsigned(points: pa.ListScalar) -> np.ndarray:
@@ -169,27 +168,25 @@ def _grow_trees(max_distance: int, samples: pa.Array, halves: pa.Array, pieces:
     return [trees]
 
 
-def _divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, half, points, nodes in zip(*batch.select(["shard", "half", "points", "tree"]).columns, strict=True):
-            tree = [node and vantage.Split(*node) for node in json.loads(nodes.as_py() or "[null]")]
-            leaves = list(vantage.leaves(tree, _unsigned(points)))
-            yield pa.record_batch(
-                {
-                    "shard": [f"{shard}.{number}" for number in range(len(leaves))],
-                    "half": pa.repeat(half, len(leaves)),
-                    "points": as_lists(np.concatenate(leaves).view(np.int64), [len(leaf) for leaf in leaves]),
-                    "divisible": [len(leaves) > 1] * len(leaves),
-                }
-            )
-
-
-def _spanning_forests(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for half, shard in zip(batch["half"].to_pylist(), batch["points"], strict=True):
-            points = np.sort(_unsigned(shard))
-            roots = np.arange(len(points))
-            for left, right in vantage.close_pairs(points, half, max_distance):
-                unite(roots, np.searchsorted(points, left), np.searchsorted(points, right))
-            signed, linked = points.view(np.int64), roots != np.arange(len(points))
-            yield pa.record_batch({"a": signed[linked], "b": signed[roots[linked]]})
+def _divide(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for shard, half, points, nodes in zip(*batch.select(["shard", "half", "points", "tree"]).columns, strict=True):
+        tree = [node and vantage.Split(*node) for node in json.loads(nodes.as_py() or "[null]")]
+        leaves = list(vantage.leaves(tree, _unsigned(points)))
+        yield pa.record_batch(
+            {
+                "shard": [f"{shard}.{number}" for number in range(len(leaves))],
+                "half": pa.repeat(half, len(leaves)),
+                "points": as_lists(np.concatenate(leaves).view(np.int64), [len(leaf) for leaf in leaves]),
+                "divisible": [len(leaves) > 1] * len(leaves),
+            }
+        )
+
+
+def _spanning_forests(max_distance: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for half, shard in zip(batch["half"].to_pylist(), batch["points"], strict=True):
+        points = np.sort(_unsigned(shard))
+        roots = np.arange(len(points))
+        for left, right in vantage.close_pairs(points, half, max_distance):
+            unite(roots, np.searchsorted(points, left), np.searchsorted(points, right))
+        signed, linked = points.view(np.int64), roots != np.arange(len(points))
+        yield pa.record_batch({"a": signed[linked], "b": signed[roots[linked]]})

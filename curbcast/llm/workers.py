@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -26,6 +28,7 @@ from curbcast.sources.files import Folder
 
 # Array code needs some twenty times its input for temporaries, so it gets this many bytes of text at a time.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
 _shipping = threading.Lock()
@@ -44,11 +47,6 @@ def ship_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     return name
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors where it is not installed."""
-    ship_file(spark, _library_archive(), ".zip")
-
-
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a vocabulary, on any file system that Spark can reach."""
     folder, _, name = str(path).rpartition("/")
@@ -61,7 +59,7 @@ def annotate(rows: DataFrame, inputs: Sequence[Column], schema: str, work: Calla
     ``work`` takes one Arrow array per input and returns one array per new column. Only the inputs travel to Python,
     in slices that are bounded by the size of the first.
     """
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -70,6 +68,7 @@ def annotate(rows: DataFrame, inputs: Sequence[Column], schema: str, work: Calla
             for piece in bounded_slices(batch, batch.field(0)):
                 columns = zip(work(*piece.flatten()), fields, strict=True)
                 yield pa.StructArray.from_arrays([_as_arrow(*column) for column in columns], fields=fields)
+        _release_memory()
 
     arguments = F.struct(*(value.alias(f"input{index}") for index, value in enumerate(inputs)))
     result = unused_name(rows, "result")
@@ -77,6 +76,20 @@ def annotate(rows: DataFrame, inputs: Sequence[Column], schema: str, work: Calla
     return annotated.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """The rows that ``work`` makes of each Arrow batch of ``rows``."""
+    _prepare_workers(rows.sparkSession)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from work(batch)
+        _release_memory()
+
+    return rows.mapInArrow(results, schema)
+
+
 def bounded_slices(rows, values: pa.Array, limit: int = SLICE_BYTES) -> Iterator:
     """Cut Arrow rows into runs whose ``values``, texts or lists, take about ``limit`` bytes. No row is divided."""
     if pa.types.is_list(values.type):
@@ -88,6 +101,20 @@ def bounded_slices(rows, values: pa.Array, limit: int = SLICE_BYTES) -> Iterator
         yield rows.slice(start, length)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors and, unless the session says otherwise, send them small batches."""
+    ship_file(spark, _library_archive(), ".zip")
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers for later tasks, and each would hold on to the most memory that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _as_arrow(values, field: pa.Field) -> pa.Array:
     return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
 
