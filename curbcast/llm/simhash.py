@@ -131,19 +131,24 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_points: int) -> Da
     """Rows of (half, points), such that every close pair is together in a shard of the half in which it is closer.
 
     A shard that is too large is held in pieces by hash, so that each piece is a fair sample. A tree is grown on one
-    piece and divides all of them, and its leaves are the next shards. A shard that no split can shrink, a tight ball
-    of fingerprints, is searched as it is.
+    piece and divides all of them, and its leaves are the next shards. What a piece sends to a leaf travels as one
+    array, and is a fair sample again. A shard that no split can shrink, a tight ball of points, is searched as it is.
     """
-    halves = fingerprints.select(F.explode(F.lit([0, 1])).alias("half"), "fingerprint")
-    pending = halves.select(F.col("half").cast("string").alias("shard"), "half", F.array("fingerprint").alias("points"))
-    pending, finished = pending.withColumn("divisible", F.lit(True)), []
+    pending = fingerprints.withColumn("half", F.explode(F.lit([0, 1]))).select(
+        F.col("half").cast("string").alias("shard"),
+        "half",
+        F.xxhash64("fingerprint").alias("piece"),
+        F.array("fingerprint").alias("points"),
+        F.lit(True).alias("divisible"),
+    )
+    finished = []
     while True:
-        needed = F.when(F.every("divisible"), F.ceil(F.sum(F.size("points")) / shard_points)).otherwise(1)
+        needed = F.when(F.every("divisible"), F.ceil(F.sum(F.size("points")) / shard_points))
         # Where there are too many shards to broadcast their sizes, none of them is a hot key.
-        sizes = broadcast_if_small(pending.groupBy("shard").agg(needed.alias("pieces")))
-        points = pending.join(sizes, "shard").select("shard", "half", "pieces", F.explode("points").alias("point"))
-        pieces = points.groupBy("shard", "half", "pieces", F.pmod(F.xxhash64("point"), F.col("pieces")).alias("piece"))
-        pieces = pieces.agg(F.sort_array(F.collect_list("point")).alias("points"))
+        sizes = broadcast_if_small(pending.groupBy("shard").agg(F.greatest(needed, F.lit(1)).alias("pieces")))
+        dealt = pending.join(sizes, "shard").withColumn("piece", F.pmod("piece", F.col("pieces")))
+        points = F.sort_array(F.flatten(F.collect_list("points")))
+        pieces = dealt.groupBy("shard", "half", "pieces", "piece").agg(points.alias("points"))
         finished.append(pieces.where(F.col("pieces") == 1).select("half", "points"))
         if sizes.where(F.col("pieces") > 1).isEmpty():
             return union_all(finished)
@@ -169,13 +174,15 @@ def _grow_trees(max_distance: int, samples: pa.Array, halves: pa.Array, pieces:
 
 
 def _divide(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for shard, half, points, nodes in zip(*batch.select(["shard", "half", "points", "tree"]).columns, strict=True):
+    columns = batch.select(["shard", "half", "piece", "points", "tree"]).columns
+    for shard, half, piece, points, nodes in zip(*columns, strict=True):
         tree = [node and vantage.Split(*node) for node in json.loads(nodes.as_py() or "[null]")]
         leaves = list(vantage.leaves(tree, _unsigned(points)))
         yield pa.record_batch(
             {
                 "shard": [f"{shard}.{number}" for number in range(len(leaves))],
                 "half": pa.repeat(half, len(leaves)),
+                "piece": pa.repeat(piece, len(leaves)),
                 "points": as_lists(np.concatenate(leaves).view(np.int64), [len(leaf) for leaf in leaves]),
                 "divisible": [len(leaves) > 1] * len(leaves),
             }
