@@ -115,7 +115,7 @@ def assign_shards(rows: DataFrame, tree: Group, key_col: str = "doc_id") -> Data
 
     Slots follow a hash of the whole row, so each shard is shuffled for training, in the same way under any
     partitioning. Every row comes back: those with equal or null keys share a shard, and repeated rows get adjacent
-    slots. Existing columns ``shard`` and ``slot`` are replaced.
+    slots. Existing columns ``shard`` and ``slot`` are replaced. ``rows`` is read twice and shuffled once.
     """
     rows = rows.drop("shard", "slot")
     position, block, before = (unused_name(rows, name) for name in ("position", "block", "before"))
