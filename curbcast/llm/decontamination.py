@@ -1,36 +1,33 @@
 """Finding the training documents that share a passage with a benchmark.
 
 Benchmark fingerprints are broadcast and joined with those of each document where it is read, so the corpus is not
-shuffled and a passage that a third of it holds makes no hot key. The benchmark's size is checked first: a large one is
-indexed in parts of bounded size, and the corpus is read once per part.
+shuffled and a passage that a third of it holds makes no hot key. The benchmark's size is checked first: a large one stays
+on the executors and meets the corpus in the shuffle join of ``passage_join``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from functools import partial
-
-from pyspark import Broadcast
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
 from curbcast.functions.numbers import with_value
-from curbcast.llm.columns import named, set_aside, unused_name, whole_text
+from curbcast.llm.columns import set_aside, unused_name, whole_text
 from curbcast.llm.joins import look_up
+from curbcast.llm.passage_join import shared_passages
 from curbcast.llm.winnowing import BenchmarkIndex
+from curbcast.llm.words import NOT_ALPHANUMERIC, split_words
 from curbcast.llm.workers import annotate
-from curbcast.operators.relational import union_all
-from curbcast.runtime import materialize
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
-# The benchmark text that one broadcast index covers. The index is about ten times as large.
+# The largest benchmark that is indexed and broadcast. The index is about ten times as large.
 INDEX_BYTES = 16 << 20
 
-Indexer = Callable[[], Broadcast]
-
+# The sieve of a larger benchmark takes a little less memory than the largest index.
+_SIEVE_PER_INDEX_BYTE = 8
 _OVERLAP = "n_words long, hit_spans array<struct<start: int, end: int>>, items array<string>"
 
 
@@ -54,8 +51,12 @@ def find_contamination(
     """
     if min(window, gram) < 1:
         raise InvalidSettingError("window and gram must be at least one word")
-    first, *others = (partial(_index, part, window, gram) for part in _parts(benchmark, index_bytes))
-    marked = _mark_in_parts(docs, text_col, first, others) if others else _mark(docs, text_col, first())
+    items = benchmark.select(whole_text("item_id").alias("item_id"), whole_text("text").alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).head()[0] or 0
+    if size <= index_bytes:
+        marked = _mark_by_index(docs, text_col, items, window, gram)
+    else:
+        marked = _mark_by_join(docs, text_col, items, window, gram, _SIEVE_PER_INDEX_BYTE * index_bytes)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return marked.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
@@ -66,40 +67,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     return find_contamination(texts, benchmark, text_col, **settings).where(~F.col("contaminated")).select(whole_row)
 
 
-def _parts(benchmark: DataFrame, index_bytes: int) -> list[DataFrame]:
-    items = benchmark.select(whole_text("item_id").alias("item_id"), whole_text("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).head()[0] or 0
-    count = max(1, math.ceil(size / index_bytes))
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
-
-
-def _index(part: DataFrame, window: int, gram: int) -> Broadcast:
-    item_ids, texts = (column.combine_chunks() for column in part.toArrow().columns)
-    return part.sparkSession.sparkContext.broadcast(BenchmarkIndex(item_ids, texts, window, gram))
-
-
-def _mark(docs: DataFrame, text_col: str, index: Broadcast) -> DataFrame:
+def _mark_by_index(docs: DataFrame, text_col: str, items: DataFrame, window: int, gram: int) -> DataFrame:
+    item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
+    index = items.sparkSession.sparkContext.broadcast(BenchmarkIndex(item_ids, item_texts, window, gram))
     return annotate(docs, [whole_text(text_col)], _OVERLAP, lambda texts: index.value.overlap(texts))
 
 
-def _mark_in_parts(docs: DataFrame, text_col: str, first: Indexer, others: Sequence[Indexer]) -> DataFrame:
-    """Find the hits of one part after another, and merge those of each text."""
-    key, more = unused_name(docs, "text_key"), unused_name(docs, "more")
-    keyed = docs.withColumn(key, F.sha2(whole_text(text_col), 256))
-    texts = keyed.select(key, named(text_col).alias("text"))
-    hits = union_all(_stored_hits(texts, build()) for build in others)
-    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "items")))
-    marked = _mark(look_up(keyed, hits.groupBy(key).agg(gathered.alias(more)), key), text_col, first())
-    spans, items = (F.coalesce(F.concat(name, F.col(more)[name]), name) for name in ("hit_spans", "items"))
-    combined = {"hit_spans": _merged(spans), "items": F.sort_array(F.array_distinct(items))}
-    return marked.withColumns(combined).drop(key, more)
-
-
-def _stored_hits(texts: DataFrame, index: Broadcast) -> DataFrame:
-    """The hits of one part, once per distinct text. They are stored so that the index can be released."""
-    hits = materialize(_mark(texts, "text", index).where(F.size("items") > 0).drop("text", "n_words").distinct())
-    index.destroy()
-    return hits
+def _mark_by_join(
+    docs: DataFrame, text_col: str, items: DataFrame, window: int, gram: int, sieve_bytes: int
+) -> DataFrame:
+    """Gather the hits of each distinct text, and hand them to all rows with that text."""
+    key, n_words, hits = (unused_name(docs, name) for name in ("text_key", "word_count", "hits"))
+    text = whole_text(text_col)
+    texts = docs.select(F.sha2(text, 256).alias("text_key"), text.alias("text"))
+    gathered = F.struct(
+        _merged(F.collect_set(F.struct("start", "end"))).alias("hit_spans"),
+        F.sort_array(F.collect_set("item_id")).alias("items"),
+    )
+    found = shared_passages(texts, items, window, gram, sieve_bytes).groupBy("text_key").agg(gathered).toDF(key, hits)
+    counted = annotate(docs.withColumn(key, F.sha2(text, 256)), [text], f"{n_words} long", _word_counts)
+    lists = {name: F.coalesce(F.col(hits)[name], F.array()) for name in ("hit_spans", "items")}
+    return look_up(counted, found, key).withColumns({"n_words": F.col(n_words), **lists}).drop(key, n_words, hits)
+
+
+def _word_counts(texts: pa.Array) -> list[np.ndarray]:
+    return [split_words(texts, NOT_ALPHANUMERIC, lower=False).counts]
 
 
 def _merged(spans: Column) -> Column:

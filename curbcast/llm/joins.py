@@ -11,7 +11,7 @@ SALTS = 1024
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` with a ``table`` that has each ``key`` once, spreading every key's rows over many tasks.
+    """Left-join ``rows`` with ``table`` on ``key``, spreading the ``rows`` of every key over many tasks.
 
     The table is repeated only for the salts that occur, so a rare key costs one row. ``rows`` is read twice.
     """

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from curbcast.llm.words import NOT_ALPHANUMERIC, as_lists, extend_hash, find_sorted, split_words
+from curbcast.llm.words import NOT_ALPHANUMERIC, Words, as_lists, extend_hash, find_sorted, split_words
 
 _UNKNOWN_WORD = -1
 
@@ -50,6 +50,26 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
     return positions[np.diff(positions, prepend=-1) > 0]
 
 
+def item_windows(words: Words, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length that the windows of some items have, and the words at which those of that length start."""
+    owners = words.owners()
+    lengths = np.minimum(words.counts, window)[owners]
+    fits = np.arange(len(owners)) + lengths <= words.offsets[1:][owners]
+    for length in np.unique(lengths).tolist():
+        yield length, np.flatnonzero(fits & (lengths == length))
+
+
+def window_fingerprints(words: np.ndarray, starts: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """The hash that ``winnow`` keeps for each of the windows of ``length`` numbered words at ``starts``."""
+    hashes = gram_hashes(words, gram)
+    return hashes[starts + sliding_window_view(hashes >> 32, length - gram + 1)[starts].argmin(axis=1)]
+
+
+def windows_around(hits: np.ndarray, width: int, last_start: int) -> np.ndarray:
+    """The rising starts of all windows of ``width`` hashes that hold one of the positions ``hits``."""
+    return np.unique(np.clip(hits[:, None] - np.arange(width), 0, last_start))
+
+
 class BenchmarkIndex:
     """The fingerprints and windows of some benchmark items. An item shorter than ``window`` is one window."""
 
@@ -57,14 +77,11 @@ class BenchmarkIndex:
         words = split_words(texts, NOT_ALPHANUMERIC)
         codes, self._vocabulary = words.coded()
         self._item_ids = item_ids.unique().sort()
-        owners = words.owners()
-        items = pc.index_in(item_ids, self._item_ids).to_numpy()[owners]
-        lengths = np.minimum(words.counts, window)[owners]
-        fits = np.arange(len(codes)) + lengths <= words.offsets[1:][owners]
-        self._tables = []
-        for length in np.unique(lengths).tolist():
-            starts = np.flatnonzero(fits & (lengths == length))
-            self._tables.append(_WindowTable(codes, starts, items[starts], length, min(gram, length)))
+        items = pc.index_in(item_ids, self._item_ids).to_numpy()[words.owners()]
+        self._tables = [
+            _WindowTable(codes, starts, items[starts], length, min(gram, length))
+            for length, starts in item_windows(words, window)
+        ]
 
     def overlap(self, texts: pa.Array) -> Overlap:
         """Every occurrence of a window in some texts."""
@@ -98,9 +115,7 @@ class _WindowTable:
 
     def __init__(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int, gram: int):
         self.length, self._gram, self._width = length, gram, length - gram + 1
-        hashes = gram_hashes(words, gram)
-        smallest = starts + sliding_window_view(hashes >> 32, self._width)[starts].argmin(axis=1)
-        self._fingerprints = np.unique(hashes[smallest])
+        self._fingerprints = np.unique(window_fingerprints(words, starts, length, gram))
         # One probe into this table of low bits dismisses most fingerprints of a clean text.
         self._low_bits = np.zeros(8 << len(self._fingerprints).bit_length(), bool)
         self._low_bits[self._fingerprints & (len(self._low_bits) - 1)] = True
@@ -115,7 +130,7 @@ class _WindowTable:
         hits = hits[find_sorted(self._fingerprints, hashes[hits])[0]]
         if not len(hits):
             return hits, hits
-        starts = np.unique(np.clip(hits[:, None] - np.arange(self._width), 0, len(words) - self.length))
+        starts = windows_around(hits, self._width, len(words) - self.length)
         found, windows = find_sorted(self._windows, self._as_keys(words, starts))
         return starts[found], windows[found]
 

@@ -64,12 +64,12 @@ def test_no_occurrence_is_missed_or_invented(texts, item_texts, window, gram):
 
 
 @pytest.mark.parametrize("index_bytes", [10_000, 80])
-def test_odd_rows_against_a_benchmark_in_one_part_or_several(spark, index_bytes):
+def test_odd_rows_against_a_benchmark_that_is_broadcast_or_joined(spark, index_bytes):
     items = [(number, " ".join(PASSAGE[number : number + 10])) for number in (0, 2, 9, 10, 19)]
     items += [(2, "Two, words!"), items[0], (None, "one"), (7, None), (8, "...")]
     long_text = f"{prose(1, 5000)} {'-'.join(PASSAGE[:10])} so two words"
     rows = odd_rows([" ".join(PASSAGE).upper(), " ".join(PASSAGE[:9]), long_text])
-    docs = documents(spark, rows).withColumns({"items": F.lit(0), "more": F.lit(1), "text_key": F.lit(2)})
+    docs = documents(spark, rows).withColumns({"items": F.lit(0), "hits": F.lit(1), "text_key": F.lit(2)})
     marked = find_contamination(docs, local_frame(spark, items, ITEMS), index_bytes=index_bytes)
     result = marked.collect()
     expected = [(key, *found) for (key, _), found in zip(rows, plain_overlap([text for _, text in rows], items))]
@@ -79,6 +79,32 @@ def test_odd_rows_against_a_benchmark_in_one_part_or_several(spark, index_bytes)
     assert ("Exchange" in plan_of(marked)) == (index_bytes == 80)
 
 
+@pytest.mark.parametrize(("window", "gram", "index_bytes"), [(10, 5, 1000), (6, 2, 0), (3, 7, 1000)])
+def test_the_join_is_exact_however_full_its_sieve_is(spark, window, gram, index_bytes):
+    random = np.random.default_rng(window)
+
+    def texts(count, least, most):
+        return [" ".join(random.choice(["a", "B", "é"], size)) for size in random.integers(least, most, count)]
+
+    items, rows = list(enumerate(texts(80, 5, 25))), list(enumerate(texts(150, 0, 40)))
+    rows += rows[:1] * 50
+    docs, benchmark = documents(spark, rows).repartition(3), local_frame(spark, items, ITEMS)
+    joined = find_contamination(docs, benchmark, window=window, gram=gram, index_bytes=index_bytes)
+    indexed = find_contamination(docs, benchmark, window=window, gram=gram)
+    result = joined.collect()
+    plain = plain_overlap([text for _, text in rows], items, window)
+    found = [(row.doc_id, row.n_words, positions(row.hit_spans), row["items"]) for row in result]
+    assert sorted(found) == sorted((key, *overlap) for (key, _), overlap in zip(rows, plain))
+    assert "Join" in plan_of(joined) and joined.dtypes == indexed.dtypes
+    assert in_any_order(result) == in_any_order(indexed.collect())
+
+
+def test_the_join_copes_with_no_documents_and_with_items_without_words(spark):
+    docs = documents(spark, [(1, "leak"), (None, None)])
+    assert drop_contaminated(docs.limit(0), local_frame(spark, [(1, "leak")], ITEMS), index_bytes=1).collect() == []
+    assert drop_contaminated(docs, local_frame(spark, [(1, "..."), (2, None)], ITEMS), index_bytes=1).count() == 2
+
+
 def test_dropping_keeps_the_callers_columns_and_copes_with_empty_tables(spark):
     docs = documents(spark, [(1, "leak"), (2, "fine"), (2, "fine"), (3, None)]).withColumn("contaminated", F.lit("?"))
     benchmark = local_frame(spark, [(1, "leak")], ITEMS)
