@@ -2,14 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``labels`` and ``benchmark``, and works
 on all rows that the stage before it kept. All but the last return the columns that they were given. An empty table
-passes through every stage.
+passes through every stage. To run it as a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.errors import InvalidSettingError
 from curbcast.llm.bpe import BpeCodec
 from curbcast.llm.columns import unused_name
 from curbcast.llm.decontamination import drop_contaminated
@@ -18,6 +22,7 @@ from curbcast.llm.quality import co_train
 from curbcast.llm.queries import WORD_BPE, tokenizer_path
 from curbcast.llm.simhash import drop_near_duplicates
 from curbcast.runtime import scratch_folder
+from curbcast.session import build_session
 from curbcast.sources.dataset import read_table
 from curbcast.sources.files import Folder
 
@@ -64,10 +69,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     The results go to ``<output_dir>/<stage>``, or else to a new folder under ``spark.checkpoint.dir``. A run that was
     stopped continues after its last finished stage when it is given the same ``output_dir``; the stage that it
-    left unfinished is then written to ``<stage>.2``.
+    left unfinished is then written to ``<stage>.2``. An ``output_dir`` with the stages of another input is refused.
     """
     output = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
+    source = str(sf_dir).rstrip("/")
+    if not output.has("_input"):
+        output.create_text("_input", source)
+    if (earlier := output.read_text("_input")) != source:
+        raise InvalidSettingError(f"{output.path} holds the stages of {earlier}, not of {source}")
     for name, stage in STAGES:
         if not output.has(record := f"_{name}.finished"):
             target = output.unused_child(name)
@@ -75,3 +85,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             output.create_text(record, target.path)
         docs = spark.read.parquet(output.read_text(record))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print how many documents and tokens are left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where the stages are written; name it again to continue a stopped run")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("curbcast-corpus")
+    encoded = run(spark, arguments.data_dir, arguments.output_dir)
+    n_docs, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).head()
+    print(f"{n_docs} documents, {n_tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from curbcast.errors import InvalidSettingError
 from curbcast.runtime import local_frame
 from tests.llm.texts import prose
 
@@ -29,7 +30,7 @@ def write_tables(spark, folder, texts):
     return tables["documents"].dtypes
 
 
-def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path, word_tokenizer, monkeypatch):
+def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path, word_tokenizer, monkeypatch, capsys):
     columns = write_tables(spark, tmp_path, CLEAN | JUNK | COPIES | LEAKS | PRIVATE)
     result = sorted(corpus_pipeline.run(spark, tmp_path, tmp_path / "out").collect())
 
@@ -43,6 +44,16 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path, w
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert sorted(corpus_pipeline.run(spark, tmp_path, tmp_path / "out").collect()) == result
+    corpus_pipeline.main([f"{tmp_path}/", f"{tmp_path}/out"])
+    assert capsys.readouterr().out == f"{len(result)} documents, {sum(row.n_tokens for row in result)} tokens\n"
+
+
+def test_the_stages_of_another_corpus_are_not_taken_for_finished_work(spark, tmp_path, sample_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    write_tables(spark, tmp_path, {})
+    corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
+    with pytest.raises(InvalidSettingError, match="holds the stages of"):
+        corpus_pipeline.run(spark, sample_dir, tmp_path / "out")
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
