@@ -23,7 +23,6 @@ from curbcast.runtime import cached, collect_small, in_parallel, local_frame, ma
 
 # Every task sends a histogram for every open tree node, so tasks must be large to be worth their overhead.
 _ROWS_PER_TASK = 250_000
-_MIN_TASKS = 2
 _MAX_FITS_AT_ONCE = 12
 _HEAP_BYTES_PER_FIT = 512 * 2**20
 # MLlib adds the partition number to the seed, so the seeds of groves must lie far apart.
@@ -160,7 +159,7 @@ class _MonthlyFits:
 
     def _training_rows(self, month: str) -> DataFrame:
         """The layout depends on nothing but the rows themselves, so that a fit is repeatable."""
-        tasks = max(_MIN_TASKS, math.ceil(self.sizes[month].train_rows / _ROWS_PER_TASK))
+        tasks = math.ceil(self.sizes[month].train_rows / _ROWS_PER_TASK)
         rows = self._split.train.where(F.col("month") == month).select(*FACT_COLUMNS, *self._split.features)
         laid_out = rows.repartition(tasks, "zone_id", "ts_hour").sortWithinPartitions("zone_id", "ts_hour")
         return self._assembler.transform(laid_out).select("pickups", "features")
