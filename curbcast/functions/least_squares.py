@@ -22,12 +22,13 @@ _COLLINEAR_BELOW = 1e-11
 _MEAN_ERROR = 1e-14
 
 
-def product_sums(columns: Sequence[str], row_weight: str) -> Column:
-    """Aggregate: the matrix of summed products of 1 and the named columns, weighted by another."""
+def product_sums(columns: Sequence[str], row_weight: str | None = None) -> Column:
+    """Aggregate: the matrix of summed products of 1 and the named columns, weighted by another if one is named."""
+    weight = f"`{row_weight}`" if row_weight else "1D"
     terms = ["1D", *(f"double(`{name}`)" for name in columns)]
     places = range(len(terms))
     # Mirrored cells are spelled alike, so Spark computes each sum once.
-    rows = (", ".join(f"sum(`{row_weight}` * {terms[min(i, j)]} * {terms[max(i, j)]})" for j in places) for i in places)
+    rows = (", ".join(f"sum({weight} * {terms[min(i, j)]} * {terms[max(i, j)]})" for j in places) for i in places)
     return F.array(*(F.expr(f"array({row})") for row in rows))
 
 
@@ -40,6 +41,20 @@ def moments(features: Sequence[str], label: str) -> Column:
     return F.array(*(F.expr(f"array({', '.join(row)})") for row in rows))
 
 
+def moments_from_sums(sums: Column, origin: Column) -> Column:
+    """The moments of some rows, from the ``product_sums`` of their distances from an ``origin`` near their means."""
+    count = sums[0][0]
+
+    def cell(i: Column, j: Column) -> Column:
+        return (
+            F.when(j == 0, F.when(i == 0, count).otherwise(0.0))
+            .when(i == 0, origin[j - 1] + sums[0][j] / count)
+            .otherwise(sums[i][j] - sums[0][i] * sums[0][j] / count)
+        )
+
+    return F.transform(sums, lambda row, i: F.transform(row, lambda _, j: cell(i, j)))
+
+
 def pooled_moments(parts: Column) -> Column:
     """The moments of several sets of rows together, from a non-empty array of their own moments."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curbcast.errors import require_columns
 from curbcast.functions.least_squares import moments, pooled_moments, rmse_from_moments, solve
 from curbcast.functions.numbers import mae, rmse
-from curbcast.models.linear import fit_linear, linear_forecasts, with_linear_forecast
+from curbcast.models.linear import fit_months, linear_forecasts, with_linear_forecast
 from curbcast.models.naive import naive_errors
 from curbcast.operators.demand import event_fact
 from curbcast.operators.features import (
@@ -66,7 +66,7 @@ def backtest_events(
 def skill_against_baselines(split: Split, baselines: Sequence[str] = BASELINES) -> DataFrame:
     """Errors of the linear model and of single features used as forecasts, all on the same test rows."""
     require_columns(split.features, baselines, "the feature table")
-    scored = with_linear_forecast(split.test, fit_linear(split.train, split.features), split.features)
+    scored = with_linear_forecast(split.test, fit_months(split), split.features)
     actual = F.col("pickups").cast("double")
 
     def skill(forecaster: str, column: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.errors import require_columns
-from curbcast.functions.least_squares import moments, predict, solve
+from curbcast.functions.least_squares import moments, moments_from_sums, predict, product_sums, solve
 from curbcast.operators.demand import SERIES_KEY
 from curbcast.operators.features import model_rows
 from curbcast.operators.quantiles import exact_quantiles
@@ -33,6 +33,27 @@ def fit_linear(
     )
 
 
+def fit_months(split: Split) -> DataFrame:
+    """The models of ``fit_linear`` for the training rows of each month.
+
+    The rows of a split are stored, so they are read twice: for their means, and then for plain sums around those.
+    That costs far less than keeping a running mean for every pair of columns.
+    """
+    terms = [*split.features, "pickups"]
+    rows = split.train.select("month", *(F.col(name).cast("double") for name in terms))
+    means = broadcast_if_small(rows.groupBy("month").agg(F.array(*map(F.avg, terms)).alias("means")))
+    deviations = {name: F.col(name) - F.col("means")[place] for place, name in enumerate(terms)}
+    return (
+        rows.join(means, "month")
+        .withColumns(deviations)
+        .groupBy("month")
+        .agg(product_sums(terms).alias("sums"), F.count("*").alias("train_rows"))
+        .join(means, "month")
+        .withColumn("moments", moments_from_sums(F.col("sums"), F.col("means")))
+        .select("month", solve(F.col("moments")).alias("weights"), "train_rows")
+    )
+
+
 def with_linear_forecast(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``y_hat`` by the model of each row's month, neither clipped nor rounded."""
     weights = broadcast_if_small(models.select("month", "weights"))
@@ -41,7 +62,7 @@ def with_linear_forecast(rows: DataFrame, models: DataFrame, features: Sequence[
 
 def linear_forecasts(split: Split) -> DataFrame:
     """Forecast the test rows with one model per month, shared by all zones."""
-    scored = with_linear_forecast(split.test, fit_linear(split.train, split.features), split.features)
+    scored = with_linear_forecast(split.test, fit_months(split), split.features)
     return as_forecasts(scored, F.col("y_hat"))
 
 
@@ -58,7 +79,7 @@ def per_zone_forecasts(split: Split, ridge: float = 1.0) -> DataFrame:
 
 def forecasts_with_range(split: Split, low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Linear forecasts with ``y_low`` and ``y_high``: the forecast plus two quantiles of the training residuals."""
-    scored = with_linear_forecast(split.rows, fit_linear(split.train, split.features), split.features)
+    scored = with_linear_forecast(split.rows, fit_months(split), split.features)
     y_hat = F.col("y_hat")
     residuals = scored.where(~F.col("is_test")).select("month", (F.col("pickups") - y_hat).alias("residual"))
     margins = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
 from curbcast.models.evaluation import forecast_errors
-from curbcast.models.linear import fit_linear, linear_forecasts, portable_models
+from curbcast.models.linear import fit_months, linear_forecasts, portable_models
 from curbcast.models.naive import after_cut, naive_errors, naive_forecasts
 from curbcast.models.trees import ForestSettings, fit_forests
 from curbcast.operators.features import model_rows, uses_rolling
@@ -165,5 +165,5 @@ def export_linear_models(
     """Fit each month's linear model on its training rows, save it, and return the models as saved."""
     labels = features.resolve(months)
     split = split_features(features.read(labels), split_q, features.is_stored)
-    lake.linear_models.replace(portable_models(fit_linear(split.train, split.features), split.features), labels)
+    lake.linear_models.replace(portable_models(fit_months(split), split.features), labels)
     return lake.linear_models.read(labels)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbcast.errors import InvalidSettingError, MissingForecastError, require_columns
 from curbcast.functions.least_squares import predict
 from curbcast.functions.numbers import rmse
-from curbcast.models.linear import fit_linear, portable_models
+from curbcast.models.linear import fit_months, portable_models
 from curbcast.operators.features import model_rows
 from curbcast.operators.splits import DEFAULT_SPLIT, as_forecasts, split_features
 from curbcast.runtime import collect_small, local_frame
@@ -90,7 +90,7 @@ def promote_models(
         tested = sorted(row.month for row in collect_small(split.cuts) if row.test_rows)
         if decisions and tested and tested[0] < decisions[-1].month:
             raise InvalidSettingError(f"{tested[0]} cannot be decided after {decisions[-1].month}")
-        registry.candidates.replace(portable_models(fit_linear(split.train, split.features), split.features), tested)
+        registry.candidates.replace(portable_models(fit_months(split), split.features), tested)
         for month in tested:
             incumbent = decisions[-1].serving_month if decisions else None
             decisions.append(_decide(registry, month, incumbent, split.test.where(F.col("month") == month)))

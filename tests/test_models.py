@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbcast.errors import InvalidSettingError
 from curbcast.models.clusters import cluster_zones
 from curbcast.models.evaluation import errors_by_origin, forecast_errors
-from curbcast.models.linear import fit_linear, linear_forecasts
+from curbcast.models.linear import fit_linear, fit_months, linear_forecasts
 from curbcast.models.naive import naive_errors
 from curbcast.models.poisson import fit_poisson, poisson_forecasts
 from curbcast.models.trees import BoostingSettings, ForestSettings, boosted_forecasts, fit_forests
@@ -77,8 +77,8 @@ def test_the_linear_model_and_its_error_equal_those_of_mllib(split):
     scored = model.transform(vectors.transform(split.test.where(month)))
     error = RegressionEvaluator(labelCol="pickups").evaluate(scored)
 
-    weights = fit_linear(split.train, FEATURES).where(month).first().weights
-    assert weights == pytest.approx([model.intercept, *model.coefficients], abs=1e-9)
+    for models in (fit_linear(split.train, FEATURES), fit_months(split)):
+        assert models.where(month).first().weights == pytest.approx([model.intercept, *model.coefficients], abs=1e-9)
     assert forecast_errors(linear_forecasts(split)).where(month).first().rmse == pytest.approx(error, rel=1e-10)
 
 
