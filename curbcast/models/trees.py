@@ -1,10 +1,16 @@
-"""Random forests and boosted trees, one model per month, trained by MLlib across the cluster."""
+"""Random forests and boosted trees, one model per month, trained across the cluster.
+
+MLlib trains the boosted trees and the forests of small months. It spends too long on each row and tree for larger
+months, whose forests grow by the same rules, but with other random draws, in ``binned_forest``.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice
 from typing import TypeVar
 
 import numpy as np
@@ -15,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.errors import InvalidSettingError
+from curbcast.models import binned_forest
 from curbcast.models.evaluation import forecast_errors
 from curbcast.operators.demand import FACT_COLUMNS
 from curbcast.operators.relational import union_all
@@ -23,6 +30,8 @@ from curbcast.runtime import cached, collect_small, in_parallel, local_frame, ma
 
 # Every task sends a histogram for every open tree node, so tasks must be large to be worth their overhead.
 _ROWS_PER_TASK = 250_000
+# Beyond this many training rows, the work per row outweighs the fixed cost of a forest.
+_SMALL_MONTH_ROWS = 50_000
 _MAX_FITS_AT_ONCE = 12
 _HEAP_BYTES_PER_FIT = 512 * 2**20
 # MLlib adds the partition number to the seed, so the seeds of groves must lie far apart.
@@ -50,7 +59,7 @@ class ForestSettings:
 
     Its trees are independent, so they are grown in equal *groves* at the same time and averaged. MLlib does
     each fit's node bookkeeping on a single thread, which would leave the cluster idle for most of a deep
-    forest. With ``groves=1`` the forest is one MLlib model.
+    forest. With ``groves=1`` the forest is a single fit.
     """
 
     trees: int = 200
@@ -82,6 +91,19 @@ class ForestSettings:
             for grove in range(self.groves)
         ]
 
+    def rules(self, features: int) -> binned_forest.Rules:
+        """The same settings for trees on that many binned features. ``features_per_split`` is read as by MLlib."""
+        third = features / 3
+        named = {"all": features, "onethird": third, "sqrt": math.sqrt(features), "log2": max(1, math.log2(features))}
+        named["auto"] = third if self.trees > 1 else features
+        choice = self.features_per_split.lower()
+        per_split = math.ceil(named.get(choice) or (int(choice) if choice.isdigit() else float(choice) * features))
+        if min(self.trees, self.min_leaf_rows, per_split) < 1 or not 0 < self.subsample <= 1:
+            raise InvalidSettingError(f"no forest can be grown with {self}")
+        return binned_forest.Rules(
+            features, min(per_split, features), self.max_depth, self.min_leaf_rows, self.subsample, self.seed
+        )
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -116,6 +138,41 @@ class ForestResult:
     importances: DataFrame
 
 
+@dataclass(frozen=True)
+class _AveragedModels:
+    """MLlib models that forecast together."""
+
+    assembler: VectorAssembler
+    models: Sequence[Model]
+
+    def importances(self) -> np.ndarray:
+        return sum(model.featureImportances.toArray() for model in self.models)
+
+    def forecasts(self, rows: DataFrame) -> DataFrame:
+        scored = self.assembler.transform(rows)
+        names = [f"prediction{number}" for number in range(len(self.models))]
+        for model, name in zip(self.models, names, strict=True):
+            scored = model.setPredictionCol(name).transform(scored)
+        return as_forecasts(scored, sum(map(F.col, names)) / len(names))
+
+
+@dataclass(frozen=True)
+class _AveragedTrees:
+    """Groves of trees, each on its own bins, that forecast together."""
+
+    groves: Sequence[Sequence[binned_forest.Tree]]
+    thresholds: Sequence[binned_forest.Thresholds]
+
+    def importances(self) -> np.ndarray:
+        return sum(tree.gains / (tree.gains.sum() or 1) for grove in self.groves for tree in grove)
+
+    def forecasts(self, rows: DataFrame) -> DataFrame:
+        return as_forecasts(rows, binned_forest.mean_prediction(self.groves, self.thresholds))
+
+
+_Ensemble = _AveragedModels | _AveragedTrees
+
+
 class _MonthlyFits:
     """Fits several models on each month of a split, and scores its test rows with them."""
 
@@ -149,13 +206,45 @@ class _MonthlyFits:
 
         return in_parallel(self.spark, fit_month, months, max(1, at_once // len(estimators())))
 
-    def forecast(self, month: str, models: Sequence[Model]) -> DataFrame:
-        """The models' mean forecast for the test rows, stored right away so that they need not stay in memory."""
-        scored = self._assembler.transform(self._split.test.where(F.col("month") == month))
-        names = [f"prediction{number}" for number in range(len(models))]
-        for model, name in zip(models, names, strict=True):
-            scored = model.setPredictionCol(name).transform(scored)
-        return materialize(as_forecasts(scored, sum(map(F.col, names)) / len(names)))
+    def fit_forests(
+        self, months: Sequence[str], forests: Sequence[ForestSettings], use: Callable[[str, list[_Ensemble]], Result]
+    ) -> list[Result]:
+        """``use(month, ensembles)`` for each month, with one ensemble for each of the ``forests``."""
+        can_bin = len(self._split.features) <= binned_forest.MAX_FEATURES and all(
+            0 < forest.max_depth <= binned_forest.MAX_DEPTH for forest in forests
+        )
+        large = [month for month in months if can_bin and self.sizes[month].train_rows > _SMALL_MONTH_ROWS]
+        small = [month for month in months if month not in large]
+
+        def use_groves(month: str, groves: list[Model]) -> Result:
+            unused = iter(groves)
+            return use(month, [self.averaged(list(islice(unused, forest.groves))) for forest in forests])
+
+        results = self.fit(small, lambda: [grove for forest in forests for grove in forest.estimators()], use_groves)
+        results += in_parallel(self.spark, lambda month: use(month, self._grow_binned(month, forests)), large)
+        by_month = dict(zip(small + large, results, strict=True))
+        return [by_month[month] for month in months]
+
+    def averaged(self, models: Sequence[Model]) -> _Ensemble:
+        """Models from ``fit`` as one ensemble."""
+        return _AveragedModels(self._assembler, models)
+
+    def forecast(self, month: str, ensemble: _Ensemble) -> DataFrame:
+        """The mean forecast for the test rows, stored right away so that the models need not stay in memory."""
+        return materialize(ensemble.forecasts(self._split.test.where(F.col("month") == month)))
+
+    def _grow_binned(self, month: str, forests: Sequence[ForestSettings]) -> list[_Ensemble]:
+        """A month's rows are binned once for all of its forests."""
+        rows = self._split.train.where(F.col("month") == month)
+        thresholds = binned_forest.bin_thresholds(rows, self._split.features, max(forest.groves for forest in forests))
+        with binned_forest.binned_blocks(rows, self.sizes[month].train_rows, thresholds) as blocks:
+
+            def grow(forest: ForestSettings) -> _Ensemble:
+                rules, size = forest.rules(len(self._split.features)), forest.trees // forest.groves
+                grow_grove = partial(binned_forest.grow_grove, blocks, size=size, rules=rules)
+                return _AveragedTrees(in_parallel(self.spark, grow_grove, range(forest.groves)), thresholds)
+
+            return in_parallel(self.spark, grow, forests)
 
     def _training_rows(self, month: str) -> DataFrame:
         """The layout depends on nothing but the rows themselves, so that a fit is repeatable."""
@@ -169,11 +258,12 @@ def fit_forests(split: Split, settings: ForestSettings = ForestSettings(), score
     """Train each month's forest on its training rows and, unless ``score`` is off, forecast its test rows."""
     fits = _MonthlyFits(split)
 
-    def summarise(month: str, groves: list[Model]) -> tuple[np.ndarray, DataFrame]:
-        total = sum(grove.featureImportances.toArray() for grove in groves)
-        return total / (total.sum() or 1), fits.forecast(month, groves) if score else fits.no_forecasts
+    def summarise(month: str, ensembles: list[_Ensemble]) -> tuple[np.ndarray, DataFrame]:
+        (forest,) = ensembles
+        total = forest.importances()
+        return total / (total.sum() or 1), fits.forecast(month, forest) if score else fits.no_forecasts
 
-    forests = dict(zip(fits.sizes, fits.fit(list(fits.sizes), settings.estimators, summarise), strict=True))
+    forests = dict(zip(fits.sizes, fits.fit_forests(list(fits.sizes), [settings], summarise), strict=True))
     shares = [
         (month, feature, place + 1, float(importances[place]))
         for month, (importances, _) in forests.items()
@@ -187,7 +277,11 @@ def fit_forests(split: Split, settings: ForestSettings = ForestSettings(), score
 def boosted_forecasts(split: Split, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Forecast the test rows with one gradient-boosted model per month."""
     fits = _MonthlyFits(split)
-    return union_all([fits.no_forecasts, *fits.fit(fits.tested_months, lambda: [settings.estimator()], fits.forecast)])
+
+    def forecast(month: str, models: list[Model]) -> DataFrame:
+        return fits.forecast(month, fits.averaged(models))
+
+    return union_all([fits.no_forecasts, *fits.fit(fits.tested_months, lambda: [settings.estimator()], forecast)])
 
 
 def tune_forest_depth(
@@ -200,18 +294,16 @@ def tune_forest_depth(
     """The validation error of each depth per month. ``is_best`` marks the lowest, the shallower on ties."""
     split = validation_split(table, train_q, validation_q)
     fits = _MonthlyFits(split)
+    deepest_first = sorted(set(depths), reverse=True)
 
-    def estimators() -> list[Estimator]:
-        deepest_first = sorted(depths, reverse=True)
-        return [grove for depth in deepest_first for grove in replace(settings, max_depth=depth).estimators()]
-
-    def by_depth(month: str, groves: list[Model]) -> DataFrame:
-        forests = {depth: [grove for grove in groves if grove.getMaxDepth() == depth] for depth in depths}
+    def by_depth(month: str, forests: list[_Ensemble]) -> DataFrame:
         return union_all(
-            fits.forecast(month, forest).withColumn("max_depth", F.lit(depth)) for depth, forest in forests.items()
+            fits.forecast(month, forest).withColumn("max_depth", F.lit(depth))
+            for depth, forest in zip(deepest_first, forests, strict=True)
         )
 
-    tried = fits.fit(fits.tested_months, estimators, by_depth)
+    candidates = [replace(settings, max_depth=depth) for depth in deepest_first]
+    tried = fits.fit_forests(fits.tested_months, candidates, by_depth)
     forecasts = union_all([fits.no_forecasts.withColumn("max_depth", F.lit(0)), *tried])
     best_first = Window.partitionBy("month").orderBy("rmse", "max_depth")
     return (
