@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, epoch_hours, weekend_flag
-from curbcast.functions.months import hours_in_month
+from curbcast.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, add_hours, epoch_hours, weekend_flag
+from curbcast.functions.months import hour_of_month, hours_in_month
 from curbcast.functions.numbers import array_total, sum_if
-from curbcast.operators.demand import SERIES_KEY, fill_empty_hours, series_order
+from curbcast.operators.demand import SERIES_KEY, fill_empty_hours, placed_hours, series_order
 from curbcast.operators.features import trailing_sum_and_count, with_calendar, with_earlier_totals
 from curbcast.operators.zones import with_zone_details
 from curbcast.runtime import broadcast_if_small, labels_in, local_frame, materialize, spread_by
@@ -117,28 +117,41 @@ def outages(fact: DataFrame, min_expected: int = 10) -> DataFrame:
 
     An hour is expected to bring the zone's mean for that hour of the day in its month, so a quiet night is no
     outage. By chance alone, ten expected trips all stay away about once in 22,000 runs.
+
+    Empty hours never become rows. A series is reduced to its at most 744 active hours and its running totals over
+    the hours of the day, and what a run was expected to bring is the difference between the totals at its ends.
     """
-    time, series = F.col("ts_hour"), Window.partitionBy(*SERIES_KEY)
-    is_active = F.col("pickups") > 0
-    hours = fill_empty_hours(fact).withColumns(
-        {
-            "usual_total": F.sum("pickups").over(Window.partitionBy(*SERIES_KEY, F.hour(time))),
-            "active_before": F.count_if(is_active).over(series_order()),
-            "active_in_all": F.count_if(is_active).over(series),
-        }
+    time, place, start, resumed = F.col("ts_hour"), F.col("place"), F.col("start"), F.col("resumed")
+    day_totals = (sum_if(F.col("hour") < hour, "pickups") for hour in range(HOURS_PER_DAY + 1))
+    series = (
+        placed_hours(fact)
+        .where(F.col("pickups") > 0)
+        .withColumns({"place": hour_of_month(time), "hour": F.hour(time)})
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.min(time).alias("ts_hour"),
+            F.sort_array(F.collect_list(place)).alias("places"),
+            F.array(*day_totals).alias("day_totals"),
+        )
     )
-    days = hours_in_month(F.min(time)) / HOURS_PER_DAY
+
+    def total_before(hour: Column) -> Column:
+        whole_days = F.floor(hour / HOURS_PER_DAY) * F.get("day_totals", HOURS_PER_DAY)
+        return whole_days + F.get("day_totals", hour % HOURS_PER_DAY)
+
+    days = hours_in_month(time) / HOURS_PER_DAY
     return (
-        hours.where(~is_active & F.col("active_before").between(1, F.col("active_in_all") - 1))
-        .groupBy(*SERIES_KEY, "active_before")
-        .agg(
-            F.min(time).alias("start_hour"),
-            F.max(time).alias("end_hour"),
-            F.count("*").alias("hours"),
-            (F.sum("usual_total") / days).alias("expected_pickups"),
+        series.select("*", F.posexplode("places").alias("number", "place"))
+        .withColumns({"start": place + 1, "resumed": F.get("places", F.col("number") + 1)})
+        .where(resumed > start)
+        .select(
+            *SERIES_KEY,
+            add_hours(time, start - hour_of_month(time)).alias("start_hour"),
+            add_hours(time, resumed - 1 - hour_of_month(time)).alias("end_hour"),
+            (resumed - start).cast("long").alias("hours"),
+            ((total_before(resumed) - total_before(start)) / days).alias("expected_pickups"),
         )
         .where(F.col("expected_pickups") >= min_expected)
-        .drop("active_before")
     )
 
 

@@ -40,6 +40,12 @@ def test_a_silent_evening_is_an_outage_and_a_quiet_night_is_not(spark):
     assert_same_rows(rows_of(found), [("2016_01", 1, hour(66), hour(68), 3, 3 * 6 * 30 / 31)])
 
 
+def test_an_outage_runs_through_midnights_and_zero_counts_but_not_to_the_ends_of_the_month(spark):
+    counts = [0] * 22 + [310, 31] + [0] * 49 + [62] + [0] * 100
+    found = patterns.outages(fact_frame(spark, series(counts) + series([999], zone=2)))
+    assert_same_rows(rows_of(found), [("2016_01", 1, hour(24), hour(72), 49, 2 * (310 + 31 + 62) / 31)])
+
+
 def test_a_borough_peaks_when_its_zones_do_together_and_ties_go_to_the_earlier_hour(spark):
     fact = active(series([4, 3, 0], zone=1) + series([0, 3, 3], zone=2)) + [("2016_01", 9, None, 50)]
     zones = local_frame(spark, [(1, "North"), (2, "North")], "location_id bigint, borough string")

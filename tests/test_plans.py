@@ -66,6 +66,11 @@ def test_work_on_series_needs_one_shuffle_to_hours_and_one_to_series(spark, samp
     assert not re.search("Join|Python|Pandas|SinglePartition", plan)
 
 
+def test_outages_are_found_without_listing_or_sorting_empty_hours(spark, awkward_dir, plan_of):
+    plan = plan_of(demand.demand_outages(spark, awkward_dir))
+    assert not re.search(r"sequence\(|Sort \[|Window \[", plan)
+
+
 @pytest.mark.parametrize("query", [demand.busiest_zones, results.largest_forecast_misses])
 def test_rankings_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, sample_dir)))
