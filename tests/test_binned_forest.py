@@ -100,3 +100,11 @@ def test_the_full_run_compares_both_models_in_a_large_month(spark, lake, store,
     actual, forest = np.array(rows_of(comparison.dropna(), "y_true", "y_pred_rf")).T
     assert len(actual) == 4 * 20
     assert np.mean((actual - forest) ** 2) < actual.var()
+
+
+def test_the_importances_of_a_large_month_are_shares_and_none_goes_to_a_constant(split, large_months):
+    one_day = replace(split, rows=split.rows.withColumn("dow", F.lit(2)))
+    shares = dict(rows_of(fit_forests(one_day, SMALL_FOREST, score=False).importances, "feature", "importance"))
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["dow"] == min(shares.values()) == 0
+    assert shares["hour"] + shares["is_weekend"] < 0.5
