@@ -13,7 +13,9 @@ from curbcast.models.evaluation import forecast_errors
 from curbcast.models.trees import ForestSettings, fit_forests
 from curbcast.operators.features import feature_table
 from curbcast.operators.splits import as_forecasts, split_features
+from curbcast.plans.backtests import run_backtest
 from curbcast.plans.full_run import run_everything
+from curbcast.sources.monthly import LabelledTables
 from tests.helpers import assert_same_rows, fact_frame, raw_trips, rows_of, series
 
 SMALL_FOREST = ForestSettings(trees=6, max_depth=4, groves=2)
@@ -108,3 +110,9 @@ def test_the_importances_of_a_large_month_are_shares_and_none_goes_to_a_constant
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["dow"] == min(shares.values()) == 0
     assert shares["hour"] + shares["is_weekend"] < 0.5
+
+
+def test_both_errors_of_a_large_month_are_those_of_the_stored_predictions(table, store, large_months):
+    backtest = run_backtest(LabelledTables({"features": table}), store, forest=SMALL_FOREST)
+    errors = dict(rows_of(forecast_errors(backtest.predictions, by=("model",)), "model", "rmse"))
+    assert_same_rows(rows_of(backtest.summary(), "rmse_lr", "rmse_rf"), [(errors["lr"], errors["rf"])])
