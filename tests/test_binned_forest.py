@@ -116,3 +116,12 @@ def test_both_errors_of_a_large_month_are_those_of_the_stored_predictions(table,
     backtest = run_backtest(LabelledTables({"features": table}), store, forest=SMALL_FOREST)
     errors = dict(rows_of(forecast_errors(backtest.predictions, by=("model",)), "model", "rmse"))
     assert_same_rows(rows_of(backtest.summary(), "rmse_lr", "rmse_rf"), [(errors["lr"], errors["rf"])])
+
+
+def test_tuning_a_large_month_gives_each_depth_the_error_of_its_own_forest(table, large_months):
+    def tuned(*depths):
+        return rows_of(trees.tune_forest_depth(table, depths, settings=SMALL_FOREST), "max_depth", "rmse", "is_best")
+
+    stump, deeper = tuned(1, 4)
+    assert [deeper] == tuned(4)
+    assert stump[1] > deeper[1] and not stump[2]
