@@ -125,3 +125,11 @@ def test_tuning_a_large_month_gives_each_depth_the_error_of_its_own_forest(table
     stump, deeper = tuned(1, 4)
     assert [deeper] == tuned(4)
     assert stump[1] > deeper[1] and not stump[2]
+
+
+def test_a_large_month_is_forecast_in_range_and_better_than_by_its_mean(table, split, store, large_months):
+    stored = run_backtest(LabelledTables({"features": table}), store, ["rf"], forest=SMALL_FOREST).predictions
+    assert rows_of(stored, "zone_id", "ts_hour", "y") == rows_of(split.test, "zone_id", "ts_hour", "pickups")
+    trained, (actual, forecast) = np.array(rows_of(split.train, "pickups")), np.array(rows_of(stored, "y", "y_hat")).T
+    assert trained.min() <= forecast.min() and forecast.max() <= trained.max()
+    assert np.mean((actual - forecast) ** 2) < 0.5 * np.mean((actual - trained.mean()) ** 2)
