@@ -29,15 +29,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BINS = 32
 # A row's bins share one 64-bit integer: five bits and a spare one per feature. The bits above them number a node.
 MAX_FEATURES = 8
-_FIELD_BITS = 6
+_BIN_WIDTH = 5
+_FIELD_BITS = _BIN_WIDTH + 1
 _NODE_SHIFT = MAX_FEATURES * _FIELD_BITS
 MAX_DEPTH = 63 - _NODE_SHIFT
 _BIN_BITS = sum((BINS - 1) << shift for shift in range(0, _NODE_SHIFT, _FIELD_BITS))
 
 # Every block sends a histogram for every tree, so blocks must be large to be worth their overhead.
 _ROWS_PER_BLOCK = 1_000_000
+# Adding up a block's histograms is far less work than counting them.
+_BLOCKS_PER_CHOOSER = 4
 # Few enough for the arrays of a step to stay in the processor's cache.
 _ROWS_PER_STEP = 32_768
+_MAX_JOINT_CELLS = 2**18
+_MAX_JOINT_FEATURES = 3
 
 Thresholds = dict[str, list[float]]
 
@@ -117,7 +122,7 @@ def binned_blocks(rows: DataFrame, row_count: int, thresholds: Sequence[Threshol
         .select(*(F.col(name).cast("double") for name in ("pickups", *thresholds[0])))
         .mapInArrow(as_block, "bins binary, pickups binary")
         .rdd.mapPartitionsWithIndex(numbered)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.DISK_ONLY)
     )
     try:
         blocks.count()
@@ -130,10 +135,15 @@ def grow_grove(blocks: RDD, grove: int, size: int, rules: Rules) -> list[Tree]:
     """Grow ``size`` trees on a grove's bins, with one pass per level. A tree's number decides its random draws."""
     root = Tree((), np.zeros(rules.features), np.zeros(1), np.ones(1, bool))
     trees = dict.fromkeys(range(grove * size, (grove + 1) * size), root)
-    own_blocks = blocks.map(lambda block: (block[0], block[1][grove], block[2]))
-    for _ in range(rules.max_depth):
-        if growing := {number: tree for number, tree in trees.items() if tree.is_open.any()}:
-            trees |= _grow_level(own_blocks, growing, rules)
+    # Every level reads these, so they are kept apart from the other groves' bins and need no decompressing.
+    own_blocks = blocks.map(lambda block: (block[0], block[1][grove], _narrowed(block[2])))
+    own_blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        for _ in range(rules.max_depth):
+            if growing := {number: tree for number, tree in trees.items() if tree.is_open.any()}:
+                trees |= _grow_level(own_blocks, growing, rules)
+    finally:
+        own_blocks.unpersist()
     return list(trees.values())
 
 
@@ -142,7 +152,7 @@ def mean_prediction(groves: Sequence[Sequence[Tree]], thresholds: Sequence[Thres
 
     def predict(*columns: pa.Array) -> pa.Array:
         binned = zip(groves, (_pack(columns, own) for own in thresholds))
-        total = sum(tree.means.take(_descend(bins, tree)) for trees, bins in binned for tree in trees)
+        total = sum(_take(tree.means, _descend(bins, tree)) for trees, bins in binned for tree in trees)
         return pa.array(total / sum(map(len, groves)))
 
     return F.arrow_udf(predict, "double")(*(F.col(name).cast("double") for name in thresholds[0]))
@@ -151,15 +161,13 @@ def mean_prediction(groves: Sequence[Sequence[Tree]], thresholds: Sequence[Thres
 def _grow_level(blocks: RDD, trees: dict[int, Tree], rules: Rules) -> dict[int, Tree]:
     def count(block: tuple) -> Iterator[tuple]:
         block_number, bins, pickups = block
-        # As one complex number, a row's count and its pickups are added to a bin in a single step.
-        amounts = 1 + 1j * pickups
         quantiles = _poisson_quantiles(rules.subsample)
+        amounts, unit = _amounts(pickups, int(quantiles.max()))
         for number, tree in trees.items():
-            bits = np.random.SFC64(_seed(rules, number, 0, block_number)).random_raw(math.ceil(len(bins) / 4))
-            repeats = quantiles[bits.view(np.uint16)[: len(bins)]]
-            histogram = _histogram(bins, amounts, repeats, tree, _candidates(number, tree, rules))
-            is_filled = histogram.real > 0
-            yield number, (np.packbits(is_filled), histogram[is_filled])
+            bits = np.random.SFC64(_seed(rules, number, 0, block_number))
+            histogram = _histogram(_sample(bins, amounts, quantiles, bits), tree, _candidates(number, tree, rules))
+            is_filled = histogram.real != 0
+            yield number, (np.packbits(is_filled), _as_complex(histogram[is_filled], unit))
 
     def choose(counts: Iterator[tuple]) -> Iterator[tuple]:
         totals = {}
@@ -171,7 +179,8 @@ def _grow_level(blocks: RDD, trees: dict[int, Tree], rules: Rules) -> dict[int,
             tree = trees[number]
             yield number, tuple(_split_nodes(tree, histogram, _candidates(number, tree, rules), rules))
 
-    grown = blocks.flatMap(count).partitionBy(min(len(trees), blocks.getNumPartitions())).mapPartitions(choose)
+    choosers = min(len(trees), math.ceil(blocks.getNumPartitions() / _BLOCKS_PER_CHOOSER))
+    grown = blocks.flatMap(count).partitionBy(choosers).mapPartitions(choose)
     return {number: Tree(*fields) for number, fields in grown.collect()}
 
 
@@ -196,39 +205,102 @@ def _pack(columns: Sequence[pa.Array], thresholds: Thresholds) -> np.ndarray:
     return sum(field.astype(np.int64) << (place * _FIELD_BITS) for place, field in enumerate(bins))
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range, which NumPy reads twice as fast if it need not raise."""
+    return values.take(places, mode="wrap")
+
+
+def _narrowed(pickups: np.ndarray) -> np.ndarray:
+    """Counts in the smallest unsigned type that holds them. Any other numbers stay as they are."""
+    are_counts = np.all((pickups >= 0) & (pickups < 2**32) & (pickups == np.floor(pickups)))
+    return pickups.astype(np.min_scalar_type(int(pickups.max()))) if are_counts else pickups
+
+
+def _amounts(pickups: np.ndarray, max_repeats: int) -> tuple[np.ndarray, int | None]:
+    """A row's count and its pickups as one number, so that both are added to a bin in a single step.
+
+    That is the integer ``1 + unit * pickups``, with a unit that no count of rows reaches. Pickups that are no counts,
+    or whose total could overflow, are the imaginary part of a complex number instead and have no unit.
+    """
+    unit = len(pickups) * max_repeats + 1
+    if pickups.dtype.kind == "u" and (int(pickups.sum()) * max_repeats + 1) * unit < 2**63:
+        return 1 + unit * pickups.astype(np.int64), unit
+    return 1 + 1j * pickups.astype(complex), None
+
+
+def _as_complex(totals: np.ndarray, unit: int | None) -> np.ndarray:
+    if unit is None:
+        return totals
+    pickups = totals // unit
+    return totals - unit * pickups + 1j * pickups
+
+
+def _sample(
+    bins: np.ndarray, amounts: np.ndarray, quantiles: np.ndarray, bits: np.random.BitGenerator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A bootstrap sample, step by step: the bins of the drawn rows, and their amounts times their repeats."""
+    lowest_drawn = len(quantiles) - int(np.count_nonzero(quantiles))
+    # A random word serves four rows, and none may be divided between steps.
+    words = math.ceil(_ROWS_PER_STEP / 4)
+    for start in range(0, len(bins), 4 * words):
+        draws = bits.random_raw(words).view(np.uint16)[: len(bins) - start]
+        (drawn,) = (draws >= lowest_drawn).nonzero()
+        weighted = _take(amounts[start:], drawn)
+        weighted *= _take(quantiles, _take(draws, drawn))
+        yield _take(bins[start:], drawn), weighted
+
+
 def _descend(bins: np.ndarray, tree: Tree) -> np.ndarray:
     """The lowest node that each row reaches.
 
     A split holds the number of its left child and, in its feature's field, what lifts the bins of the right side
     into the spare bit. Carried on into the node's bits, that bit turns the left child into the right one.
     """
-    nodes = np.zeros(len(bins), np.int64)
-    for splits in tree.levels:
-        nodes = splits.take(nodes)
-        nodes += bins
+    if not tree.levels:
+        return np.zeros(len(bins), np.int64)
+    nodes = bins + tree.levels[0][0]
+    for depth, splits in enumerate(tree.levels):
+        if depth:
+            nodes = _take(splits, nodes)
+            nodes += bins
         nodes &= ~_BIN_BITS
         nodes += 2**_NODE_SHIFT - 1
         nodes >>= _NODE_SHIFT
     return nodes
 
 
-def _histogram(
-    bins: np.ndarray, amounts: np.ndarray, repeats: np.ndarray, tree: Tree, candidates: np.ndarray
-) -> np.ndarray:
-    """The total of the sampled rows' amounts per candidate feature, node and bin."""
-    histogram = np.zeros((len(candidates), len(tree.means) * BINS), complex)
-    field_shifts = candidates * _FIELD_BITS
-    for start in range(0, len(bins), _ROWS_PER_STEP):
-        drawn = start + np.flatnonzero(repeats[start : start + _ROWS_PER_STEP] > 0)
-        sample, weighted = bins.take(drawn), amounts.take(drawn) * repeats.take(drawn)
-        nodes = _descend(sample, tree)
-        first_cells = nodes * BINS
-        for totals, shifts in zip(histogram, field_shifts, strict=True):
-            cells = sample >> shifts.take(nodes)
-            cells &= BINS - 1
-            cells += first_cells
-            np.add.at(totals, cells, weighted)
-    return histogram
+def _histogram(sample: Iterator[tuple[np.ndarray, np.ndarray]], tree: Tree, candidates: np.ndarray) -> np.ndarray:
+    """The total of the sampled rows' amounts per candidate feature, node and bin.
+
+    While the nodes are few, a row is added once for several features, to a table of all their combinations of bins.
+    """
+    node_count = len(tree.means)
+    sizes = range(1, _MAX_JOINT_FEATURES + 1)
+    together = max((size for size in sizes if node_count * BINS**size <= _MAX_JOINT_CELLS), default=1)
+    groups = [candidates[start : start + together] for start in range(0, len(candidates), together)]
+    headroom = (together - 1) * _BIN_WIDTH
+    shifts = [group * _FIELD_BITS + headroom - _BIN_WIDTH * np.arange(len(group))[:, None] for group in groups]
+    tables = []
+    for bins, amounts in sample:
+        tables = tables or [np.zeros(node_count * BINS ** len(group), amounts.dtype) for group in groups]
+        nodes = _descend(bins, tree)
+        raised = bins << headroom if headroom else bins
+        first_cells = {size: nodes << (size * _BIN_WIDTH) for size in set(map(len, groups))}
+        for table, group_shifts in zip(tables, shifts, strict=True):
+            cells = first_cells[len(group_shifts)]
+            for place, by_node in enumerate(group_shifts):
+                field = _take(by_node, nodes)
+                np.right_shift(raised, field, out=field)
+                field &= (BINS - 1) << (place * _BIN_WIDTH)
+                cells = np.bitwise_or(field, cells, out=field)
+            np.add.at(table, cells, amounts)
+    return np.array(
+        [
+            np.einsum("nhbl->nb", table.reshape(node_count, -1, BINS, BINS**place))
+            for table, group in zip(tables, groups, strict=True)
+            for place in range(len(group))
+        ]
+    )
 
 
 def _mean(amounts: np.ndarray) -> np.ndarray:

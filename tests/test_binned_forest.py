@@ -133,3 +133,44 @@ def test_a_large_month_is_forecast_in_range_and_better_than_by_its_mean(table, s
     trained, (actual, forecast) = np.array(rows_of(split.train, "pickups")), np.array(rows_of(stored, "y", "y_hat")).T
     assert trained.min() <= forecast.min() and forecast.max() <= trained.max()
     assert np.mean((actual - forecast) ** 2) < 0.5 * np.mean((actual - trained.mean()) ** 2)
+
+
+@pytest.mark.parametrize("per_split", [1, 3, 8])
+@pytest.mark.parametrize("scale, kind", [(1, "i"), (1_000, "i"), (2**26, "c"), (2**40, "c"), (0.25, "c"), (-1, "c")])
+def test_counts_are_added_as_integers_and_every_level_equals_a_plain_histogram(monkeypatch, per_split, scale, kind):
+    monkeypatch.setattr(binned_forest, "_ROWS_PER_STEP", 4_001)
+    draws, rows = np.random.default_rng(2), 20_003
+    fields, pickups = draws.integers(0, 32, (8, rows)), draws.integers(0, 50, rows) * float(scale)
+    bins = sum(field << 6 * place for place, field in enumerate(fields))
+    quantiles = binned_forest._poisson_quantiles(0.8)
+    repeats = quantiles[np.random.SFC64(3).random_raw(rows).view(np.uint16)[:rows]]
+    amounts, unit = binned_forest._amounts(binned_forest._narrowed(pickups), int(quantiles.max()))
+    assert amounts.dtype.kind == kind
+
+    rules = binned_forest.Rules(8, per_split, 15, 20, 0.8, 42)
+    tree = binned_forest.Tree((), np.zeros(8), np.zeros(1), np.ones(1, bool))
+    for _ in range(rules.max_depth):
+        candidates, nodes = binned_forest._candidates(0, tree, rules), binned_forest._descend(bins, tree)
+        expected = np.zeros((*candidates.shape, 32), complex)
+        for totals, features in zip(expected, candidates, strict=True):
+            np.add.at(totals, (nodes, fields[features[nodes], np.arange(rows)]), repeats * (1 + 1j * pickups))
+        for joint_cells in (0, 2**18):
+            monkeypatch.setattr(binned_forest, "_MAX_JOINT_CELLS", joint_cells)
+            sample = binned_forest._sample(bins, amounts, quantiles, np.random.SFC64(3))
+            histogram = binned_forest._histogram(sample, tree, candidates)
+            assert np.array_equal(binned_forest._as_complex(histogram, unit), expected)
+        tree = binned_forest._split_nodes(tree, expected, candidates, rules)
+
+
+def test_a_level_reads_a_cache_of_only_its_groves_bins_which_is_released(split, large_months, monkeypatch):
+    grow_level, read = binned_forest._grow_level, []
+
+    def watched(blocks, growing, rules):
+        _, bins, pickups = blocks.first()
+        assert blocks.is_cached and bins.nbytes + pickups.nbytes == 9 * len(pickups)
+        read.append(blocks)
+        return grow_level(blocks, growing, rules)
+
+    monkeypatch.setattr(binned_forest, "_grow_level", watched)
+    fit_forests(split, replace(SMALL_FOREST, max_depth=1), score=False)
+    assert [blocks.is_cached for blocks in read] == [False, False]
