@@ -107,7 +107,7 @@ def binned_blocks(rows: DataFrame, row_count: int, thresholds: Sequence[Threshol
     """
 
     def as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [([_pack(batch.columns[1:], own) for own in thresholds], np.array(batch[0])) for batch in batches]
+        parts = [(_pack(batch.columns[1:], thresholds), np.array(batch[0])) for batch in batches]
         if parts:
             bins, pickups = map(np.hstack, zip(*parts))
             order = np.lexsort((pickups, *bins))
@@ -151,7 +151,7 @@ def mean_prediction(groves: Sequence[Sequence[Tree]], thresholds: Sequence[Thres
     """The mean prediction of all trees from a row's feature columns."""
 
     def predict(*columns: pa.Array) -> pa.Array:
-        binned = zip(groves, (_pack(columns, own) for own in thresholds))
+        binned = zip(groves, _pack(columns, thresholds))
         total = sum(_take(tree.means, _descend(bins, tree)) for trees, bins in binned for tree in trees)
         return pa.array(total / sum(map(len, groves)))
 
@@ -200,9 +200,16 @@ def _candidates(number: int, tree: Tree, rules: Rules) -> np.ndarray:
     return draws.argsort(axis=0)[: rules.features_per_split]
 
 
-def _pack(columns: Sequence[pa.Array], thresholds: Thresholds) -> np.ndarray:
-    bins = (np.searchsorted(cuts, column.to_numpy()) for cuts, column in zip(thresholds.values(), columns, strict=True))
-    return sum(field.astype(np.int64) << (place * _FIELD_BITS) for place, field in enumerate(bins))
+def _pack(columns: Sequence[pa.Array], thresholds: Sequence[Thresholds]) -> np.ndarray:
+    """The rows' bins for each grove. A value is looked up once, among the thresholds of all groves together."""
+    packed = np.zeros((len(thresholds), len(columns[0])), np.int64)
+    for place, (name, column) in enumerate(zip(thresholds[0], columns, strict=True)):
+        cuts = np.unique(np.concatenate([own[name] for own in thresholds]))
+        cuts_below = np.searchsorted(cuts, column.to_numpy())
+        for bins, own in zip(packed, thresholds, strict=True):
+            own_below = np.append(np.searchsorted(own[name], cuts), len(own[name]))
+            bins |= _take(own_below << (place * _FIELD_BITS), cuts_below)
+    return packed
 
 
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:

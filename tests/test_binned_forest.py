@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -174,3 +175,11 @@ def test_a_level_reads_a_cache_of_only_its_groves_bins_which_is_released(split,
     monkeypatch.setattr(binned_forest, "_grow_level", watched)
     fit_forests(split, replace(SMALL_FOREST, max_depth=1), score=False)
     assert [blocks.is_cached for blocks in read] == [False, False]
+
+
+def test_rows_are_binned_for_all_groves_at_once():
+    thresholds = [{"lag1": [1.5, 3.0], "dow": []}, {"lag1": [0.5, 3.0, 4.5], "dow": [2.5]}]
+    columns = [pa.array([0.0, 1.0, 1.5, 3.0, 4.0, np.inf]), pa.array([1.0, 2.0, 2.5, 3.0, 3.0, 7.0])]
+    dow, lag1 = np.divmod(binned_forest._pack(columns, thresholds), 64)
+    assert lag1.tolist() == [[0, 0, 0, 1, 2, 2], [0, 1, 1, 1, 2, 3]]
+    assert dow.tolist() == [[0, 0, 0, 0, 0, 0], [0, 0, 0, 1, 1, 1]]
