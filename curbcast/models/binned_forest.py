@@ -131,20 +131,25 @@ def binned_blocks(rows: DataFrame, row_count: int, thresholds: Sequence[Threshol
         blocks.unpersist()
 
 
-def grow_grove(blocks: RDD, grove: int, size: int, rules: Rules) -> list[Tree]:
-    """Grow ``size`` trees on a grove's bins, with one pass per level. A tree's number decides its random draws."""
+def grow_grove(blocks: RDD, grove: int, size: int, rules: Rules) -> dict[int, list[Tree]]:
+    """Grow ``size`` trees on a grove's bins, with one pass per level, and return them as they stood at each depth.
+
+    A tree's number decides its random draws, so these are the very trees that a lower ``max_depth`` would give.
+    """
     root = Tree((), np.zeros(rules.features), np.zeros(1), np.ones(1, bool))
     trees = dict.fromkeys(range(grove * size, (grove + 1) * size), root)
     # Every level reads these, so they are kept apart from the other groves' bins and need no decompressing.
     own_blocks = blocks.map(lambda block: (block[0], block[1][grove], _narrowed(block[2])))
     own_blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    by_depth = {}
     try:
-        for _ in range(rules.max_depth):
+        for depth in range(1, rules.max_depth + 1):
             if growing := {number: tree for number, tree in trees.items() if tree.is_open.any()}:
                 trees |= _grow_level(own_blocks, growing, rules)
+            by_depth[depth] = list(trees.values())
     finally:
         own_blocks.unpersist()
-    return list(trees.values())
+    return by_depth
 
 
 def mean_prediction(groves: Sequence[Sequence[Tree]], thresholds: Sequence[Thresholds]) -> Column:

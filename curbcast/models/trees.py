@@ -234,17 +234,23 @@ class _MonthlyFits:
         return materialize(ensemble.forecasts(self._split.test.where(F.col("month") == month)))
 
     def _grow_binned(self, month: str, forests: Sequence[ForestSettings]) -> list[_Ensemble]:
-        """A month's rows are binned once for all of its forests."""
+        """A month's rows are binned once. Of forests that differ only in depth, the deepest holds all others."""
+        shallow_first = sorted(forests, key=lambda forest: forest.max_depth)
+        deepest = {replace(forest, max_depth=0): forest for forest in shallow_first}
         rows = self._split.train.where(F.col("month") == month)
         thresholds = binned_forest.bin_thresholds(rows, self._split.features, max(forest.groves for forest in forests))
         with binned_forest.binned_blocks(rows, self.sizes[month].train_rows, thresholds) as blocks:
 
-            def grow(forest: ForestSettings) -> _Ensemble:
+            def grow(forest: ForestSettings) -> list[dict[int, list[binned_forest.Tree]]]:
                 rules, size = forest.rules(len(self._split.features)), forest.trees // forest.groves
                 grow_grove = partial(binned_forest.grow_grove, blocks, size=size, rules=rules)
-                return _AveragedTrees(in_parallel(self.spark, grow_grove, range(forest.groves)), thresholds)
+                return in_parallel(self.spark, grow_grove, range(forest.groves))
 
-            return in_parallel(self.spark, grow, forests)
+            groves = dict(zip(deepest, in_parallel(self.spark, grow, deepest.values()), strict=True))
+        return [
+            _AveragedTrees([grove[forest.max_depth] for grove in groves[replace(forest, max_depth=0)]], thresholds)
+            for forest in forests
+        ]
 
     def _training_rows(self, month: str) -> DataFrame:
         """The layout depends on nothing but the rows themselves, so that a fit is repeatable."""

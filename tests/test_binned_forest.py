@@ -183,3 +183,14 @@ def test_rows_are_binned_for_all_groves_at_once():
     dow, lag1 = np.divmod(binned_forest._pack(columns, thresholds), 64)
     assert lag1.tolist() == [[0, 0, 0, 1, 2, 2], [0, 1, 1, 1, 2, 3]]
     assert dow.tolist() == [[0, 0, 0, 0, 0, 0], [0, 0, 0, 1, 1, 1]]
+
+
+def test_tuning_a_large_month_grows_each_level_once_for_all_depths(table, large_months, monkeypatch):
+    def errors(*depths):
+        return rows_of(trees.tune_forest_depth(table, depths, settings=SMALL_FOREST), "max_depth", "rmse")
+
+    (alone,) = errors(2)
+    grow_level, passes = binned_forest._grow_level, []
+    monkeypatch.setattr(binned_forest, "_grow_level", lambda *level: passes.append(level) or grow_level(*level))
+    assert errors(1, 2, 3)[1] == alone
+    assert len(passes) == 3 * SMALL_FOREST.groves
