@@ -185,6 +185,18 @@ def test_rows_are_binned_for_all_groves_at_once():
     assert dow.tolist() == [[0, 0, 0, 0, 0, 0], [0, 0, 0, 1, 1, 1]]
 
 
+def test_the_stored_errors_of_both_models_do_not_depend_on_how_pickups_are_added(
+    table, store, large_months, monkeypatch
+):
+    def summary():
+        return rows_of(run_backtest(LabelledTables({"features": table}), store, forest=SMALL_FOREST).summary())
+
+    from_integers = summary()
+    monkeypatch.setattr(binned_forest, "_narrowed", np.asarray)
+    assert len(from_integers) == 1
+    assert_same_rows(summary(), from_integers)
+
+
 def test_tuning_a_large_month_grows_each_level_once_for_all_depths(table, large_months, monkeypatch):
     def errors(*depths):
         return rows_of(trees.tune_forest_depth(table, depths, settings=SMALL_FOREST), "max_depth", "rmse")
