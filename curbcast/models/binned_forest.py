@@ -3,15 +3,19 @@
 The method is the usual one: 32 bins per feature, a bootstrap sample per tree, a random choice of features per node
 and the split that removes most variance. Rows are binned once and stay on the executors, in blocks of bounded size.
 For each level, every block counts its rows per tree, node and bin; the counts are shuffled by tree and added up, and
-only the chosen splits come back. Samples are drawn anew from their seeds, so nothing is kept per row and tree.
+the chosen splits come back. Samples are drawn anew from their seeds, so nothing is kept per row and tree.
+
+While a level has few nodes, its totals come back too. The next level then counts only the smaller side of each split,
+as the larger side is what remains of those totals.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -43,8 +47,12 @@ _BLOCKS_PER_CHOOSER = 4
 _ROWS_PER_STEP = 32_768
 _MAX_JOINT_CELLS = 2**18
 _MAX_JOINT_FEATURES = 3
+# Keeps a tree's totals within about 1 MB. Below more nodes, finding the smaller sides costs nearly what it saves.
+_MAX_PARENTS = 256
 
 Thresholds = dict[str, list[float]]
+# A histogram as one bit for each cell, set if it holds rows, and the amounts of those cells.
+Filled = tuple[np.ndarray, np.ndarray]
 
 
 class Rules(NamedTuple):
@@ -62,12 +70,14 @@ class Tree(NamedTuple):
     """The splits of each level, and the variance that they removed per feature.
 
     ``means`` and ``is_open`` describe the nodes below the last level. A leaf is handed down as its own only child.
+    While the tree grows, ``parents`` may hold the histogram of the last level's own nodes, for all features.
     """
 
     levels: tuple[np.ndarray, ...]
     gains: np.ndarray
     means: np.ndarray
     is_open: np.ndarray
+    parents: Filled | None = None
 
 
 def bin_thresholds(rows: DataFrame, features: Sequence[str], groves: int) -> list[Thresholds]:
@@ -146,7 +156,7 @@ def grow_grove(blocks: RDD, grove: int, size: int, rules: Rules) -> dict[int, li
         for depth in range(1, rules.max_depth + 1):
             if growing := {number: tree for number, tree in trees.items() if tree.is_open.any()}:
                 trees |= _grow_level(own_blocks, growing, rules)
-            by_depth[depth] = list(trees.values())
+            by_depth[depth] = [tree._replace(parents=None) for tree in trees.values()]
     finally:
         own_blocks.unpersist()
     return by_depth
@@ -164,15 +174,26 @@ def mean_prediction(groves: Sequence[Sequence[Tree]], thresholds: Sequence[Thres
 
 
 def _grow_level(blocks: RDD, trees: dict[int, Tree], rules: Rules) -> dict[int, Tree]:
+    # Blocks are told which sides to count, but are not sent the parents' totals.
+    orders = [(number, tree._replace(parents=None), _is_right_smaller(tree)) for number, tree in trees.items()]
+
     def count(block: tuple) -> Iterator[tuple]:
         block_number, bins, pickups = block
         quantiles = _poisson_quantiles(rules.subsample)
         amounts, unit = _amounts(pickups, int(quantiles.max()))
-        for number, tree in trees.items():
-            bits = np.random.SFC64(_seed(rules, number, 0, block_number))
-            histogram = _histogram(_sample(bins, amounts, quantiles, bits), tree, _candidates(number, tree, rules))
-            is_filled = histogram.real != 0
-            yield number, (np.packbits(is_filled), _as_complex(histogram[is_filled], unit))
+        right_side = _right_sides(bins)
+        for number, tree, is_right_smaller in orders:
+            wanted = None
+            if is_right_smaller is not None:
+                bitmap = _smaller_sides(right_side, tree.levels, is_right_smaller)
+                wanted = np.unpackbits(bitmap, count=len(bins)).view(bool)
+            sample = _sample(bins, amounts, quantiles, np.random.SFC64(_seed(rules, number, 0, block_number)), wanted)
+            if tree.levels and wanted is None:
+                histogram = _histogram(sample, tree, _candidates(number, tree, rules))
+            else:
+                histogram = _full_histogram(sample, tree, rules.features)
+            is_filled, totals = _filled(histogram)
+            yield number, (is_filled, _as_complex(totals, unit))
 
     def choose(counts: Iterator[tuple]) -> Iterator[tuple]:
         totals = {}
@@ -180,15 +201,93 @@ def _grow_level(blocks: RDD, trees: dict[int, Tree], rules: Rules) -> dict[int,
             if number not in totals:
                 totals[number] = np.zeros(8 * len(is_filled), complex)
             totals[number][np.unpackbits(is_filled).view(bool)] += amounts
-        for number, histogram in totals.items():
-            tree = trees[number]
-            yield number, tuple(_split_nodes(tree, histogram, _candidates(number, tree, rules), rules))
+        for number, counted in totals.items():
+            yield number, tuple(_add_level(number, trees[number], counted, rules))
 
     choosers = min(len(trees), math.ceil(blocks.getNumPartitions() / _BLOCKS_PER_CHOOSER))
     grown = blocks.flatMap(count).partitionBy(choosers).mapPartitions(choose)
     return {number: Tree(*fields) for number, fields in grown.collect()}
 
 
+def _add_level(number: int, tree: Tree, counted: np.ndarray, rules: Rules) -> Tree:
+    """Split the lowest nodes by what the blocks counted: the root, the smaller sides or each node's candidates."""
+    candidates, nodes = _candidates(number, tree, rules), np.arange(len(tree.means))
+    if tree.levels and tree.parents is None:
+        return _split_nodes(tree, counted, candidates, rules)
+    histogram = counted.reshape(rules.features, -1, BINS)
+    if tree.levels:
+        histogram = _with_larger_sides(histogram, tree)
+    grown = _split_nodes(tree, histogram[candidates, nodes], candidates, rules)
+    return grown._replace(parents=_filled(histogram)) if len(nodes) <= _MAX_PARENTS else grown
+
+
+def _filled(histogram: np.ndarray) -> Filled:
+    is_filled = histogram.real != 0
+    return np.packbits(is_filled), histogram[is_filled]
+
+
+def _parent_histogram(tree: Tree) -> np.ndarray:
+    is_filled, amounts = tree.parents
+    histogram = np.zeros(8 * len(is_filled), complex)
+    histogram[np.unpackbits(is_filled).view(bool)] = amounts
+    return histogram.reshape(-1, len(tree.levels[-1]), BINS)
+
+
+def _is_right_smaller(tree: Tree) -> np.ndarray | None:
+    """Per split of the last level, whether at most half of its rows go right; None without that level's totals."""
+    if tree.parents is None:
+        return None
+    lifts = (tree.levels[-1] >> np.arange(0, _NODE_SHIFT, _FIELD_BITS)[:, None]) & (BINS - 1)
+    nodes = np.arange(lifts.shape[1])
+    left = _parent_histogram(tree).real[lifts.argmax(axis=0), nodes].cumsum(axis=1)
+    return 2 * left[nodes, BINS - 1 - lifts.max(axis=0)] >= left[:, -1]
+
+
+def _with_larger_sides(smaller: np.ndarray, tree: Tree) -> np.ndarray:
+    """The histogram of all lowest nodes, from that of each parent's smaller side."""
+    larger = _parent_histogram(tree) - smaller
+    # Fractional pickups may leave a rounding error in a bin without rows.
+    larger[larger.real == 0] = 0
+    first_child, is_right_smaller = tree.levels[-1] >> _NODE_SHIFT, _is_right_smaller(tree)
+    is_split = tree.is_open[first_child]
+    histogram = np.zeros((len(smaller), len(tree.means), BINS), complex)
+    histogram[:, first_child + ~is_right_smaller] = larger
+    histogram[:, (first_child + is_right_smaller)[is_split]] = smaller[:, is_split]
+    return histogram
+
+
+def _right_sides(bins: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A lookup from the fields of a split to one bit for each row, set if the split would send it right."""
+
+    @cache
+    def field(shift: int) -> np.ndarray:
+        return (bins >> shift).astype(np.uint8) & (BINS - 1)
+
+    @cache
+    def right_side(lift: int) -> np.ndarray:
+        shift = lift.bit_length() // _FIELD_BITS * _FIELD_BITS
+        return np.packbits(field(shift) >= BINS - (lift >> shift))
+
+    return right_side
+
+
+def _smaller_sides(
+    right_side: Callable[[int], np.ndarray], levels: Sequence[np.ndarray], is_right_smaller: np.ndarray, node: int = 0
+) -> np.ndarray:
+    """One bit for each row, set if its way down from a node of the first level ends on the smaller side of a split."""
+    first_child, lift = divmod(int(levels[0][node]), 2**_NODE_SHIFT)
+    goes_right = right_side(lift)
+    if not lift:
+        return goes_right
+    if len(levels) == 1:
+        return goes_right if is_right_smaller[node] else ~goes_right
+    left, right = (_smaller_sides(right_side, levels[1:], is_right_smaller, first_child + side) for side in (0, 1))
+    chosen = left ^ right
+    chosen &= goes_right
+    chosen ^= left
+    return chosen
+
+
 def _seed(rules: Rules, *use: int) -> np.random.SeedSequence:
     return np.random.SeedSequence(rules.seed % 2**64, spawn_key=use)
 
@@ -248,15 +347,25 @@ def _as_complex(totals: np.ndarray, unit: int | None) -> np.ndarray:
 
 
 def _sample(
-    bins: np.ndarray, amounts: np.ndarray, quantiles: np.ndarray, bits: np.random.BitGenerator
+    bins: np.ndarray,
+    amounts: np.ndarray,
+    quantiles: np.ndarray,
+    bits: np.random.BitGenerator,
+    wanted: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A bootstrap sample, step by step: the bins of the drawn rows, and their amounts times their repeats."""
+    """A bootstrap sample, step by step: the bins of the drawn rows, and their amounts times their repeats.
+
+    ``wanted`` marks the part of that same sample to return. It is rarely over a third, so its steps are longer.
+    """
     lowest_drawn = len(quantiles) - int(np.count_nonzero(quantiles))
     # A random word serves four rows, and none may be divided between steps.
-    words = math.ceil(_ROWS_PER_STEP / 4)
+    words = math.ceil(_ROWS_PER_STEP / 4) * (1 if wanted is None else 3)
     for start in range(0, len(bins), 4 * words):
         draws = bits.random_raw(words).view(np.uint16)[: len(bins) - start]
-        (drawn,) = (draws >= lowest_drawn).nonzero()
+        is_drawn = draws >= lowest_drawn
+        if wanted is not None:
+            is_drawn &= wanted[start : start + len(draws)]
+        (drawn,) = is_drawn.nonzero()
         weighted = _take(amounts[start:], drawn)
         weighted *= _take(quantiles, _take(draws, drawn))
         yield _take(bins[start:], drawn), weighted
@@ -315,6 +424,31 @@ def _histogram(sample: Iterator[tuple[np.ndarray, np.ndarray]], tree: Tree, cand
     )
 
 
+def _full_histogram(sample: Iterator[tuple[np.ndarray, np.ndarray]], tree: Tree, features: int) -> np.ndarray:
+    """``_histogram`` for all features and the nodes of the last level, or for the root of a tree without levels.
+
+    While the nodes are few, the fields of two neighbouring features are read and counted as one.
+    """
+    above = tree._replace(levels=tree.levels[:-1])
+    node_count = len(tree.levels[-1]) if tree.levels else 1
+    together = 2 if node_count << (_FIELD_BITS + _BIN_WIDTH) <= _MAX_JOINT_CELLS else 1
+    width = together * _FIELD_BITS - 1
+    shifts = range(0, features * _FIELD_BITS, together * _FIELD_BITS)
+    tables = []
+    for bins, amounts in sample:
+        tables = tables or [np.zeros(node_count << width, amounts.dtype) for _ in shifts]
+        first_cells = _descend(bins, above) << width
+        for table, shift in zip(tables, shifts, strict=True):
+            cells = bins >> shift
+            cells &= 2**width - 1
+            cells |= first_cells
+            np.add.at(table, cells, amounts)
+    if together == 2:
+        pairs = [table.reshape(node_count, BINS, -1)[..., :BINS] for table in tables]
+        tables = [np.einsum(own, pair) for pair in pairs for own in ("nhl->nl", "nhl->nh")]
+    return np.reshape(tables[:features], (features, node_count, BINS))
+
+
 def _mean(amounts: np.ndarray) -> np.ndarray:
     return amounts.imag / np.maximum(amounts.real, 1)
 

@@ -206,3 +206,48 @@ def test_tuning_a_large_month_grows_each_level_once_for_all_depths(table, large_
     monkeypatch.setattr(binned_forest, "_grow_level", lambda *level: passes.append(level) or grow_level(*level))
     assert errors(1, 2, 3)[1] == alone
     assert len(passes) == 3 * SMALL_FOREST.groves
+
+
+def test_both_models_store_the_same_errors_from_counting_only_the_smaller_side_of_each_split(
+    spark, table, store, large_months, monkeypatch
+):
+    sample, counted = binned_forest._sample, spark.sparkContext.accumulator(0)
+
+    def watched(*arguments):
+        for bins, amounts in sample(*arguments):
+            counted.add(len(bins))
+            yield bins, amounts
+
+    def errors_and_rows():
+        counted.value = 0
+        backtest = run_backtest(LabelledTables({"features": table}), store, forest=SMALL_FOREST)
+        return rows_of(backtest.summary()), counted.value
+
+    monkeypatch.setattr(binned_forest, "_sample", watched)
+    errors, rows = errors_and_rows()
+    monkeypatch.setattr(binned_forest, "_MAX_PARENTS", 0, raising=False)
+    expected, rows_of_both_sides = errors_and_rows()
+    assert_same_rows(errors, expected)
+    per_level = rows_of_both_sides / SMALL_FOREST.max_depth
+    assert per_level < rows <= per_level + (SMALL_FOREST.max_depth - 1) * per_level / 2
+
+
+@pytest.mark.parametrize("features, scale", [(8, 1), (3, 0.25)])
+def test_trees_from_subtracted_histograms_equal_those_from_counting_all_rows(spark, monkeypatch, features, scale):
+    draws, rows = np.random.default_rng(4), 6_001
+    fields = draws.integers(0, 32, (features, rows))
+    bins = sum(field << 6 * place for place, field in enumerate(fields))
+    pickups = draws.poisson(fields.sum(axis=0) + 500 * (fields[:2].min(axis=0) == 31)) * float(scale)
+    # The second block has one row, so it often has nothing to count.
+    blocks = spark.sparkContext.parallelize([(0, [bins[1:]], pickups[1:]), (1, [bins[:1]], pickups[:1])], 2)
+    monkeypatch.setattr(binned_forest, "_ROWS_PER_STEP", 601)
+    monkeypatch.setattr(binned_forest, "_MAX_JOINT_CELLS", 2**14)
+
+    def grown(max_parents):
+        monkeypatch.setattr(binned_forest, "_MAX_PARENTS", max_parents)
+        by_depth = binned_forest.grow_grove(blocks, 0, 3, binned_forest.Rules(features, 2, 8, 40, 0.8, 42))
+        assert all(tree.parents is None for grove in by_depth.values() for tree in grove)
+        assert not all(tree.is_open.all() for tree in by_depth[5])
+        return [[part.tolist() for part in (*tree.levels, tree.gains, tree.means)] for tree in by_depth[8]]
+
+    assert grown(max_parents=32) == grown(max_parents=0)
